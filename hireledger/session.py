@@ -1,0 +1,42 @@
+"""Spark session set-up, and running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Lookups on a hot key rely on adaptive execution to split the oversized partition.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every request id, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with the recommended settings; `settings` adds to them or overrides them."""
+    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("hireledger").config(map=merged).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that small ones fill the cores a large one leaves idle.
+
+    Results come in the order of `actions`. A failure is raised once all of them have ended.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    return [future.result() for future in futures]

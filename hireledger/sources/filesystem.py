@@ -1,0 +1,80 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+# For file streams. By default Spark would ignore a file that is a week older than the newest one it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+def unique_name() -> str:
+    return uuid.uuid4().hex
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class Folder:
+    """A folder on the cluster's storage. Methods take paths relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(root))
+        self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        qualified = self._fs.makeQualified(location)
+        self.root: str = qualified.toString().rstrip("/")
+        self.depth: int = qualified.depth()
+
+    def path(self, relative: str) -> str:
+        return f"{self.root}/{relative}"
+
+    def exists(self, relative: str) -> bool:
+        return self._fs.exists(self._locate(relative))
+
+    def read_text(self, relative: str) -> str:
+        stream = self._fs.open(self._locate(relative))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, relative: str, text: str) -> None:
+        """Create a small file; an existing one is an error."""
+        stream = self._fs.create(self._locate(relative), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        destination = self._locate(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._locate(source), destination):
+            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+
+    def temporary(self) -> TemporaryFolder:
+        """Make a new, uniquely named folder inside this one."""
+        return TemporaryFolder(self._fs, self._locate(f"tmp-{unique_name()}"))
+
+    def _locate(self, relative: str):
+        return self._hadoop_path(self.path(relative))
+
+
+class TemporaryFolder:
+    """A folder this run made for itself. It goes when `remove` is called or the application ends."""
+
+    def __init__(self, fs, location):
+        fs.mkdirs(location)
+        fs.deleteOnExit(location)
+        self._fs, self._location = fs, location
+        self.root: str = location.toString()
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._location)
+        self._fs.delete(self._location, True)

@@ -1,0 +1,68 @@
+"""Intermediate results that outlive executors, kept in the shared folder named by `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hireledger.sources.filesystem import Folder, literal_path, unique_name
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_scratch: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's checkpoint folder. Only a single-machine session may fall back to local disk."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hireledger-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    parent = _scope.get()
+    if parent is None:
+        shared = shared_folder(spark)
+        if shared not in _application_scratch:
+            _application_scratch[shared] = Folder(spark, shared).temporary().root
+        parent = _application_scratch[shared]
+    return f"{parent}/{unique_name()}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends, so a long-lived job does not pile it up."""
+    folder = Folder(spark, shared_folder(spark)).temporary()
+    token = _scope.set(folder.root)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into scratch Parquet and read them back, in `spark` if it is given.
+
+    Readers get column pruning and the true size, so Spark broadcasts the result only if it really is small and
+    can split a skewed join against it otherwise.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint, which keeps their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
