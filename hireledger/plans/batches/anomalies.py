@@ -24,7 +24,7 @@ _DEFECTS = (
 _MAD_TO_SIGMA = 1.4826
 
 
-def unusual_intake_days(requests: DataFrame, threshold: float = 4.5) -> DataFrame:
+def unusual_intake_days(requests: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row for every day from the first request to the last, silent days included.
 
     Normal is the median over the days of the same weekday, of the number of requests and of the share of them

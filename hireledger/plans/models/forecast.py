@@ -1,15 +1,15 @@
 """Forecasting each department's quarterly hires.
 
-The model is `hires = level * growth ^ year * season * climate`. The climate is how far the whole company was off
-its own course in a quarter, so that a hiring freeze and the catch-up after it are not taken for a department's
-trend or season. Level, growth and season are fitted per department, and pulled toward no growth and the
-company's season where a department has few hires to learn from.
+The model is `hires = level * growth ^ year * season * climate`, for the time that a department is open. The
+climate is how far the whole company was off its own course in a quarter, so that a hiring freeze and the catch-up
+after it are not taken for a department's trend or season. Level, growth and season are fitted per department, and
+pulled toward no growth and the company's season where a department has few hires to learn from.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from collections import Counter
 from itertools import combinations
 from statistics import median
 
@@ -18,33 +18,37 @@ from pyspark.sql import functions as F
 
 from hireledger.plans.reports.counting import require_year
 from hireledger.plans.reports.departments import department_quarters
+from hireledger.sources.literals import literal_rows
 from hireledger.sources.scratch import checkpoint
 from hireledger.tables import DEPARTMENTS, KEY, Tables
 
-_QUARTERS = (1, 2, 3, 4)
-# What is believed before a department's own hires are seen: yearly growth of about +-10%, and a season that is
-# the company's, with the weight of this many hires per quarter.
+_QUARTERS = [1, 2, 3, 4]
+# What is believed before a department's own hires are seen: yearly growth within about 10% of none, and the
+# company's season, with the weight of this many hires per quarter.
 _GROWTH_SPREAD = 0.1
 _SEASON_PRIOR_HIRES = 8.0
-# A year counts this much less for the level than the year after it.
+# For the level, a year counts this share of the year after it.
 _LEVEL_DISCOUNT = 0.7
+# A department has closed once this many hires at its former pace failed to come. Chance explains that under 1%.
+_MISSED_HIRES = 5.0
+# No trend or season makes a quarter this many times as large as the department's busy ones.
+_SPIKE = 4
 
 
 def forecast_department_hires(tables: Tables, year: int, history_years: int = 8) -> DataFrame:
     """Per department and quarter of `year`: the `forecast` from the years before it, `actual` and `year_before`."""
-    require_year(year)
-    counts = checkpoint(
-        department_quarters(tables).dropna(subset="department_id").withColumn("age", year - F.col("hire_year"))
-    )
-    history = counts.where(F.col("age").between(1, history_years))
-    cells = tables[DEPARTMENTS.name].select(
-        F.col(KEY).alias("department_id"), F.explode(F.lit(list(_QUARTERS))).alias("hire_quarter")
-    )
+    age = require_year(year) - F.col("hire_year")
+    counts = checkpoint(department_quarters(tables).dropna().withColumn("age", age).drop("hire_year"))
+    history = _without_spikes(counts.where(F.col("age").between(1, history_years)))
+    panel = _with_growth(_with_lifetime(_panel(history)))
     observed = counts.groupBy("department_id", "hire_quarter").agg(
         F.sum(F.when(F.col("age") == 0, F.col("hired"))).alias("actual"),
         F.sum(F.when(F.col("age") == 1, F.col("hired"))).alias("year_before"),
     )
-    return cells.join(_fit(history), cells.columns, "left").join(observed, cells.columns, "left").fillna(0)
+    cells = tables[DEPARTMENTS.name].select(
+        F.col(KEY).alias("department_id"), F.explode(F.lit(_QUARTERS)).alias("hire_quarter")
+    )
+    return cells.join(_project(panel), cells.columns, "left").join(observed, cells.columns, "left").fillna(0)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -55,62 +59,91 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _fit(history: DataFrame) -> DataFrame:
-    """The `forecast` per department and quarter. A department's window holds four rows per year of history."""
-    hired, age = F.col("hired"), F.col("age")
-    panel = (
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Put a department's median in the place of a quarter that dwarfs its others: a bulk load, most likely."""
+    department = Window.partitionBy("department_id")
+    usual, busy = (F.percentile_approx("hired", share).over(department) for share in (0.5, 0.75))
+    return history.withColumn("hired", F.when(F.col("hired") > _SPIKE * (busy + 2), usual).otherwise(F.col("hired")))
+
+
+def _panel(history: DataFrame) -> DataFrame:
+    """Every department that hired, in every past quarter, with `hired` and the company's figures."""
+    quarters = _company_quarters(history).agg(F.collect_list(F.struct("*"))).scalar()
+    return (
         history.select("department_id")
         .distinct()
-        .select("*", F.inline(_company_quarters(history)))
-        .join(history.drop("hire_year"), ["department_id", "age", "hire_quarter"], "left")
+        .withColumn("quarters", quarters)
+        .select("department_id", F.inline("quarters"))
+        .join(history, ["department_id", "age", "hire_quarter"], "left")
         .fillna(0, "hired")
     )
-    department = Window.partitionBy("department_id")
 
-    # Growth: ridge regression of the log hiring rate on the year, each year weighted by its hires.
-    in_year = Window.partitionBy("department_id", "age")
-    year_hires, year_exposure = F.sum(hired).over(in_year) + 0.5, F.sum("exposure").over(in_year)
-    panel = panel.withColumns({"weight": year_hires / 4, "log_rate": F.log(year_hires / year_exposure)})
-    weight = F.col("weight")
-    panel = panel.withColumn("offset", F.sum(weight * age).over(department) / F.sum(weight).over(department) - age)
-    offset = F.col("offset")
-    growth = F.sum(weight * offset * F.col("log_rate")).over(department) / (
-        F.sum(weight * offset * offset).over(department) + _GROWTH_SPREAD**-2
-    )
-    panel = panel.withColumn("course", F.col("exposure") * F.exp(-growth * age))
 
-    recency = F.pow(F.lit(_LEVEL_DISCOUNT), age)
+def _company_quarters(history: DataFrame) -> DataFrame:
+    """Per past quarter, the company's `season` and its `exposure`, which is season times climate.
+
+    They are worked out from four totals per year, with medians so that odd years do not bend the course they
+    are measured against.
+    """
+    sums = history.groupBy("age", "hire_quarter").sum("hired").collect()
+    totals = Counter({(age, quarter): hired for age, quarter, hired in sums})
+    yearly = {age: sum(totals[age, quarter] for quarter in _QUARTERS) for age, _ in totals}
+    growth = median([math.log(yearly[a] / yearly[b]) / (b - a) for a, b in combinations(yearly, 2)] or [0.0])
+    level = median([hired * math.exp(growth * age) for age, hired in yearly.items()] or [0.0])
+    quarters = [
+        (
+            age,
+            quarter,
+            median(totals[other, quarter] / hired for other, hired in yearly.items()),
+            totals[age, quarter] * math.exp(growth * age) / level,
+        )
+        for age in yearly
+        for quarter in _QUARTERS
+    ]
+    return literal_rows(history.sparkSession, quarters, "age int, hire_quarter int, season double, exposure double")
+
+
+def _with_lifetime(panel: DataFrame) -> DataFrame:
+    """Take away a department's `exposure` before its first hire, and add whether it `is_open` still."""
+    exposure, moment = F.col("exposure"), F.col("hire_quarter") - 4 * F.col("age")
+    hiring_moment, department = F.when(F.col("hired") > 0, moment), Window.partitionBy("department_id")
     panel = panel.withColumns(
         {
-            "level": F.sum(recency * hired).over(department) / F.sum(recency * F.col("course")).over(department),
-            "expected": F.col("course") * F.sum(hired).over(department) / F.sum("course").over(department),
+            "exposure": F.when(moment >= F.min(hiring_moment).over(department), exposure).otherwise(0.0),
+            "is_silent": moment > F.max(hiring_moment).over(department),
         }
     )
-    own_season = (F.sum(hired) + _SEASON_PRIOR_HIRES) / (F.sum("expected") + _SEASON_PRIOR_HIRES)
-    forecast = F.max("level") * F.max("season") * own_season
-    return panel.groupBy("department_id", "hire_quarter").agg(forecast.alias("forecast"))
+    pace = _total(F.col("hired")) / _total(F.when(~F.col("is_silent"), exposure))
+    missed = pace * _total(F.when(F.col("is_silent"), exposure).otherwise(0.0))
+    return panel.withColumn("is_open", missed < _MISSED_HIRES)
 
 
-def _company_quarters(history: DataFrame) -> Column:
-    """An array with the company's `season` and its `exposure` (season times climate) for each past quarter.
+def _with_growth(panel: DataFrame) -> DataFrame:
+    """Add yearly log `growth`: a ridge regression of the log hiring rate on time, each year weighted by its hires."""
+    in_year = Window.partitionBy("department_id", "age")
+    rate = F.try_divide(F.sum("hired").over(in_year) + 0.5, F.sum("exposure").over(in_year))
+    weight, time = F.col("rate") * F.col("exposure"), F.col("time")
+    return (
+        panel.withColumn("rate", rate)
+        .withColumn("time", _total(weight * F.col("age")) / _total(weight) - F.col("age"))
+        .withColumn("growth", _total(weight * time * F.log("rate")) / (_total(weight * time * time) + _GROWTH_SPREAD**-2))
+    )
 
-    It is worked out from the company's totals, four numbers per year, with medians so that odd years do not bend
-    the course they are measured against.
-    """
-    totals = {(age, quarter): hired for age, quarter, hired in history.groupBy("age", "hire_quarter").sum("hired").collect()}
-    ages = sorted({age for age, _ in totals})
-    yearly = {age: sum(totals.get((age, quarter), 0) for quarter in _QUARTERS) for age in ages}
-    slopes = [math.log(yearly[young] / yearly[old]) / (old - young) for young, old in combinations(ages, 2)]
-    growth = median(slopes or [0.0])
-    level = median([yearly[age] * math.exp(growth * age) for age in ages] or [0.0])
-    rows = [
+
+def _project(panel: DataFrame) -> DataFrame:
+    """Fit level and season along each open department's course, and carry it on into the forecast year."""
+    hired, course, recency = F.col("hired"), F.col("course"), F.pow(F.lit(_LEVEL_DISCOUNT), "age")
+    fitted = panel.withColumn("course", F.col("exposure") * F.exp(-F.col("growth") * F.col("age"))).withColumns(
         {
-            "age": age,
-            "hire_quarter": quarter,
-            "season": median(totals.get((other, quarter), 0) / yearly[other] for other in ages),
-            "exposure": totals.get((age, quarter), 0) / (level * math.exp(-growth * age)),
+            "level": _total(recency * hired) / _total(recency * course),
+            "expected": course * _total(hired) / _total(course),
         }
-        for age in ages
-        for quarter in _QUARTERS
-    ]
-    return F.from_json(F.lit(json.dumps(rows)), "array<struct<age int, hire_quarter int, season double, exposure double>>")
+    )
+    own_season = (F.sum(hired) + _SEASON_PRIOR_HIRES) / (F.sum("expected") + _SEASON_PRIOR_HIRES)
+    forecast = F.max("level") * F.max("season") * own_season
+    return fitted.where("is_open").groupBy("department_id", "hire_quarter").agg(forecast.alias("forecast"))
+
+
+def _total(value: Column) -> Column:
+    """A sum over the row's department, which has four rows per year however many hires it has."""
+    return F.sum(value).over(Window.partitionBy("department_id"))

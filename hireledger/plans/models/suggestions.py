@@ -1,4 +1,8 @@
-"""Suggesting the department of hires that have none, by naive Bayes over the job and the hire year."""
+"""Suggesting the department of hires that have none.
+
+The model is the share of each department among the hires of the same job and year, smoothed toward its share in
+the job over all years. So it follows jobs that move between departments where the data are rich enough to tell.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,8 @@ from hireledger.functions.dates import parse_date_text
 from hireledger.sources.scratch import materialize
 from hireledger.tables import DEPARTMENTS, HIRES, KEY, Tables
 
-# A department's spread over the years is pulled toward the company's with the weight of this many hires.
-_YEAR_PRIOR_HIRES = 100.0
+# The weight, in hires, of a job's shares over all years against those of one year.
+_ALL_YEARS_WEIGHT = 20.0
 
 
 def suggest_departments(tables: Tables, holdout_every: int = 5) -> DataFrame:
@@ -53,35 +57,26 @@ def holdout_accuracy(suggestions: DataFrame) -> DataFrame:
 
 def _answer(cases: DataFrame, training: DataFrame) -> DataFrame:
     """Score each distinct job and year against the departments that have hired for that job."""
-    hires = F.sum("count")
-    per_department = training.groupBy("label").agg(hires.alias("department_hires"))
-    per_job = training.dropna(subset="job_id").groupBy(F.col("job_id").alias("seen_job"), "label")
-    per_job = per_job.agg(hires.alias("job_hires"))
-    # A null or unseen job says nothing, so every department is a candidate with all its hires.
-    any_job = per_department.select(F.lit(None).alias("seen_job"), "label", "department_hires")
-    candidates = per_job.union(any_job).join(per_department, "label").withColumnRenamed("seen_job", "candidate_job")
-
-    year_share = F.sum("hires").over(Window.partitionBy("year")) / F.col("all_hires")
-    per_year = (
-        training.groupBy("label", "year")
-        .agg(hires.alias("hires"))
-        .withColumn("all_hires", training.agg(hires).scalar())
-        .select("label", "year", (F.col("hires") / year_share).alias("hires_at_this_pace"))
-    )
-    year_lift = (F.coalesce("hires_at_this_pace", "department_hires") + _YEAR_PRIOR_HIRES) / (
-        F.col("department_hires") + _YEAR_PRIOR_HIRES
+    per_job_year = training.dropna(subset="job_id").withColumnRenamed("count", "year_hires")
+    # Under a null job stand all training hires: they answer for jobs that are null or were never seen.
+    candidates = (
+        per_job_year.union(training.withColumn("job_id", F.lit(None)))
+        .groupBy(F.col("job_id").alias("candidate_job"), "label")
+        .agg(F.sum("year_hires").alias("hires"))
+        .withColumn("share", F.col("hires") / F.sum("hires").over(Window.partitionBy("candidate_job")))
     )
+    seen_jobs = per_job_year.select(F.col("job_id").alias("seen_job")).distinct()
     return (
         cases.select("job_id", "year")
-        .join(per_job.select("seen_job").distinct(), F.col("job_id") == F.col("seen_job"), "left")
+        .join(seen_jobs, F.col("job_id") == F.col("seen_job"), "left")
         .join(candidates, F.col("seen_job").eqNullSafe(F.col("candidate_job")))
-        .join(per_year, ["label", "year"], "left")
-        .withColumn("score", F.col("job_hires") * year_lift)
+        .join(per_job_year, ["job_id", "year", "label"], "left")
+        .withColumn("score", F.coalesce("year_hires", F.lit(0)) + _ALL_YEARS_WEIGHT * F.col("share"))
         .groupBy(F.col("job_id").alias("case_job_id"), F.col("year").alias("case_year"))
         .agg(
             _best_label("score").alias("suggested_id"),
             (F.max("score") / F.sum("score")).alias("confidence"),
-            _best_label("job_hires").alias("baseline_id"),
+            _best_label("hires").alias("baseline_id"),
         )
     )
 
