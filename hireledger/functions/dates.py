@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIRST_YEAR, LAST_YEAR = 1, 9999
 
+_EPOCH = datetime(1970, 1, 1)
 _DAY = r"\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00))"
 # Each layout matches the wall clock and only looks ahead at the zone, so a match can be cast as it is.
@@ -41,10 +42,17 @@ def date_layout(text: Column | str) -> Column:
 
 
 def wall_clock(moment: datetime) -> Column:
-    """A `timestamp_ntz` literal. `lit` would shift a datetime from the process's zone to the session's."""
+    """A `timestamp_ntz` literal in UTC. `lit` would shift a datetime from the process's zone to the session's."""
+    if moment.tzinfo:
+        moment = moment.astimezone(timezone.utc)
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A zoned `timestamp` as the `timestamp_ntz` that a clock in UTC shows."""
+    return wall_clock(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from one `timestamp_ntz` to another, as a decimal."""
     return (end - start).cast("decimal(20, 6)")
@@ -52,4 +60,4 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_millis(moment: Column) -> Column:
     """Whole milliseconds from 1970 to a `timestamp_ntz` read as UTC, cut toward zero."""
-    return (seconds_between(wall_clock(datetime(1970, 1, 1)), moment) * 1000).cast("long")
+    return (seconds_between(wall_clock(_EPOCH), moment) * 1000).cast("long")

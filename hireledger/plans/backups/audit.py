@@ -31,9 +31,12 @@ def audit_snapshots(snapshots: Snapshots, tables: Tables) -> DataFrame:
     )
 
 
-def audit_replacement(rows: DataFrame, table: Table, tables: Tables) -> Row:
-    """The counts and status of `audit_snapshots` for any `rows` meant to replace the table."""
-    return _conclude(_count_defects(rows, table, tables), table, tables).first()
+def audit_replacement(rows: DataFrame, table: Table, tables: Tables, unique_ids: bool = False) -> Row:
+    """The counts and status of `audit_snapshots` for any `rows` meant to replace the table.
+
+    `unique_ids` says that the ids were just generated, which saves the shuffle that looks for repeats.
+    """
+    return _conclude(_count_defects(rows, table, tables, unique_ids=unique_ids), table, tables).first()
 
 
 def check_primary_keys(snapshots: Snapshots) -> DataFrame:
@@ -83,19 +86,20 @@ def _column_finding(field: Field) -> dict[str, Column]:
     return {"problem": constraints.value_problem(field), "measure": F.length(field.name).cast("long")}
 
 
-def _count_defects(records: DataFrame, table: Table, tables: Tables, *group_by: str) -> DataFrame:
+def _count_defects(
+    records: DataFrame, table: Table, tables: Tables, *group_by: str, unique_ids: bool = False
+) -> DataFrame:
     """One pass over the records, reduced to a row per id and then to a row per group."""
     fields = table.value_fields
-    per_id = (
-        constraints.look_up_parents(records, fields, tables)
-        .groupBy(*group_by, KEY)
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(constraints.has_bad_value(fields)).alias("bad_values"),
-            F.count_if(constraints.is_orphan(fields)).alias("orphans"),
-        )
-        .withColumn("bad_keys", F.when(F.col(KEY).isNull() | (F.col("records") > 1), F.col("records")))
-    )
+    counts = {
+        "records": F.lit(1),
+        "bad_values": constraints.has_bad_value(fields).cast("int"),
+        "orphans": constraints.is_orphan(fields).cast("int"),
+    }
+    per_id = constraints.look_up_parents(records, fields, tables).withColumns(counts)
+    if not unique_ids:
+        per_id = per_id.groupBy(*group_by, KEY).agg(*[F.sum(name).alias(name) for name in counts])
+    per_id = per_id.withColumn("bad_keys", F.when(F.col(KEY).isNull() | (F.col("records") > 1), F.col("records")))
     totals = [F.sum(name).alias(name) for name in _COUNTS]
     if table in DIMENSIONS:
         per_id = per_id.join(_citations(table, tables), KEY, "left")

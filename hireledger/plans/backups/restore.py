@@ -63,7 +63,7 @@ def restore_table(warehouse: Warehouse, table_name: str, snapshot: str, renumber
     rows = read_snapshot(warehouse.spark, snapshot, table, numbered=renumber)
     if renumber:
         rows = rows.withColumn(KEY, F.col("record_no"))
-    return warehouse.write(lambda change: _replace_if_sound(change, table, rows))
+    return warehouse.write(lambda change: _replace_if_sound(change, table, rows, unique_ids=renumber))
 
 
 def restore_newest(warehouse: Warehouse, snapshots: Snapshots, tables: Sequence[Table]) -> list[RestoreOutcome]:
@@ -143,8 +143,8 @@ def merge_newest_snapshot(warehouse: Warehouse, snapshots: Snapshots, table: Tab
     return warehouse.write(restore)
 
 
-def _replace_if_sound(change: Transaction, table: Table, rows: DataFrame) -> RestoreOutcome:
-    audit = audit_replacement(rows, table, change)
+def _replace_if_sound(change: Transaction, table: Table, rows: DataFrame, unique_ids: bool = False) -> RestoreOutcome:
+    audit = audit_replacement(rows, table, change, unique_ids)
     is_sound = audit.status == "restorable"
     if is_sound:
         change.replace(table.name, rows.select(table.columns))

@@ -107,7 +107,7 @@ SELECT request_id, row_index, table_name, accepted, reasons, CASE WHEN accepted
 FROM judged WHERE table_name <> 'hired_employees'"""
 
 # Spacing, key order and number spelling of `row_data` are free, so compare it after parsing.
-BATCH_REJECTS = f"""
+REJECTED_ELEMENTS = f"""
 WITH {JUDGED}
 SELECT request_id, row_index, table_name, received_at, reasons, coalesce(element::VARCHAR, 'null') AS row_data
 FROM judged WHERE NOT accepted"""

@@ -47,6 +47,35 @@ _LAST_ID = "(SELECT coalesce(max(id), 0) FROM hired_employees)"
 LOADED = f"{RECORDS}, {_HIRE_LOAD.format(departments='departments', jobs='jobs', last_id=_LAST_ID)}"
 MIGRATED = f"{RECORDS}, {_HIRE_LOAD.format(departments='new_departments', jobs='new_jobs', last_id=0)}"
 
+FILE_NAME_MATCH = """
+WITH named AS (
+    SELECT *, ['departments', 'jobs', 'hired_employees'] AS names,
+           list_filter(names, lambda t: contains(lower(file_path), t || '.csv')) AS matched,
+           list_filter(names, lambda t: t NOT IN matched
+               AND contains(regexp_replace(lower(file_path), '[^a-z]', '', 'g'), replace(t, '_', ''))) AS alike
+    FROM csv_files)
+SELECT file_id, file_path, nullif(array_to_string(matched, ','), '') AS loaded_into,
+       nullif(array_to_string(alike, ','), '') AS resembles,
+       (SELECT count(*) FROM csv_lines l WHERE l.file_id = n.file_id AND trim(line_text, ' ' || chr(9)) <> '')
+           AS records
+FROM named n"""
+
+LOAD_TOTALS = f"""
+WITH {MIGRATED},
+per_file AS (
+    SELECT 'hired_employees' AS table_name, status = 'failed' AS failed, rejected, records - rejected AS complete
+    FROM file_outcomes
+    UNION ALL
+    SELECT table_name, coalesce(max(length(f[2])), 0) > 255, count(line_no) - count(f[2]), count(f[2])
+    FROM files LEFT JOIN split USING (table_name, file_id)
+    WHERE table_name <> 'hired_employees' GROUP BY table_name, file_id)
+SELECT table_name, count(*) FILTER (NOT failed) AS files_processed, count(*) FILTER (failed) AS files_failed,
+       coalesce(sum(complete) FILTER (NOT failed), 0)::BIGINT AS rows_inserted,
+       coalesce(sum(rejected), 0)::BIGINT AS rows_rejected,
+       coalesce(sum(complete) FILTER (failed), 0)::BIGINT AS rows_rolled_back
+FROM (VALUES ('departments'), ('jobs'), ('hired_employees')) t (table_name) LEFT JOIN per_file USING (table_name)
+GROUP BY table_name"""
+
 CSV_REJECTS = f"""
 WITH {RECORDS}
 SELECT table_name, file_id, line_no, f[1] AS source_id, name, datetime, f[4] AS department_id, f[5] AS job_id,

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.dates import wall_clock
 from hireledger.operators.shaping import union_all
-from hireledger.plans.csv_loads import loader, merging, migration
+from hireledger.plans.csv_loads import loader, merging, migration, screening
 from hireledger.plans.csv_loads.overlap import overlapping_files
-from hireledger.plans.csv_loads.records import STANDARD_LOADS, CsvLoad, read_records, refused_values
-from hireledger.plans.csv_loads.screening import screen_files
+from hireledger.plans.csv_loads.records import STANDARD_LOADS, CsvLoad, match_files, read_records, refused_values
 from hireledger.plans.reports.counting import with_names
 from hireledger.session import run_together
 from hireledger.sources.csv_files import LandedCsv
@@ -26,8 +25,10 @@ from hireledger.tables import DIMENSIONS, HIRES, KEY
 HIRE_LOAD = CsvLoad.into(HIRES.name)
 HIRE_LOAD_WITH_IDS = CsvLoad.into(HIRES.name, insert_columns=HIRES.columns)
 
-# Derby comes with Spark and runs inside the JVM, so only a single-process session can use it.
-EMBEDDED_DATABASE = "jdbc:derby:memory:hireledger;create=true"
+
+def file_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files each load picks up, and which look as if they were meant for one but are passed over."""
+    return match_files(Dataset(spark, data_dir).csv_source())
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def csv_refused_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the hire load: what would become of each file. The totals go to the application log."""
     data = Dataset(spark, data_dir)
-    outcomes = checkpoint(screen_files(data.csv_source(), HIRE_LOAD, data).outcomes)
+    outcomes = checkpoint(screening.screen_files(data.csv_source(), HIRE_LOAD, data).outcomes)
     loader.report_totals(outcomes, HIRES)
     return outcomes
 
@@ -80,7 +81,7 @@ def resume_csv_load(
     loader.load_new_files(warehouse, early, HIRE_LOAD)
     if not loader.load_new_files(warehouse, source, HIRE_LOAD, files_per_commit=16, max_commits=1):
         loader.load_new_files(warehouse, source, HIRE_LOAD)
-    log = warehouse.current()[loader.file_log(HIRES)]
+    log = loader.loaded_files(warehouse.current(), HIRES)
     return log.select("file_id", "run_no", "status", "inserted", "first_id", "last_id")
 
 
@@ -96,6 +97,15 @@ def reconcile_csv_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.reconcile(data.csv_source(), HIRE_LOAD, data)
 
 
+def load_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Migrate into empty tables, and add up the files and rows of each table's load."""
+    loads = migration.migrate(Warehouse(spark, output_dir or scratch_path(spark)), Dataset(spark, data_dir).csv_source())
+    return union_all(
+        screening.load_totals(loaded.outcomes).select(F.lit(load.table.name).alias("table_name"), "*")
+        for load, loaded in loads.items()
+    )
+
+
 def migration_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a migration would move department and job ids, and how many hires cite each."""
     return migration.id_drift(Dataset(spark, data_dir).csv_source())
@@ -119,7 +129,7 @@ def sql_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one in `spark.hireledger.jdbc.url`, or else an embedded one.
     """
     data = Dataset(spark, data_dir)
-    database = SqlDatabase.from_settings(spark, EMBEDDED_DATABASE)
+    database = SqlDatabase.from_settings(spark)
     loaded, _ = run_together(
         spark,
         partial(loader.load_csv, data.fork(), data.csv_source(), HIRE_LOAD),

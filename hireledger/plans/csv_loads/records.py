@@ -13,7 +13,7 @@ from hireledger.functions.conditions import any_of
 from hireledger.functions.text import names_where
 from hireledger.operators.constraints import is_too_long, is_unknown, list_problems, look_up_parents
 from hireledger.operators.shaping import with_column_once
-from hireledger.sources.csv_files import CsvSource
+from hireledger.sources.csv_files import CsvSource, path_contains
 from hireledger.tables import KEY, TABLES, Field, Table, Tables, table_named
 
 
@@ -71,35 +71,60 @@ class CsvLoad:
 STANDARD_LOADS = tuple(CsvLoad.into(table.name) for table in TABLES)
 
 
-def split_lines(
-    lines: DataFrame, columns: Sequence[str], null_markers: Sequence[str] = csv_fields.NULL_MARKERS
+def split_records(
+    source: CsvSource, files: DataFrame, columns: Sequence[str], null_markers: Sequence[str] = csv_fields.NULL_MARKERS
 ) -> DataFrame:
     """One record per line that is not blank: `file_id`, `line_no`, `is_utf8` and its fields as the struct `text`."""
     line = F.col("line_text")
-    split = with_column_once(lines.where(~csv_fields.is_blank(line)), "split", csv_fields.split_fields(line, columns))
-    fields = [csv_fields.unless_null_marker(F.col("split")[name], null_markers).alias(name) for name in columns]
-    return split.select("file_id", "line_no", F.is_valid_utf8(line).alias("is_utf8"), F.struct(*fields).alias("text"))
+    fields = [csv_fields.unless_null_marker(F.col("text")[name], null_markers).alias(name) for name in columns]
+    parsed = {"text": F.struct(*fields), "is_utf8": F.is_valid_utf8(line), "is_blank": csv_fields.is_blank(line)}
+
+    def parse(lines: DataFrame) -> DataFrame:
+        split = with_column_once(lines, "text", csv_fields.split_fields(line, columns))
+        return split.withColumns(parsed).drop("line_text")
+
+    return source.lines_of(files, parse).where(~F.col("is_blank")).drop("is_blank")
 
 
 def scan_csv(source: CsvSource, file_name: str, columns: Sequence[str]) -> DataFrame:
     """All files that match `file_name` as one table of text `columns`, unvalidated, with each record's origin."""
     files = source.files_named(file_name)
-    records = split_lines(source.lines_of(files), columns)
+    records = split_records(source, files, columns)
     return records.join(files, "file_id").select("file_id", "line_no", "file_path", "text.*")
 
 
+def match_files(source: CsvSource, loads: Sequence[CsvLoad] = STANDARD_LOADS) -> DataFrame:
+    """Per listed file: the tables it is `loaded_into`, those it only `resembles`, and how many `records` it has.
+
+    A file that two loads match goes into both tables. One whose path holds a table's name but not the load's file
+    name is skipped without a word, and this is where that shows.
+    """
+    letters = F.regexp_replace(F.lower("file_path"), "[^a-z]", "")
+    matches = {load.table.name: path_contains(load.file_name) for load in loads}
+    resembles = {name: letters.contains(name.replace("_", "")) & ~matched for name, matched in matches.items()}
+    lines = source.lines_of(source.listing).where(~csv_fields.is_blank(F.col("line_text")))
+    return source.listing.join(lines.groupBy("file_id").count(), "file_id", "left").select(
+        "file_id",
+        "file_path",
+        F.nullif(names_where(matches), F.lit("")).alias("loaded_into"),
+        F.nullif(names_where(resembles), F.lit("")).alias("resembles"),
+        F.coalesce("count", F.lit(0)).alias("records"),
+    )
+
+
 def read_records(source: CsvSource, load: CsvLoad, files: DataFrame | None = None) -> DataFrame:
-    """The records of the load's `files`, by default all that match, as `split_lines` gives them.
+    """The records of the load's `files`, by default all that match, as `split_records` gives them.
 
     Adds the table's columns in their types, null where the load does not insert them or the text is no integer,
     and `rejected`, which is true if an insert column has no text.
     """
-    lines = source.lines_of(source.files_named(load.file_name) if files is None else files)
+    files = source.files_named(load.file_name) if files is None else files
+    records = split_records(source, files, load.file_columns, load.null_markers)
     values = {field.name: F.lit(None).cast(field.spark_type) for field in load.table.fields}
     for field in load.insert_fields:
         values[field.name] = csv_fields.parse_integer(text_of(field)) if field.is_integer else text_of(field)
     rejected = any_of(text_of(field).isNull() for field in load.insert_fields)
-    return split_lines(lines, load.file_columns, load.null_markers).withColumns({**values, "rejected": rejected})
+    return records.withColumns({**values, "rejected": rejected})
 
 
 def text_of(field: Field) -> Column:

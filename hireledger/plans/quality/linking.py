@@ -37,7 +37,7 @@ def link_repeated_hires(hires: DataFrame, max_days: int = 7, min_length: int = 8
         .groupBy(*_ENTRY)
         .agg(F.min(KEY).alias("node"), F.count("*").alias("hires"))
     )
-    roots = connected_components(_chain_by_pattern(_with_company(nodes, max_days, min_length), max_days))
+    roots = connected_components(_chain_by_pattern(_with_company(nodes, max_days), max_days))
 
     members = nodes.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
     sizes = members.groupBy("group_id").agg(F.sum("hires").alias("group_size")).where(F.col("group_size") > 1)
@@ -47,40 +47,43 @@ def link_repeated_hires(hires: DataFrame, max_days: int = 7, min_length: int = 8
     )
 
 
-def _with_company(nodes: DataFrame, max_days: int, min_length: int) -> DataFrame:
+def _with_company(nodes: DataFrame, max_days: int) -> DataFrame:
     """Leave out the nodes that provably have no link, which spares most of them being filed under patterns.
 
-    One edit cannot touch both ends of a name, and two close dates share a period on one of two staggered
-    calendars. So linked nodes always share one of these four coarse keys.
+    One edit leaves one half of the shorter name intact in the other, and two close dates share a period on one
+    of two staggered calendars. So linked nodes always share a key made of a half and a period.
     """
-    ends = [F.left("name", F.lit(min_length // 2)), F.right("name", F.lit(min_length // 2))]
+    halves = []
+    for shorter_length in (F.length("name"), F.length("name") - 1):
+        first_half = F.shiftright(shorter_length, 1)
+        halves += [F.left("name", first_half), F.right("name", shorter_length - first_half)]
     stagger = max_days + 1
-    keys = [
-        F.xxhash64("department_id", "job_id", F.lit(side), end, F.lit(shift), _period(shift, 2 * stagger))
-        for side, end in enumerate(ends)
-        for shift in (0, stagger)
-    ]
-    keyed = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
+    period = F.floor((F.col("day") + F.col("shift")) / (2 * stagger))
+    keyed = (
+        nodes.withColumn("half", F.explode(F.array_distinct(F.array(*halves))))
+        .withColumn("shift", F.explode(F.lit([0, stagger])))
+        .select("node", F.xxhash64("department_id", "job_id", "half", "shift", period).alias("key"))
+    )
     crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
     return nodes.join(keyed.join(crowded, "key", "left_semi"), "node", "left_semi")
 
 
-def _period(shift: int, days: int) -> Column:
-    return F.floor((F.col("day") + shift) / days)
-
-
 def _chain_by_pattern(nodes: DataFrame, max_days: int) -> DataFrame:
     """Link each node to the one before it under each of its patterns, if that one is close enough in time.
 
-    A pattern is the text before and after the wildcard. It holds at most one node per day and character.
+    A pattern holds at most one node per day and character. It travels as a 128-bit fingerprint of the text
+    before and after its wildcard.
     """
     # Even variants put the wildcard between two characters, odd ones in the place of a character.
-    head_length, skipped = F.shiftright("variant", 1), F.col("variant") % 2
-    filed = nodes.withColumn("variant", F.explode(F.sequence(F.lit(0), F.length("name") * 2))).withColumns(
-        {"head": F.left("name", head_length), "tail": F.substr("name", head_length + skipped + 1)}
+    variants = F.explode(F.sequence(F.lit(0), F.length("name") * 2))
+    before = F.left("name", F.shiftright("variant", 1))
+    after = F.substr("name", F.shiftright(F.col("variant") + 1, 1) + 1)
+    pattern = [F.xxhash64(F.lit(half), "department_id", "job_id", "before", "after") for half in (1, 2)]
+    by_date = Window.partitionBy(*pattern).orderBy("day", "node")
+    is_close = F.col("day") - F.lag("day").over(by_date) <= max_days
+    return (
+        nodes.withColumn("variant", variants)
+        .withColumns({"before": before, "after": after})
+        .select(F.col("node").alias("a"), F.when(is_close, F.lag("node").over(by_date)).alias("b"))
+        .dropna()
     )
-    by_date = Window.partitionBy("department_id", "job_id", "head", "tail").orderBy("day", "node")
-    return filed.select(
-        F.col("node").alias("a"),
-        F.when(F.col("day") - F.lag("day").over(by_date) <= max_days, F.lag("node").over(by_date)).alias("b"),
-    ).dropna()

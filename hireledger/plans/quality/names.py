@@ -52,6 +52,8 @@ def frequent_names(hires: DataFrame, min_share: float = 0.001) -> DataFrame:
         .select(fold_person_name("name").alias("name"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(name, {tracked})").alias("sketch"), F.count("*").alias("total"))
+        # Unlike a global aggregate, a constant key gives no row when there is no sketch to merge.
+        .groupBy(F.lit("all"))
         .agg(*merged)
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")), "total")
         .toDF("name", "hires", "total")

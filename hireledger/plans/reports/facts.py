@@ -34,8 +34,6 @@ def build_hire_facts(warehouse: Warehouse) -> DataFrame:
 
     def build(change: Transaction) -> DataFrame:
         facts = hire_facts(change)
-        # Rebalancing gives each year few files, and still splits a large year over many tasks.
-        written = change.replace(HIRE_FACTS, facts.hint("rebalance", "hire_year"), partition_by=["hire_year"])
-        return written.select(facts.columns)
+        return change.replace(HIRE_FACTS, facts, partition_by=["hire_year"]).select(facts.columns)
 
     return warehouse.write(build)

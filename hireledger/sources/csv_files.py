@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,17 @@ from hireledger.sources.filesystem import WATCH_OPTIONS, Folder, literal_path
 from hireledger.sources.literals import literal_rows
 from hireledger.sources.scratch import materialize
 
+LineParser = Callable[[DataFrame], DataFrame]
+
+
+def path_contains(file_name: str, path: Column | str = "file_path") -> Column:
+    """Whether a path contains the plain text `file_name`, ignoring case. Folder names count."""
+    return F.lower(path).contains(file_name.lower())
+
+
+def _as_text(lines: DataFrame) -> DataFrame:
+    return lines
+
 
 class CsvSource(ABC):
     """`listing` has a `file_id` and a `file_path` for every file, empty ones too."""
@@ -19,13 +31,15 @@ class CsvSource(ABC):
     listing: DataFrame
 
     def files_named(self, file_name: str) -> DataFrame:
-        """The files whose path contains the plain text `file_name`, ignoring case. Folder names count."""
-        matches = F.lower("file_path").contains(file_name.lower())
-        return self.listing.where(matches).select("file_id", "file_path")
+        return self.listing.where(path_contains(file_name)).select("file_id", "file_path")
 
     @abstractmethod
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """`file_id`, `line_no` and `line_text` for every line of the given files."""
+    def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
+        """`file_id`, `line_no` and `line_text` for every line of the given files.
+
+        `parse` may replace `line_text` by other columns, but must keep every row and all else. It is passed in so
+        that a source which has to store its lines can store them parsed.
+        """
 
     @abstractmethod
     def upload_times(self) -> DataFrame:
@@ -39,8 +53,8 @@ class LandedCsv(CsvSource):
         self.listing = listing
         self.lines = lines
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        return self.lines.join(files.select("file_id"), "file_id", "left_semi")
+    def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
+        return parse(self.lines.join(files.select("file_id"), "file_id", "left_semi"))
 
     def upload_times(self) -> DataFrame:
         return self.listing.select("file_id", "uploaded_at")
@@ -57,14 +71,15 @@ class CsvFolder(CsvSource):
         self._folder = Folder(spark, root)
         self._scan = self._read("text")
         uris = literal_rows(spark, [(uri,) for uri in self._scan.inputFiles()], "uri string")
-        self.listing = _listing(uris, self._folder)
+        files = _files(uris, self._folder)
+        self.listing = literal_rows(spark, sorted(set(files.collect())), files.schema)
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
+    def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
         # Spark skips files only for a literal filter. The ids are a subset of the listing it already holds.
         wanted = ", ".join(f"{row.file_id}L" for row in files.select("file_id").collect())
-        scan = with_split(self._scan).withColumn("file_id", _file_id(self._folder))
+        scan = _lines(self._scan).withColumn("file_id", _file_id(self._folder))
         selected = scan.where(f"file_id IN ({wanted or 'NULL'})").drop("file_id")
-        return _numbered_lines(materialize(with_read_order(selected)), self._folder)
+        return _numbered_lines(materialize(parse(with_read_order(selected))), self._folder)
 
     def upload_times(self) -> DataFrame:
         return (
@@ -80,24 +95,26 @@ class CsvFolder(CsvSource):
 def watch_csv_folder(spark: SparkSession, folder: Folder, file_name: str) -> DataFrame:
     """A stream of the lines of each matching file that lands below `folder`. Files must land by rename."""
     scan = spark.readStream.options(**WATCH_OPTIONS).text(literal_path(folder.root))
-    return with_split(scan).where(F.lower(relative_path(F.col("uri"), folder)).contains(file_name.lower()))
+    return _lines(scan).where(path_contains(file_name, relative_path(F.col("uri"), folder)))
 
 
 def arrived_files(batch: DataFrame, folder: Folder) -> LandedCsv:
     """One micro-batch of `watch_csv_folder`, materialized with its read order, as a source to load from."""
-    listing = _listing(batch.select("uri").distinct(), folder).withColumn("uploaded_at", F.current_timestamp())
-    return LandedCsv(materialize(listing), _numbered_lines(batch, folder))
+    files = materialize(_files(batch.select("uri").distinct(), folder).distinct())
+    return LandedCsv(files.withColumn("uploaded_at", F.current_timestamp()), _numbered_lines(batch, folder))
 
 
 def _file_id(folder: Folder) -> Column:
     return F.xxhash64(relative_path(F.col("uri"), folder))
 
 
-def _listing(uris: DataFrame, folder: Folder) -> DataFrame:
-    file_path = relative_path(F.col("uri"), folder)
-    return uris.select(_file_id(folder).alias("file_id"), file_path.alias("file_path")).distinct()
+def _files(uris: DataFrame, folder: Folder) -> DataFrame:
+    return uris.select(_file_id(folder).alias("file_id"), relative_path(F.col("uri"), folder).alias("file_path"))
+
+
+def _lines(scan: DataFrame) -> DataFrame:
+    return with_split(scan).withColumnRenamed("value", "line_text")
 
 
 def _numbered_lines(scanned: DataFrame, folder: Folder) -> DataFrame:
-    lines = with_positions(scanned, _file_id(folder))
-    return lines.select("file_key", "position", "value").toDF("file_id", "line_no", "line_text")
+    return with_positions(scanned, _file_id(folder)).withColumnsRenamed({"file_key": "file_id", "position": "line_no"})

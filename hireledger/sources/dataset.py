@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.sources.csv_files import LandedCsv
 from hireledger.sources.filesystem import literal_path
+from hireledger.sources.request_files import REQUEST_SCHEMA
 from hireledger.sources.scratch import scratch_path
 from hireledger.sources.snapshots import LandedSnapshots
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import DEPARTMENTS, HIRES, JOBS, TABLES, Table
 
-REQUEST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
-
 _RECORD = "backup_id long, record_no long, id long"
 # Known schemas save a pass over the file footers.
 _SCHEMAS = {

@@ -16,12 +16,16 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_scratch: dict[str, str] = {}
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a single-machine session may fall back to local disk."""
+    """This application's checkpoint folder. Only a single-process session may fall back to local disk."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+        if not configured and not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hireledger-"))
     return context.getCheckpointDir()

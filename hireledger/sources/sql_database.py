@@ -2,63 +2,136 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hireledger.tables import KEY
+from hireledger.sources.literals import literal_rows
+from hireledger.sources.scratch import is_single_process, scratch_path
+from hireledger.tables import KEY, TABLES
+
+logger = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.hireledger.jdbc."
+_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
+
+
+class _Extent(NamedTuple):
+    rows: int
+    lowest_id: int | None
+    highest_id: int | None
 
 
 @dataclass(frozen=True)
 class SqlDatabase:
-    """`options` are Spark's JDBC options: `url`, `user`, `password` and so on.
+    """A database of tables keyed by `id`. `options` are Spark's JDBC options: `url`, `user`, `password` and so on.
 
-    `numPartitions` limits the connections open at once. JDBC commits per partition, so unlike a warehouse the
-    database can be left with part of a failed write; `replace` brings it back to a known state.
+    `numPartitions` limits the connections open at once. Each of them commits on its own, so other clients can
+    see a write in progress.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, default_url: str | None = None) -> SqlDatabase:
-        """Take every option from the session's `spark.hireledger.jdbc.<option>` settings."""
+    def from_settings(cls, spark: SparkSession) -> SqlDatabase:
+        """The database whose options are the session's `spark.hireledger.jdbc.<option>` settings.
+
+        Without a `url`, a single-process session gets an `embedded` one to try things out on. No other process
+        could reach that, so a cluster must name its database.
+        """
         options = {
             name.removeprefix(SETTING_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
-        if not options.setdefault("url", default_url):
-            raise ValueError(f"set {SETTING_PREFIX}url to the database's address")
-        return cls(spark, options)
+        if "url" in options:
+            return cls(spark, options)
+        if not is_single_process(spark):
+            raise ValueError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
+        return cls.embedded(spark)
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> SqlDatabase:
+        """A new Derby database in scratch space, with the stored tables empty. It runs inside this JVM."""
+        database = cls(spark, {"url": f"jdbc:derby:{scratch_path(spark).removeprefix('file:')};create=true"})
+        # Derby's writers are much faster taking turns, however long they wait, than competing for pages.
+        database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
+        for table in TABLES:
+            database._clear(table.name, table.schema)
+            database.execute(f"ALTER TABLE {table.name} LOCKSIZE TABLE")
+        return database
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Empty the table and fill it with `rows`, keeping its definition. A missing table is created."""
-        rows.write.format("jdbc").options(truncate="true", **self._options(name)).save(mode="overwrite")
+        self._clear(name, rows.schema)
+        self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(**self._options(name)).save(mode="append")
+    def append(self, name: str, rows: DataFrame, attempts: int = 3) -> None:
+        """Add `rows`, whose ids must lie above the table's, exactly once or not at all.
+
+        A task that is lost just after its commit is run again and inserts its rows twice. So the rows are counted
+        afterwards, and a write that failed or does not add up is deleted by its range of ids.
+        """
+        before, new = self._extent(name), _Extent(*rows.agg(F.count("*"), F.min(KEY), F.max(KEY)).first())
+        if not new.rows:
+            return
+        if before.rows and new.lowest_id <= before.highest_id:
+            raise ValueError(f"ids from {new.lowest_id} do not follow those in {name}, up to {before.highest_id}")
+        undo = f"DELETE FROM {name} WHERE {self._key(name)} BETWEEN {new.lowest_id} AND {new.highest_id}"
+        for _ in range(attempts):
+            try:
+                rows.write.save(format="jdbc", mode="append", **self._options(name))
+            except Exception:
+                self.execute(undo)
+                raise
+            if self._extent(name).rows == before.rows + new.rows:
+                return
+            logger.warning("%s does not hold exactly the %d rows written; writing them again", name, new.rows)
+            self.execute(undo)
+        raise RuntimeError(f"could not append exactly {new.rows} rows to {name}; is something else writing to it?")
 
     def read(self, name: str) -> DataFrame:
         """The whole table under the database's own column names, read in parallel ranges of its id."""
-        reader = self.spark.read.format("jdbc").options(**self._options(name))
-        whole = reader.load()
-        if KEY not in (column.lower() for column in whole.columns):
-            return whole
-        lowest, highest = self._id_range(name, next(column for column in whole.columns if column.lower() == KEY))
-        if lowest is None:
-            return whole
-        return reader.options(partitionColumn=KEY, lowerBound=lowest, upperBound=highest).load()
-
-    def _id_range(self, name: str, key: str) -> tuple[int | None, int | None]:
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        quoted = dialects.get(self.options["url"]).quoteIdentifier(key)
-        query = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}) id_range"
-        return tuple(self.spark.read.format("jdbc").options(**self._options(query)).load().first())
+        extent = self._extent(name)
+        if not extent.rows:
+            return self._reader(name).load()
+        return self._reader(name).load(partitionColumn=KEY, lowerBound=extent.lowest_id, upperBound=extent.highest_id)
+
+    def execute(self, statement: str) -> None:
+        """Run one SQL statement that returns no rows, which Spark's reader and writer cannot do."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for option, value in self.options.items():
+            properties.setProperty(option, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+    def _clear(self, name: str, schema: StructType) -> None:
+        no_rows = literal_rows(self.spark, [], schema)
+        no_rows.write.save(format="jdbc", mode="overwrite", truncate=True, **self._options(name))
+
+    def _extent(self, name: str) -> _Extent:
+        key = self._key(name)
+        query = f"(SELECT COUNT(*) AS n, MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}) extent"
+        return _Extent(*self._reader(query).load().first())
+
+    def _key(self, name: str) -> str:
+        """The id column as this table spells it and this database quotes it."""
+        column = next(column for column in self._reader(name).load().columns if column.lower() == KEY)
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        return dialect.quoteIdentifier(column)
+
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self._options(name))
 
     def _options(self, name: str) -> dict[str, str]:
-        defaults = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "16"}
-        return {**defaults, **self.options, "dbtable": name}
+        return {**_DEFAULT_OPTIONS, **self.options, "dbtable": name}
