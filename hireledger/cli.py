@@ -79,7 +79,7 @@ def _backup(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 def _restore(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Replace one table by an Avro snapshot."""
     outcome = restore_table(warehouse, args.table, args.snapshot, args.renumber)
-    _print(table_name=outcome.table_name, status=outcome.status, inserted=outcome.inserted, audit=outcome.audit.asDict())
+    _print(status=outcome.status, inserted=outcome.inserted, audit=outcome.audit.asDict())
     return outcome.status != "refused"
 
 

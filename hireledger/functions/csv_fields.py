@@ -43,6 +43,12 @@ def split_fields(line: Column, columns: Sequence[str]) -> Column:
     return F.from_csv(line, ", ".join(f"`{name}` string" for name in columns), {"escape": '"'})
 
 
+def join_fields(columns: Sequence[str]) -> Column:
+    """The line that `split_fields` reads as these text columns."""
+    escaped = [F.replace(F.ifnull(name, F.lit("")), F.lit('"'), F.lit('""')) for name in columns]
+    return F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"'))
+
+
 def unless_null_marker(field: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """The field, or null if it is exactly one of the markers."""
     return F.when(~field.isin(*markers), field) if markers else field

@@ -1,7 +1,10 @@
 """What date text and CSV integers mean, in DuckDB SQL. The jobs' `duckdb_sql` modules build on these."""
 
 _ZONE = r"(Z|[+-]((0\d|1[0-7]):?[0-5]\d|18:?00))"
-_DATE_TEXT = rf"\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{{1,9}})?{_ZONE}?)?)?|\d{{4}}(-\d\d?){{2}}T\d\d?(:\d\d?){{2}}{_ZONE}"
+_DATE_TEXT = (
+    rf"\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{{1,9}})?{_ZONE}?)?)?"
+    rf"|\d{{4}}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?{_ZONE}"
+)
 
 
 def wall_clock(text: str) -> str:

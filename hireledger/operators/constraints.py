@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.conditions import any_of
+from hireledger.operators.lookups import broadcast_if_small, join_salted
 from hireledger.sources.scratch import materialize
 from hireledger.tables import KEY, Field, Tables
 
@@ -36,7 +37,7 @@ def look_up_parents(rows: DataFrame, fields: Iterable[Field], tables: Tables) ->
     for field in fields:
         if field.parent:
             known = tables[field.parent].select(F.col(KEY).alias(_found(field)))
-            rows = rows.join(known, F.col(field.name) == F.col(_found(field)), "left")
+            rows = rows.join(broadcast_if_small(known), F.col(field.name) == F.col(_found(field)), "left")
     return rows
 
 
@@ -72,15 +73,12 @@ def key_violations(rows: DataFrame, within: str, values: Sequence[str], position
     Each comes with its `problem`, its number of `records`, of `variants` of `values`, and its `first_position`.
     Only ids are shuffled to find them, and the values of the few offenders after that.
     """
-    offenders = (
-        rows.groupBy(F.col(within).alias("_group"), F.col(KEY).alias("_key"))
-        .count()
-        .where((F.col("count") > 1) | F.col("_key").isNull())
-        .drop("count")
-    )
-    is_offender = (F.col(within) == F.col("_group")) & F.col(KEY).eqNullSafe(F.col("_key"))
+    # Inside a struct, a null id joins with a null id.
+    keyed = rows.withColumn("_key", F.struct(within, KEY))
+    offenders = rows.groupBy(within, KEY).count().where((F.col("count") > 1) | F.col(KEY).isNull())
+    offenders = materialize(offenders.select(F.struct(within, KEY).alias("_key"), "count"))
     return (
-        rows.join(materialize(offenders), is_offender, "left_semi")
+        join_salted(keyed, offenders, ["_key"], size="count", spread_by=position, how="left_semi")
         .groupBy(within, KEY, *values)
         .agg(F.count("*").alias("records"), F.min(position).alias("first_position"))
         .groupBy(within, KEY)

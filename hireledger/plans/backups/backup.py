@@ -48,7 +48,7 @@ def backup_tables(
 
     def attempt(table: Table) -> BackupOutcome:
         try:
-            return export_table(tables[table.name], table, backup_folder, taken_at)
+            return export_table(tables[table.name].to(table.schema), table, backup_folder, taken_at)
         except Exception as error:
             logger.exception("backup of %s failed", table.name)
             return BackupOutcome(table.name, "failed", error=str(error))

@@ -33,7 +33,8 @@ audits AS (
            count(*) FILTER (bad_value) AS bad_values, coalesce(max(hires), count(*) FILTER (orphan)) AS orphans,
            CASE WHEN records = 0 THEN 'empty' WHEN bad_keys + bad_values + orphans > 0 THEN 'refused'
                 ELSE 'restorable' END AS status
-    FROM listed l LEFT JOIN saved USING (backup_id) LEFT JOIN stranded USING (backup_id) GROUP BY backup_id, l.table_name)"""
+    FROM listed l LEFT JOIN saved USING (backup_id) LEFT JOIN stranded USING (backup_id)
+    GROUP BY backup_id, l.table_name)"""
 
 _VALUES = "name, datetime, department_id, job_id"
 
@@ -48,7 +49,8 @@ FROM hire_notes n"""
 BACKUP_RESTORE_DRILL = f"""
 WITH {STORED}
 SELECT table_name, count(id) AS stored_rows, count(id) AS restored_rows, 0::BIGINT AS differing_rows,
-       width * count(id) - count(id) - count(name) - count(datetime) - count(department_id) - count(job_id) AS null_cells,
+       width * count(id) - count(id) - count(name) - count(datetime) - count(department_id) - count(job_id)
+           AS null_cells,
        (coalesce(sum(length(name)), 0) + coalesce(sum(length(datetime)), 0))::BIGINT AS text_chars
 FROM (VALUES ('departments', 2), ('jobs', 2), ('hired_employees', 5)) t (table_name, width)
 LEFT JOIN stored USING (table_name) GROUP BY table_name, width"""
@@ -104,7 +106,8 @@ hires AS (
 SELECT backup_id, row_no, 'department_id' AS column_name, id, department_id AS missing_id
 FROM hires WHERE department_id IS NOT NULL AND department_id NOT IN (SELECT id FROM departments)
 UNION ALL
-SELECT backup_id, row_no, 'job_id', id, job_id FROM hires WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT id FROM jobs)"""
+SELECT backup_id, row_no, 'job_id', id, job_id
+FROM hires WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT id FROM jobs)"""
 
 CHECK_COLUMN_RULES = f"""
 WITH {SAVED},
@@ -116,7 +119,8 @@ SELECT backup_id, record_no, column_name, table_name, if(name IS NULL, 'null_val
        length(name) AS measure
 FROM named WHERE length(name) > 255 OR name IS NULL AND column_name <> 'name'
 UNION ALL
-SELECT backup_id, record_no, 'datetime', table_name, 'too_long', length(datetime) FROM saved WHERE length(datetime) > 100
+SELECT backup_id, record_no, 'datetime', table_name, 'too_long', length(datetime)
+FROM saved WHERE length(datetime) > 100
 UNION ALL
 SELECT backup_id, record_no, column_name, table_name, 'out_of_range', number
 FROM numbers WHERE number NOT BETWEEN -2147483648 AND 2147483647"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.operators.changes import last_per_key
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.sources.scratch import materialize
 from hireledger.sources.snapshots import Snapshots
 from hireledger.tables import KEY, Table
@@ -18,7 +19,7 @@ def snapshot_rows(records: DataFrame, table: Table, *within: str) -> DataFrame:
 
 def conform_snapshots(snapshots: Snapshots, table: Table) -> DataFrame:
     """The records of all the table's snapshots, whatever their schemas were, unvalidated and without their ids."""
-    records = snapshots.records(table, numbered=True).join(snapshots.of(table), "backup_id")
+    records = snapshots.records(table, numbered=True).join(broadcast_if_small(snapshots.of(table)), "backup_id")
     return records.select("backup_id", "record_no", "taken_at", *table.value_columns)
 
 
@@ -46,7 +47,7 @@ def row_history(snapshots: Snapshots, table: Table) -> DataFrame:
     continues = (F.lag("step").over(of_id) == F.col("step") - 1) & F.lag(values).over(of_id).eqNullSafe(values)
     return (
         snapshot_rows(records, table, "backup_id")
-        .join(series, "backup_id")
+        .join(broadcast_if_small(series), "backup_id")
         .withColumn("starts", ~continues.eqNullSafe(True))
         .withColumn("version_no", F.count_if("starts").over(of_id).cast("int"))
         .groupBy(KEY, "version_no", *table.value_columns)

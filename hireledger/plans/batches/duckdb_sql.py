@@ -8,7 +8,8 @@ ENVELOPES = f"""
 requests AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM (SELECT DISTINCT * FROM batch_requests)),
 envelopes AS (
-    SELECT *, CASE WHEN json_type(doc, '$.rows') = 'ARRAY' THEN json_array_length(doc, '$.rows')::BIGINT END AS row_count,
+    SELECT *,
+           CASE WHEN json_type(doc, '$.rows') = 'ARRAY' THEN json_array_length(doc, '$.rows')::BIGINT END AS row_count,
            CASE WHEN doc IS NULL THEN 'bad_json'
                 WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
                 WHEN coalesce((doc -> 'table_name')::VARCHAR, 'null') IN {_EMPTY} THEN 'missing_table_name'
@@ -83,7 +84,8 @@ orphaned AS (
     LEFT JOIN citable d ON d.table_name = 'departments' AND d.id = department_id
     LEFT JOIN citable j ON j.table_name = 'jobs' AND j.id = job_id
     WHERE f.table_name = 'hired_employees' AND (d.id IS NULL OR j.id IS NULL
-        OR (d.since, d.since_request) > (received_at, request_id) OR (j.since, j.since_request) > (received_at, request_id))),
+        OR (d.since, d.since_request) > (received_at, request_id)
+        OR (j.since, j.since_request) > (received_at, request_id))),
 appended AS (
     SELECT * FROM sent_dimensions
     UNION ALL

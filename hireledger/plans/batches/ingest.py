@@ -100,10 +100,10 @@ def append_requests(change: Transaction, elements: DataFrame, outcomes: DataFram
         (F.col("table_name") == table.name, F.col(f"{table.name}_before") + (last_id + 1))
         for table, last_id in zip(TABLES, last_ids)
     )
-    numbered = _with_rows_before(outcomes, TABLES, F.col("inserted"))
-    logged = change.append(
-        REQUEST_LOG, numbered.select(*outcomes.columns, F.when(F.col("inserted") > 0, first_id).alias("first_id"))
+    numbered = _with_rows_before(outcomes, TABLES, F.col("inserted")).select(
+        *outcomes.columns, F.when(F.col("inserted") > 0, first_id).alias("first_id")
     )
+    logged = change.append(REQUEST_LOG, numbered.withColumn("applied_at", F.current_timestamp()))
 
     def append_rows(table: Table) -> DataFrame:
         to_table = F.col("table_name") == table.name

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from hireledger.functions.conditions import any_of
 from hireledger.functions.dates import parse_date_text, seconds_between
 from hireledger.functions.json_values import json_type
 from hireledger.functions.text import digest
+from hireledger.operators.lookups import join_salted
 from hireledger.operators.numbering import number_rows
 from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
 from hireledger.plans.batches.ingest import dry_run_requests
 from hireledger.plans.batches.validation import explode_elements, judge_elements, judge_requests
+from hireledger.session import run_together
 from hireledger.sources.scratch import checkpoint, materialize
 from hireledger.tables import DEPARTMENTS, HIRES, KEY, TABLES, Tables
 
@@ -95,30 +99,29 @@ def reporting_lag(requests: DataFrame, tables: Tables) -> DataFrame:
 
 
 def resent_batches(requests: DataFrame, tables: Tables) -> DataFrame:
-    """The passing requests whose exact body came before under another id, and the rows each `inserted` again.
+    """The passing requests whose exact body came before under another id, and the rows each `inserted` again."""
+    resends, outcomes = run_together(
+        requests.sparkSession, partial(_resends, requests), partial(dry_run_requests, requests, tables)
+    )
+    return resends.join(outcomes.dropna(subset="table_name").select("request_id", "inserted"), "request_id")
+
+
+def _resends(requests: DataFrame) -> DataFrame:
+    """Every request but the first of its body, with that first one, its `attempt` and the gap to the one before.
 
     One body may be most of the log, so attempts are not ranked in a window per body. All repeats get one global
     place, ordered by body and time; an attempt's number and its predecessor follow from that place.
     """
-    outcomes = dry_run_requests(requests, tables)
-    sent = materialize(requests.select("request_id", "received_at", digest("body").alias("body")).distinct())
-    repeated = sent.groupBy("body").count().where(F.col("count") > 1).select("body")
-    placed = number_rows(
-        sent.join(materialize(repeated), "body", "left_semi"), ["body", "received_at", "request_id"], "place"
-    )
-    firsts = placed.groupBy("body").agg(
-        F.min("place").alias("first_place"), F.min_by("request_id", "place").alias("first_request_id")
-    )
+    by_body = partial(join_salted, on=["body"], size="count", spread_by="request_id")
+    sent = materialize(distinct_requests(requests.dropna(subset="body").withColumn("body", digest("body"))))
+    repeated = materialize(sent.groupBy("body").count().where(F.col("count") > 1))
+    placed = number_rows(by_body(sent, repeated, how="left_semi"), ["body", "received_at", "request_id"], "place")
+    first = F.min(F.struct("place", "request_id"))
+    firsts = placed.groupBy("body").agg(F.count("*").alias("count"), first.alias("first"))
     previous = placed.select((F.col("place") + 1).alias("place"), "body", F.col("received_at").alias("previous_at"))
-    return (
-        placed.join(previous, ["place", "body"])
-        .join(materialize(firsts), "body")
-        .join(outcomes.where(F.col("table_name").isNotNull()).select("request_id", "inserted"), "request_id")
-        .select(
-            "request_id",
-            "first_request_id",
-            (F.col("place") - F.col("first_place") + 1).alias("attempt"),
-            seconds_between(F.col("previous_at"), F.col("received_at")).cast("long").alias("gap_seconds"),
-            "inserted",
-        )
+    return by_body(placed.join(previous, ["place", "body"]), materialize(firsts)).select(
+        "request_id",
+        F.col("first.request_id").alias("first_request_id"),
+        (F.col("place") - F.col("first.place") + 1).alias("attempt"),
+        seconds_between(F.col("previous_at"), F.col("received_at")).cast("long").alias("gap_seconds"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions import json_values
-from hireledger.functions.conditions import first_that_applies
+from hireledger.functions.conditions import any_of, first_that_applies
 from hireledger.functions.dates import parse_date_text
 from hireledger.operators.shaping import with_column_once
 from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
@@ -63,17 +63,21 @@ def reasons_text() -> Column:
 
 def _reasons(table: Table) -> Column:
     """Missing keys, unexpected keys, and then each field's type and format in column order."""
+    checks = []
+    for field in table.value_fields:
+        checks.append((field, "wrong_type", F.col(field.name).isNull()))
+        if field.kind == "date_text":
+            checks.append((field, "bad_format", parse_date_text(field.name).isNull()))
+
     expected, sent = F.lit(table.value_columns), F.map_keys("fields")
-    reasons = [
+    reasons = F.array(
         _key_list("missing_keys", F.array_except(expected, sent)),
         _key_list("unexpected_keys", F.array_except(sent, expected)),
-    ]
-    for field in table.value_fields:
-        is_sent, value = sent_value(field).isNotNull(), F.col(field.name)
-        reasons.append(F.when(is_sent & value.isNull(), f"wrong_type:{field.name}"))
-        if field.kind == "date_text":
-            reasons.append(F.when(is_sent & parse_date_text(value).isNull(), f"bad_format:{field.name}"))
-    return F.array_compact(F.array(*reasons))
+        *[F.when(sent_value(field).isNotNull() & fails, f"{code}:{field.name}") for field, code, fails in checks],
+    )
+    # Most elements are clean, and seeing that costs far less than comparing sets of keys.
+    is_clean = (F.size("fields") == len(table.value_fields)) & ~any_of(fails for _, _, fails in checks)
+    return F.when(is_clean, F.array()).otherwise(F.array_compact(reasons))
 
 
 def _key_list(code: str, keys: Column) -> Column:

@@ -101,7 +101,9 @@ CSV_FILE_OUTCOMES = f"WITH {LOADED} SELECT * FROM file_outcomes"
 
 RESUME_CSV_LOAD = f"""
 WITH {LOADED},
-runs AS (SELECT *, if(uploaded_at < '2024-01-22', 1, 2) AS run_no FROM file_outcomes JOIN csv_files USING (file_id, file_path)),
+runs AS (
+    SELECT *, if(uploaded_at < '2024-01-22', 1, 2) AS run_no
+    FROM file_outcomes JOIN csv_files USING (file_id, file_path)),
 ended AS (SELECT *, ({_LAST_ID} + sum(inserted) OVER (ORDER BY run_no, file_path))::BIGINT AS reached FROM runs)
 SELECT file_id, run_no, status, inserted, if(inserted > 0, reached - inserted + 1, NULL) AS first_id,
        if(inserted > 0, reached, NULL) AS last_id
@@ -130,7 +132,8 @@ MIGRATION_ID_DRIFT = f"""
 WITH {MIGRATED}
 SELECT r.table_name, r.file_id, r.line_no, r.source_id, r.name, own.id AS new_id, other.name AS now_named,
        r.source_id IS NOT NULL AND r.source_id IS DISTINCT FROM own.id AS drifted,
-       (SELECT count(*) FROM new_hires h WHERE if(r.table_name = 'jobs', h.job_id, h.department_id) = r.source_id) AS hires
+       (SELECT count(*) FROM new_hires h WHERE if(r.table_name = 'jobs', h.job_id, h.department_id) = r.source_id)
+           AS hires
 FROM dimension_records r
 LEFT JOIN new_dimensions own USING (table_name, file_id, line_no)
 LEFT JOIN new_dimensions other ON other.table_name = r.table_name AND other.id = r.source_id"""

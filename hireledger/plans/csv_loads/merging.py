@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.changes import last_per_key, merge
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.plans.csv_loads.records import CsvLoad, fields_as_map, null_columns, read_records, with_refusals
 from hireledger.session import run_together
 from hireledger.sources.csv_files import CsvSource
+from hireledger.sources.scratch import materialize
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import KEY, Table, Tables
 
@@ -47,10 +49,11 @@ def upsert_csv(warehouse: Warehouse, source: CsvSource, load: CsvLoad) -> DataFr
         raise ValueError(f"an upsert replaces whole rows, so it must insert all of {table.columns}")
     files = source.files_named(load.file_name)
     records = read_records(source, load, files)
+    uploads = broadcast_if_small(materialize(files.join(source.upload_times(), "file_id")))
 
     def upsert(change: Transaction) -> DataFrame:
         judged = with_refusals(records, load, change)
-        candidates = usable(judged).join(files, "file_id").join(source.upload_times(), "file_id")
+        candidates = usable(judged).join(uploads, "file_id")
         winners = last_per_key(
             candidates, [KEY], ["uploaded_at", "file_path", "file_id", "line_no"], table.value_columns
         )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.csv_fields import parse_integer
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.operators.numbering import assign_ids
 from hireledger.operators.shaping import cited_ids, union_all
 from hireledger.plans.csv_loads.loader import Loaded, append_files
@@ -88,7 +89,7 @@ def migrate_with_key_remap(warehouse: Warehouse, source: CsvSource) -> DataFrame
         blocks = materialize(reserve_ids(sizes, change.last_id(HIRES.name)))
         for table, ids in zip(DIMENSIONS, maps):
             column = citing_column(table)
-            hires = hires.join(ids, F.col(column) == F.col("source_id"))
+            hires = hires.join(broadcast_if_small(ids), F.col(column) == F.col("source_id"))
             hires = hires.withColumn(column, F.col("new_id")).drop("source_id", "new_id")
         rows = assign_ids(hires, blocks, BLOCK, "line_no").select(*HIRES.columns, *_ORIGIN)
         written, _ = run_together(
@@ -114,7 +115,7 @@ def id_drift(source: CsvSource) -> DataFrame:
     screening = screen_files(source, CsvLoad.into(HIRES.name), migrated)
     citations = (
         screening.records.where(~F.col("rejected"))
-        .join(materialize(screening.processed_files), "file_id", "left_semi")
+        .join(broadcast_if_small(materialize(screening.processed_files)), "file_id", "left_semi")
         .select(F.explode(cited_ids()).alias("table_name", "source_id"))
         .groupBy("table_name", "source_id")
         .agg(F.count("*").alias("hires"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.csv_fields import is_blank
 from hireledger.operators.claims import shared_items
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.sources.csv_files import CsvSource
 from hireledger.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def overlapping_files(source: CsvSource, file_name: str, min_overlap: float = 0.
     either = F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS)
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
     return (
-        _candidate_pairs(lines, sizes, min_overlap)
+        _candidate_pairs(lines, broadcast_if_small(sizes), min_overlap)
         .join(sketches.toDF("file_a", "sketch_a"), "file_a")
         .join(sketches.toDF("file_b", "sketch_b"), "file_b")
         .select("file_a", "file_b", (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("overlap"))

@@ -99,7 +99,8 @@ def reconcile_csv_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate into empty tables, and add up the files and rows of each table's load."""
-    loads = migration.migrate(Warehouse(spark, output_dir or scratch_path(spark)), Dataset(spark, data_dir).csv_source())
+    warehouse = Warehouse(spark, output_dir or scratch_path(spark))
+    loads = migration.migrate(warehouse, Dataset(spark, data_dir).csv_source())
     return union_all(
         screening.load_totals(loaded.outcomes).select(F.lit(load.table.name).alias("table_name"), "*")
         for load, loaded in loads.items()
@@ -136,4 +137,4 @@ def sql_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(database.replace, HIRES.name, data[HIRES.name]),
     )
     database.append(HIRES.name, loaded.rows.select(HIRES.columns))
-    return database.read(HIRES.name)
+    return database[HIRES.name]

@@ -12,6 +12,7 @@ from hireledger.functions import csv_fields
 from hireledger.functions.conditions import any_of
 from hireledger.functions.text import names_where
 from hireledger.operators.constraints import is_too_long, is_unknown, list_problems, look_up_parents
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.operators.shaping import with_column_once
 from hireledger.sources.csv_files import CsvSource, path_contains
 from hireledger.tables import KEY, TABLES, Field, Table, Tables, table_named
@@ -90,7 +91,7 @@ def scan_csv(source: CsvSource, file_name: str, columns: Sequence[str]) -> DataF
     """All files that match `file_name` as one table of text `columns`, unvalidated, with each record's origin."""
     files = source.files_named(file_name)
     records = split_records(source, files, columns)
-    return records.join(files, "file_id").select("file_id", "line_no", "file_path", "text.*")
+    return records.join(broadcast_if_small(files), "file_id").select("file_id", "line_no", "file_path", "text.*")
 
 
 def match_files(source: CsvSource, loads: Sequence[CsvLoad] = STANDARD_LOADS) -> DataFrame:

@@ -123,10 +123,11 @@ def _with_growth(panel: DataFrame) -> DataFrame:
     in_year = Window.partitionBy("department_id", "age")
     rate = F.try_divide(F.sum("hired").over(in_year) + 0.5, F.sum("exposure").over(in_year))
     weight, time = F.col("rate") * F.col("exposure"), F.col("time")
+    slope = _total(weight * time * F.log("rate")) / (_total(weight * time * time) + _GROWTH_SPREAD**-2)
     return (
         panel.withColumn("rate", rate)
         .withColumn("time", _total(weight * F.col("age")) / _total(weight) - F.col("age"))
-        .withColumn("growth", _total(weight * time * F.log("rate")) / (_total(weight * time * time) + _GROWTH_SPREAD**-2))
+        .withColumn("growth", slope)
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.dates import parse_date_text
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.sources.scratch import materialize
 from hireledger.tables import DEPARTMENTS, HIRES, KEY, Tables
 
@@ -31,7 +32,7 @@ def suggest_departments(tables: Tables, holdout_every: int = 5) -> DataFrame:
     )
     hires = (
         tables[HIRES.name]
-        .join(known, F.col("department_id") == F.col("actual_id"), "left")
+        .join(broadcast_if_small(known), F.col("department_id") == F.col("actual_id"), "left")
         # Year 0 stands for a date that is missing or unreadable.
         .withColumns({"kind": kind, "year": F.coalesce(F.year(parse_date_text("datetime")), F.lit(0))})
     )
@@ -42,7 +43,7 @@ def suggest_departments(tables: Tables, holdout_every: int = 5) -> DataFrame:
     same_case = F.col("job_id").eqNullSafe(F.col("case_job_id")) & (F.col("year") == F.col("case_year"))
     return (
         hires.where(~is_training)
-        .join(answers, same_case, "left")
+        .join(broadcast_if_small(answers), same_case, "left")
         .select(KEY, "kind", "actual_id", "suggested_id", "confidence", "baseline_id")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.text import fold_label
+from hireledger.operators.lookups import broadcast_if_small, join_salted
 from hireledger.session import run_together
 from hireledger.sources.scratch import materialize
 from hireledger.sources.warehouse import Transaction, Warehouse
@@ -32,9 +33,8 @@ def deduplicate_hires(warehouse: Warehouse) -> DataFrame:
         groups = hires.groupBy(*values, stands_alone).agg(F.min(KEY).alias(KEY), F.count("*").alias("copies"))
         kept = change.replace(HIRES.name, groups.select(*HIRES.columns, "copies"))
         content = F.struct(*values).alias("content")
-        originals = materialize(kept.where(F.col("copies") > 1).select(content, F.col(KEY).alias("kept_id")))
-        copies = hires.select(content, F.col(KEY).alias("removed_id")).join(originals, "content")
-        change.append(removed_ids(HIRES), copies.where(F.col("removed_id") != F.col("kept_id")).drop("content"))
+        originals = materialize(kept.where(F.col("copies") > 1).select(content, KEY, "copies"))
+        _record_removed(change, HIRES, hires.select(content, KEY), originals)
         return kept
 
     return warehouse.write(deduplicate)
@@ -52,7 +52,7 @@ def merge_duplicate_dimensions(warehouse: Warehouse) -> DataFrame:
         for table, ids in zip(DIMENSIONS, removed):
             column = citing_column(table)
             repointed = {column: F.coalesce("kept_id", column), "moved": F.col("moved") | F.col("kept_id").isNotNull()}
-            hires = hires.join(ids, F.col(column) == F.col("removed_id"), "left")
+            hires = hires.join(broadcast_if_small(ids), F.col(column) == F.col("removed_id"), "left")
             hires = hires.withColumns(repointed).drop("removed_id", "kept_id")
         return change.replace(HIRES.name, hires)
 
@@ -60,11 +60,23 @@ def merge_duplicate_dimensions(warehouse: Warehouse) -> DataFrame:
 
 
 def _keep_survivors(change: Transaction, table: Table) -> DataFrame:
-    """Replace a dimension by its survivors, and record and return the ids that went."""
-    rows = change[table.name].withColumn("folded", fold_label(table.name_column))
-    lowest = rows.groupBy("folded").agg(
-        F.min(KEY).alias(KEY), F.min_by(table.name_column, KEY).alias(table.name_column)
+    """Replace a dimension by its survivors, and return the ids that went."""
+    name = table.name_column
+    rows = change[table.name].withColumn("content", fold_label(name))
+    lowest = rows.groupBy("content").agg(
+        F.min(KEY).alias(KEY), F.min_by(name, KEY).alias(name), F.count("*").alias("copies")
     )
-    survivors = change.replace(table.name, lowest).select("folded", F.col(KEY).alias("kept_id"))
-    merged = rows.join(survivors, "folded").where(F.col(KEY) != F.col("kept_id"))
-    return change.append(removed_ids(table), merged.select(F.col(KEY).alias("removed_id"), "kept_id"))
+    return _record_removed(change, table, rows, change.replace(table.name, lowest))
+
+
+def _record_removed(change: Transaction, table: Table, rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Write and return the id of each of `rows` that gave way to the `kept` row with the same `content`."""
+    matched = join_salted(
+        rows.select("content", F.col(KEY).alias("removed_id")),
+        kept.select("content", F.col(KEY).alias("kept_id"), "copies"),
+        ["content"],
+        size="copies",
+        spread_by="removed_id",
+    )
+    removed = matched.where(F.col("removed_id") != F.col("kept_id"))
+    return change.append(removed_ids(table), removed.select("removed_id", "kept_id"))

@@ -29,7 +29,8 @@ SELECT '{table}' AS table_name, d.id, d.{name} AS name, count(h.id) AS hires, co
 FROM {table} d LEFT JOIN dated h ON h.{name}_id = d.id GROUP BY ALL"""
 
 DIMENSION_USAGE = f"""
-WITH {FACTS} {_USAGE.format(table="departments", name="department")} UNION ALL {_USAGE.format(table="jobs", name="job")}"""
+WITH {FACTS} {_USAGE.format(table="departments", name="department")}
+UNION ALL {_USAGE.format(table="jobs", name="job")}"""
 
 DEDUPLICATE_HIRES = """
 SELECT min(id) AS id, name, datetime, department_id, job_id, count(*) AS copies

@@ -8,12 +8,15 @@ pattern are within one edit of each other, so chaining them by date links all th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireledger.functions.conditions import any_of
 from hireledger.functions.dates import parse_date_text
 from hireledger.functions.text import fold_person_name
 from hireledger.operators.components import connected_components
+from hireledger.operators.lookups import join_salted
+from hireledger.operators.shaping import union_all
 from hireledger.sources.scratch import materialize
 from hireledger.tables import KEY
 
@@ -25,26 +28,25 @@ def link_repeated_hires(hires: DataFrame, max_days: int = 7, min_length: int = 8
 
     Names under `min_length` code points are too alike by chance and link to nothing.
     """
-    folded = materialize(
-        hires.withColumns(
-            {"name": fold_person_name("name"), "day": F.unix_date(parse_date_text("datetime").cast("date"))}
-        ).select(KEY, *_ENTRY)
-    )
+    day = F.unix_date(parse_date_text("datetime").cast("date"))
+    folded = materialize(hires.withColumns({"name": fold_person_name("name"), "day": day}).select(KEY, *_ENTRY))
+    stays_alone = any_of(F.col(column).isNull() for column in _ENTRY) | (F.length("name") < min_length)
+    linkable = folded.where(~stays_alone)
     # Hires that agree in everything compared become one node, however many they are.
-    nodes = materialize(
-        folded.dropna()
-        .where(F.length("name") >= min_length)
-        .groupBy(*_ENTRY)
-        .agg(F.min(KEY).alias("node"), F.count("*").alias("hires"))
-    )
+    nodes = materialize(linkable.groupBy(*_ENTRY).agg(F.min(KEY).alias("node"), F.count("*").alias("hires")))
     roots = connected_components(_chain_by_pattern(_with_company(nodes, max_days), max_days))
+    grouped = join_salted(linkable, _in_groups(nodes, roots), _ENTRY, size="hires", spread_by=KEY, how="left")
+    return union_all([grouped, folded.where(stays_alone)]).select(
+        KEY, F.coalesce("group_id", KEY).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    )
 
+
+def _in_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes whose group has more than one hire, with its `group_id` and `group_size`."""
     members = nodes.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
     sizes = members.groupBy("group_id").agg(F.sum("hires").alias("group_size")).where(F.col("group_size") > 1)
-    grouped = materialize(members.join(materialize(sizes), "group_id").select(*_ENTRY, "group_id", "group_size"))
-    return folded.join(grouped, _ENTRY, "left").select(
-        KEY, F.coalesce("group_id", KEY).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
-    )
+    grouped = join_salted(members, materialize(sizes), ["group_id"], size="group_size", spread_by="node")
+    return materialize(grouped.select(*_ENTRY, "hires", "group_id", "group_size"))
 
 
 def _with_company(nodes: DataFrame, max_days: int) -> DataFrame:
@@ -64,8 +66,9 @@ def _with_company(nodes: DataFrame, max_days: int) -> DataFrame:
         .withColumn("shift", F.explode(F.lit([0, stagger])))
         .select("node", F.xxhash64("department_id", "job_id", "half", "shift", period).alias("key"))
     )
-    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    return nodes.join(keyed.join(crowded, "key", "left_semi"), "node", "left_semi")
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > 1))
+    accompanied = join_salted(keyed, crowded, ["key"], size="count", spread_by="node", how="left_semi")
+    return nodes.join(accompanied, "node", "left_semi")
 
 
 def _chain_by_pattern(nodes: DataFrame, max_days: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.dates import parse_date_text, starts_in_year
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.operators.shaping import with_column_once
 from hireledger.tables import DIMENSIONS, KEY, Tables, citing_column
 
@@ -47,7 +48,7 @@ def with_names(rows: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
     """Add `department` and `job`. In a left join they are null for a null or unknown id."""
     for dimension in DIMENSIONS:
         column = citing_column(dimension)
-        rows = rows.join(tables[dimension.name].withColumnRenamed(KEY, column), column, how)
+        rows = rows.join(broadcast_if_small(tables[dimension.name].withColumnRenamed(KEY, column)), column, how)
     return rows
 
 

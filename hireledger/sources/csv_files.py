@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireledger.functions.csv_fields import join_fields
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.sources.file_order import relative_path, with_positions, with_read_order, with_split
 from hireledger.sources.filesystem import WATCH_OPTIONS, Folder, literal_path
 from hireledger.sources.literals import literal_rows
@@ -15,6 +17,9 @@ from hireledger.sources.scratch import materialize
 
 LineParser = Callable[[DataFrame], DataFrame]
 
+# How many leading fields of a multi-line record a load can name.
+_MULTI_LINE_FIELDS = 64
+
 
 def path_contains(file_name: str, path: Column | str = "file_path") -> Column:
     """Whether a path contains the plain text `file_name`, ignoring case. Folder names count."""
@@ -54,7 +59,7 @@ class LandedCsv(CsvSource):
         self.lines = lines
 
     def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
-        return parse(self.lines.join(files.select("file_id"), "file_id", "left_semi"))
+        return parse(self.lines.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi"))
 
     def upload_times(self) -> DataFrame:
         return self.listing.select("file_id", "uploaded_at")
@@ -64,12 +69,15 @@ class CsvFolder(CsvSource):
     """The files below a folder, as listed when this object is made. A file's id is a hash of its path.
 
     As everywhere in Spark, names that start with `_` or `.` are hidden; use them for uploads in progress.
+
+    A record is one line, unless `multi_line` lets quoted fields hold line breaks. Spark cannot split such files,
+    so each is then read by one task, and `line_no` counts records.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, multi_line: bool = False):
         self._spark = spark
         self._folder = Folder(spark, root)
-        self._scan = self._read("text")
+        self._scan = self._read_multi_line() if multi_line else _lines(self._read("text"))
         uris = literal_rows(spark, [(uri,) for uri in self._scan.inputFiles()], "uri string")
         files = _files(uris, self._folder)
         self.listing = literal_rows(spark, sorted(set(files.collect())), files.schema)
@@ -77,7 +85,7 @@ class CsvFolder(CsvSource):
     def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
         # Spark skips files only for a literal filter. The ids are a subset of the listing it already holds.
         wanted = ", ".join(f"{row.file_id}L" for row in files.select("file_id").collect())
-        scan = _lines(self._scan).withColumn("file_id", _file_id(self._folder))
+        scan = self._scan.withColumn("file_id", _file_id(self._folder))
         selected = scan.where(f"file_id IN ({wanted or 'NULL'})").drop("file_id")
         return _numbered_lines(materialize(parse(with_read_order(selected))), self._folder)
 
@@ -88,8 +96,14 @@ class CsvFolder(CsvSource):
             .agg(F.max("modificationTime").alias("uploaded_at"))
         )
 
-    def _read(self, file_format: str) -> DataFrame:
-        return self._spark.read.load(literal_path(self._folder.root), file_format, recursiveFileLookup=True)
+    def _read(self, file_format: str, **options: object) -> DataFrame:
+        return self._spark.read.load(literal_path(self._folder.root), file_format, recursiveFileLookup=True, **options)
+
+    def _read_multi_line(self) -> DataFrame:
+        """Let Spark's CSV reader find the records, and hand each on as the text of one line."""
+        fields = [f"field_{number}" for number in range(_MULTI_LINE_FIELDS)]
+        scan = self._read("csv", schema=", ".join(f"{name} string" for name in fields), multiLine=True, escape='"')
+        return with_split(scan).withColumn("line_text", join_fields(fields)).drop(*fields)
 
 
 def watch_csv_folder(spark: SparkSession, folder: Folder, file_name: str) -> DataFrame:

@@ -53,12 +53,13 @@ class Dataset:
         return LandedSnapshots(self["backup_files"], records)
 
     def fork(self, root: str | None = None, tables: Sequence[Table] = TABLES) -> Warehouse:
-        """A new warehouse that starts from the stored `tables` without copying or ever changing them.
+        """A warehouse that starts from the stored `tables` without copying or ever changing them.
 
-        It lives at `root`, or in scratch space for a trial run.
+        It lives at `root`, or in scratch space for a trial run. One that is already there is opened as it is.
         """
         warehouse = Warehouse(self.spark, root or scratch_path(self.spark))
         with warehouse.transaction() as change:
-            for table in tables:
-                change.attach(table.name, self.path(table.name), table.schema)
+            if change.number == 0:
+                for table in tables:
+                    change.attach(table.name, self.path(table.name), table.schema)
         return warehouse

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.sources.filesystem import Folder
 from hireledger.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def with_positions(rows: DataFrame, file_key: Column) -> DataFrame:
         .select(*split, "file_key", (rows_before - F.col("first_read") + 1).alias("shift"))
     )
     return (
-        rows.join(materialize(shifts), split)
+        rows.join(broadcast_if_small(materialize(shifts)), split)
         .withColumn("position", F.col("read_no") + F.col("shift"))
         .drop(*split, "read_no", "shift")
     )

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireledger.operators.lookups import broadcast_if_small
 from hireledger.sources.avro import read_avro
 from hireledger.sources.file_order import folder_uri, relative_path, with_positions, with_read_order, with_split
 from hireledger.sources.filesystem import Folder
@@ -66,8 +67,8 @@ class LandedSnapshots(Snapshots):
         self.landed = landed
 
     def records(self, table: Table, entries: DataFrame | None = None, numbered: bool = False) -> DataFrame:
-        entries = self.of(table) if entries is None else entries
-        records = self.landed[table.name].join(entries.select("backup_id"), "backup_id", "left_semi")
+        wanted = (self.of(table) if entries is None else entries).select("backup_id")
+        records = self.landed[table.name].join(broadcast_if_small(wanted), "backup_id", "left_semi")
         return records.select("backup_id", *(["record_no"] if numbered else []), *table.columns)
 
 
@@ -90,7 +91,7 @@ class AvroSnapshots(Snapshots):
 
         paths = sorted({self.folder.path(entry.file_path) for entry in listed})
         scan = read_avro(self._spark, paths, table.schema)
-        ids = literal_rows(self._spark, listed, "backup_id long, file_key string")
+        ids = broadcast_if_small(literal_rows(self._spark, listed, "backup_id long, file_key string"))
         file_key = relative_path(F.col("uri"), self.folder)
         if numbered:
             records = with_positions(materialize(with_read_order(with_split(scan))), file_key)

@@ -96,8 +96,11 @@ class SqlDatabase:
             self.execute(undo)
         raise RuntimeError(f"could not append exactly {new.rows} rows to {name}; is something else writing to it?")
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table under the database's own column names, read in parallel ranges of its id."""
+    def __getitem__(self, name: str) -> DataFrame:
+        """The whole table under the database's own column names, read in parallel ranges of its id.
+
+        This lets reports and backups take the database in the place of a warehouse version.
+        """
         extent = self._extent(name)
         if not extent.rows:
             return self._reader(name).load()

@@ -37,22 +37,21 @@ def commit_each_batch(
     """
     spark, checkpoint = warehouse.spark, f"_streams/{name}"
 
-    def commit(batch: DataFrame, batch_no: int) -> None:
+    def apply_once(change: Transaction, rows: DataFrame, batch_no: int) -> None:
         query_id = json.loads(warehouse.folder.read_text(f"{checkpoint}/metadata"))["id"]
+        done = change.marks.get(checkpoint, {"query_id": query_id, "batch_no": -1})
+        if done["query_id"] != query_id:
+            raise RuntimeError(f"{checkpoint} was reset; going on would apply its input a second time")
+        if batch_no > done["batch_no"]:
+            apply(change, rows)
+            change.marks[checkpoint] = {"query_id": query_id, "batch_no": batch_no}
 
-        def apply_once(change: Transaction) -> None:
-            done = change.marks.get(checkpoint, {"query_id": query_id, "batch_no": -1})
-            if done["query_id"] != query_id:
-                raise RuntimeError(f"{checkpoint} was reset; going on would apply its input a second time")
-            if batch_no > done["batch_no"]:
-                apply(change, rows)
-                change.marks[checkpoint] = {"query_id": query_id, "batch_no": batch_no}
-
+    def commit(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(spark):
             # Even a repeated batch must run once, to update the stream's state. Reading it back in the
             # warehouse's session restores adaptive execution, which a stateful stream's own session lacks.
             rows = materialize(prepare(batch), spark)
-            warehouse.write(apply_once)
+            warehouse.write(lambda change: apply_once(change, rows, batch_no))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit)

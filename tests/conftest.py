@@ -59,7 +59,7 @@ def settings(spark):
 
 @pytest.fixture
 def many_partitions(settings):
-    """Make small data behave like large data: many splits, many shuffle partitions and no broadcast."""
+    """Make small data behave like large data: many splits, many shuffle partitions and salted joins."""
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -24,7 +24,7 @@ _AWKWARD = {
             WHEN 25 THEN '../k=v/hired_employees.csv/part-00001' WHEN 26 THEN 'jobs.csv\#/hired_employees.csv '
             ELSE file_path END AS file_path)
         FROM csv_files WHERE file_id <> 27""",
-    "csv_lines": "SELECT * REPLACE (line_no * 30011 - 500000 AS line_no) FROM csv_lines ORDER BY hash(line_no, file_id)",
+    "csv_lines": "SELECT * REPLACE (line_no * 30011 - 500000 AS line_no) FROM csv_lines ORDER BY hash(line_no)",
     "batch_requests": """
         SELECT request_id - 100 AS request_id, received_at::DATE + INTERVAL 150 MINUTE AS received_at,
                if(request_id % 23 = 0, NULL, body) AS body

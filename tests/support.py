@@ -100,7 +100,7 @@ def sql_rows(data_dir, sql):
 def assert_matches_sql(frame, data_dir, sql):
     """The same columns, types and rows, in any order."""
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert Counter(_tuples(actual)) == Counter(_tuples(expected))
 
 

@@ -102,7 +102,8 @@ def test_a_single_file_of_an_older_schema_restores_under_new_ids(spark, warehous
     literal_rows(spark, records, "job_id int, badge string, id int").coalesce(1).write.save(f"{tmp_path}/old", AVRO)
     outcome = restore.restore_table(warehouse, HIRES.name, str(next(tmp_path.glob("old/part-*"))), renumber=True)
     assert (outcome.status, outcome.inserted) == ("restored", 3)
-    assert sorted_rows(warehouse.current()[HIRES.name], "id", "name", "job_id") == [(1, None, 2), (2, None, 1), (3, None, 2)]
+    restored = sorted_rows(warehouse.current()[HIRES.name], "id", "name", "job_id")
+    assert restored == [(1, None, 2), (2, None, 1), (3, None, 2)]
 
 
 @pytest.mark.parametrize(
@@ -167,9 +168,11 @@ def test_changes_restore_together_with_the_base_they_name(spark, warehouse, save
 
 def test_merging_a_snapshot_keeps_newer_hires_and_quarantines_bad_records(spark, warehouse, save, folder):
     store_hires(warehouse, STAFF)
-    save(HIRES, 1, [(1, None, None, 1, 1), (1, "Orphan", None, 99, 1), (None, "No Id", None, 1, 1), (3, "Back", None, 1, 1)])
+    unusable = [(1, "Orphan", None, 99, 1), (None, "No Id", None, 1, 1)]
+    save(HIRES, 1, [(1, None, None, 1, 1), *unusable, (3, "Back", None, 1, 1)])
     merged = restore.merge_newest_snapshot(warehouse, AvroSnapshots(spark, folder), HIRES)
-    assert sorted_rows(merged, "id", "action") == [(1, "reverted"), (3, "recovered"), (5, "unchanged"), (2**40, "unchanged")]
+    actions = sorted_rows(merged, "id", "action")
+    assert actions == [(1, "reverted"), (3, "recovered"), (5, "unchanged"), (2**40, "unchanged")]
     assert sorted_rows(warehouse.current()[restore.quarantine_log(HIRES)], "name") == [("No Id",), ("Orphan",)]
 
 

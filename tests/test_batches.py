@@ -20,8 +20,12 @@ def raw_hire(**members):
     return json.dumps(hire())[:-1] + "".join(f', "{key}": {text}' for key, text in members.items()) + "}"
 
 
+def raw_envelope(table_name, elements):
+    return f'{{"table_name": {table_name}, "rows": {elements}}}'
+
+
 def raw_body(table_name, element):
-    return f'{{"table_name": "{table_name}", "rows": [{element}]}}'
+    return raw_envelope(f'"{table_name}"', f"[{element}]")
 
 
 def test_envelopes_are_refused_for_the_first_reason_that_applies(spark):
@@ -33,11 +37,11 @@ def test_envelopes_are_refused_for_the_first_reason_that_applies(spark):
     expected = {
         **dict.fromkeys(not_json, ("bad_json", None, None)),
         **dict.fromkeys(["null", "7", json.dumps(good), f"[{good}]"], ("not_object", None, None)),
-        **{f'{{"table_name": {value}, "rows": [1]}}': ("missing_table_name", None, 1) for value in empty},
+        **{raw_envelope(value, "[1]"): ("missing_table_name", None, 1) for value in empty},
         '{"Table_Name": "jobs", "rows": 1}': ("missing_table_name", None, None),
-        **{f'{{"table_name": 1, "rows": {value}}}': ("missing_rows", None, 0 if value == "[]" else None) for value in empty},
+        **{raw_envelope(1, value): ("missing_rows", None, 0 if value == "[]" else None) for value in empty},
         '{"table_name": "x"}': ("missing_rows", None, None),
-        **{f'{{"table_name": "x", "rows": {value}}}': ("rows_not_list", None, None) for value in ('"[1]"', '"0"', "true")},
+        **{raw_envelope(1, value): ("rows_not_list", None, None) for value in ('"[1]"', '"0"', "true")},
         body("x", *[1] * 1001): ("too_many_rows", None, 1001),
         **{body(name, 1): ("unknown_table", None, 1) for name in ("Jobs", "jobs ", "0", 3, True, ["jobs"])},
         body("jobs", *[None] * 1000): ("ok", "jobs", 1000),
@@ -85,7 +89,8 @@ def test_ingesting_at_once_equals_applying_one_request_after_another(spark, ware
         elements = [{table.name_column: "n" * randomness.choice([0, 1, 2, 3, 4, 255, 256])} for _ in range(3)]
         if table == HIRES:
             # Cite ids around the newest, so that it matters exactly which exist by now.
-            cite = {f.name: len(state[f.parent]) + randomness.choice([-300, -1, 0, 0, 0, 1]) for f in HIRES.foreign_keys}
+            offsets = [-300, -1, 0, 0, 0, 1]
+            cite = {field.name: len(state[field.parent]) + randomness.choice(offsets) for field in HIRES.foreign_keys}
             elements = [hire(**element, **cite) for element in elements]
         sent = [element if randomness.random() < 0.6 else {"wrong": 1} for element in elements]
         log.append((request_id, START + timedelta(seconds=second), body(table.name, *sent)))
@@ -121,7 +126,8 @@ def test_the_reject_log_holds_every_rejected_element(spark, data_dir):
     def parsed(entries):
         return [(*entry[:-1], json.loads(entry[-1])) for entry in sorted(entries)]
 
-    assert parsed(rows(queries.batch_rejects(spark, data_dir))) == parsed(sql_rows(data_dir, duckdb_sql.REJECTED_ELEMENTS))
+    logged = rows(queries.batch_rejects(spark, data_dir))
+    assert parsed(logged) == parsed(sql_rows(data_dir, duckdb_sql.REJECTED_ELEMENTS))
 
 
 def test_repairs_never_guess(spark, warehouse):
@@ -149,7 +155,8 @@ def test_schema_drift_tells_integers_from_other_numbers(spark):
 
 
 def test_resends_of_a_body_that_spans_all_partitions(spark, warehouse, many_partitions):
-    resent = resent_batches(requests(spark, [body(HIRES.name, hire())] * 200 + ["{", "{", None, None]), warehouse.current())
+    bodies = [body(HIRES.name, hire())] * 200 + ["{", "{", None, None]
+    resent = resent_batches(requests(spark, bodies), warehouse.current())
     assert sorted_rows(resent) == [(number, 1, number, 60, 1) for number in range(2, 201)]
 
 
@@ -169,14 +176,17 @@ def test_planted_incidents_are_flagged_and_quiet_weekends_are_not(spark):
     log = []
     for day in range(70):
         moment = START + timedelta(days=day)
-        volume = {16: 250, 31: 0}.get(day, randomness.randint(50, 70) if moment.weekday() < 5 else randomness.randint(5, 12))
+        usual = randomness.randint(50, 70) if moment.weekday() < 5 else randomness.randint(5, 12)
+        volume = {16: 250, 31: 0}.get(day, usual)
         bodies = [bad if randomness.random() < (0.9 if day == 45 else 0.05) else good for _ in range(volume)]
         bodies = ["{"] * volume if day == 58 else bodies
         # One large, wholly rejected batch is one sender's slip and no incident.
         bodies += [body(HIRES.name, *[{}] * 1000)] * (day == 9)
         log += [(day * 1000 + number, moment, text) for number, text in enumerate(bodies)]
 
-    days = {(row.received_on - START.date()).days: row for row in unusual_intake_days(literal_rows(spark, log, REQUEST_SCHEMA)).collect()}
+    judged = unusual_intake_days(literal_rows(spark, log, REQUEST_SCHEMA))
+    days = {(row.received_on - START.date()).days: row for row in judged.collect()}
     assert sorted(days) == list(range(70))
-    assert {day: row.findings for day, row in days.items() if row.unusual} == {16: "flooded", 31: "silent", 45: "broken", 58: "broken"}
+    findings = {day: row.findings for day, row in days.items() if row.unusual}
+    assert findings == {16: "flooded", 31: "silent", 45: "broken", 58: "broken"}
     assert (days[16].requests, days[45].worst_defect, days[58].worst_defect) == (250, "wrong_type:job_id", "refused")

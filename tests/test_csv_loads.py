@@ -23,8 +23,9 @@ def line(source_id, name="Ana", department_id=1):
 
 def test_a_folder_load_commits_each_file_alone(spark, warehouse, tmp_path):
     # Made-up files, some of them broken on purpose.
+    incomplete = [line(12, "NA"), "13,Cy,2021-02-01,1"]
     files = {
-        "a/hires.csv": [line(10), line("", "Bo"), line(12, "NA"), "13,Cy,2021-02-01,1", " \t", '14,"Di, Jr.",junk,2.0, 2'],
+        "a/hires.csv": [line(10), line("", "Bo"), *incomplete, " \t", '14,"Di, Jr.",junk,2.0, 2'],
         "b/OLD_HIRES.CSV.bak": [line(10)],
         "c/hires.csv": [line(20, "Ed"), line(21, "Flo", 99), line(22, "")],
         "d/other.csv": [line(30, "Not Read")],
@@ -44,7 +45,8 @@ def test_a_folder_load_commits_each_file_alone(spark, warehouse, tmp_path):
         (104, "Ana", "2021-01-15", 1, 1),
     ]
     assert sorted_rows(loaded.rows, "id", "line_no") == [(101, 1), (102, 2), (103, 6), (104, 1)]
-    assert sorted_rows(loader.loaded_files(warehouse.current(), HIRES), "file_path", "status", "first_id", "last_id") == [
+    file_log = loader.loaded_files(warehouse.current(), HIRES)
+    assert sorted_rows(file_log, "file_path", "status", "first_id", "last_id") == [
         ("a/hires.csv", "processed", 101, 103),
         ("b/OLD_HIRES.CSV.bak", "processed", 104, 104),
         ("c/hires.csv", "failed", None, None),
@@ -60,7 +62,8 @@ def test_a_folder_load_commits_each_file_alone(spark, warehouse, tmp_path):
         "rows_rolled_back": 4,
     }
     rejects = {entry["fields"]["id"]: entry for entry in json_lines(tmp_path / "warehouse" / loader.reject_log(HIRES))}
-    assert {key: entry["null_columns"] for key, entry in rejects.items()} == {"12": "name", "13": "job_id", "22": "name"}
+    lacking = {key: entry["null_columns"] for key, entry in rejects.items()}
+    assert lacking == {"12": "name", "13": "job_id", "22": "name"}
     assert rejects["13"]["fields"] == dict(zip(HIRES.columns, ["13", "Cy", "2021-02-01", "1", None]))
     assert rejects["13"]["logged_at"]
 
@@ -83,6 +86,16 @@ def test_scanning_odd_paths_and_encodings(spark, tmp_path):
     ]
 
 
+def test_quoted_fields_may_hold_line_breaks_on_request(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"jobs.csv": ['1,"Fitter', '""Nights"", too "', "", "2,NA", ",  a\\"]})
+    scanned = scan_csv(CsvFolder(spark, folder, multi_line=True), "jobs.csv", ["id", "job"])
+    assert sorted_rows(scanned, "line_no", "id", "job") == [
+        (1, "1", 'Fitter\n"Nights", too '),
+        (2, "2", None),
+        (3, None, "  a\\"),
+    ]
+
+
 def test_ids_follow_the_lines_of_a_file_that_spans_many_splits_and_blocks(spark, warehouse, tmp_path, many_partitions):
     names = ["" if number % 7 == 0 else f"n{number}" for number in range(140_000)]
     folder = write_files(tmp_path / "in", {"b/jobs.csv": [f"0,{name}" for name in names], "a/jobs.csv": ["0,first"]})
@@ -119,7 +132,8 @@ def test_a_bad_load_is_refused_before_any_work(arguments):
 
 def test_keeping_ids_fails_each_file_that_would_break_the_key(spark, warehouse):
     store_hires(warehouse, [(50, "Stored", None, None, None)])
-    files = {"a": [1, 2], "b": ["2.0", 3], "c": [3, 4, ""], "d": [7, " 7"], "e": [8, 50], "f": ["E-9", 9], "g": [7, 8, 9]}
+    files = {"a": [1, 2], "b": ["2.0", 3], "c": [3, 4, ""]}
+    files |= {"d": [7, " 7"], "e": [8, 50], "f": ["E-9", 9], "g": [7, 8, 9]}
     source = landed_csv(spark, {f"{name}/hired_employees.csv": map(line, ids) for name, ids in files.items()})
     outcomes = loader.load_csv(warehouse, source, HIRE_LOAD_WITH_IDS).outcomes
     assert [path[0] for (path,) in sorted_rows(outcomes.where("status = 'processed'"), "file_path")] == ["a", "c", "g"]
@@ -132,7 +146,8 @@ def test_keeping_ids_equals_loading_one_file_after_another(spark, data_dir):
     for file_id, *record in sql_rows(data_dir, f"WITH {duckdb_sql.LOADED} {select}"):
         records[file_id].append(record)
     taken, expected = set(), []
-    for (file_id,) in sql_rows(data_dir, f"WITH {duckdb_sql.RECORDS} SELECT file_id FROM hire_files ORDER BY file_path"):
+    in_path_order = f"WITH {duckdb_sql.RECORDS} SELECT file_id FROM hire_files ORDER BY file_path"
+    for (file_id,) in sql_rows(data_dir, in_path_order):
         ids = [key if storable else None for complete, storable, key in records[file_id] if complete]
         rejected = len(records[file_id]) - len(ids)
         if None in ids or len(set(ids) - taken) < len(ids):
@@ -168,7 +183,7 @@ def test_a_crashed_run_resumes_without_repeating_rows_ids_or_rejects(spark, ware
 
 
 def test_upsert_takes_the_latest_usable_record_and_quarantines_the_rest(spark, warehouse, tmp_path):
-    store_hires(warehouse, [(1, "Ana", "2021-01-15", 1, 1), (2, None, "2021-01-15", 1, 1), (9, "Kept", None, None, None)])
+    store_hires(warehouse, [(1, "Ana", "2021-01-15", 1, 1), (2, None, "2021-01-15", 1, 1), (9, "Kept", None, 1, 1)])
     files = {
         "z/hired_employees.csv": [line(1, "Older"), line(2, "Bo"), line(3, "Cy")],
         "a/hired_employees.csv": [line(1), line(3, "Lost", 99), line("x"), line(4, "")],

@@ -66,7 +66,8 @@ def test_csv_fields_survive_any_standard_quoting(spark):
     randomness = random.Random(1)
     expected = {}
     for _ in range(3000):
-        fields = ["".join(randomness.choices('a," \\\t#é;', k=randomness.randrange(5))) for _ in range(randomness.randint(2, 5))]
+        lengths = randomness.choices(range(5), k=randomness.randint(2, 5))
+        fields = ["".join(randomness.choices('a," \\\t#é;', k=length)) for length in lengths]
         line = io.StringIO()
         quoting = randomness.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)

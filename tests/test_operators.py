@@ -9,8 +9,10 @@ from hireledger import HIRES
 from hireledger.operators.changes import apply_diff, diff, last_per_key, merge
 from hireledger.operators.claims import outbid_holders, shared_items
 from hireledger.operators.components import connected_components
+from hireledger.operators.lookups import broadcast_if_small, join_salted
 from hireledger.operators.numbering import number_rows, with_totals_before
 from hireledger.sources.literals import literal_rows
+from hireledger.sources.scratch import materialize
 from tests.support import hires, rows, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -42,6 +44,20 @@ def test_totals_before_each_row(spark, size):
     assert sorted_rows(totals, "place", "before", "twice") == expected
 
 
+def test_a_salted_join_spreads_a_hot_group_and_loses_no_row(spark):
+    records = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 5000))
+    groups = materialize(records.where("key <> 7").groupBy("key").count())
+    joined = join_salted(records, groups, ["key"], size="count", spread_by="id", how="left")
+    assert sorted_rows(joined) == sorted_rows(records.join(groups, "key", "left"))
+    assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 25_000
+
+
+def test_only_small_lookups_are_broadcast(spark, capsys):
+    for size, is_broadcast in [(1000, True), (10**8, False)]:
+        spark.range(10**9).join(broadcast_if_small(spark.range(size)), "id").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_last_per_key_keeps_a_last_row_of_nulls(spark):
     frame = literal_rows(spark, [(1, 2, None), (1, 1, "old"), (2, 1, "only")], "id long, step long, value string")
     assert sorted_rows(last_per_key(frame, ["id"], ["step"], ["value"])) == [(1, None), (2, "only")]
@@ -89,12 +105,15 @@ def test_first_come_first_served_equals_taking_turns(spark, settle_at_once):
         if not any(items & wanted[winner] for winner in winners):
             winners.append(holder)
 
-    claims = literal_rows(spark, [(item, holder) for holder in wanted for item in wanted[holder]], "item long, holder long")
-    assert sorted_rows(outbid_holders(claims, settle_at_once)) == [(holder,) for holder in wanted if holder not in winners]
+    pairs = [(item, holder) for holder in wanted for item in wanted[holder]]
+    claims = literal_rows(spark, pairs, "item long, holder long")
+    losers = sorted_rows(outbid_holders(claims, settle_at_once))
+    assert losers == [(holder,) for holder in wanted if holder not in winners]
 
 
 def test_components_of_long_chains_and_a_large_star(spark):
     shuffled = random.Random(3).sample(range(1000, 1200), 200)
-    links = [*zip(range(100), range(1, 101)), *zip(shuffled, shuffled[1:]), *[(2999, leaf) for leaf in range(2000, 2999)]]
+    links = [*zip(range(100), range(1, 101)), *zip(shuffled, shuffled[1:])]
+    links += [(2999, leaf) for leaf in range(2000, 2999)]
     roots = dict(rows(connected_components(literal_rows(spark, [*links, (5000, 5000)], "a long, b long"))))
     assert roots == {node: node // 1000 * 1000 for link in links for node in link if node % 1000}

@@ -61,8 +61,9 @@ def test_linking_equals_comparing_all_pairs(spark, many_partitions):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
 
+    first_day = date(1969, 12, 1)
     records = [
-        (key, f" {name.upper()}" if key % 2 else name, f"{date(1969, 12, 1) + timedelta(days)}T{key % 24:02d}:00", *post)
+        (key, f" {name.upper()}" if key % 2 else name, f"{first_day + timedelta(days)}T{key % 24:02d}:00", *post)
         for key, (name, days, post) in entries.items()
     ]
     records += [(9000, None, "1970-01-01", 1, 1), (9001, "aaaaaaaa", "junk", 1, 1), (9002, "aaaaaaaa", "junk", 1, 1)]
@@ -97,7 +98,8 @@ def test_frequent_names_of_the_given_hires(spark, larger_data_dir):
 
 
 def test_frequent_names_among_more_names_than_a_sketch_holds(spark):
-    name = F.expr("CASE WHEN id % 1000 = 0 THEN '  ' WHEN id % 1300 = 1 THEN 'rare' WHEN id % 3 = 0 THEN 'tbd' ELSE string(id) END")
-    names = spark.range(1_000_000, numPartitions=3).select(name.alias("name"))
+    key = F.col("id")
+    placeholder = F.when(key % 1000 == 0, "  ").when(key % 1300 == 1, "rare").when(key % 3 == 0, "tbd")
+    names = spark.range(1_000_000, numPartitions=3).select(placeholder.otherwise(key.cast("string")).alias("name"))
     exact = Counter(value.strip() for value in names.toArrow()["name"].to_pylist())
     assert_finds_frequent_names(frequent_names(names), exact)

@@ -81,14 +81,14 @@ def test_requests_are_answered_and_each_distinct_answer_is_written(spark, tables
         **{("employees-hired", year): ("bad_year", None, None, None) for year in ("-0", "2021.0", "\t2021", "", None)},
         **{(name, "0"): ("unknown_report", None, None, None) for name in ("Employees-Hired", "../x", None)},
     }
-    log = literal_rows(
-        spark, [(number, *case) for number, case in enumerate(cases)] * 2, "request_id long, report_name string, year_text string"
-    )
+    asked = [(number, *case) for number, case in enumerate(cases)]
+    log = literal_rows(spark, asked * 2, "request_id long, report_name string, year_text string")
     answers = answer_requests(tables, log, str(tmp_path / "answers"))
     assert sorted_rows(answers) == [(number, *answer) for number, answer in enumerate(cases.values())]
     written = json_lines(tmp_path / "answers/employees-by-quarter/report_year=2021")
     assert [tuple(record.values()) for record in written] == QUARTERS_2021
-    assert json_lines(tmp_path / "answers/employees-hired/report_year=2022") == [{"id": 1, "department": "Sales", "hired": 4}]
+    written = json_lines(tmp_path / "answers/employees-hired/report_year=2022")
+    assert written == [{"id": 1, "department": "Sales", "hired": 4}]
 
 
 def test_a_further_report_is_just_a_file(tables, tmp_path):

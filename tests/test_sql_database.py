@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hireledger.plans.backups.backup import backup_tables
+from hireledger.plans.backups.drill import read_backup
 from hireledger.sources.sql_database import SqlDatabase
 from tests.support import hires, sorted_rows
 
@@ -22,8 +24,8 @@ def test_replacing_and_appending_twice_equals_once(spark, database):
     for _ in range(2):
         database.replace("hires", hires(spark, STORED))
         database.append("hires", hires(spark, MORE))
-    assert sorted_rows(database.read("hires")) == STORED + MORE
-    assert database.read("hires").rdd.getNumPartitions() > 1
+    assert sorted_rows(database["hires"]) == STORED + MORE
+    assert database["hires"].rdd.getNumPartitions() > 1
     assert database.options["password"] == "made-up" not in repr(database)
 
 
@@ -31,7 +33,7 @@ def test_an_append_that_the_database_refuses_in_part_is_undone(spark, database):
     database.execute('ALTER TABLE hires ADD CHECK ("job_id" < 2)')
     with pytest.raises(Exception, match="check constraint"):
         database.append("hires", hires(spark, MORE))
-    assert sorted_rows(database.read("hires")) == STORED
+    assert sorted_rows(database["hires"]) == STORED
 
 
 def test_rows_that_a_repeated_task_inserts_twice_end_up_once(spark, database, monkeypatch):
@@ -44,9 +46,18 @@ def test_rows_that_a_repeated_task_inserts_twice_end_up_once(spark, database, mo
 
     monkeypatch.setattr(DataFrameWriter, "save", save_twice)
     database.append("hires", hires(spark, MORE))
-    assert sorted_rows(database.read("hires")) == STORED + MORE
+    assert sorted_rows(database["hires"]) == STORED + MORE
 
 
 def test_appended_ids_must_follow_the_stored_ones(spark, database):
     with pytest.raises(ValueError, match="do not follow"):
         database.append("hires", hires(spark, STORED[-1:]))
+
+
+def test_a_databases_own_tables_can_be_backed_up(spark, database, tmp_path):
+    database.execute("CREATE TABLE jobs (ID INT PRIMARY KEY, JOB VARCHAR(255) NOT NULL)")
+    database.execute("INSERT INTO jobs VALUES (1, 'Analyst'), (7, 'Fitter')")
+    outcomes = backup_tables(spark, database, str(tmp_path / "backups"))
+    assert [outcome.status for outcome in outcomes] == ["failed", "written", "failed"]
+    saved = sorted_rows(read_backup(spark, str(tmp_path / "backups"), outcomes)["jobs"])
+    assert saved == [(1, "Analyst"), (7, "Fitter")]

@@ -52,7 +52,8 @@ def test_requests_apply_exactly_once_across_a_crash(warehouse, deliver, monkeypa
     crash(lambda: intake.ingest_request_stream(stream, warehouse), monkeypatch, committed)
 
     late = START - timedelta(days=400)
-    stream = deliver([first[1], (3, late, body(HIRES.name, hire(name="Bo"))), (4, late, body(HIRES.name, hire(job_id=3)))])
+    second = [first[1], (3, late, body(HIRES.name, hire(name="Bo"))), (4, late, body(HIRES.name, hire(job_id=3)))]
+    stream = deliver(second)
     intake.ingest_request_stream(stream, warehouse).awaitTermination()
     tables = warehouse.current()
     assert sorted_rows(tables[REQUEST_LOG], "request_id", "status") == [(1, "ok"), (2, "ok"), (3, "ok"), (4, "failed")]
@@ -68,7 +69,8 @@ def test_request_files_may_cite_ids_that_the_stream_added(spark, warehouse, tmp_
 
 
 def test_files_load_exactly_once_across_a_crash(warehouse, tmp_path, monkeypatch):
-    folder = write_files(tmp_path / "in", {"z/hired_employees.csv": ["1,Ana,x,1,1", "2,,x,1,1"], "other.csv": ["3,No,x,1,1"]})
+    files = {"z/hired_employees.csv": ["1,Ana,x,1,1", "2,,x,1,1"], "other.csv": ["3,No,x,1,1"]}
+    folder = write_files(tmp_path / "in", files)
     crash(lambda: intake.load_csv_stream(folder, warehouse, HIRE_LOAD), monkeypatch, committed=True)
 
     write_files(folder, {"a b/hired_employees.csv": ["1,Bo,x,1,1"], "c/hired_employees.csv": ["1,Cy,x,1,9"]})
@@ -127,10 +129,9 @@ def test_a_late_request_corrects_its_hour(warehouse, deliver):
 
 def test_bursts_do_not_depend_on_the_order_of_arrival(warehouse, deliver):
     randomness = random.Random(8)
-    log = [
-        (key, START + timedelta(minutes=30 * randomness.randrange(120), microseconds=key % 2), randomness.choice(["a", "a", "A", None]))
-        for key in range(160)
-    ]
+    # Times on a half-hour grid, some a microsecond late, give gaps of exactly an hour and of just over one.
+    moments = [START + timedelta(minutes=30 * randomness.randrange(120), microseconds=key % 2) for key in range(160)]
+    log = [(key, moment, randomness.choice(["a", "a", "A", None])) for key, moment in enumerate(moments)]
     expected = []
     for text in ("a", "A"):
         sends = sorted((moment, key) for key, moment, sent in log if sent == text)
@@ -140,7 +141,8 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(warehouse, deliver):
 
     for portion in (log[:40], log[30:80], log[:10], log[80:]):
         track_retry_bursts(deliver(portion), warehouse).awaitTermination()
-    assert sorted_rows(current_bursts(warehouse.current()), "request_id", "first_at", "last_at", "attempts") == sorted(expected)
+    bursts = sorted_rows(current_bursts(warehouse.current()), "request_id", "first_at", "last_at", "attempts")
+    assert bursts == sorted(expected)
 
 
 def test_backups_are_usable_while_two_streams_append(spark, warehouse, deliver, tmp_path):

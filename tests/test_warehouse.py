@@ -58,7 +58,8 @@ def test_a_report_and_a_load_do_not_conflict(spark, warehouse):
         store_hires(warehouse, [ANA])
         store_hires(warehouse, [BO])
     tables = warehouse.current()
-    assert (tables["report"].count(), tables.marks, sorted_rows(tables[HIRES.name])) == (3, {"report": "done"}, [ANA, BO])
+    assert (tables["report"].count(), tables.marks) == (3, {"report": "done"})
+    assert sorted_rows(tables[HIRES.name]) == [ANA, BO]
 
 
 def test_racing_writers_each_get_their_own_ids(spark, warehouse):
@@ -77,7 +78,8 @@ def test_compacting_keeps_rows_and_formats(spark, warehouse):
     warehouse.compact("notes")
     warehouse.write(lambda change: change.log("notes", spark.range(1)))
     tables = warehouse.current()
-    assert (len(tables.parts(HIRES.name)), sorted_rows(tables[HIRES.name]), tables["notes"].count()) == (1, [ANA, BO], 5)
+    assert (len(tables.parts(HIRES.name)), sorted_rows(tables[HIRES.name])) == (1, [ANA, BO])
+    assert tables["notes"].count() == 5
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
