@@ -1,6 +1,6 @@
 """Load, validate, back up and report on hiring records with Spark."""
 
-from hireledger.session import build_session
+from hireledger.runtime.session import build_session
 from hireledger.sources.dataset import Dataset
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import DEPARTMENTS, HIRES, JOBS, TABLES

@@ -22,7 +22,7 @@ from hireledger.plans.csv_loads.loader import Loaded, load_csv
 from hireledger.plans.csv_loads.migration import migrate
 from hireledger.plans.csv_loads.records import CsvLoad
 from hireledger.plans.reports.named import run_report, stored_reports
-from hireledger.session import build_session
+from hireledger.runtime.session import build_session
 from hireledger.sources.csv_files import CsvFolder
 from hireledger.sources.json_records import write_json_records
 from hireledger.sources.request_files import read_request_files, watch_request_files

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.shaping import union_all
-from hireledger.sources.literals import literal_rows
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import materialize
 
 # Up to this many open claims (two numbers each) are settled in one go instead of in further passes.
 SETTLE_AT_ONCE = 100_000

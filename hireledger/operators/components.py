@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.conditions import any_of
 from hireledger.operators.lookups import broadcast_if_small, join_salted
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
 from hireledger.tables import KEY, Field, Tables
 
 

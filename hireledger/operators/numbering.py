@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireledger.sources.scratch import checkpoint
+from hireledger.runtime.scratch import checkpoint
 from hireledger.tables import KEY
 
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.

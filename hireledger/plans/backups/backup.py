@@ -16,10 +16,10 @@ from hireledger.functions.conditions import any_of
 from hireledger.functions.dates import epoch_millis
 from hireledger.operators.changes import diff
 from hireledger.plans.backups.history import snapshot_rows
-from hireledger.session import run_together
+from hireledger.runtime.filesystem import Folder, unique_name
+from hireledger.runtime.scratch import materialize
+from hireledger.runtime.session import run_together
 from hireledger.sources.avro import write_avro
-from hireledger.sources.filesystem import Folder, unique_name
-from hireledger.sources.scratch import materialize
 from hireledger.sources.snapshots import Snapshots, snapshot_path
 from hireledger.tables import TABLES, Table, Tables
 

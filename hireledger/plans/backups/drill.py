@@ -13,8 +13,8 @@ from hireledger.operators.changes import diff
 from hireledger.operators.shaping import union_all
 from hireledger.plans.backups.audit import audit_replacement
 from hireledger.plans.backups.backup import BackupOutcome, backup_tables
-from hireledger.session import run_together
-from hireledger.sources.literals import literal_rows
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.session import run_together
 from hireledger.sources.snapshots import read_snapshot
 from hireledger.sources.warehouse import Version, Warehouse
 from hireledger.tables import TABLES, Table, Tables, table_named

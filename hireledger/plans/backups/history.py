@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireledger.operators.changes import last_per_key
 from hireledger.operators.lookups import broadcast_if_small
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
 from hireledger.sources.snapshots import Snapshots
 from hireledger.tables import KEY, Table
 

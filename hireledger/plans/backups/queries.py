@@ -9,8 +9,8 @@ from hireledger.operators.shaping import stack_tables
 from hireledger.plans.backups import audit, backup, drill
 from hireledger.plans.backups.history import row_history
 from hireledger.plans.backups.restore import merge_newest_snapshot
+from hireledger.runtime.scratch import scratch_path
 from hireledger.sources.dataset import Dataset
-from hireledger.sources.scratch import scratch_path
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import HIRES
 

@@ -17,9 +17,9 @@ from hireledger.operators.changes import apply_diff, merge
 from hireledger.operators.constraints import has_bad_value, is_orphan, look_up_parents
 from hireledger.plans.backups.audit import audit_replacement
 from hireledger.plans.backups.history import snapshot_rows
-from hireledger.session import run_together
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.session import run_together
 from hireledger.sources.avro import read_avro
-from hireledger.sources.literals import literal_rows
 from hireledger.sources.snapshots import Snapshots, read_snapshot
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import KEY, TABLES, Table, table_named

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.text import names_where
 from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
 from hireledger.plans.batches.validation import VALUE_FIELDS, judge_elements
-from hireledger.sources.scratch import checkpoint
+from hireledger.runtime.scratch import checkpoint
 
 _VOLUME = "requests"
 # What can go wrong: a refused request, or a reject reason without its list of keys.

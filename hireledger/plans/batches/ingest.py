@@ -20,8 +20,8 @@ from hireledger.operators.numbering import assign_ids, with_totals_before
 from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
 from hireledger.plans.batches.rejects import log_rejects, rejected_row_data
 from hireledger.plans.batches.validation import VALUE_FIELDS, judge_elements
-from hireledger.session import run_together
-from hireledger.sources.scratch import checkpoint, materialize
+from hireledger.runtime.scratch import checkpoint, materialize
+from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import DIMENSIONS, HIRES, KEY, TABLES, Table, Tables
 
@@ -69,7 +69,8 @@ def request_outcomes(elements: DataFrame, tables: Tables, cite_new_ids: bool = T
     """
     tallies = _tally(elements, tables)
     if cite_new_ids:
-        last_ids = {table.name: tables[table.name].agg(F.max(KEY)).first()[0] or 0 for table in DIMENSIONS}
+        highest = F.coalesce(F.max(KEY), F.lit(0))
+        last_ids = {table.name: tables[table.name].agg(highest).scalar() for table in DIMENSIONS}
         fitting = F.when(F.col("too_long"), 0).otherwise(F.col("accepted"))
         tallies = _with_rows_before(checkpoint(tallies), DIMENSIONS, fitting)
         orphaned = any_of(

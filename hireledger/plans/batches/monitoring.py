@@ -16,8 +16,8 @@ from hireledger.operators.numbering import number_rows
 from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
 from hireledger.plans.batches.ingest import dry_run_requests
 from hireledger.plans.batches.validation import explode_elements, judge_elements, judge_requests
-from hireledger.session import run_together
-from hireledger.sources.scratch import checkpoint, materialize
+from hireledger.runtime.scratch import checkpoint, materialize
+from hireledger.runtime.session import run_together
 from hireledger.tables import DEPARTMENTS, HIRES, KEY, TABLES, Tables
 
 

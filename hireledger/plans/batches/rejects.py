@@ -13,8 +13,8 @@ from hireledger.functions.dates import parse_date_text
 from hireledger.operators.constraints import has_bad_value, is_orphan, look_up_parents
 from hireledger.operators.shaping import union_all
 from hireledger.plans.batches.validation import judge_requests, sent_value
-from hireledger.session import run_together
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
+from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import HIRES, TABLES, Field, Table
 

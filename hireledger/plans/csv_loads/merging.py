@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from hireledger.operators.changes import last_per_key, merge
 from hireledger.operators.lookups import broadcast_if_small
 from hireledger.plans.csv_loads.records import CsvLoad, fields_as_map, null_columns, read_records, with_refusals
-from hireledger.session import run_together
+from hireledger.runtime.scratch import materialize
+from hireledger.runtime.session import run_together
 from hireledger.sources.csv_files import CsvSource
-from hireledger.sources.scratch import materialize
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import KEY, Table, Tables
 

@@ -19,10 +19,10 @@ from hireledger.plans.csv_loads.screening import BLOCK, reserve_ids, screen_file
 from hireledger.plans.reports.counting import require_year
 from hireledger.plans.reports.departments import departments_above_mean
 from hireledger.plans.reports.quarterly import export_quarter_report, hires_by_quarter
-from hireledger.session import run_together
+from hireledger.runtime.scratch import checkpoint, materialize
+from hireledger.runtime.session import run_together
 from hireledger.sources.csv_files import CsvSource
 from hireledger.sources.json_records import write_json_records
-from hireledger.sources.scratch import checkpoint, materialize
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import DIMENSIONS, HIRES, KEY, KEY_FIELD, Table, citing_column
 

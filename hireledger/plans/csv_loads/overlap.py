@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hireledger.functions.csv_fields import is_blank
 from hireledger.operators.claims import shared_items
 from hireledger.operators.lookups import broadcast_if_small
+from hireledger.runtime.scratch import materialize
 from hireledger.sources.csv_files import CsvSource
-from hireledger.sources.scratch import materialize
 
 # A sketch keeps 2^13 line hashes: exact up to that many lines, and a standard error under 0.006 beyond.
 _SKETCH_BITS = 13

@@ -14,10 +14,10 @@ from hireledger.plans.csv_loads import loader, merging, migration, screening
 from hireledger.plans.csv_loads.overlap import overlapping_files
 from hireledger.plans.csv_loads.records import STANDARD_LOADS, CsvLoad, match_files, read_records, refused_values
 from hireledger.plans.reports.counting import with_names
-from hireledger.session import run_together
+from hireledger.runtime.scratch import checkpoint, scratch_path
+from hireledger.runtime.session import run_together
 from hireledger.sources.csv_files import LandedCsv
 from hireledger.sources.dataset import Dataset
-from hireledger.sources.scratch import checkpoint, scratch_path
 from hireledger.sources.sql_database import SqlDatabase
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import DIMENSIONS, HIRES, KEY
@@ -56,7 +56,7 @@ def csv_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     outcomes = checkpoint(screening.screen_files(data.csv_source(), HIRE_LOAD, data).outcomes)
     loader.report_totals(outcomes, HIRES)
-    return outcomes
+    return outcomes.drop("first_refused_line")
 
 
 def load_csv_keep_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

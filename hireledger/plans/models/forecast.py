@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from hireledger.plans.reports.counting import require_year
 from hireledger.plans.reports.departments import department_quarters
-from hireledger.sources.literals import literal_rows
-from hireledger.sources.scratch import checkpoint
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import checkpoint
 from hireledger.tables import DEPARTMENTS, KEY, Tables
 
 _QUARTERS = [1, 2, 3, 4]

@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.plans.models import forecast, suggestions
+from hireledger.runtime.scratch import checkpoint, materialize
 from hireledger.sources.dataset import Dataset
-from hireledger.sources.scratch import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 

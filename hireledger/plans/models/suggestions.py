@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.dates import parse_date_text
 from hireledger.operators.lookups import broadcast_if_small
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
 from hireledger.tables import DEPARTMENTS, HIRES, KEY, Tables
 
 # The weight, in hires, of a job's shares over all years against those of one year.

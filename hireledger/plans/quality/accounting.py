@@ -11,9 +11,9 @@ from hireledger.operators.shaping import union_all
 from hireledger.plans.batches.ingest import dry_run_requests
 from hireledger.plans.csv_loads.records import CsvLoad
 from hireledger.plans.csv_loads.screening import screen_files
-from hireledger.session import run_together
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.session import run_together
 from hireledger.sources.csv_files import CsvSource
-from hireledger.sources.literals import literal_rows
 from hireledger.tables import TABLES, Tables
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.text import fold_label
 from hireledger.operators.lookups import broadcast_if_small, join_salted
-from hireledger.session import run_together
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
+from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import DIMENSIONS, HIRES, KEY, Table, citing_column
 

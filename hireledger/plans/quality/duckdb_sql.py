@@ -47,17 +47,25 @@ FROM hired_employees h LEFT JOIN d ON d.id = h.department_id LEFT JOIN j ON j.id
 # DuckDB's own edit distance counts bytes, so one edit is spelled out in code points.
 LINK_REPEATED_HIRES = f"""
 WITH RECURSIVE {FACTS},
-entries AS (SELECT id, department_id, job_id, lower(trim(name, ' ')) AS folded, hired_at::DATE AS day FROM dated),
-links AS (
-    SELECT a.id AS a, b.id AS b FROM entries a JOIN entries b USING (department_id, job_id)
-    WHERE abs(a.day - b.day) <= 7 AND length(a.folded) >= 8 AND length(b.folded) >= 8 AND a.id <> b.id
-        AND list_bool_or(list_transform(range(length(a.folded) + 1), lambda i:
-            left(a.folded, i) = left(b.folded, i) AND (
-                substr(a.folded, i + 2) IN (substr(b.folded, i + 1), substr(b.folded, i + 2))
-                OR substr(a.folded, i + 1) = substr(b.folded, i + 2))))),
-reached (id, other) AS (
-    SELECT id, id FROM hired_employees UNION SELECT id, b FROM reached JOIN links ON a = other)
-SELECT id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY id"""
+keyed AS (
+    SELECT id, department_id, job_id, lower(trim(name, ' ')) AS folded, hired_at::DATE AS day FROM dated
+    WHERE length(folded) >= 8 AND day NOTNULL AND department_id NOTNULL AND job_id NOTNULL),
+members AS (SELECT *, min(id) OVER (PARTITION BY department_id, job_id, folded, day) AS entry FROM keyed),
+entries AS (SELECT * EXCLUDE (id), count(*) AS hires FROM members GROUP BY ALL),
+near AS MATERIALIZED (
+    SELECT a.entry AS a, b.entry AS b, a.folded AS x, b.folded AS y
+    FROM entries a JOIN entries b USING (department_id, job_id)
+    WHERE abs(a.day - b.day) <= 7 AND a.entry <> b.entry AND abs(length(x) - length(y)) <= 1),
+links AS MATERIALIZED (
+    SELECT a, b FROM near
+    WHERE list_bool_or(list_transform(range(length(x) + 1), lambda i: left(x, i) = left(y, i) AND (
+        substr(x, i + 2) IN (substr(y, i + 1), substr(y, i + 2)) OR substr(x, i + 1) = substr(y, i + 2))))),
+reached (entry, other) AS (SELECT entry, entry FROM entries UNION SELECT entry, b FROM reached JOIN links ON a = other),
+grouped AS (
+    SELECT r.entry, min(other) AS group_id, sum(hires)::BIGINT AS group_size
+    FROM reached r JOIN entries e ON e.entry = other GROUP BY r.entry)
+SELECT id, coalesce(group_id, id) AS group_id, coalesce(group_size, 1) AS group_size
+FROM hired_employees LEFT JOIN members USING (id) LEFT JOIN grouped USING (entry)"""
 
 INTAKE_ROW_ACCOUNTING = f"""
 WITH {LOADED}, {APPENDED},

@@ -17,7 +17,7 @@ from hireledger.functions.text import fold_person_name
 from hireledger.operators.components import connected_components
 from hireledger.operators.lookups import join_salted
 from hireledger.operators.shaping import union_all
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
 from hireledger.tables import KEY
 
 _ENTRY = ["department_id", "job_id", "name", "day"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.dates import date_layout, parse_date_text
 from hireledger.operators.shaping import cited_ids, union_all
-from hireledger.sources.literals import literal_rows
+from hireledger.runtime.literals import literal_rows
 from hireledger.tables import DIMENSIONS, HIRES, KEY, TABLES, Field, Tables
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.plans.reports.counting import dated_hires, require_year, sums, yearly_counts
-from hireledger.sources.scratch import checkpoint
+from hireledger.runtime.scratch import checkpoint
 from hireledger.tables import DEPARTMENTS, HIRES, KEY, Tables
 
 

@@ -21,10 +21,10 @@ from hireledger.plans.reports.counting import quarter_counts, require_year, sums
 from hireledger.plans.reports.departments import above_mean_of_each_year, department_years
 from hireledger.plans.reports.facts import hire_facts
 from hireledger.plans.reports.quarterly import quarters_by_name
-from hireledger.session import run_together
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import checkpoint
+from hireledger.runtime.session import run_together
 from hireledger.sources.json_records import write_json_records
-from hireledger.sources.literals import literal_rows
-from hireledger.sources.scratch import checkpoint
 from hireledger.tables import HIRES, Tables
 
 STORED_REPORTS = Path(__file__).parent / "stored"

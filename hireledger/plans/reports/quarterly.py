@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.text import fold_label
 from hireledger.plans.reports.counting import QUARTERS, quarter_counts, require_year, sums, with_names, year_total
+from hireledger.runtime.scratch import checkpoint
 from hireledger.sources.json_records import write_json_records
-from hireledger.sources.scratch import checkpoint
 from hireledger.tables import DIMENSIONS, HIRES, Tables
 
 

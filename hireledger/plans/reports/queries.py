@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.plans.batches.ingest import ingest_requests
 from hireledger.plans.reports import departments, facts, named, quarterly, refresh
+from hireledger.runtime.scratch import checkpoint, scratch_path
 from hireledger.sources.dataset import Dataset
 from hireledger.sources.json_records import write_json_records
-from hireledger.sources.scratch import checkpoint, scratch_path
 
 REPORT_YEAR = 2021
 

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.sources.filesystem import Folder, literal_path, unique_name
+from hireledger.runtime.filesystem import Folder, literal_path, unique_name
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_scratch: dict[str, str] = {}

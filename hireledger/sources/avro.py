@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hireledger.sources.filesystem import literal_path
+from hireledger.runtime.filesystem import literal_path
 from hireledger.tables import NAMESPACE, Table
 
 # The class ships with Spark; only the short name "avro" needs an extra package.

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.csv_fields import join_fields
 from hireledger.operators.lookups import broadcast_if_small
+from hireledger.runtime.filesystem import WATCH_OPTIONS, Folder, literal_path
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import materialize
 from hireledger.sources.file_order import relative_path, with_positions, with_read_order, with_split
-from hireledger.sources.filesystem import WATCH_OPTIONS, Folder, literal_path
-from hireledger.sources.literals import literal_rows
-from hireledger.sources.scratch import materialize
 
 LineParser = Callable[[DataFrame], DataFrame]
 
@@ -21,7 +23,7 @@ LineParser = Callable[[DataFrame], DataFrame]
 _MULTI_LINE_FIELDS = 64
 
 
-def path_contains(file_name: str, path: Column | str = "file_path") -> Column:
+def path_contains(file_name: str, path: str = "file_path") -> Column:
     """Whether a path contains the plain text `file_name`, ignoring case. Folder names count."""
     return F.lower(path).contains(file_name.lower())
 
@@ -75,46 +77,52 @@ class CsvFolder(CsvSource):
     """
 
     def __init__(self, spark: SparkSession, root: str, multi_line: bool = False):
-        self._spark = spark
-        self._folder = Folder(spark, root)
-        self._scan = self._read_multi_line() if multi_line else _lines(self._read("text"))
-        uris = literal_rows(spark, [(uri,) for uri in self._scan.inputFiles()], "uri string")
-        files = _files(uris, self._folder)
-        self.listing = literal_rows(spark, sorted(set(files.collect())), files.schema)
+        self._spark, self._folder, self._multi_line = spark, Folder(spark, root), multi_line
+        self._tree = self._read("binaryFile", [self._folder.root])
+        # Unlike a scan, the list of input files includes the empty ones.
+        uris = literal_rows(spark, [(uri,) for uri in self._tree.inputFiles()], "uri string")
+        self._parts = _with_file(uris, self._folder).collect()
+        files = {(part.file_id, part.file_path) for part in self._parts}
+        self.listing = literal_rows(spark, sorted(files), "file_id long, file_path string")
 
     def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
-        # Spark skips files only for a literal filter. The ids are a subset of the listing it already holds.
-        wanted = ", ".join(f"{row.file_id}L" for row in files.select("file_id").collect())
-        scan = self._scan.withColumn("file_id", _file_id(self._folder))
-        selected = scan.where(f"file_id IN ({wanted or 'NULL'})").drop("file_id")
-        return _numbered_lines(materialize(parse(with_read_order(selected))), self._folder)
+        # Spark plans a scan from a list of paths. These are a subset of the listing that it already holds.
+        wanted = {file.file_id for file in files.select("file_id").collect()}
+        paths = [unquote(part.uri) for part in self._parts if part.file_id in wanted]
+        lines = self._read_multi_line(paths) if self._multi_line else _lines(self._read("text", paths))
+        return _numbered_lines(materialize(parse(with_read_order(lines))), self._folder)
 
     def upload_times(self) -> DataFrame:
-        return (
-            with_split(self._read("binaryFile"))
-            .groupBy(_file_id(self._folder).alias("file_id"))
-            .agg(F.max("modificationTime").alias("uploaded_at"))
-        )
+        per_file = with_split(self._tree).groupBy(_file_id(self._folder).alias("file_id"))
+        return per_file.agg(F.max("modificationTime").alias("uploaded_at"))
 
-    def _read(self, file_format: str, **options: object) -> DataFrame:
-        return self._spark.read.load(literal_path(self._folder.root), file_format, recursiveFileLookup=True, **options)
+    def _read(self, file_format: str, paths: list[str], **options: object) -> DataFrame:
+        # Senders choose these names, and Hadoop cannot glob a path with a colon even if all else is escaped.
+        reader = self._spark.read.option("__globPaths__", False)
+        return reader.load(paths, file_format, recursiveFileLookup=True, **options)
 
-    def _read_multi_line(self) -> DataFrame:
+    def _read_multi_line(self, paths: list[str]) -> DataFrame:
         """Let Spark's CSV reader find the records, and hand each on as the text of one line."""
         fields = [f"field_{number}" for number in range(_MULTI_LINE_FIELDS)]
-        scan = self._read("csv", schema=", ".join(f"{name} string" for name in fields), multiLine=True, escape='"')
+        schema = ", ".join(f"{name} string" for name in fields)
+        scan = self._read("csv", paths, schema=schema, multiLine=True, escape='"')
         return with_split(scan).withColumn("line_text", join_fields(fields)).drop(*fields)
 
 
 def watch_csv_folder(spark: SparkSession, folder: Folder, file_name: str) -> DataFrame:
-    """A stream of the lines of each matching file that lands below `folder`. Files must land by rename."""
+    """A stream of the lines of the files that land below `folder` and may match `file_name`.
+
+    Files must land by rename. Spark repeats a test of the path for every line, so this one is cheap and generous:
+    it looks for a stretch of the name that a URI spells the same way. The load then picks its files exactly.
+    """
+    plain_stretch = max(re.split(r"[^a-z0-9._-]", file_name.lower()), key=len)
     scan = spark.readStream.options(**WATCH_OPTIONS).text(literal_path(folder.root))
-    return _lines(scan).where(path_contains(file_name, relative_path(F.col("uri"), folder)))
+    return _lines(scan).where(path_contains(plain_stretch, "uri"))
 
 
 def arrived_files(batch: DataFrame, folder: Folder) -> LandedCsv:
     """One micro-batch of `watch_csv_folder`, materialized with its read order, as a source to load from."""
-    files = materialize(_files(batch.select("uri").distinct(), folder).distinct())
+    files = materialize(_with_file(batch.select("uri").distinct(), folder).drop("uri").distinct())
     return LandedCsv(files.withColumn("uploaded_at", F.current_timestamp()), _numbered_lines(batch, folder))
 
 
@@ -122,8 +130,8 @@ def _file_id(folder: Folder) -> Column:
     return F.xxhash64(relative_path(F.col("uri"), folder))
 
 
-def _files(uris: DataFrame, folder: Folder) -> DataFrame:
-    return uris.select(_file_id(folder).alias("file_id"), relative_path(F.col("uri"), folder).alias("file_path"))
+def _with_file(uris: DataFrame, folder: Folder) -> DataFrame:
+    return uris.withColumns({"file_id": _file_id(folder), "file_path": relative_path(F.col("uri"), folder)})
 
 
 def _lines(scan: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.runtime.filesystem import literal_path
+from hireledger.runtime.scratch import scratch_path
 from hireledger.sources.csv_files import LandedCsv
-from hireledger.sources.filesystem import literal_path
 from hireledger.sources.request_files import REQUEST_SCHEMA
-from hireledger.sources.scratch import scratch_path
 from hireledger.sources.snapshots import LandedSnapshots
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import DEPARTMENTS, HIRES, JOBS, TABLES, Table

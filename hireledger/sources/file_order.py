@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.operators.lookups import broadcast_if_small
-from hireledger.sources.filesystem import Folder
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.filesystem import Folder
+from hireledger.runtime.scratch import materialize
 
 _PART = r"/part-(\d{5,})[^/]*\z"
 

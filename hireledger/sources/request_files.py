@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.dates import utc_wall_clock
-from hireledger.sources.filesystem import WATCH_OPTIONS, literal_path
+from hireledger.runtime.filesystem import WATCH_OPTIONS, literal_path
 
 REQUEST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.operators.lookups import broadcast_if_small
+from hireledger.runtime.filesystem import Folder
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import materialize
 from hireledger.sources.avro import read_avro
 from hireledger.sources.file_order import folder_uri, relative_path, with_positions, with_read_order, with_split
-from hireledger.sources.filesystem import Folder
-from hireledger.sources.literals import literal_rows
-from hireledger.sources.scratch import materialize
 from hireledger.tables import NAMESPACE, Table
 
 _SNAPSHOT_PATH = rf"^{NAMESPACE}/([^/]+)/\1_(\d{{4}})_(\d\d)_(\d\d)_(\d\d)_(\d\d)_(\d\d)\.avro\z"

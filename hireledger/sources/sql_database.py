@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hireledger.sources.literals import literal_rows
-from hireledger.sources.scratch import is_single_process, scratch_path
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import is_single_process, scratch_path
 from hireledger.tables import KEY, TABLES
 
 logger = logging.getLogger(__name__)

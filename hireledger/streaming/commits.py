@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hireledger.sources.filesystem import WATCH_OPTIONS, literal_path
-from hireledger.sources.scratch import materialize, scratch_scope
+from hireledger.runtime.filesystem import WATCH_OPTIONS, literal_path
+from hireledger.runtime.scratch import materialize, scratch_scope
 from hireledger.sources.warehouse import Transaction, Warehouse
 
 

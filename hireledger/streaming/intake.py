@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hireledger.plans.batches.ingest import append_requests, ingest_elements, request_outcomes
 from hireledger.plans.csv_loads.loader import append_files
 from hireledger.plans.csv_loads.records import CsvLoad
+from hireledger.runtime.filesystem import Folder
 from hireledger.sources.csv_files import arrived_files, watch_csv_folder
 from hireledger.sources.file_order import with_read_order
-from hireledger.sources.filesystem import Folder
 from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.streaming.commits import commit_each_batch
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hireledger.functions.text import digest
-from hireledger.session import run_together
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.scratch import materialize
+from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import Transaction, Version, Warehouse
 from hireledger.streaming.commits import commit_each_batch
 from hireledger.streaming.intake import first_deliveries

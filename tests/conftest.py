@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -8,6 +9,9 @@ from hireledger import Warehouse, build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Joins of all rows with all rows, Python on executors, and windows over a whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n(?:.*Sort .*\n)?.*SinglePartition")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -70,6 +74,24 @@ def many_partitions(settings):
     )
 
 
+@pytest.fixture
+def checked_plans(spark, monkeypatch):
+    """Fail on any plan that is written, checkpointed or returned and that could not scale."""
+    frame_type = type(spark.range(0))
+
+    def checking(action):
+        def run(frame):
+            plan = frame._jdf.queryExecution().simpleString()
+            assert not UNSCALABLE.search(plan), plan
+            return action(frame)
+
+        return run
+
+    monkeypatch.setattr(frame_type, "write", property(checking(frame_type.write.fget)))
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frame_type, name, checking(getattr(frame_type, name)))
+
+
 @pytest.fixture
 def empty_warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hireledger import HIRES
+from hireledger.runtime.literals import literal_rows
 from hireledger.sources.csv_files import LandedCsv
-from hireledger.sources.literals import literal_rows
 from hireledger.sources.request_files import REQUEST_SCHEMA
 
 START = datetime(2024, 3, 10)

@@ -9,8 +9,8 @@ from hireledger.plans.backups import duckdb_sql, queries, restore
 from hireledger.plans.backups.audit import audit_snapshots
 from hireledger.plans.backups.backup import backup_changes, backup_tables, export_table
 from hireledger.plans.backups.history import conform_snapshots, row_history
+from hireledger.runtime.literals import literal_rows
 from hireledger.sources.avro import AVRO
-from hireledger.sources.literals import literal_rows
 from hireledger.sources.snapshots import AvroSnapshots, snapshot_path
 from tests.support import assert_matches_sql, hires, rows, sorted_rows, store_hires
 

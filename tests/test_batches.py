@@ -10,7 +10,7 @@ from hireledger.plans.batches.envelopes import check_envelopes
 from hireledger.plans.batches.ingest import REQUEST_LOG, ingest_requests
 from hireledger.plans.batches.monitoring import payload_schema_drift, resent_batches
 from hireledger.plans.batches.validation import judge_requests, reasons_text
-from hireledger.sources.literals import literal_rows
+from hireledger.runtime.literals import literal_rows
 from hireledger.sources.request_files import REQUEST_SCHEMA
 from tests.support import START, body, hire, json_lines, requests, rows, sorted_rows, sql_rows
 

@@ -54,6 +54,8 @@ def test_a_folder_load_commits_each_file_alone(spark, warehouse, tmp_path):
         ("f/hires.csv", "failed", None, None),
         ("g/hires.csv", "failed", None, None),
     ]
+    failures = sorted_rows(file_log.where("status = 'failed'"), "file_path", "first_refused_line")
+    assert [line_no for _, line_no in failures] == [2, 1, 1]
     assert loaded.totals.asDict() == {
         "files_processed": 3,
         "files_failed": 3,

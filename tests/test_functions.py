@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from hireledger.functions import csv_fields, dates, text
-from hireledger.sources.literals import literal_rows
+from hireledger.runtime.literals import literal_rows
 from tests.support import rows
 
 

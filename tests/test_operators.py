@@ -11,8 +11,8 @@ from hireledger.operators.claims import outbid_holders, shared_items
 from hireledger.operators.components import connected_components
 from hireledger.operators.lookups import broadcast_if_small, join_salted
 from hireledger.operators.numbering import number_rows, with_totals_before
-from hireledger.sources.literals import literal_rows
-from hireledger.sources.scratch import materialize
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import materialize
 from tests.support import hires, rows, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")

@@ -10,7 +10,7 @@ from hireledger import DEPARTMENTS, HIRES
 from hireledger.plans.quality import cleanup, duckdb_sql, queries
 from hireledger.plans.quality.linking import link_repeated_hires
 from hireledger.plans.quality.names import frequent_names
-from hireledger.sources.literals import literal_rows
+from hireledger.runtime.literals import literal_rows
 from tests.support import hires, rows, sorted_rows, sql_rows, store_hires
 
 

@@ -39,5 +39,5 @@ def folder(request, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_sql(spark, folder, query, sql):
+def test_query_matches_sql_with_plans_that_scale(spark, folder, query, sql, checked_plans):
     assert_matches_sql(query(spark, folder), folder, sql)

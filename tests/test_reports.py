@@ -7,7 +7,7 @@ from hireledger.plans.reports.facts import HIRE_FACTS, build_hire_facts
 from hireledger.plans.reports.named import answer_requests, run_report, stored_reports
 from hireledger.plans.reports.quarterly import export_quarter_report, hires_by_quarter
 from hireledger.plans.reports.refresh import refresh_quarter_report
-from hireledger.sources.literals import literal_rows
+from hireledger.runtime.literals import literal_rows
 from tests.support import hires, json_lines, rows, sorted_rows, store_hires
 
 STAFF = [

@@ -10,7 +10,7 @@ from hireledger.plans.batches.ingest import REQUEST_LOG
 from hireledger.plans.batches.rejects import reject_log
 from hireledger.plans.csv_loads.loader import loaded_files
 from hireledger.plans.csv_loads.queries import HIRE_LOAD
-from hireledger.sources.literals import literal_rows
+from hireledger.runtime.literals import literal_rows
 from hireledger.sources.request_files import REQUEST_SCHEMA, watch_request_files
 from hireledger.sources.warehouse import Transaction
 from hireledger.streaming import intake, live_reports

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from hireledger import HIRES, Warehouse
-from hireledger.session import run_together
-from hireledger.sources.scratch import materialize, scratch_scope
+from hireledger.runtime.scratch import materialize, scratch_scope
+from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import WriteConflict
 from tests.support import hires, sorted_rows, store_hires
 
