@@ -33,10 +33,14 @@ from hireledger.tables import TABLES
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hireledger").setLevel(logging.INFO)
-    succeeded = args.run(Warehouse(spark or build_session(), args.warehouse), args)
+    try:
+        succeeded = args.run(Warehouse(spark or build_session(), args.warehouse), args)
+    except ValueError as bad_argument:
+        parser.error(str(bad_argument))
     return 0 if succeeded else 1
 
 
@@ -51,7 +55,8 @@ def _load_csv(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     if args.watch:
         load_csv_stream(args.folder, warehouse, load, interval=args.watch).awaitTermination()
         return True
-    return _print_loads({load: load_csv(warehouse, CsvFolder(warehouse.spark, args.folder), load)})
+    source = CsvFolder(warehouse.spark, args.folder, args.multi_line)
+    return _print_loads({load: load_csv(warehouse, source, load)})
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> bool:
@@ -129,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--file-name", help="text that a file's path must contain (default: <table>.csv)")
     load.add_argument("--file-columns", nargs="+", help="the fields of a line (default: the table's columns)")
     load.add_argument("--insert-columns", nargs="+", help="the fields to store; list id to keep the source ids")
-    load.add_argument("--watch", **watch)
+    reading = load.add_mutually_exclusive_group()
+    reading.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
+    reading.add_argument("--watch", **watch)
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("folder")

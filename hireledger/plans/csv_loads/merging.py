@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hireledger.operators.changes import last_per_key, merge
 from hireledger.operators.lookups import broadcast_if_small
-from hireledger.plans.csv_loads.records import CsvLoad, fields_as_map, null_columns, read_records, with_refusals
+from hireledger.plans.csv_loads.records import CsvLoad, as_log_entries, read_records, with_refusals
 from hireledger.runtime.scratch import materialize
 from hireledger.runtime.session import run_together
 from hireledger.sources.csv_files import CsvSource
@@ -26,16 +26,10 @@ def usable(judged: DataFrame) -> DataFrame:
     return judged.where(~(F.col("rejected") | F.col("refused")))
 
 
-def quarantine_unusable(change: Transaction, judged: DataFrame, load: CsvLoad) -> DataFrame:
-    """Log all other records with their text and the columns that are at fault."""
-    unusable = judged.where(F.col("rejected") | F.col("refused")).select(
-        "file_id",
-        "line_no",
-        fields_as_map(load).alias("fields"),
-        null_columns(load).alias("null_columns"),
-        "refused_columns",
-    )
-    return change.log(quarantine_log(load.table), unusable)
+def quarantine_unusable(change: Transaction, files: DataFrame, judged: DataFrame, load: CsvLoad) -> DataFrame:
+    """Log all other records of `files` with their text and the columns that are at fault."""
+    unusable = judged.where(F.col("rejected") | F.col("refused"))
+    return change.log(quarantine_log(load.table), as_log_entries(unusable, files, load, "refused_columns"))
 
 
 def upsert_csv(warehouse: Warehouse, source: CsvSource, load: CsvLoad) -> DataFrame:
@@ -61,7 +55,7 @@ def upsert_csv(warehouse: Warehouse, source: CsvSource, load: CsvLoad) -> DataFr
         written, _ = run_together(
             change.spark,
             partial(change.replace, table.name, merged),
-            partial(quarantine_unusable, change, judged, load),
+            partial(quarantine_unusable, change, files, judged, load),
         )
         return written
 

@@ -86,14 +86,16 @@ def migrate_with_key_remap(warehouse: Warehouse, source: CsvSource) -> DataFrame
         judged = with_refusals(with_blocks(read_records(source, load, files)), load, source_ids)
         hires = usable(judged)
         sizes = hires.groupBy(*BLOCK).agg(F.count("*").alias("size")).join(files, "file_id")
-        blocks = materialize(reserve_ids(sizes, change.last_id(HIRES.name)))
+        blocks = reserve_ids(sizes, change.last_id(HIRES.name))
         for table, ids in zip(DIMENSIONS, maps):
             column = citing_column(table)
             hires = hires.join(broadcast_if_small(ids), F.col(column) == F.col("source_id"))
             hires = hires.withColumn(column, F.col("new_id")).drop("source_id", "new_id")
         rows = assign_ids(hires, blocks, BLOCK, "line_no").select(*HIRES.columns, *_ORIGIN)
         written, _ = run_together(
-            change.spark, partial(change.append, HIRES.name, rows), partial(quarantine_unusable, change, judged, load)
+            change.spark,
+            partial(change.append, HIRES.name, rows),
+            partial(quarantine_unusable, change, files, judged, load),
         )
         return written
 
@@ -115,7 +117,7 @@ def id_drift(source: CsvSource) -> DataFrame:
     screening = screen_files(source, CsvLoad.into(HIRES.name), migrated)
     citations = (
         screening.records.where(~F.col("rejected"))
-        .join(broadcast_if_small(materialize(screening.processed_files)), "file_id", "left_semi")
+        .join(broadcast_if_small(screening.processed_files), "file_id", "left_semi")
         .select(F.explode(cited_ids()).alias("table_name", "source_id"))
         .groupBy("table_name", "source_id")
         .agg(F.count("*").alias("hires"))

@@ -19,7 +19,7 @@ from hireledger.runtime.session import run_together
 from hireledger.sources.csv_files import LandedCsv
 from hireledger.sources.dataset import Dataset
 from hireledger.sources.sql_database import SqlDatabase
-from hireledger.sources.warehouse import Warehouse
+from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import DIMENSIONS, HIRES, KEY
 
 HIRE_LOAD = CsvLoad.into(HIRES.name)
@@ -34,15 +34,16 @@ def file_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the incomplete records of all three tables and return the logs as read back."""
     source = Dataset(spark, data_dir).csv_source()
+
+    def log(change: Transaction, load: CsvLoad) -> DataFrame:
+        files = source.files_named(load.file_name)
+        lines = loader.log_rejects(change, files, read_records(source, load, files), load)
+        return lines.withColumn("table_name", F.lit(load.table.name))
+
     with Warehouse(spark, output_dir or scratch_path(spark)).transaction() as change:
-        logs = run_together(
-            spark, *[partial(loader.log_rejects, change, read_records(source, load), load) for load in STANDARD_LOADS]
-        )
-    rejects = union_all(log.withColumn("table_name", F.lit(load.table.name)) for load, log in zip(STANDARD_LOADS, logs))
-    fields = [F.try_element_at("fields", F.lit(name)).alias(name) for name in HIRES.columns]
-    return rejects.select("table_name", "file_id", "line_no", *fields, "null_columns").withColumnRenamed(
-        KEY, "source_id"
-    )
+        rejects = union_all(run_together(spark, *[partial(log, change, load) for load in STANDARD_LOADS]))
+    fields = [F.col("fields")[name].alias("source_id" if name == KEY else name) for name in HIRES.columns]
+    return rejects.select("table_name", "file_id", "line_no", *fields, "null_columns")
 
 
 def csv_refused_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,14 +132,16 @@ def text_of(field: Field) -> Column:
     return F.col("text")[field.name]
 
 
-def fields_as_map(load: CsvLoad) -> Column:
-    """All of a record's text by column name. A map lets loads with different columns share one log."""
-    return F.create_map(*[part for name in load.file_columns for part in (F.lit(name), F.col("text")[name])])
+def as_log_entries(records: DataFrame, files: DataFrame, load: CsvLoad, *extra_columns: str) -> DataFrame:
+    """Records as a log keeps them: their origin, all their `fields` as text, and the `null_columns` they lack.
 
-
-def null_columns(load: CsvLoad) -> Column:
-    """The insert columns that a record lacks, joined by commas."""
-    return names_where({field.name: text_of(field).isNull() for field in load.insert_fields})
+    The fields are a map, so that loads with different columns can share one log.
+    """
+    fields = F.create_map(*[part for name in load.file_columns for part in (F.lit(name), F.col("text")[name])])
+    null_columns = names_where({field.name: text_of(field).isNull() for field in load.insert_fields})
+    return records.join(broadcast_if_small(files), "file_id").select(
+        "file_id", "file_path", "line_no", fields.alias("fields"), null_columns.alias("null_columns"), *extra_columns
+    )
 
 
 def field_problem(field: Field) -> Column:

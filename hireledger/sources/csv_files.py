@@ -68,7 +68,7 @@ class LandedCsv(CsvSource):
 
 
 class CsvFolder(CsvSource):
-    """The files below a folder, as listed when this object is made. A file's id is a hash of its path.
+    """The files below a folder, as listed when this object is made.
 
     As everywhere in Spark, names that start with `_` or `.` are hidden; use them for uploads in progress.
 
@@ -93,7 +93,7 @@ class CsvFolder(CsvSource):
         return _numbered_lines(materialize(parse(with_read_order(lines))), self._folder)
 
     def upload_times(self) -> DataFrame:
-        per_file = with_split(self._tree).groupBy(_file_id(self._folder).alias("file_id"))
+        per_file = with_split(self._tree).groupBy(_id_of_uri(self._folder).alias("file_id"))
         return per_file.agg(F.max("modificationTime").alias("uploaded_at"))
 
     def _read(self, file_format: str, paths: list[str], **options: object) -> DataFrame:
@@ -126,12 +126,17 @@ def arrived_files(batch: DataFrame, folder: Folder) -> LandedCsv:
     return LandedCsv(files.withColumn("uploaded_at", F.current_timestamp()), _numbered_lines(batch, folder))
 
 
-def _file_id(folder: Folder) -> Column:
-    return F.xxhash64(relative_path(F.col("uri"), folder))
+def file_id(folder: Folder, file_path: Column) -> Column:
+    """A hash of the file's whole path, so that equally named files of two folders stay apart in a load's log."""
+    return F.xxhash64(F.lit(folder.root), file_path)
+
+
+def _id_of_uri(folder: Folder) -> Column:
+    return file_id(folder, relative_path(F.col("uri"), folder))
 
 
 def _with_file(uris: DataFrame, folder: Folder) -> DataFrame:
-    return uris.withColumns({"file_id": _file_id(folder), "file_path": relative_path(F.col("uri"), folder)})
+    return uris.withColumns({"file_id": _id_of_uri(folder), "file_path": relative_path(F.col("uri"), folder)})
 
 
 def _lines(scan: DataFrame) -> DataFrame:
@@ -139,4 +144,5 @@ def _lines(scan: DataFrame) -> DataFrame:
 
 
 def _numbered_lines(scanned: DataFrame, folder: Folder) -> DataFrame:
-    return with_positions(scanned, _file_id(folder)).withColumnsRenamed({"file_key": "file_id", "position": "line_no"})
+    lines = with_positions(scanned, _id_of_uri(folder))
+    return lines.withColumnsRenamed({"file_key": "file_id", "position": "line_no"})

@@ -12,7 +12,10 @@ REQUEST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
 
 
 def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One request per file below `folder`, named by a hash of its path and received when it was last modified."""
+    """One request per file below `folder`, received when it was last modified. An empty file holds none.
+
+    Its `request_id` is the `xxhash64` of the file's URI.
+    """
     return _as_requests(spark.read.text(literal_path(folder), wholetext=True, recursiveFileLookup=True))
 
 

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from hireledger.cli import main
 from tests.support import body, hire, json_lines, write_files
 
@@ -37,3 +39,9 @@ def test_from_files_to_backup_restore_and_report(spark, tmp_path, capsys):
         {"department": "Sales", "job": "Analyst", "Q1": 0, "Q2": 1, "Q3": 0, "Q4": 0},
         {"department": "Sales", "job": "Fitter", "Q1": 1, "Q2": 0, "Q3": 0, "Q4": 0},
     ]
+
+
+def test_a_bad_argument_is_a_usage_error(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["report", str(tmp_path), "employees-hired", "0", str(tmp_path / "report")], spark)
+    assert "needs a year" in capsys.readouterr().err

@@ -67,7 +67,8 @@ def test_a_folder_load_commits_each_file_alone(spark, warehouse, tmp_path):
     lacking = {key: entry["null_columns"] for key, entry in rejects.items()}
     assert lacking == {"12": "name", "13": "job_id", "22": "name"}
     assert rejects["13"]["fields"] == dict(zip(HIRES.columns, ["13", "Cy", "2021-02-01", "1", None]))
-    assert rejects["13"]["logged_at"]
+    assert (rejects["13"]["file_path"], rejects["13"]["line_no"]) == ("a/hires.csv", 4)
+    assert rejects["13"]["logged_at"].endswith("Z")
 
 
 def test_scanning_odd_paths_and_encodings(spark, tmp_path):
@@ -184,6 +185,13 @@ def test_a_crashed_run_resumes_without_repeating_rows_ids_or_rejects(spark, ware
     assert tables[loader.reject_log(HIRES)].count() == 3
 
 
+def test_an_equally_named_file_of_another_folder_is_new(spark, warehouse, tmp_path):
+    for name in ("north", "south", "north"):
+        folder = write_files(tmp_path / name, {"hired_employees.csv": [line(1, name)]})
+        loader.load_new_files(warehouse, CsvFolder(spark, folder), HIRE_LOAD)
+    assert sorted_rows(warehouse.current()[HIRES.name], "id", "name") == [(1, "north"), (2, "south")]
+
+
 def test_upsert_takes_the_latest_usable_record_and_quarantines_the_rest(spark, warehouse, tmp_path):
     store_hires(warehouse, [(1, "Ana", "2021-01-15", 1, 1), (2, None, "2021-01-15", 1, 1), (9, "Kept", None, 1, 1)])
     files = {
