@@ -36,8 +36,8 @@ def with_split(scan: DataFrame) -> DataFrame:
 
 
 def with_read_order(rows: DataFrame) -> DataFrame:
-    """Add `read_no`, which counts up by one inside each split. `rows` must come straight from the scan."""
-    return rows.withColumn("read_no", F.monotonically_increasing_id())
+    """Add a short `split_id`, and `read_no`, which counts up inside a split. `rows` must come straight from a scan."""
+    return rows.withColumns({"split_id": F.xxhash64("uri", "split_start"), "read_no": F.monotonically_increasing_id()})
 
 
 def with_positions(rows: DataFrame, file_key: Column) -> DataFrame:
@@ -46,7 +46,7 @@ def with_positions(rows: DataFrame, file_key: Column) -> DataFrame:
     `file_key` is an expression of `uri` that names a row's file. `rows` must be materialized, because another
     scan may be split differently. They are not shuffled: each split only needs the sizes of those before it.
     """
-    split = ["uri", "split_start"]
+    split = ["uri", "split_start", "split_id"]
     part_no = F.regexp_extract("uri", _PART, 1)
     in_file = Window.partitionBy("file_key").orderBy(F.length(part_no), *split)
     rows_before = F.sum("size").over(in_file) - F.col("size")
@@ -54,10 +54,10 @@ def with_positions(rows: DataFrame, file_key: Column) -> DataFrame:
         rows.groupBy(*split)
         .agg(F.count("*").alias("size"), F.min("read_no").alias("first_read"))
         .withColumn("file_key", file_key)
-        .select(*split, "file_key", (rows_before - F.col("first_read") + 1).alias("shift"))
+        .select("split_id", "file_key", (rows_before - F.col("first_read") + 1).alias("shift"))
     )
     return (
-        rows.join(broadcast_if_small(materialize(shifts)), split)
+        rows.join(broadcast_if_small(materialize(shifts)), "split_id")
         .withColumn("position", F.col("read_no") + F.col("shift"))
         .drop(*split, "read_no", "shift")
     )

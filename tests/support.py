@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -53,6 +54,17 @@ def requests(spark, bodies):
     return literal_rows(spark, numbered, REQUEST_SCHEMA)
 
 
+def mutations(texts, alphabet, count):
+    """Made-up damage: each of `texts` with up to three characters of `alphabet` put in, taken out or swapped in."""
+    randomness, mutated = random.Random(0), set()
+    for text in randomness.choices(texts, k=count):
+        for _ in range(randomness.randint(1, 3)):
+            place = randomness.randint(0, len(text))
+            text = text[:place] + randomness.choice(["", *alphabet]) + text[place + randomness.randint(0, 1) :]
+        mutated.add(text)
+    return sorted(mutated)
+
+
 def landed_csv(spark, files):
     """A source of `{path: lines}`. The files get ids from 1 and were uploaded in that order."""
     listing = [(number, path, START + timedelta(days=number)) for number, path in enumerate(files, 1)]

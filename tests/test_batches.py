@@ -12,7 +12,7 @@ from hireledger.plans.batches.monitoring import payload_schema_drift, resent_bat
 from hireledger.plans.batches.validation import judge_requests, reasons_text
 from hireledger.runtime.literals import literal_rows
 from hireledger.sources.request_files import REQUEST_SCHEMA
-from tests.support import START, body, hire, json_lines, requests, rows, sorted_rows, sql_rows
+from tests.support import START, body, hire, json_lines, mutations, requests, rows, sorted_rows, sql_rows
 
 
 def raw_hire(**members):
@@ -52,6 +52,20 @@ def test_envelopes_are_refused_for_the_first_reason_that_applies(spark):
     assert {text: outcome[1:] for text, outcome in zip(expected, checked, strict=True)} == expected
 
 
+def test_damaged_bodies_are_json_exactly_if_python_reads_them(spark):
+    def is_json(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    seeds = [body("jobs", {"job": 'a"é'}), '{"rows":[-1.5e2,0,true,null,{}]}', "[[],{}]", "10", '"a"']
+    bodies = mutations(seeds, '{}[]",:\\ \t\n\f\0/u01e.-+', 20_000)
+    statuses = sorted_rows(check_envelopes(requests(spark, bodies)), "request_id", "status")
+    assert [text for text, (_, status) in zip(bodies, statuses) if is_json(text) == (status == "bad_json")] == []
+
+
 def test_an_element_gets_all_its_reasons_in_order(spark):
     not_integers = ['"1"', "1.0", "1e0", "true", "null", "[1]", "9223372036854775808"]
     hires = {

@@ -1,13 +1,15 @@
 import csv
 import io
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from hireledger.functions import csv_fields, dates, text
+from hireledger.functions import csv_fields, dates
+from hireledger.functions.text import fold_label, fold_person_name
 from hireledger.runtime.literals import literal_rows
-from tests.support import rows
+from tests.support import mutations, rows
 
 
 def evaluate(spark, expression, inputs, data_type="string"):
@@ -46,6 +48,27 @@ def test_other_date_text_is_null(spark):
     assert evaluate(spark, dates.parse_date_text, invalid) == dict.fromkeys(invalid)
 
 
+def read_date_text(text):
+    """The date grammar field by field, in plain Python."""
+    zone = r"(?:Z|[+-](?P<zone_hours>\d\d):?(?P<zone_minutes>[0-5]\d))"
+    padded = rf"(\d{{4}})-(\d\d)-(\d\d)(?:[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(?P<fraction>\d{{1,9}}))?{zone}?)?)?"
+    short = rf"(\d{{4}})-(\d\d?)-(\d\d?)T(\d\d?):(\d\d?):(\d\d?){zone}"
+    match = re.fullmatch(padded, text, re.ASCII) or re.fullmatch(short, text, re.ASCII)
+    if not match or int(match["zone_hours"] or 0) * 60 + int(match["zone_minutes"] or 0) > 18 * 60:
+        return None
+    microseconds = (match.groupdict().get("fraction") or "").ljust(6, "0")[:6]
+    try:
+        return datetime(*map(int, match.groups("0")[:6]), int(microseconds))
+    except ValueError:
+        return None
+
+
+def test_damaged_date_text_is_read_as_plain_python_reads_it(spark):
+    seeds = ["2020-02-29", "0001-01-01 00:00", "2021-12-31T23:59:59.12345678+18:00", "1900-2-3T4:5:6-0130"]
+    texts = mutations([*seeds, "2021-10-30T20:00:00Z"], "0123469-:T Z+.\n", 30_000)
+    assert evaluate(spark, dates.parse_date_text, texts) == {text: read_date_text(text) for text in texts}
+
+
 def test_epoch_millis_cuts_toward_zero(spark):
     expected = {
         datetime(2021, 1, 1): 1609459200000,
@@ -87,5 +110,5 @@ def test_csv_integers(spark):
 
 
 def test_folding_keeps_accents_and_other_white_space(spark):
-    assert evaluate(spark, text.fold_label, [" ÉQUIPE  ", "a\t"]) == {" ÉQUIPE  ": " équipe", "a\t": "a\t"}
-    assert evaluate(spark, text.fold_person_name, ["  ΟΔΟΣ  İ "]) == {"  ΟΔΟΣ  İ ": "ΟΔΟΣ  İ".lower()}
+    assert evaluate(spark, fold_label, [" ÉQUIPE  ", "a\t"]) == {" ÉQUIPE  ": " équipe", "a\t": "a\t"}
+    assert evaluate(spark, fold_person_name, ["  ΟΔΟΣ  İ "]) == {"  ΟΔΟΣ  İ ": "ΟΔΟΣ  İ".lower()}
