@@ -119,6 +119,20 @@ INGEST_JSON_BATCHES = f"WITH {APPENDED} SELECT request_id, table_name, status, i
 BATCH_APPENDED_ROWS = f"""
 WITH {APPENDED} SELECT table_name, id, name, datetime, department_id, job_id, request_id, row_index FROM appended"""
 
+BATCH_REFUSED_ROWS = f"""
+WITH {APPENDED},
+cited AS (
+    SELECT request_id, received_at, row_index, unnest(['departments', 'jobs']) AS parent,
+           unnest([department_id, job_id]) AS cited_id
+    FROM judged WHERE accepted AND table_name = 'hired_employees')
+SELECT request_id, row_index, if(table_name = 'hired_employees', 'name', rtrim(table_name, 's')) AS column_name,
+       'too_long' AS problem, name AS bad_value
+FROM judged WHERE accepted AND length(name) > 255
+UNION ALL
+SELECT request_id, row_index, rtrim(parent, 's') || '_id', 'unknown_id', cited_id::VARCHAR
+FROM cited LEFT JOIN citable ON table_name = parent AND id = cited_id
+WHERE id IS NULL OR (since, since_request) > (received_at, request_id)"""
+
 REJECT_REASONS_BY_DAY = f"""
 WITH {JUDGED},
 dated AS (SELECT *, received_at::DATE AS received_on FROM elements),

@@ -1,29 +1,23 @@
-"""Appending the valid rows of many requests at once, as if the requests had been applied one after another.
-
-Only one thing makes a request depend on those before it: a hire may cite a department or job that an earlier
-request added. Those get consecutive ids and never depend on anything themselves, so a running total tells every
-request which ids exist at its moment, and no request has to wait for another.
-"""
+"""Appending the valid rows of requests to the stored tables, each request all or nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.conditions import any_of, first_that_applies
-from hireledger.operators.constraints import is_too_long, is_unknown, look_up_parents
-from hireledger.operators.numbering import assign_ids, with_totals_before
-from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
-from hireledger.plans.batches.rejects import log_rejects, rejected_row_data
-from hireledger.plans.batches.validation import VALUE_FIELDS, judge_elements
-from hireledger.runtime.scratch import checkpoint, materialize
+from hireledger.functions.conditions import first_that_applies
+from hireledger.operators.numbering import assign_ids
+from hireledger.plans.batches.envelopes import distinct_requests
+from hireledger.plans.batches.outcomes import ingest_elements, request_outcomes, with_rows_before
+from hireledger.plans.batches.rejects import log_rejects
+from hireledger.runtime.scratch import materialize
 from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import Transaction, Warehouse
-from hireledger.tables import DIMENSIONS, HIRES, KEY, TABLES, Table, Tables
+from hireledger.tables import TABLES, Table
 
 REQUEST_LOG = "request_outcomes"
 
@@ -40,60 +34,12 @@ def ingest_requests(warehouse: Warehouse, requests: DataFrame) -> Ingested:
     """Apply raw requests in order of `received_at` and `request_id`, each all or nothing, in one commit.
 
     Accepted rows are appended under consecutive ids, rejected ones go to the tables' reject logs, and each
-    request's outcome goes to `request_outcomes`. See `request_outcomes` for what becomes of a request.
+    request's outcome goes to the table `request_outcomes`.
     """
     elements = materialize(ingest_elements(distinct_requests(requests)))
     return warehouse.write(lambda change: append_requests(change, elements, request_outcomes(elements, change)))
 
 
-def ingest_elements(requests: DataFrame) -> DataFrame:
-    """What ingesting needs of distinct requests, a table or a stream: values if accepted, else the raw element."""
-    return judge_elements(open_envelopes(requests)).select(
-        *("request_id", "received_at", "status", "table_name", "row_index", "accepted", "reasons"),
-        *[F.when(F.col("accepted"), F.col(field.name)).alias(field.name) for field in VALUE_FIELDS],
-        rejected_row_data().alias("row_data"),
-    )
-
-
-def dry_run_requests(requests: DataFrame, tables: Tables) -> DataFrame:
-    """The `request_outcomes` that `ingest_requests` would have on `tables`."""
-    return request_outcomes(ingest_elements(distinct_requests(requests)), tables)
-
-
-def request_outcomes(elements: DataFrame, tables: Tables, cite_new_ids: bool = True) -> DataFrame:
-    """What becomes of each request, without writing anything.
-
-    `status` is the envelope's refusal, `failed` if an accepted row is too long or cites an id that does not
-    exist, or else `ok`. Of the rows `offered`, the accepted ones are `inserted` or `rolled_back` and the
-    others `rejected`. Unless `cite_new_ids` is false, the ids that earlier requests among these add exist too.
-    """
-    tallies = _tally(elements, tables)
-    if cite_new_ids:
-        highest = F.coalesce(F.max(KEY), F.lit(0))
-        last_ids = {table.name: tables[table.name].agg(highest).scalar() for table in DIMENSIONS}
-        fitting = F.when(F.col("too_long"), 0).otherwise(F.col("accepted"))
-        tallies = _with_rows_before(checkpoint(tallies), DIMENSIONS, fitting)
-        orphaned = any_of(
-            (F.col(f"lowest_unknown_{field.name}") <= last_ids[field.parent])
-            | (F.col(f"highest_unknown_{field.name}") > F.col(f"{field.parent}_before") + last_ids[field.parent])
-            for field in HIRES.foreign_keys
-        )
-    else:
-        orphaned = any_of(F.col(f"lowest_unknown_{field.name}").isNotNull() for field in HIRES.foreign_keys)
-
-    failed = F.col("too_long") | orphaned
-    return tallies.select(
-        "request_id",
-        "received_at",
-        "table_name",
-        F.when(failed, "failed").otherwise(F.col("status")).alias("status"),
-        "offered",
-        F.when(failed, 0).otherwise(F.col("accepted")).alias("inserted"),
-        "rejected",
-        F.when(failed, F.col("accepted")).otherwise(0).alias("rolled_back"),
-    )
-
-
 def append_requests(change: Transaction, elements: DataFrame, outcomes: DataFrame) -> Ingested:
     """Write the rows, rejects and outcomes of materialized `elements`. An outcome's `first_id` starts its rows' ids."""
     last_ids = run_together(change.spark, *[partial(change.last_id, table.name) for table in TABLES])
@@ -101,7 +47,7 @@ def append_requests(change: Transaction, elements: DataFrame, outcomes: DataFram
         (F.col("table_name") == table.name, F.col(f"{table.name}_before") + (last_id + 1))
         for table, last_id in zip(TABLES, last_ids)
     )
-    numbered = _with_rows_before(outcomes, TABLES, F.col("inserted")).select(
+    numbered = with_rows_before(outcomes, TABLES, F.col("inserted")).select(
         *outcomes.columns, F.when(F.col("inserted") > 0, first_id).alias("first_id")
     )
     logged = change.append(REQUEST_LOG, numbered.withColumn("applied_at", F.current_timestamp()))
@@ -116,31 +62,3 @@ def append_requests(change: Transaction, elements: DataFrame, outcomes: DataFram
         change.spark, *[partial(append_rows, table) for table in TABLES], partial(log_rejects, change, elements)
     )
     return Ingested(logged, {table.name: written for table, written in zip(TABLES, rows)})
-
-
-def _tally(elements: DataFrame, tables: Tables) -> DataFrame:
-    """One row per request, with its counts and the span of the ids it cites that `tables` lack."""
-    spans = []
-    for field in HIRES.foreign_keys:
-        unknown_id = F.when(is_unknown(field), F.col(field.name))
-        spans.append(F.min(unknown_id).alias(f"lowest_unknown_{field.name}"))
-        spans.append(F.max(unknown_id).alias(f"highest_unknown_{field.name}"))
-    return (
-        look_up_parents(elements, VALUE_FIELDS, tables)
-        .groupBy("request_id", "received_at", "table_name", "status")
-        .agg(
-            F.count("row_index").alias("offered"),
-            F.count_if("accepted").alias("accepted"),
-            F.count_if(~F.col("accepted")).alias("rejected"),
-            F.bool_or(any_of(is_too_long(field) for field in VALUE_FIELDS)).alias("too_long"),
-            *spans,
-        )
-    )
-
-
-def _with_rows_before(requests: DataFrame, tables: Sequence[Table], rows: Column) -> DataFrame:
-    """Add `<table>_before`: how many `rows` the earlier requests bring to that table."""
-    weights = {
-        f"{table.name}_before": F.when(F.col("table_name") == table.name, rows).otherwise(0) for table in tables
-    }
-    return with_totals_before(requests, ["received_at", "request_id"], weights)

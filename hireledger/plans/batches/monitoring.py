@@ -14,7 +14,7 @@ from hireledger.functions.text import digest
 from hireledger.operators.lookups import join_salted
 from hireledger.operators.numbering import number_rows
 from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
-from hireledger.plans.batches.ingest import dry_run_requests
+from hireledger.plans.batches.outcomes import dry_run_requests
 from hireledger.plans.batches.validation import explode_elements, judge_elements, judge_requests
 from hireledger.runtime.scratch import checkpoint, materialize
 from hireledger.runtime.session import run_together

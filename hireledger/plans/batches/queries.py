@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.operators.shaping import stack_tables
-from hireledger.plans.batches import anomalies, envelopes, monitoring, rejects
+from hireledger.plans.batches import anomalies, envelopes, monitoring, outcomes, rejects
 from hireledger.plans.batches.ingest import ingest_requests
 from hireledger.plans.batches.validation import judge_requests, reasons_text
 from hireledger.sources.dataset import Dataset
@@ -44,6 +44,11 @@ def batch_appended_rows(spark: SparkSession, data_dir: str, output_dir: str | No
     return stack_tables(lambda table: ingested.rows[table.name], "request_id", "row_index")
 
 
+def batch_refused_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make whole requests fail, for their senders to fix."""
+    return outcomes.refused_values(_requests(spark, data_dir), Dataset(spark, data_dir))
+
+
 def batch_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log every rejected element and return the logs as read back."""
     logged = rejects.quarantine_rejects(Dataset(spark, data_dir).fork(output_dir), _requests(spark, data_dir))

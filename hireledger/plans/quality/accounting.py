@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.shaping import union_all
-from hireledger.plans.batches.ingest import dry_run_requests
+from hireledger.plans.batches.outcomes import dry_run_requests
 from hireledger.plans.csv_loads.records import CsvLoad
 from hireledger.plans.csv_loads.screening import screen_files
 from hireledger.runtime.literals import literal_rows

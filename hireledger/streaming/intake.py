@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hireledger.plans.batches.ingest import append_requests, ingest_elements, request_outcomes
+from hireledger.plans.batches.ingest import append_requests
+from hireledger.plans.batches.outcomes import ingest_elements, request_outcomes
 from hireledger.plans.csv_loads.loader import append_files
 from hireledger.plans.csv_loads.records import CsvLoad
 from hireledger.runtime.filesystem import Folder
@@ -18,7 +19,10 @@ from hireledger.streaming.commits import commit_each_batch
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request of a stream once, however late it is delivered again. The state holds only the ids."""
+    """Each request of a stream once, however late it is delivered again.
+
+    The state holds only the ids. The repeats in a micro-batch meet in one task, but are dropped there unparsed.
+    """
     return requests.dropDuplicates(["request_id"])
 
 
