@@ -7,7 +7,6 @@ their order; each range numbers itself and adds the total of the ranges before i
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,17 +22,18 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFram
     """Add the column `name`, counting from 1 in the order of `order_by`, which must leave no ties."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1
     ranged = checkpoint(_in_ranges(rows, order_by).withColumn(name, place))
-    before = _totals_before_range(ranged, {name: F.lit(1)})
-    return ranged.withColumn(name, before[name] + F.col(name)).drop("_range")
+    starts = _range_starts(ranged, {name: F.lit(1)})
+    return ranged.withColumn(name, _own_start(starts, name) + F.col(name)).drop("_range")
 
 
 def with_totals_before(rows: DataFrame, order_by: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
     """Add one column per weight: its sum over all earlier rows. `order_by` must leave no ties."""
     ranged = checkpoint(_in_ranges(rows, order_by))
-    before = _totals_before_range(ranged, weights)
+    starts = _range_starts(ranged, weights)
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: before[name] + F.sum(weight).over(so_far) - weight for name, weight in weights.items()}
-    return ranged.withColumns(totals).drop("_range")
+    totals = {name: _own_start(starts, name) + F.sum(weight).over(so_far) - weight for name, weight in weights.items()}
+    # Each range keeps a task to itself; hashing would pile several into one.
+    return ranged.repartitionById(len(starts), "_range").withColumns(totals).drop("_range")
 
 
 def assign_ids(rows: DataFrame, blocks: DataFrame, on: Sequence[str], position: str) -> DataFrame:
@@ -55,13 +55,17 @@ def _in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return ordered.withColumn("_range", F.spark_partition_id())
 
 
-def _totals_before_range(ranged: DataFrame, weights: Mapping[str, Column]) -> dict[str, Column]:
-    """Per weight, the total of the ranges before a row's own. One row per partition is collected."""
+def _range_starts(ranged: DataFrame, weights: Mapping[str, Column]) -> list[dict[str, int]]:
+    """The weights' totals before each range, and after the last. One row per partition is collected."""
     sums = ranged.groupBy("_range").agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
     by_range = {row["_range"]: row for row in sums.collect()}
-    lookups = {}
-    for name in weights:
-        sizes = (by_range[index][name] if index in by_range else 0 for index in range(max(by_range, default=0)))
-        totals = ", ".join(f"{total}L" for total in accumulate(sizes, initial=0))
-        lookups[name] = F.expr(f"array({totals})[_range]")
-    return lookups
+    nothing = dict.fromkeys(weights, 0)
+    starts = [nothing]
+    for index in range(max(by_range, default=0) + 1):
+        starts.append({name: starts[-1][name] + by_range.get(index, nothing)[name] for name in weights})
+    return starts
+
+
+def _own_start(starts: list[dict[str, int]], name: str) -> Column:
+    totals = ", ".join(f"{start[name]}L" for start in starts)
+    return F.expr(f"array({totals})[_range]")
