@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.csv_fields import is_blank
+from hireledger.functions.text import digest
 from hireledger.operators.claims import shared_items
 from hireledger.operators.lookups import broadcast_if_small
 from hireledger.runtime.scratch import materialize
@@ -15,31 +16,46 @@ from hireledger.sources.csv_files import CsvSource
 _SKETCH_BITS = 13
 # Lines sampled per file to find candidates. A pair that shares a fifth of its lines shares about 200 of these.
 _PROBE_LINES = 1024
+# A sample can show less overlap than there is, so candidates need only this share of the overlap asked for.
+_SAMPLING_MARGIN = 2 / 3
 
 
 def overlapping_files(source: CsvSource, file_name: str, min_overlap: float = 0.15) -> DataFrame:
     """The pairs `file_a` < `file_b` of matching files whose estimated `overlap` is at least `min_overlap`.
 
     The overlap is the number of distinct lines in both files over the number in either. Each file is reduced
-    map-side to a theta sketch of fixed size, and only candidate pairs have their sketches compared.
+    map-side to a theta sketch of fixed size. Files with equal sketches count as one until the result is listed,
+    and only candidate pairs have their sketches compared.
     """
     lines = (
         source.lines_of(source.files_named(file_name))
         .where(~is_blank(F.col("line_text")))
         .select(F.col("file_id").alias("holder"), F.xxhash64("line_text").alias("item"))
     )
-    sketches = materialize(lines.groupBy("holder").agg(F.theta_sketch_agg("item", _SKETCH_BITS).alias("sketch")))
-    sizes = materialize(sketches.select("holder", F.theta_sketch_estimate("sketch").alias("lines")))
+    per_file = materialize(lines.groupBy("holder").agg(F.theta_sketch_agg("item", _SKETCH_BITS).alias("sketch")))
+    files = per_file.select("holder", digest("sketch").alias("content"), F.theta_sketch_estimate("sketch").alias("n"))
+    contents = materialize(files.groupBy("content").agg(F.min("holder").alias("holder"), F.max("n").alias("lines")))
+    candidates = _candidate_pairs(lines, broadcast_if_small(contents.drop("content")), min_overlap)
+    similar = _compare(candidates, per_file).where(F.col("overlap") >= min_overlap)
 
-    # Intersecting with the union thins both counts to one sampling rate, so equal files score exactly 1.
+    copies = files.withColumnRenamed("holder", "file").join(contents, "content").select("holder", "file")
+    return (
+        similar.union(contents.select("holder", "holder", F.lit(1.0)))
+        .join(copies.toDF("a", "copy_a"), "a")
+        .join(copies.toDF("b", "copy_b"), "b")
+        .where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b")))
+        .select(F.least("copy_a", "copy_b").alias("file_a"), F.greatest("copy_a", "copy_b").alias("file_b"), "overlap")
+    )
+
+
+def _compare(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add the `overlap` of files `a` and `b`. Intersecting with the union thins both counts to one sampling rate."""
     either = F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS)
     both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
     return (
-        _candidate_pairs(lines, broadcast_if_small(sizes), min_overlap)
-        .join(sketches.toDF("file_a", "sketch_a"), "file_a")
-        .join(sketches.toDF("file_b", "sketch_b"), "file_b")
-        .select("file_a", "file_b", (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("overlap"))
-        .where(F.col("overlap") >= min_overlap)
+        pairs.join(sketches.toDF("a", "sketch_a"), "a")
+        .join(sketches.toDF("b", "sketch_b"), "b")
+        .select("a", "b", (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("overlap"))
     )
 
 
@@ -56,12 +72,7 @@ def _candidate_pairs(lines: DataFrame, sizes: DataFrame, min_overlap: float) ->
     in_file = Window.partitionBy("holder")
     commonness = F.row_number().over(in_file.orderBy(F.desc("holders"), "item")) / F.count("*").over(in_file)
     rarer = probes.join(popularity, "item").withColumn("commonness", commonness)
-    rarer = rarer.where((F.col("commonness") >= min_overlap) & (F.col("holders") > 1))
+    rarer = rarer.where((F.col("commonness") >= _SAMPLING_MARGIN * min_overlap) & (F.col("holders") > 1))
     meeting_points = shared_items(materialize(rarer.select("item", "holder")))
-    return (
-        meeting_points.toDF("item", "file_a")
-        .join(meeting_points.toDF("item", "file_b"), "item")
-        .where(F.col("file_a") < F.col("file_b"))
-        .select("file_a", "file_b")
-        .distinct()
-    )
+    met = meeting_points.toDF("item", "a").join(meeting_points.toDF("item", "b"), "item")
+    return met.where(F.col("a") < F.col("b")).select("a", "b").distinct()

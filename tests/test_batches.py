@@ -8,7 +8,7 @@ from hireledger.plans.batches import duckdb_sql, queries, rejects
 from hireledger.plans.batches.anomalies import unusual_intake_days
 from hireledger.plans.batches.envelopes import check_envelopes
 from hireledger.plans.batches.ingest import REQUEST_LOG, ingest_requests
-from hireledger.plans.batches.monitoring import payload_schema_drift, resent_batches
+from hireledger.plans.batches.monitoring import payload_schema_drift, reporting_lag, resent_batches
 from hireledger.plans.batches.validation import judge_requests, reasons_text
 from hireledger.runtime.literals import literal_rows
 from hireledger.sources.request_files import REQUEST_SCHEMA
@@ -184,6 +184,13 @@ def test_lag_quantiles_are_close_in_rank(spark, larger_data_dir):
             assert quantile in exact[department_id][max(first - 1, 0) : last]
 
 
+def test_lags_count_accepted_hires_of_known_departments_by_the_dates_written(spark, warehouse):
+    counted = [hire(datetime="2024-03-09T23:59:59-18:00"), hire(datetime="2024-03-12"), hire(datetime="2024-03-10")]
+    left_out = [hire(department_id=99), hire(datetime=None), None]
+    log = requests(spark, [body(HIRES.name, *counted, *left_out), body("jobs", {"job": "x"}), None])
+    assert rows(reporting_lag(log.union(log), warehouse.current())) == [(1, 3, 0, 1, 1)]
+
+
 def test_planted_incidents_are_flagged_and_quiet_weekends_are_not(spark):
     randomness = random.Random(6)
     good, bad = body(HIRES.name, hire(), hire()), body(HIRES.name, hire(), hire(job_id="1"))

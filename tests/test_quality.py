@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hireledger import DEPARTMENTS, HIRES
 from hireledger.plans.quality import cleanup, duckdb_sql, queries
 from hireledger.plans.quality.linking import link_repeated_hires
-from hireledger.plans.quality.names import frequent_names
+from hireledger.plans.quality.names import distinct_names, frequent_names
 from hireledger.runtime.literals import literal_rows
 from tests.support import hires, rows, sorted_rows, sql_rows, store_hires
 
@@ -84,6 +84,22 @@ def test_distinct_name_estimates_are_within_five_percent(spark, larger_data_dir)
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_a_name_in_two_groups_counts_once_in_their_total(warehouse):
+    people = [("Ana", "2020-01-01", 1), (" ANA ", "2021-01-01", 99), ("Bo", "2021-01-01", None)]
+    people += [("  ", "2021-01-01", 1), (None, "2021-01-01", 1), ("Cy", "junk", 1)]
+    tables = store_hires(warehouse, [(key, *person, None) for key, person in enumerate(people)])
+    assert sorted_rows(distinct_names(tables)) == [
+        ("all", None, None, 3, 2),
+        ("department", None, None, 2, 2),
+        ("department", 1, None, 1, 1),
+        ("department_year", None, 2021, 2, 2),
+        ("department_year", 1, 2020, 1, 1),
+        ("year", None, 2020, 1, 1),
+        ("year", None, 2021, 2, 2),
+    ]
+    assert sorted_rows(frequent_names(tables[HIRES.name])) == [("", 1, 5), ("ana", 2, 5), ("bo", 1, 5), ("cy", 1, 5)]
+
+
 def assert_finds_frequent_names(found, exact):
     total, estimates = exact.total(), dict(rows(found, "name", "hires"))
     assert set(rows(found, "total")) == {(total,)}

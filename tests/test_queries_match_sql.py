@@ -8,12 +8,13 @@ from hireledger.plans.batches import duckdb_sql as batches_sql
 from hireledger.plans.batches import queries as batches
 from hireledger.plans.csv_loads import duckdb_sql as csv_loads_sql
 from hireledger.plans.csv_loads import queries as csv_loads
+from hireledger.plans.models import queries as models
 from hireledger.plans.quality import duckdb_sql as quality_sql
 from hireledger.plans.quality import queries as quality
 from hireledger.plans.reports import duckdb_sql as reports_sql
 from hireledger.plans.reports import queries as reports
 from tests.datasets import write_variant
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sql_rows
 
 PACKAGES = [
     (reports, reports_sql),
@@ -30,6 +31,16 @@ CASES = [
     if callable(query) and hasattr(statements, name.upper())
 ]
 
+ESTIMATES = [
+    csv_loads.approx_csv_file_overlap,
+    batches.approx_reporting_lag,
+    batches.unusual_intake_days,
+    quality.approx_distinct_names,
+    quality.approx_frequent_names,
+    models.forecast_department_hires,
+    models.suggest_missing_department,
+]
+
 
 @pytest.fixture(scope="module", params=["given", "awkward", "empty"])
 def folder(request, data_dir, tmp_path_factory):
@@ -41,3 +52,9 @@ def folder(request, data_dir, tmp_path_factory):
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_sql_with_plans_that_scale(spark, folder, query, sql, checked_plans):
     assert_matches_sql(query(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("query", ESTIMATES)
+def test_estimate_has_rows_unless_the_tables_are_empty_and_plans_that_scale(spark, folder, query, checked_plans):
+    has_hires = bool(sql_rows(folder, "SELECT id FROM hired_employees"))
+    assert (query(spark, folder).toArrow().num_rows > 0) == has_hires
