@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Lookups on a hot key rely on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Request bodies compress well but are slow to parse, so even a small shuffle of them is worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams remember every request id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every micro-batch runs the same few dozen plans, more than the default cache keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows down the building of those plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             # No result may depend on the session's zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )
