@@ -44,6 +44,11 @@ def test_the_highest_id_follows_appends_and_replaces(spark, warehouse):
     assert warehouse.current().last_id(HIRES.name) == -4
 
 
+def test_appending_no_rows_makes_no_new_version(warehouse):
+    before = store_hires(warehouse, [ANA])
+    assert store_hires(warehouse, []).number == before.number
+
+
 def test_writers_of_stored_tables_conflict(spark, warehouse):
     with pytest.raises(WriteConflict), warehouse.transaction() as change:
         change.replace("jobs", change["jobs"].limit(0))
