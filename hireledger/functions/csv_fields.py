@@ -29,22 +29,33 @@ NULL_MARKERS = (
     "null",
 )
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+
 
 def is_blank(line: Column) -> Column:
     """True for a line that holds no record: empty, or only spaces and tabs."""
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def split_fields(line: Column, columns: Sequence[str]) -> Column:
-    """A struct of the line's text fields, named by position.
+def split_line(line: Column, count: int) -> Column:
+    """An array that starts with the line's first `count` fields as they are written. Read it with `field_text`.
 
-    Quotes follow RFC 4180 and nothing is trimmed. Absent and empty fields are null; extra ones are dropped.
+    Unlike `from_csv`, which fails the job on a line of very many fields, this takes any line.
     """
-    return F.from_csv(line, ", ".join(f"`{name}` string" for name in columns), {"escape": '"'})
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ",", count + 1))
+
+
+def field_text(fields: Column, index: int) -> Column:
+    """The text of one field; null if it is absent or empty. Quotes follow RFC 4180 and nothing is trimmed."""
+    field = F.get(fields, index)
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED}\z")
+    return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
 
 
 def join_fields(columns: Sequence[str]) -> Column:
-    """The line that `split_fields` reads as these text columns."""
+    """The line whose fields are these text columns."""
     escaped = [F.replace(F.ifnull(name, F.lit("")), F.lit('"'), F.lit('""')) for name in columns]
     return F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"'))
 

@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.functions.conditions import first_that_applies
-
 # Where `parse_strict` puts the parsed value.
 ROOT = "$[0]"
 
@@ -21,9 +19,8 @@ _JSON_TYPES = {
     "VOID": "null",
     "ARRAY": "array",
     "OBJECT": "object",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
 }
+_HIGH_SURROGATE, _LOW_SURROGATE = r"\\u(?i:d[89ab][\da-f]{2})", r"\\u(?i:d[c-f][\da-f]{2})"
 
 
 def let_last_key_win(spark: SparkSession) -> None:
@@ -37,7 +34,8 @@ def parse_strict(text: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. Parsing `[<text>,<its hash>]` makes it
     read to the end: the hash is the second element only if the text was exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    ending = F.concat(F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.try_parse_json(F.concat(F.lit("["), _without_lone_surrogates(text), ending))
 
 
 def is_one_value(parsed: Column, text: Column) -> Column:
@@ -57,15 +55,32 @@ def object_fields(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The decoded text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_variant_type(value) == "STRING", value.try_cast("string"))
 
 
 def as_integer(value: Column) -> Column:
     """A number written without fraction or exponent that fits 64 bits; null for `"1"`, `1.0` and `true`."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(_variant_type(value) == "BIGINT", value.try_cast("long"))
 
 
 def json_type(value: Column) -> Column:
     """One of string, integer, number, boolean, null, array and object."""
-    spark_type = F.schema_of_variant(value)
-    return first_that_applies((spark_type.startswith(prefix), name) for prefix, name in _JSON_TYPES.items())
+    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+    return F.coalesce(F.try_element_at(names, _variant_type(value)), F.lit("number"))
+
+
+def _without_lone_surrogates(text: Column) -> Column:
+    """Put U+FFFD for escaped half characters. Two keys that differ only in those make Spark fail the job."""
+    half = f"(?:{_HIGH_SURROGATE}|{_LOW_SURROGATE})"
+    sound = rf"[^\\]++|{_HIGH_SURROGATE}{_LOW_SURROGATE}|(?!{half})\\."
+    mended = F.regexp_replace(text, rf"\G((?:{sound})*+){half}", "$1\ufffd")
+    return F.when(text.contains(r"\ud") | text.contains(r"\uD"), mended).otherwise(text)
+
+
+def _variant_type(value: Column) -> Column:
+    """`schema_of_variant` without looking into containers, where deep nesting would overflow its stack."""
+    return (
+        F.when(object_fields(value).isNotNull(), "OBJECT")
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )

@@ -77,12 +77,18 @@ def split_records(
 ) -> DataFrame:
     """One record per line that is not blank: `file_id`, `line_no`, `is_utf8` and its fields as the struct `text`."""
     line = F.col("line_text")
-    fields = [csv_fields.unless_null_marker(F.col("text")[name], null_markers).alias(name) for name in columns]
-    parsed = {"text": F.struct(*fields), "is_utf8": F.is_valid_utf8(line), "is_blank": csv_fields.is_blank(line)}
+    unquoted = [csv_fields.field_text(F.col("written"), index) for index in range(len(columns))]
+    fields = [
+        csv_fields.unless_null_marker(F.col("unquoted")[index], null_markers).alias(name)
+        for index, name in enumerate(columns)
+    ]
+    flags = {"is_utf8": F.is_valid_utf8(line), "is_blank": csv_fields.is_blank(line)}
 
     def parse(lines: DataFrame) -> DataFrame:
-        split = with_column_once(lines, "text", csv_fields.split_fields(line, columns))
-        return split.withColumns(parsed).drop("line_text")
+        lines = with_column_once(lines, "written", csv_fields.split_line(line, len(columns)))
+        lines = with_column_once(lines, "unquoted", F.array(*unquoted))
+        lines = with_column_once(lines, "text", F.struct(*fields))
+        return lines.withColumns(flags).drop("line_text", "written", "unquoted")
 
     return source.lines_of(files, parse).where(~F.col("is_blank")).drop("is_blank")
 

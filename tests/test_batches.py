@@ -92,6 +92,27 @@ def test_an_element_gets_all_its_reasons_in_order(spark):
     assert dict(zip([*hires, *jobs], [reasons for _, reasons in judged], strict=True)) == hires | jobs
 
 
+def test_an_extreme_body_harms_only_its_own_request(spark, warehouse):
+    # Made-up extremes.
+    expected = {
+        '{"job":' * 990 + "1" + "}" * 990: ("ok", 0, 1),
+        "[" * 5000 + "]" * 5000: ("bad_json", 0, 0),
+        json.dumps({f"key {number}": 1 for number in range(20_000)}): ("ok", 0, 1),
+        r'{"\ud800": 1e999, "\ud801": 2}': ("ok", 0, 1),
+        json.dumps({"job": "x" * 5_000_000}): ("failed", 0, 0),
+        '{"job": "Fitter"}': ("ok", 1, 0),
+    }
+    log = requests(spark, [raw_body("jobs", element) for element in expected])
+    outcomes = sorted_rows(ingest_requests(warehouse, log).outcomes, "request_id", "status", "inserted", "rejected")
+    assert [outcome[1:] for outcome in outcomes] == list(expected.values())
+    assert sorted_rows(payload_schema_drift(log).where("key_name = 'job'"), "json_type") == [("object",), ("string",)]
+
+
+def test_only_half_characters_are_replaced_in_names(spark):
+    log = requests(spark, [raw_body("jobs", r'{"job": "\ud83c\uDF31 \ud83c \\ud83c \udf31\u00e9"}')])
+    assert rows(judge_requests(log), "job") == [("🌱 \ufffd \\ud83c \ufffdé",)]
+
+
 def test_ingesting_at_once_equals_applying_one_request_after_another(spark, warehouse, many_partitions):
     randomness = random.Random(5)
     state = {table.name: sorted_rows(warehouse.current()[table.name]) for table in TABLES}

@@ -85,6 +85,10 @@ def test_zoned_times_become_the_utc_wall_clock(spark):
     assert rows(clocks) == [(datetime(2024, 11, 3, 6, 30, 0, 123456),) * 2]
 
 
+def first_three_fields(line):
+    return F.struct(*[csv_fields.field_text(csv_fields.split_line(line, 3), index) for index in range(3)])
+
+
 def test_csv_fields_survive_any_standard_quoting(spark):
     randomness = random.Random(1)
     expected = {}
@@ -95,7 +99,19 @@ def test_csv_fields_survive_any_standard_quoting(spark):
         quoting = randomness.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
         expected[line.getvalue()] = tuple(field or None for field in (fields + [""])[:3])
-    assert evaluate(spark, lambda line: csv_fields.split_fields(line, "abc"), expected) == expected
+    assert evaluate(spark, first_three_fields, expected) == expected
+
+
+def test_no_line_is_too_wide_long_or_odd_to_split(spark):
+    # Made-up extremes.
+    expected = {
+        "1,a,b" + ",x" * 30_000: ("1", "a", "b"),
+        '1,"a,b",c' + ',"x"' * 30_000: ("1", "a,b", "c"),
+        '1,"' + 'x""' * 200_000 + '",c': ("1", 'x"' * 200_000, "c"),
+        "\ufeff1,a\uffffb,\0": ("\ufeff1", "a\uffffb", "\0"),
+        '1,"never closed,c': ("1", '"never closed', "c"),
+    }
+    assert evaluate(spark, first_three_fields, expected) == expected
 
 
 def test_null_markers_must_match_exactly(spark):

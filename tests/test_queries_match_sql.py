@@ -58,3 +58,11 @@ def test_query_matches_sql_with_plans_that_scale(spark, folder, query, sql, chec
 def test_estimate_has_rows_unless_the_tables_are_empty_and_plans_that_scale(spark, folder, query, checked_plans):
     has_hires = bool(sql_rows(folder, "SELECT id FROM hired_employees"))
     assert (query(spark, folder).toArrow().num_rows > 0) == has_hires
+
+
+@pytest.mark.parametrize(
+    "sql", ["SELECT row_number() OVER (ORDER BY id) FROM range(9)", "SELECT * FROM range(9), range(9)"]
+)
+def test_the_plan_check_notices_plans_that_do_not_scale(spark, sql, checked_plans):
+    with pytest.raises(AssertionError):
+        spark.sql(sql).toArrow()
