@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 # As stored in Parquet: room for the listing or the splits of about a million files.
 BROADCAST_BYTES = 32 << 20
 
-_HOT_KEYS = 1000
-_ROWS_PER_SALT = 1000
-_MAX_SALTS = 4096
+_LEAST_ROWS_PER_SALT = 1000
+_LISTED_KEYS = 1000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -23,19 +22,33 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _planned_bytes(lookup) <= BROADCAST_BYTES else lookup
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The `rows` whose `column` is among `keys`, by a filter that reaches the scan, where it skips row groups.
+
+    A short list of keys is that filter. For a long one the filter is their span, and a join does the rest.
+    """
+    keys = keys.select(column).dropna()
+    listed = [key for (key,) in keys.take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return rows.where(F.col(column).isin(listed))
+    span = keys.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(*span)).join(broadcast_if_small(keys.distinct()), column, "left_semi")
+
+
 def join_salted(
     rows: DataFrame, groups: DataFrame, on: Sequence[str], *, size: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` back to materialized `groups` of them, whose column `size` counts a group's rows.
 
-    There may be as many groups as rows. Unless Spark will broadcast them anyway, each of the largest groups is
-    spread over many tasks by a hash of the column `spread_by`, and its one row of `groups` is copied to them all.
+    There may be as many groups as rows. Unless Spark will broadcast them anyway, each group that would fill
+    over half a task is spread over many by a hash of the column `spread_by`, and its one row of `groups` is copied
+    to them all. There are at most two such groups per shuffle partition, which bounds the broadcast of their keys.
     """
     if _planned_bytes(groups) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(groups, list(on), how)
-    largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), *on).limit(_HOT_KEYS)
-    needed = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
-    hot = F.broadcast(largest.select(*on, needed.alias("_salts")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = max((groups.agg(F.sum(size)).first()[0] or 0) / tasks / 2, _LEAST_ROWS_PER_SALT)
+    hot = F.broadcast(groups.where(F.col(size) > per_salt).select(*on, F.ceil(F.col(size) / per_salt).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = groups.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
