@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.operators.shaping import union_all
-from hireledger.runtime.literals import literal_rows
+from hireledger.operators.components import connected_components
 from hireledger.runtime.scratch import materialize
 
-# Up to this many open claims (two numbers each) are settled in one go instead of in further passes.
-SETTLE_AT_ONCE = 100_000
-
 
 def shared_items(claims: DataFrame) -> DataFrame:
     """Thin distinct `(item, holder)` rows down to one item for each set of two or more holders.
@@ -33,35 +27,32 @@ def shared_items(claims: DataFrame) -> DataFrame:
     return claims.join(materialize(representatives), "item", "left_semi")
 
 
-def outbid_holders(claims: DataFrame, settle_at_once: int = SETTLE_AT_ONCE) -> DataFrame:
+def outbid_holders(claims: DataFrame) -> DataFrame:
     """First come, first served: the holders that claim an item which an earlier, successful holder took.
 
-    `claims` has distinct `(item, holder)` rows, and lower holders come first. A holder gets all its items or
-    none, so one that fails blocks nobody. Each pass settles the holders that are first in line for all their
-    items, and those that they beat. A long chain would take many passes, so a small remainder is walked in order.
+    `claims` has distinct `(item, holder)` rows of integers, and lower holders come first. A holder gets all its
+    items or none, so one that fails blocks nobody. That makes the outcome sequential, but only among holders that
+    conflicts connect. Each such set is walked in order by one task, which sees its `shared_items` and no others.
     """
-    losers = []
-    undecided = materialize(shared_items(claims))
-    while undecided.count() > settle_at_once:
-        firsts = materialize(undecided.groupBy("item").agg(F.min("holder").alias("first")))
-        behind = undecided.join(firsts, "item").where(F.col("holder") > F.col("first"))
-        waiting = materialize(behind.select("holder").distinct())
-        taken = firsts.join(waiting, F.col("first") == F.col("holder"), "left_anti")
-        still_open = undecided.join(waiting, "holder", "left_semi")
-        beaten = materialize(still_open.join(taken, "item", "left_semi").select("holder").distinct())
-        losers.append(beaten)
-        undecided = materialize(still_open.join(beaten, "holder", "left_anti"))
-    return union_all([*losers, _settle_in_order(undecided)])
+    contested = materialize(shared_items(claims))
+    queues = contested.groupBy("item").agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
+    contested = materialize(contested.join(queues, "item"))
+    roots = connected_components(contested.select(F.col("holder").alias("a"), F.col("first").alias("b")))
+    in_line = (
+        contested.groupBy("holder")
+        .agg(F.collect_list(F.struct("item", "last")).alias("wanted"))
+        .join(roots, F.col("holder") == F.col("node"), "left")
+        .groupBy(F.coalesce("root", "holder"))
+        .agg(F.sort_array(F.collect_list(F.struct("holder", "wanted"))).alias("line"))
+    )
 
+    def serve(state: Column, claim: Column) -> Column:
+        # An item is forgotten once its last claimant has passed, so a long chain keeps the state short.
+        taken = F.filter(state["taken"], lambda item: item["last"] > claim["holder"])
+        lost = F.struct(taken.alias("taken"), F.array_append(state["losers"], claim["holder"]).alias("losers"))
+        won = F.struct(F.concat(taken, claim["wanted"]).alias("taken"), state["losers"].alias("losers"))
+        return F.when(F.arrays_overlap(state["taken"]["item"], claim["wanted"]["item"]), lost).otherwise(won)
 
-def _settle_in_order(claims: DataFrame) -> DataFrame:
-    wanted = defaultdict(set)
-    for claim in claims.collect():
-        wanted[claim.holder].add(claim.item)
-    taken, losers = set(), []
-    for holder in sorted(wanted):
-        if taken.isdisjoint(wanted[holder]):
-            taken |= wanted[holder]
-        else:
-            losers.append((holder,))
-    return literal_rows(claims.sparkSession, losers, "holder long")
+    state_type = "struct<taken: array<struct<item: long, last: long>>, losers: array<long>>"
+    start = F.struct(F.array(), F.array()).cast(state_type)
+    return in_line.select(F.explode(F.aggregate("line", start, serve)["losers"]).alias("holder"))

@@ -95,8 +95,7 @@ def test_shared_items_keeps_one_item_per_set_of_holders(spark):
     assert sorted_rows(thinned) == [(0, 1), (0, 2), (7, 1), (7, 2), (7, 3)]
 
 
-@pytest.mark.parametrize("settle_at_once", [0, 15, 1000])
-def test_first_come_first_served_equals_taking_turns(spark, settle_at_once):
+def test_first_come_first_served_equals_taking_turns(spark):
     randomness = random.Random(2)
     wanted = {holder: set(randomness.sample(range(90), 3)) for holder in range(40)}
     wanted |= {holder: {holder, holder + 1} for holder in range(100, 107)}
@@ -107,7 +106,7 @@ def test_first_come_first_served_equals_taking_turns(spark, settle_at_once):
 
     pairs = [(item, holder) for holder in wanted for item in wanted[holder]]
     claims = literal_rows(spark, pairs, "item long, holder long")
-    losers = sorted_rows(outbid_holders(claims, settle_at_once))
+    losers = sorted_rows(outbid_holders(claims))
     assert losers == [(holder,) for holder in wanted if holder not in winners]
 
 
