@@ -3,15 +3,16 @@
 The model is `hires = level * growth ^ year * season * climate`, for the time that a department is open. The
 climate is how far the whole company was off its own course in a quarter, so that a hiring freeze and the catch-up
 after it are not taken for a department's trend or season. Level, growth and season are fitted per department, and
-pulled toward no growth and the company's season where a department has few hires to learn from.
+pulled toward no growth and the company's season where a department has few hires to learn from. Every earlier quarter
+is learnt from, with a weight that falls with its age and if it looks like a bulk load.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import combinations
-from statistics import median
+from collections.abc import Iterable
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,19 +28,22 @@ _QUARTERS = [1, 2, 3, 4]
 # company's season, with the weight of this many hires per quarter.
 _GROWTH_SPREAD = 0.1
 _SEASON_PRIOR_HIRES = 8.0
-# For the level, a year counts this share of the year after it.
-_LEVEL_DISCOUNT = 0.7
+# A year counts this share of the year after it, and for the level this share again.
+_DISCOUNT = 0.95
+_LEVEL_DISCOUNT = 0.74
+# Followed back in time, a trend flattens out over about this many years.
+_TREND_YEARS = 30
 # A department has closed once this many hires at its former pace failed to come. Chance explains that under 1%.
 _MISSED_HIRES = 5.0
 # No trend or season makes a quarter this many times as large as the department's busy ones.
 _SPIKE = 4
 
 
-def forecast_department_hires(tables: Tables, year: int, history_years: int = 8) -> DataFrame:
+def forecast_department_hires(tables: Tables, year: int) -> DataFrame:
     """Per department and quarter of `year`: the `forecast` from the years before it, `actual` and `year_before`."""
     age = require_year(year) - F.col("hire_year")
     counts = checkpoint(department_quarters(tables).dropna().withColumn("age", age).drop("hire_year"))
-    history = _without_spikes(counts.where(F.col("age").between(1, history_years)))
+    history = _with_trust(counts.where(F.col("age") >= 1))
     panel = _with_growth(_with_lifetime(_panel(history)))
     observed = counts.groupBy("department_id", "hire_quarter").agg(
         F.sum(F.when(F.col("age") == 0, F.col("hired"))).alias("actual"),
@@ -59,15 +63,16 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Put a department's median in the place of a quarter that dwarfs its others: a bulk load, most likely."""
+def _with_trust(history: DataFrame) -> DataFrame:
+    """Add the department's `usual` quarter, and `trust`, which falls from 1 as a quarter dwarfs its others."""
     department = Window.partitionBy("department_id")
     usual, busy = (F.percentile_approx("hired", share).over(department) for share in (0.5, 0.75))
-    return history.withColumn("hired", F.when(F.col("hired") > _SPIKE * (busy + 2), usual).otherwise(F.col("hired")))
+    return history.withColumns({"usual": usual, "trust": 1 / (1 + F.pow(F.col("hired") / (_SPIKE * (busy + 2)), 8))})
 
 
 def _panel(history: DataFrame) -> DataFrame:
-    """Every department that hired, in every past quarter, with `hired` and the company's figures."""
+    """Every department that hired, in every past quarter, with the company's figures and weighted `hired`."""
+    weight = F.col("trust") * F.pow(F.lit(_DISCOUNT), "age")
     quarters = _company_quarters(history).agg(F.collect_list(F.struct("*"))).scalar()
     return (
         history.select("department_id")
@@ -75,7 +80,8 @@ def _panel(history: DataFrame) -> DataFrame:
         .withColumn("quarters", quarters)
         .select("department_id", F.inline("quarters"))
         .join(history, ["department_id", "age", "hire_quarter"], "left")
-        .fillna(0, "hired")
+        .fillna({"hired": 0, "trust": 1.0})
+        .withColumns({name: F.col(name) * weight for name in ("hired", "exposure")})
     )
 
 
@@ -83,33 +89,43 @@ def _company_quarters(history: DataFrame) -> DataFrame:
     """Per past quarter, the company's `season` and its `exposure`, which is season times climate.
 
     They are worked out from four totals per year, with medians so that odd years do not bend the course they
-    are measured against.
+    are measured against. In those, a year weighs by its hires and its age.
     """
-    sums = history.groupBy("age", "hire_quarter").sum("hired").collect()
-    totals = Counter({(age, quarter): hired for age, quarter, hired in sums})
+    credible = F.col("trust") * F.col("hired") + (1 - F.col("trust")) * F.col("usual")
+    sums = history.groupBy("age", "hire_quarter").agg(F.sum(credible.cast("decimal(28, 6)"))).collect()
+    totals = Counter({(age, quarter): float(hired) for age, quarter, hired in sorted(sums)})
     yearly = {age: sum(totals[age, quarter] for quarter in _QUARTERS) for age, _ in totals}
-    growth = median([math.log(yearly[a] / yearly[b]) / (b - a) for a, b in combinations(yearly, 2)] or [0.0])
-    level = median([hired * math.exp(growth * age) for age, hired in yearly.items()] or [0.0])
+    weight = {age: math.log1p(hired) ** 2 * _DISCOUNT**age for age, hired in yearly.items()}
+    trend_age = {age: _TREND_YEARS * math.tanh(age / _TREND_YEARS) for age in yearly}
+    pairs = combinations(yearly, 2)
+    growth = _median((math.log(yearly[a] / yearly[b]) / (b - a), weight[a] * weight[b]) for a, b in pairs)
+    level = _median((hired * math.exp(growth * trend_age[age]), weight[age]) for age, hired in yearly.items())
+    seasons = {q: _median((totals[age, q] / hired, weight[age]) for age, hired in yearly.items()) for q in _QUARTERS}
     quarters = [
-        (
-            age,
-            quarter,
-            median(totals[other, quarter] / hired for other, hired in yearly.items()),
-            totals[age, quarter] * math.exp(growth * age) / level,
-        )
+        (age, trend_age[age], quarter, season, totals[age, quarter] * math.exp(growth * trend_age[age]) / level)
         for age in yearly
-        for quarter in _QUARTERS
+        for quarter, season in seasons.items()
     ]
-    return literal_rows(history.sparkSession, quarters, "age int, hire_quarter int, season double, exposure double")
+    schema = "age int, trend_age double, hire_quarter int, season double, exposure double"
+    return literal_rows(history.sparkSession, quarters, schema)
+
+
+def _median(weighted: Iterable[tuple[float, float]]) -> float:
+    """The value with half of the weight on either side; 0 if there is none."""
+    ordered = sorted(weighted)
+    reached = list(accumulate(weight for _, weight in ordered))
+    return next((value for (value, _), so_far in zip(ordered, reached) if so_far >= reached[-1] / 2), 0.0)
 
 
 def _with_lifetime(panel: DataFrame) -> DataFrame:
     """Take away a department's `exposure` before its first hire, and add whether it `is_open` still."""
     exposure, moment = F.col("exposure"), F.col("hire_quarter") - 4 * F.col("age")
     hiring_moment, department = F.when(F.col("hired") > 0, moment), Window.partitionBy("department_id")
+    # A stray hire of long ago weighs too little to count as the opening.
+    has_opened = F.sum("hired").over(department.orderBy(moment)) >= F.least(_total(F.col("hired")), F.lit(1)) / 2
     panel = panel.withColumns(
         {
-            "exposure": F.when(moment >= F.min(hiring_moment).over(department), exposure).otherwise(0.0),
+            "exposure": F.when(has_opened, exposure).otherwise(0.0),
             "is_silent": moment > F.max(hiring_moment).over(department),
         }
     )
@@ -126,7 +142,7 @@ def _with_growth(panel: DataFrame) -> DataFrame:
     slope = _total(weight * time * F.log("rate")) / (_total(weight * time * time) + _GROWTH_SPREAD**-2)
     return (
         panel.withColumn("rate", rate)
-        .withColumn("time", _total(weight * F.col("age")) / _total(weight) - F.col("age"))
+        .withColumn("time", _total(weight * F.col("trend_age")) / _total(weight) - F.col("trend_age"))
         .withColumn("growth", slope)
     )
 
@@ -134,7 +150,7 @@ def _with_growth(panel: DataFrame) -> DataFrame:
 def _project(panel: DataFrame) -> DataFrame:
     """Fit level and season along each open department's course, and carry it on into the forecast year."""
     hired, course, recency = F.col("hired"), F.col("course"), F.pow(F.lit(_LEVEL_DISCOUNT), "age")
-    fitted = panel.withColumn("course", F.col("exposure") * F.exp(-F.col("growth") * F.col("age"))).withColumns(
+    fitted = panel.withColumn("course", F.col("exposure") * F.exp(-F.col("growth") * F.col("trend_age"))).withColumns(
         {
             "level": _total(recency * hired) / _total(recency * course),
             "expected": course * _total(hired) / _total(course),

@@ -57,6 +57,13 @@ def test_the_forecast_follows_departments_that_open_and_close(warehouse):
     assert yearly == pytest.approx({1: 1200, 2: 0, 3: 120, 4: 0, 5: 0}, rel=0.1)
 
 
+def test_the_forecast_learns_from_years_of_any_age(warehouse):
+    dates = [f"{year}-{month:02d}-01" for year in (2008, 2009, 2010) for month in range(1, 13) for _ in range(10)]
+    tables = store_hires(warehouse, [(key, "x", text, 1, 1) for key, text in enumerate([*dates, "0001-01-01"])])
+    forecasts = rows(forecast_department_hires(tables, 2023).where("department_id = 1"), "forecast")
+    assert [forecast for (forecast,) in forecasts] == pytest.approx([30] * 4, rel=0.1)
+
+
 def test_later_hires_change_no_forecast(spark, data_dir):
     data = Dataset(spark, data_dir)
     earlier = {DEPARTMENTS.name: data[DEPARTMENTS.name], HIRES.name: data[HIRES.name].where("datetime < '2023'")}
