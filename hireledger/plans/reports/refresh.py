@@ -10,8 +10,6 @@ from hireledger.sources.warehouse import Transaction, Warehouse
 from hireledger.tables import HIRES
 
 QUARTER_REPORT = "quarter_report"
-# The counts are kept by id, so a department that is renamed or restored later shows under its current name.
-_COUNTS = "quarter_report_counts"
 
 
 def refresh_quarter_report(warehouse: Warehouse) -> DataFrame:
@@ -19,6 +17,7 @@ def refresh_quarter_report(warehouse: Warehouse) -> DataFrame:
 
     The report commits together with the list of the hires' parts it covers, so a repeated or restarted refresh
     counts nobody twice. If the hires were replaced since, by a restore for instance, it is built anew.
+    A hire stays under the names that its ids had when it was counted, even if an unknown id is given out later.
     """
     return warehouse.write(_refresh)
 
@@ -28,12 +27,9 @@ def _refresh(change: Transaction) -> DataFrame:
     if parts[: len(counted)] != counted:
         counted = []
     counts = quarter_counts(change.read_parts(HIRES.name, parts[len(counted) :])).withColumn("added", year_total())
+    cell = ["hire_year", "department", "job"]
+    named = with_names(counts, change).select(*cell, *QUARTERS, "added")
     if counted:
-        earlier = change[_COUNTS].withColumn("added", F.lit(0))
-        cells = earlier.unionByName(counts).groupBy("hire_year", "department_id", "job_id")
-        counts = cells.agg(*sums(*QUARTERS, "added"))
+        named = named.unionByName(change[QUARTER_REPORT].withColumn("added", F.lit(0)))
     change.marks[QUARTER_REPORT] = parts
-    named = with_names(change.replace(_COUNTS, counts), change)
-    return change.replace(
-        QUARTER_REPORT, named.groupBy("hire_year", "department", "job").agg(*sums(*QUARTERS, "added"))
-    )
+    return change.replace(QUARTER_REPORT, named.groupBy(*cell).agg(*sums(*QUARTERS, "added")))

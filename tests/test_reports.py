@@ -120,6 +120,14 @@ def test_refresh_counts_each_hire_once(spark, warehouse, tables):
     assert refreshed_totals() == (3, 3)
 
 
+def test_refresh_keeps_an_unknown_id_unnamed_after_it_is_given_out(spark, warehouse):
+    store_hires(warehouse, [(1, "Early", "2021-01-01", 6, 1)])
+    refresh_quarter_report(warehouse)
+    warehouse.write(lambda change: change.append("departments", spark.sql("SELECT 6L AS id, 'New' AS department")))
+    store_hires(warehouse, [(2, "Late", "2021-01-01", 6, 1)])
+    assert sorted_rows(refresh_quarter_report(warehouse), "department", "q1", "added") == [(None, 1, 0), ("New", 1, 1)]
+
+
 def test_the_year_reaches_the_parquet_scan(spark, data_dir, capsys):
     hires_by_quarter(Dataset(spark, data_dir), 2021).explain("formatted")
     plan = capsys.readouterr().out
