@@ -52,10 +52,11 @@ def _migrate(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 def _load_csv(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Append the matching CSV files of a folder to one table."""
     load = CsvLoad.into(args.table, args.file_name, args.file_columns, args.insert_columns)
+    layout = {"multi_line": args.multi_line, "part_folders": args.part_folders}
     if args.watch:
-        load_csv_stream(args.folder, warehouse, load, interval=args.watch).awaitTermination()
+        load_csv_stream(args.folder, warehouse, load, interval=args.watch, **layout).awaitTermination()
         return True
-    source = CsvFolder(warehouse.spark, args.folder, args.multi_line)
+    source = CsvFolder(warehouse.spark, args.folder, **layout)
     return _print_loads({load: load_csv(warehouse, source, load)})
 
 
@@ -134,9 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--file-name", help="text that a file's path must contain (default: <table>.csv)")
     load.add_argument("--file-columns", nargs="+", help="the fields of a line (default: the table's columns)")
     load.add_argument("--insert-columns", nargs="+", help="the fields to store; list id to keep the source ids")
-    reading = load.add_mutually_exclusive_group()
-    reading.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
-    reading.add_argument("--watch", **watch)
+    load.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
+    load.add_argument("--part-folders", action="store_true", help="read a folder of part-<n> files as one file")
+    load.add_argument("--watch", **watch)
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("folder")

@@ -21,6 +21,8 @@ _JSON_TYPES = {
     "OBJECT": "object",
 }
 _HIGH_SURROGATE, _LOW_SURROGATE = r"\\u(?i:d[89ab][\da-f]{2})", r"\\u(?i:d[c-f][\da-f]{2})"
+# A variant holds up to 38 digits exactly. A longer number, or one with an exponent, becomes a double.
+_UP_TO_INEXACT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?[\d.]{1,38}+(?![\d.eE]))*+)(-?\d[-+.\deE]*+)'
 
 
 def let_last_key_win(spark: SparkSession) -> None:
@@ -43,6 +45,19 @@ def is_one_value(parsed: Column, text: Column) -> Column:
     return F.try_variant_get(parsed, "$[1]", "long").eqNullSafe(F.xxhash64(text))
 
 
+def with_exact_numbers(text: Column, path: str) -> Column:
+    """The elements of the list at `path` as JSON texts, if `text` may hold a number that a variant would round.
+
+    Null for any other text. Such numbers are parsed as marked strings and then unquoted, so they stay as written.
+    """
+    mark = F.md5(text)
+    marked = F.regexp_replace(text, F.lit(_UP_TO_INEXACT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    elements = F.try_variant_get(parse_strict(marked), path, "array<variant>")
+    lines = F.array_join(F.transform(elements, lambda element: F.to_json(element)), "\n")
+    exact = F.regexp_replace(lines, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+    return F.when(text.rlike(r"\d(?:[eE][-+\d]|[\d.]{38})"), F.split(exact, "\n"))
+
+
 def is_empty(value: Column) -> Column:
     """True for an absent value, null, false, zero, and an empty string, list or object."""
     return value.isNull() | F.to_json(value).isin(*_EMPTY_VALUES)

@@ -28,16 +28,18 @@ def unusual_intake_days(requests: DataFrame, threshold: float = 4.0) -> DataFram
     """One row for every day from the first request to the last, silent days included.
 
     Normal is the median over the days of the same weekday, of the number of requests and of the share of them
-    that each defect hits, so the unusual days themselves do not shift it. Scores are robust standard deviations
-    from normal: `volume_score` for `requests` against `usual_requests`, and `defect_score` for the `worst_defect`.
+    that each defect hits, so the unusual days themselves do not shift it. Only days with traffic count, so neither
+    does the gap that one stray timestamp opens. Scores are robust standard deviations from normal:
+    `volume_score` for `requests` against `usual_requests`, and `defect_score` for the `worst_defect`.
     `findings` lists flooded, silent and broken where a score passes `threshold`.
     """
     observed, is_volume = F.col("observed"), F.col("signal") == _VOLUME
     # Each of these windows holds at most one row per day.
     same_weekday, same_signal = Window.partitionBy("signal", "weekday"), Window.partitionBy("signal")
     exposure = F.when(is_volume, 1.0).otherwise(F.col(_VOLUME))
-    usual_rate = F.coalesce(F.percentile(F.try_divide(observed, exposure), 0.5).over(same_weekday), F.lit(0.0))
-    spread = F.percentile(F.abs("deviation"), 0.5).over(same_signal) * _MAD_TO_SIGMA
+    has_traffic = F.col(_VOLUME) > 0
+    usual_rate = F.coalesce(F.percentile(F.when(has_traffic, observed / exposure), 0.5).over(same_weekday), F.lit(0.0))
+    spread = F.percentile(F.when(has_traffic, F.abs("deviation")), 0.5).over(same_signal) * _MAD_TO_SIGMA
     scored = (
         _daily_signals(requests)
         .withColumn("usual", usual_rate * exposure)
@@ -81,9 +83,10 @@ def _daily_signals(requests: DataFrame) -> DataFrame:
         .groupBy("received_on")
         .agg(F.map_from_entries(F.collect_list(F.struct("signal", "observed"))).alias("signals"))
     )
-    calendar = per_day.agg(F.sequence(F.min("received_on"), F.max("received_on")).alias("days"))
+    first, last = per_day.agg(*[F.unix_date(end("received_on")) for end in (F.min, F.max)]).first()
+    calendar = requests.sparkSession.range(*([0] if first is None else [first, last + 1]))
     return (
-        calendar.select(F.explode("days").alias("received_on"))
+        calendar.select(F.date_from_unix_date("id").alias("received_on"))
         .join(per_day, "received_on", "left")
         .withColumn("signal", F.explode(F.lit([_VOLUME, *_DEFECTS])))
         .select(

@@ -16,14 +16,20 @@ MAX_BATCH_ROWS = 1000
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once. Repeated deliveries are equal in all columns, so they already collapse map-side."""
-    return requests.select("request_id", "received_at", "body").distinct()
+    return requests.select(*origin_columns(requests), "body").distinct()
+
+
+def origin_columns(requests: DataFrame) -> list[str]:
+    """The columns that say which request a row is. Only requests that came as files have a path."""
+    return [name for name in ("request_id", "received_at", "file_path") if name in requests.columns]
 
 
 def open_envelopes(requests: DataFrame, max_rows: int = MAX_BATCH_ROWS) -> DataFrame:
     """Parse each body of a table or stream once, and replace it by what it holds.
 
     `status` is ok or the first reason to refuse the request. `table_name` and the elements, `rows`, are null
-    unless it is ok. `row_count` is known whenever the body has a list of rows.
+    unless it is ok. `row_count` is known whenever the body has a list of rows. `exact_rows` has the elements as
+    text if `rows` may have rounded a number.
     """
     json_values.let_last_key_win(requests.sparkSession)
     body, parsed, target, rows = F.col("body"), F.col("parsed"), F.col("target"), F.col("rows")
@@ -55,6 +61,7 @@ def open_envelopes(requests: DataFrame, max_rows: int = MAX_BATCH_ROWS) -> DataF
         F.when(is_ok, table_name).alias("table_name"),
         F.array_size(rows).cast("long").alias("row_count"),
         F.when(is_ok, rows).alias("rows"),
+        F.when(is_ok, json_values.with_exact_numbers(body, f"{json_values.ROOT}.rows")).alias("exact_rows"),
     )
 
 

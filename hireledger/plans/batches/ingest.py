@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.functions.conditions import first_that_applies
+from hireledger.operators.lookups import having_keys
 from hireledger.operators.numbering import assign_ids
 from hireledger.plans.batches.envelopes import distinct_requests
 from hireledger.plans.batches.outcomes import ingest_elements, request_outcomes, with_rows_before
 from hireledger.plans.batches.rejects import log_rejects
 from hireledger.runtime.scratch import materialize
 from hireledger.runtime.session import run_together
-from hireledger.sources.warehouse import Transaction, Warehouse
+from hireledger.sources.warehouse import Transaction, Version, Warehouse
 from hireledger.tables import TABLES, Table
 
 REQUEST_LOG = "request_outcomes"
@@ -34,10 +35,27 @@ def ingest_requests(warehouse: Warehouse, requests: DataFrame) -> Ingested:
     """Apply raw requests in order of `received_at` and `request_id`, each all or nothing, in one commit.
 
     Accepted rows are appended under consecutive ids, rejected ones go to the tables' reject logs, and each
-    request's outcome goes to the table `request_outcomes`.
+    request's outcome goes to the table `request_outcomes`, with its `file_path` if `requests` has one. A request
+    whose id has an outcome already is passed over, so the job can be run again on the same input.
     """
-    elements = materialize(ingest_elements(distinct_requests(requests)))
-    return warehouse.write(lambda change: append_requests(change, elements, request_outcomes(elements, change)))
+
+    def ingest(change: Transaction) -> Ingested:
+        elements = unanswered_elements(change, requests)
+        return append_requests(change, elements, request_outcomes(elements, change))
+
+    return warehouse.write(ingest)
+
+
+def unanswered_elements(tables: Version, requests: DataFrame) -> DataFrame:
+    """The materialized `ingest_elements` of the requests that have no outcome yet, each once.
+
+    Copies collapse before the shuffle, so a flood of one request fills no task. Of the log only the ids are read.
+    """
+    fresh = distinct_requests(requests)
+    if REQUEST_LOG in tables:
+        answered = having_keys(tables[REQUEST_LOG].select("request_id"), requests, "request_id")
+        fresh = fresh.join(answered, "request_id", "left_anti")
+    return materialize(ingest_elements(fresh))
 
 
 def append_requests(change: Transaction, elements: DataFrame, outcomes: DataFrame) -> Ingested:
@@ -50,6 +68,10 @@ def append_requests(change: Transaction, elements: DataFrame, outcomes: DataFram
     numbered = with_rows_before(outcomes, TABLES, F.col("inserted")).select(
         *outcomes.columns, F.when(F.col("inserted") > 0, first_id).alias("first_id")
     )
+    if "file_path" in elements.columns:
+        numbered = numbered.join(elements.select("request_id", "file_path").distinct(), "request_id")
+    else:
+        numbered = numbered.withColumn("file_path", F.lit(None).cast("string"))
     logged = change.append(REQUEST_LOG, numbered.withColumn("applied_at", F.current_timestamp()))
 
     def append_rows(table: Table) -> DataFrame:

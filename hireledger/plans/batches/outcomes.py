@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hireledger.functions.conditions import any_of
 from hireledger.operators.constraints import is_orphan, is_too_long, is_unknown, list_problems, look_up_parents
 from hireledger.operators.numbering import with_totals_before
-from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes
+from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes, origin_columns
 from hireledger.plans.batches.rejects import rejected_row_data
 from hireledger.plans.batches.validation import VALUE_FIELDS, judge_elements
 from hireledger.runtime.scratch import checkpoint, materialize
@@ -25,7 +25,8 @@ from hireledger.tables import DIMENSIONS, HIRES, KEY, Field, Table, Tables
 def ingest_elements(requests: DataFrame) -> DataFrame:
     """What ingesting needs of distinct requests, a table or a stream: values if accepted, else the raw element."""
     return judge_elements(open_envelopes(requests)).select(
-        *("request_id", "received_at", "status", "table_name", "row_index", "accepted", "reasons"),
+        *origin_columns(requests),
+        *("status", "table_name", "row_index", "accepted", "reasons"),
         *[F.when(F.col("accepted"), F.col(field.name)).alias(field.name) for field in VALUE_FIELDS],
         rejected_row_data().alias("row_data"),
     )

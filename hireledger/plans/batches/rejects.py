@@ -29,8 +29,8 @@ def reject_log(table: Table) -> str:
 
 
 def rejected_row_data() -> Column:
-    """A rejected element as JSON text; null for an accepted one. Key order and number spelling are normalised."""
-    return F.when(~F.col("accepted"), F.to_json("element"))
+    """A rejected element as JSON text; null for an accepted one. Keys may be reordered; numbers keep their values."""
+    return F.when(~F.col("accepted"), F.coalesce("exact_element", F.to_json("element")))
 
 
 def log_rejects(change: Transaction, elements: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ def explode_elements(envelopes: DataFrame) -> DataFrame:
     A refused request keeps one row with a null `row_index`, so that one pass can account for every request.
     """
     elements = envelopes.select("*", F.posexplode_outer("rows").alias("row_index", "element")).drop("rows")
+    elements = elements.withColumn("exact_element", F.get("exact_rows", "row_index")).drop("exact_rows")
     return with_column_once(elements, "fields", json_values.object_fields(F.col("element")))
 
 

@@ -14,7 +14,7 @@ from hireledger.operators.numbering import assign_ids
 from hireledger.operators.shaping import cited_ids, union_all
 from hireledger.plans.csv_loads.loader import Loaded, append_files
 from hireledger.plans.csv_loads.merging import quarantine_unusable, usable
-from hireledger.plans.csv_loads.records import STANDARD_LOADS, CsvLoad, read_records, text_of, with_refusals
+from hireledger.plans.csv_loads.records import STANDARD_LOADS, CsvLoad, parsed_for, read_records, text_of, with_refusals
 from hireledger.plans.csv_loads.screening import BLOCK, reserve_ids, screen_files, with_blocks
 from hireledger.plans.reports.counting import require_year
 from hireledger.plans.reports.departments import departments_above_mean
@@ -42,6 +42,7 @@ def migrate(
     Under new ids, hires keep the numbers they cite even if these now name something else. `id_drift` shows
     where that happens and `migrate_with_key_remap` avoids it.
     """
+    source = parsed_for(source, loads)
 
     def fill(change: Transaction, table: Table) -> dict[CsvLoad, Loaded]:
         own = sorted((load for load in loads if load.table == table), key=repr)
@@ -77,7 +78,7 @@ def migrate_with_key_remap(warehouse: Warehouse, source: CsvSource) -> DataFrame
     A source id that was loaded twice maps to its first new id. Hires that are incomplete, too long or cite an id
     without a mapping are quarantined one by one. Returns the hires as written.
     """
-    load = CsvLoad.into(HIRES.name)
+    load, source = CsvLoad.into(HIRES.name), parsed_for(source)
     files = source.files_named(load.file_name)
 
     def remap(change: Transaction) -> DataFrame:
@@ -108,7 +109,7 @@ def id_drift(source: CsvSource) -> DataFrame:
     Per record of a file that loads: its `source_id` and `new_id`, whether it `drifted`, what the source id is
     `now_named`, and how many migrated `hires` cite that id.
     """
-    spark = source.listing.sparkSession
+    spark, source = source.listing.sparkSession, parsed_for(source)
     renumbered = run_together(spark, *[partial(_renumber, source, table) for table in DIMENSIONS])
     migrated = {
         table.name: records.select(F.col("new_id").alias(KEY)).dropna()

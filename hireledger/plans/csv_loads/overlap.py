@@ -62,17 +62,22 @@ def _compare(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def _candidate_pairs(lines: DataFrame, sizes: DataFrame, min_overlap: float) -> DataFrame:
     """The pairs of files that share one of their rarer sampled lines.
 
-    Sampling by hash picks the same lines in every file. If two files share `min_overlap` of their lines, each can
-    pass over that share of its commonest lines and they still meet (Bayardo, Ma and Srikant, 2007). So a header
-    or footer that all files have pairs none of them.
+    Sampling by hash picks the same lines in every file. If two files have an overlap of t, they share t of the
+    larger one's lines and 2t / (1 + t) of the smaller one's. Each can pass over that share of its commonest lines and
+    they still meet (Xiao et al., 2008). So boilerplate that all files have pairs none of them, unless there is nearly
+    enough of it to make them overlap.
     """
     sampled = F.shiftrightunsigned("item", 1) / float(2**63) <= _PROBE_LINES / F.col("lines")
-    probes = materialize(lines.join(sizes, "holder").where(sampled).select("holder", "item").distinct())
+    probes = materialize(lines.join(sizes, "holder").where(sampled).select("holder", "lines", "item").distinct())
     popularity = materialize(probes.groupBy("item").agg(F.count("*").alias("holders")))
     in_file = Window.partitionBy("holder")
     commonness = F.row_number().over(in_file.orderBy(F.desc("holders"), "item")) / F.count("*").over(in_file)
-    rarer = probes.join(popularity, "item").withColumn("commonness", commonness)
-    rarer = rarer.where((F.col("commonness") >= _SAMPLING_MARGIN * min_overlap) & (F.col("holders") > 1))
-    meeting_points = shared_items(materialize(rarer.select("item", "holder")))
-    met = meeting_points.toDF("item", "a").join(meeting_points.toDF("item", "b"), "item")
-    return met.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    as_larger, as_smaller = (
+        F.col("commonness") >= _SAMPLING_MARGIN * share for share in (min_overlap, 2 * min_overlap / (1 + min_overlap))
+    )
+    rarer = probes.join(popularity, "item").withColumn("commonness", commonness).where(as_larger)
+    entry = F.struct("lines", "holder", as_smaller.alias("as_smaller")).alias("holder")
+    meeting_points = shared_items(materialize(rarer.where(F.col("holders") > 1).select("item", entry)))
+    met = meeting_points.toDF("item", "small").where("small.as_smaller").join(meeting_points.toDF("item", "big"), "item")
+    comparable = (F.col("small") < F.col("big")) & (F.col("small.lines") >= min_overlap * F.col("big.lines"))
+    return met.where(comparable).select(F.col("small.holder").alias("a"), F.col("big.holder").alias("b")).distinct()

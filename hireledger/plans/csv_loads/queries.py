@@ -12,7 +12,14 @@ from hireledger.functions.dates import wall_clock
 from hireledger.operators.shaping import union_all
 from hireledger.plans.csv_loads import loader, merging, migration, screening
 from hireledger.plans.csv_loads.overlap import overlapping_files
-from hireledger.plans.csv_loads.records import STANDARD_LOADS, CsvLoad, match_files, read_records, refused_values
+from hireledger.plans.csv_loads.records import (
+    STANDARD_LOADS,
+    CsvLoad,
+    match_files,
+    parsed_for,
+    read_records,
+    refused_values,
+)
 from hireledger.plans.reports.counting import with_names
 from hireledger.runtime.scratch import checkpoint, scratch_path
 from hireledger.runtime.session import run_together
@@ -33,7 +40,7 @@ def file_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the incomplete records of all three tables and return the logs as read back."""
-    source = Dataset(spark, data_dir).csv_source()
+    source = parsed_for(Dataset(spark, data_dir).csv_source())
 
     def log(change: Transaction, load: CsvLoad) -> DataFrame:
         files = source.files_named(load.file_name)

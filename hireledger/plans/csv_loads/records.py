@@ -76,21 +76,17 @@ def split_records(
     source: CsvSource, files: DataFrame, columns: Sequence[str], null_markers: Sequence[str] = csv_fields.NULL_MARKERS
 ) -> DataFrame:
     """One record per line that is not blank: `file_id`, `line_no`, `is_utf8` and its fields as the struct `text`."""
-    line = F.col("line_text")
-    unquoted = [csv_fields.field_text(F.col("written"), index) for index in range(len(columns))]
     fields = [
-        csv_fields.unless_null_marker(F.col("unquoted")[index], null_markers).alias(name)
+        csv_fields.unless_null_marker(F.col("fields")[index], null_markers).alias(name)
         for index, name in enumerate(columns)
     ]
-    flags = {"is_utf8": F.is_valid_utf8(line), "is_blank": csv_fields.is_blank(line)}
+    return with_column_once(source.records_of(files, len(columns)), "text", F.struct(*fields)).drop("fields")
 
-    def parse(lines: DataFrame) -> DataFrame:
-        lines = with_column_once(lines, "written", csv_fields.split_line(line, len(columns)))
-        lines = with_column_once(lines, "unquoted", F.array(*unquoted))
-        lines = with_column_once(lines, "text", F.struct(*fields))
-        return lines.withColumns(flags).drop("line_text", "written", "unquoted")
 
-    return source.lines_of(files, parse).where(~F.col("is_blank")).drop("is_blank")
+def parsed_for(source: CsvSource, loads: Sequence[CsvLoad] = STANDARD_LOADS) -> CsvSource:
+    """`source` with the files of all `loads` scanned and parsed in one pass."""
+    n_fields = max(len(load.file_columns) for load in loads)
+    return source.parsed(n_fields, *[source.files_named(load.file_name) for load in loads])
 
 
 def scan_csv(source: CsvSource, file_name: str, columns: Sequence[str]) -> DataFrame:
@@ -109,8 +105,8 @@ def match_files(source: CsvSource, loads: Sequence[CsvLoad] = STANDARD_LOADS) ->
     letters = F.regexp_replace(F.lower("file_path"), "[^a-z]", "")
     matches = {load.table.name: path_contains(load.file_name) for load in loads}
     resembles = {name: letters.contains(name.replace("_", "")) & ~matched for name, matched in matches.items()}
-    lines = source.lines_of(source.listing).where(~csv_fields.is_blank(F.col("line_text")))
-    return source.listing.join(lines.groupBy("file_id").count(), "file_id", "left").select(
+    records = source.records_of(source.listing, 1)
+    return source.listing.join(records.groupBy("file_id").count(), "file_id", "left").select(
         "file_id",
         "file_path",
         F.nullif(names_where(matches), F.lit("")).alias("loaded_into"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # For file streams. By default Spark would ignore a file that is a week older than the newest one it has seen.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -20,6 +21,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def read_files(spark: SparkSession, paths: list[str], file_format: str, **options: object) -> DataFrame:
+    """Scan exactly these files. Senders choose names, and Hadoop cannot glob a path with a colon even if escaped."""
+    return spark.read.option("__globPaths__", False).load(paths, file_format, recursiveFileLookup=True, **options)
+
+
+class ListedFile(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
 class Folder:
     """A folder on the cluster's storage. Methods take paths relative to it."""
 
@@ -37,6 +49,22 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._locate(relative))
 
+    def list_files(self) -> list[ListedFile]:
+        """Every file below this folder. Spark's own listing would pass over names that start with `_` or `.`."""
+        files, folders = [], [""]
+        while folders:
+            folder = folders.pop()
+            for status in self._fs.listStatus(self._locate(folder)):
+                path = folder + status.getPath().getName()
+                if status.isDirectory():
+                    folders.append(f"{path}/")
+                else:
+                    files.append(ListedFile(path, status.getLen(), status.getModificationTime()))
+        return files
+
+    def size(self, relative: str) -> int:
+        return self._fs.getContentSummary(self._locate(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._locate(relative))
         try:

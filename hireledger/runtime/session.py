@@ -17,7 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Request bodies compress well but are slow to parse, so even a small shuffle of them is worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streams remember every request id, which outgrows the heap.
+    # The monitoring streams remember every request id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the building of those plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Of a repeated key in a request body, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.functions.csv_fields import join_fields
-from hireledger.operators.lookups import broadcast_if_small
-from hireledger.runtime.filesystem import WATCH_OPTIONS, Folder, literal_path
+from hireledger.functions import csv_fields
+from hireledger.operators.lookups import broadcast_if_small, having_keys
+from hireledger.operators.shaping import union_all, with_column_once
+from hireledger.runtime.filesystem import WATCH_OPTIONS, Folder, literal_path, read_files
 from hireledger.runtime.literals import literal_rows
 from hireledger.runtime.scratch import materialize
-from hireledger.sources.file_order import relative_path, with_positions, with_read_order, with_split
+from hireledger.sources.file_order import relative_path, whole_file, with_positions, with_read_order, with_split
 
-LineParser = Callable[[DataFrame], DataFrame]
+logger = logging.getLogger(__name__)
 
-# How many leading fields of a multi-line record a load can name.
-_MULTI_LINE_FIELDS = 64
+_FAILED_READ = re.compile(r"FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.\s")
 
 
 def path_contains(file_name: str, path: str = "file_path") -> Column:
@@ -28,10 +31,6 @@ def path_contains(file_name: str, path: str = "file_path") -> Column:
     return F.lower(path).contains(file_name.lower())
 
 
-def _as_text(lines: DataFrame) -> DataFrame:
-    return lines
-
-
 class CsvSource(ABC):
     """`listing` has a `file_id` and a `file_path` for every file, empty ones too."""
 
@@ -41,16 +40,24 @@ class CsvSource(ABC):
         return self.listing.where(path_contains(file_name)).select("file_id", "file_path")
 
     @abstractmethod
-    def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
-        """`file_id`, `line_no` and `line_text` for every line of the given files.
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """`file_id`, `line_no` and `line_text` for every line of the given files."""
 
-        `parse` may replace `line_text` by other columns, but must keep every row and all else. It is passed in so
-        that a source which has to store its lines can store them parsed.
-        """
+    @abstractmethod
+    def records_of(self, files: DataFrame, n_fields: int) -> DataFrame:
+        """`file_id`, `line_no`, `is_utf8` and at least the first `n_fields` `fields` of every record."""
 
     @abstractmethod
     def upload_times(self) -> DataFrame:
-        """`file_id` and `uploaded_at` for every file that has lines."""
+        """`file_id` and `uploaded_at` for every file."""
+
+    def parsed(self, n_fields: int, *file_sets: DataFrame) -> CsvSource:
+        """A source for a job that goes over the records of these files several times, but should parse them once."""
+        return self
+
+    def unreadable_ids(self) -> list[int]:
+        """The files that were asked for so far and could not be read to their end. None of their lines is given."""
+        return []
 
 
 class LandedCsv(CsvSource):
@@ -60,70 +67,116 @@ class LandedCsv(CsvSource):
         self.listing = listing
         self.lines = lines
 
-    def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
-        return parse(self.lines.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi"))
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        return having_keys(self.lines, files, "file_id")
+
+    def records_of(self, files: DataFrame, n_fields: int) -> DataFrame:
+        return _without_blanks(_split(self.lines_of(files), n_fields))
 
     def upload_times(self) -> DataFrame:
         return self.listing.select("file_id", "uploaded_at")
 
+    def parsed(self, n_fields: int, *file_sets: DataFrame) -> CsvSource:
+        numbered = (files.select("file_id", F.lit(number).alias("set_no")) for number, files in enumerate(file_sets))
+        sets = union_all(numbered).groupBy("file_id").agg(F.min("set_no").alias("set_no"))
+        records = self.records_of(sets, n_fields).join(broadcast_if_small(sets), "file_id")
+        return _ParsedCsv(self, materialize(records, partition_by=["set_no"]).drop("set_no"))
 
-class CsvFolder(CsvSource):
-    """The files below a folder, as listed when this object is made.
 
-    As everywhere in Spark, names that start with `_` or `.` are hidden; use them for uploads in progress.
+class _ParsedCsv(LandedCsv):
+    """Landed files whose records are stored, each load's apart from the others'."""
+
+    def __init__(self, landed: LandedCsv, records: DataFrame):
+        super().__init__(landed.listing, landed.lines)
+        self._records = records
 
+    def records_of(self, files: DataFrame, n_fields: int) -> DataFrame:
+        return having_keys(self._records, files, "file_id")
+
+    def parsed(self, n_fields: int, *file_sets: DataFrame) -> CsvSource:
+        return self
+
+
+class CsvFolder(CsvSource):
+    """All files below a folder, whatever their names, as listed when this object is made.
+
+    A file is unreadable if it is damaged, or if its own name starts with `_` or `.`, which Spark refuses to open.
+    With `part_folders`, a folder of `part-<n>` files, as Spark and Hadoop tools write, counts as one file.
     A record is one line, unless `multi_line` lets quoted fields hold line breaks. Spark cannot split such files,
     so each is then read by one task, and `line_no` counts records.
     """
 
-    def __init__(self, spark: SparkSession, root: str, multi_line: bool = False):
-        self._spark, self._folder, self._multi_line = spark, Folder(spark, root), multi_line
-        self._tree = self._read("binaryFile", [self._folder.root])
-        # Unlike a scan, the list of input files includes the empty ones.
-        uris = literal_rows(spark, [(uri,) for uri in self._tree.inputFiles()], "uri string")
-        self._parts = _with_file(uris, self._folder).collect()
+    def __init__(self, spark: SparkSession, root: str, multi_line: bool = False, part_folders: bool = False):
+        self._spark, self._folder = spark, Folder(spark, root)
+        self._multi_line, self._part_folders = multi_line, part_folders
+        self._unreadable: set[int] = set()
+        stored = literal_rows(spark, self._folder.list_files(), "path string, size long, modified_ms long")
+        self._stored = stored.withColumns(self._file_columns(F.col("path")))
+        self._parts = self._stored.collect()
         files = {(part.file_id, part.file_path) for part in self._parts}
         self.listing = literal_rows(spark, sorted(files), "file_id long, file_path string")
 
-    def lines_of(self, files: DataFrame, parse: LineParser = _as_text) -> DataFrame:
-        # Spark plans a scan from a list of paths. These are a subset of the listing that it already holds.
-        wanted = {file.file_id for file in files.select("file_id").collect()}
-        paths = [unquote(part.uri) for part in self._parts if part.file_id in wanted]
-        lines = self._read_multi_line(paths) if self._multi_line else _lines(self._read("text", paths))
-        return _numbered_lines(materialize(parse(with_read_order(lines))), self._folder)
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        return self._read(files, self._scan_lines)
 
-    def upload_times(self) -> DataFrame:
-        per_file = with_split(self._tree).groupBy(_id_of_uri(self._folder).alias("file_id"))
-        return per_file.agg(F.max("modificationTime").alias("uploaded_at"))
+    def records_of(self, files: DataFrame, n_fields: int) -> DataFrame:
+        def scan(paths: list[str]) -> DataFrame:
+            lines = self._scan_multi_line(paths, n_fields) if self._multi_line else self._scan_lines(paths)
+            return _split(lines, n_fields)
 
-    def _read(self, file_format: str, paths: list[str], **options: object) -> DataFrame:
-        # Senders choose these names, and Hadoop cannot glob a path with a colon even if all else is escaped.
-        reader = self._spark.read.option("__globPaths__", False)
-        return reader.load(paths, file_format, recursiveFileLookup=True, **options)
+        return _without_blanks(self._read(files, scan))
 
-    def _read_multi_line(self, paths: list[str]) -> DataFrame:
-        """Let Spark's CSV reader find the records, and hand each on as the text of one line."""
-        fields = [f"field_{number}" for number in range(_MULTI_LINE_FIELDS)]
-        schema = ", ".join(f"{name} string" for name in fields)
-        scan = self._read("csv", paths, schema=schema, multiLine=True, escape='"')
-        return with_split(scan).withColumn("line_text", join_fields(fields)).drop(*fields)
+    def upload_times(self) -> DataFrame:
+        return self._stored.groupBy("file_id").agg(F.timestamp_millis(F.max("modified_ms")).alias("uploaded_at"))
 
+    def unreadable_ids(self) -> list[int]:
+        return sorted(self._unreadable)
 
-def watch_csv_folder(spark: SparkSession, folder: Folder, file_name: str) -> DataFrame:
-    """A stream of the lines of the files that land below `folder` and may match `file_name`.
+    def id_of(self, uri: Column) -> Column:
+        return self._file_columns(relative_path(uri, self._folder))["file_id"]
 
-    Files must land by rename. Spark repeats a test of the path for every line, so this one is cheap and generous:
-    it looks for a stretch of the name that a URI spells the same way. The load then picks its files exactly.
-    """
-    plain_stretch = max(re.split(r"[^a-z0-9._-]", file_name.lower()), key=len)
-    scan = spark.readStream.options(**WATCH_OPTIONS).text(literal_path(folder.root))
-    return _lines(scan).where(path_contains(plain_stretch, "uri"))
+    def _file_columns(self, path: Column) -> dict[str, Column]:
+        file_path = whole_file(path) if self._part_folders else path
+        return {"file_id": file_id(self._folder, file_path), "file_path": file_path}
+
+    def _read(self, files: DataFrame, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """Store and number what `scan` reads. A file that fails it is set aside whole, and the rest is read again."""
+        # Spark plans a scan from a list of paths. These are a subset of the listing that it already holds.
+        wanted = {file.file_id for file in files.select("file_id").collect()}
+        ids = {self._folder.path(part.path): part.file_id for part in self._parts if part.file_id in wanted and part.size}
+        failed = [path for path in ids if path.rpartition("/")[2].startswith(("_", "."))]
+        while True:
+            for path in failed:
+                logger.warning("%s cannot be read", path)
+                self._unreadable.add(ids[path])
+            paths = [path for path, own_id in ids.items() if own_id not in self._unreadable]
+            try:
+                scanned = materialize(with_read_order(scan(paths)))
+                break
+            except (Py4JJavaError, PySparkException) as error:
+                blamed = {unquote(uri).replace(":///", ":/", 1) for uri in _FAILED_READ.findall(str(error))}
+                if not (failed := blamed.intersection(paths)):
+                    raise
+        lines = with_positions(scanned, self.id_of(F.col("uri")))
+        return lines.withColumnsRenamed({"file_key": "file_id", "position": "line_no"})
+
+    def _scan_lines(self, paths: list[str]) -> DataFrame:
+        return with_split(read_files(self._spark, paths, "text")).withColumnRenamed("value", "line_text")
+
+    def _scan_multi_line(self, paths: list[str], n_fields: int) -> DataFrame:
+        """Let Spark's CSV reader find the records, and hand each on as the text of one line."""
+        # With a second field, a record whose only field is empty does not pass for a blank line.
+        fields = [f"field_{number}" for number in range(max(n_fields, 2))]
+        schema = ", ".join(f"{name} string" for name in fields)
+        scan = read_files(self._spark, paths, "csv", schema=schema, multiLine=True, escape='"')
+        return with_split(scan).withColumn("line_text", csv_fields.join_fields(fields)).drop(*fields)
 
 
-def arrived_files(batch: DataFrame, folder: Folder) -> LandedCsv:
-    """One micro-batch of `watch_csv_folder`, materialized with its read order, as a source to load from."""
-    files = materialize(_with_file(batch.select("uri").distinct(), folder).drop("uri").distinct())
-    return LandedCsv(files.withColumn("uploaded_at", F.current_timestamp()), _numbered_lines(batch, folder))
+def watch_arrivals(spark: SparkSession, folder: Folder) -> DataFrame:
+    """A stream with the `uri` of each file that lands below `folder`. No file is opened. They must land by rename."""
+    listed = "path string, modificationTime timestamp, length long, content binary"
+    scan = spark.readStream.load(literal_path(folder.root), "binaryFile", listed, **WATCH_OPTIONS)
+    return scan.select(F.col("_metadata.file_path").alias("uri"))
 
 
 def file_id(folder: Folder, file_path: Column) -> Column:
@@ -131,18 +184,13 @@ def file_id(folder: Folder, file_path: Column) -> Column:
     return F.xxhash64(F.lit(folder.root), file_path)
 
 
-def _id_of_uri(folder: Folder) -> Column:
-    return file_id(folder, relative_path(F.col("uri"), folder))
-
-
-def _with_file(uris: DataFrame, folder: Folder) -> DataFrame:
-    return uris.withColumns({"file_id": _id_of_uri(folder), "file_path": relative_path(F.col("uri"), folder)})
-
-
-def _lines(scan: DataFrame) -> DataFrame:
-    return with_split(scan).withColumnRenamed("value", "line_text")
+def _split(lines: DataFrame, n_fields: int) -> DataFrame:
+    line = F.col("line_text")
+    fields = F.array(*[csv_fields.field_text(F.col("written"), index) for index in range(n_fields)])
+    lines = with_column_once(with_column_once(lines, "written", csv_fields.split_line(line, n_fields)), "fields", fields)
+    flags = {"is_utf8": F.is_valid_utf8(line), "is_blank": csv_fields.is_blank(line)}
+    return lines.withColumns(flags).drop("line_text", "written")
 
 
-def _numbered_lines(scanned: DataFrame, folder: Folder) -> DataFrame:
-    lines = with_positions(scanned, _id_of_uri(folder))
-    return lines.withColumnsRenamed({"file_key": "file_id", "position": "line_no"})
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("is_blank")).drop("is_blank")

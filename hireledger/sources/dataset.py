@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hireledger.runtime.filesystem import literal_path
 from hireledger.runtime.scratch import scratch_path
@@ -41,8 +42,11 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def schema(self, name: str) -> StructType | str:
+        return _SCHEMAS[name]
+
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
+        reader = self.spark.read.schema(self.schema(name)) if name in _SCHEMAS else self.spark.read
         return reader.parquet(literal_path(self.path(name)))
 
     def csv_source(self) -> LandedCsv:

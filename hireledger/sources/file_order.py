@@ -1,7 +1,7 @@
 """Which file a scanned row came from, and where in that file it stood.
 
 Spark reads a large file in many splits and promises no order between them, yet generated ids must follow the
-order of the source. A folder of `part-<n>` files, as Spark and Hadoop tools write, counts as one file.
+order of the source.
 """
 
 from __future__ import annotations
@@ -13,16 +13,21 @@ from hireledger.operators.lookups import broadcast_if_small
 from hireledger.runtime.filesystem import Folder
 from hireledger.runtime.scratch import materialize
 
-_PART = r"/part-(\d{5,})[^/]*\z"
+_PART = r"/(?:part-(\d{5,})[^/]*|_SUCCESS)\z"
 
 
 def relative_path(uri: Column, folder: Folder) -> Column:
-    """The path below `folder` of the file that the percent-encoded `uri` is, or is a part of."""
-    encoded = F.regexp_replace(F.regexp_replace(uri, f"{_down_to(folder)}/", ""), _PART, "")
+    """The path below `folder` of the file at the percent-encoded `uri`."""
+    encoded = F.regexp_replace(uri, f"{_down_to(folder)}/", "")
     # In a URI a plus is a plus, but `url_decode` would make it a space.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def whole_file(path: Column) -> Column:
+    """For a `part-<n>` file, as Spark and Hadoop tools write, the path of its folder; any other path as it is."""
+    return F.regexp_replace(path, _PART, "")
+
+
 def folder_uri(uri: Column, folder: Folder) -> Column:
     """The start of `uri` that leads to `folder`."""
     return F.regexp_extract(uri, _down_to(folder), 0)

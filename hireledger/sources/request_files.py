@@ -6,28 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.dates import utc_wall_clock
-from hireledger.runtime.filesystem import WATCH_OPTIONS, literal_path
+from hireledger.runtime.filesystem import WATCH_OPTIONS, Folder, literal_path, read_files
+from hireledger.runtime.literals import literal_rows
+from hireledger.sources.file_order import relative_path
 
 REQUEST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
 
 
 def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One request per file below `folder`, received when it was last modified. An empty file holds none.
+    """One request per file below `folder`, received when it was last modified, with its relative `file_path`.
 
-    Its `request_id` is the `xxhash64` of the file's URI.
+    Its `request_id` is a hash of the file's whole path. The body is null if the file is empty, or if its own name
+    starts with `_` or `.`, which Spark refuses to open.
     """
-    return _as_requests(spark.read.text(literal_path(folder), wholetext=True, recursiveFileLookup=True))
+    inbox, readable, bodiless = Folder(spark, folder), [], []
+    for file in inbox.list_files():
+        if file.size and not file.path.rpartition("/")[2].startswith(("_", ".")):
+            readable.append(inbox.path(file.path))
+        else:
+            bodiless.append((file.path, file.modified_ms, None))
+    listed = literal_rows(spark, bodiless, "file_path string, modified long, body string")
+    scanned = _scanned(read_files(spark, readable, "text", wholetext=True), inbox)
+    return _as_requests(scanned.union(listed.withColumn("modified", F.timestamp_millis("modified"))), inbox)
 
 
 def watch_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_request_files` as a stream."""
-    return _as_requests(spark.readStream.options(**WATCH_OPTIONS).text(literal_path(folder), wholetext=True))
+    """`read_request_files` as a stream. It sees no empty or hidden files; a batch run over the folder answers those."""
+    scan = spark.readStream.options(**WATCH_OPTIONS).text(literal_path(folder), wholetext=True)
+    inbox = Folder(spark, folder)
+    return _as_requests(_scanned(scan, inbox), inbox)
 
 
-def _as_requests(files: DataFrame) -> DataFrame:
-    modified = F.col("_metadata.file_modification_time")
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("request_id"),
-        utc_wall_clock(modified).alias("received_at"),
+def _scanned(scan: DataFrame, inbox: Folder) -> DataFrame:
+    return scan.select(
+        relative_path(F.col("_metadata.file_path"), inbox).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         F.col("value").alias("body"),
     )
+
+
+def _as_requests(files: DataFrame, inbox: Folder) -> DataFrame:
+    return files.select(
+        F.xxhash64(F.lit(inbox.root), "file_path").alias("request_id"),
+        utc_wall_clock(F.col("modified")).alias("received_at"),
+        "body",
+        "file_path",
+    )

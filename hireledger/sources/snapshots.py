@@ -9,12 +9,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.operators.lookups import broadcast_if_small
+from hireledger.operators.lookups import broadcast_if_small, having_keys
 from hireledger.runtime.filesystem import Folder
 from hireledger.runtime.literals import literal_rows
 from hireledger.runtime.scratch import materialize
 from hireledger.sources.avro import read_avro
-from hireledger.sources.file_order import folder_uri, relative_path, with_positions, with_read_order, with_split
+from hireledger.sources.file_order import (
+    folder_uri,
+    relative_path,
+    whole_file,
+    with_positions,
+    with_read_order,
+    with_split,
+)
 from hireledger.tables import NAMESPACE, Table
 
 _SNAPSHOT_PATH = rf"^{NAMESPACE}/([^/]+)/\1_(\d{{4}})_(\d\d)_(\d\d)_(\d\d)_(\d\d)_(\d\d)\.avro\z"
@@ -67,8 +74,7 @@ class LandedSnapshots(Snapshots):
         self.landed = landed
 
     def records(self, table: Table, entries: DataFrame | None = None, numbered: bool = False) -> DataFrame:
-        wanted = (self.of(table) if entries is None else entries).select("backup_id")
-        records = self.landed[table.name].join(broadcast_if_small(wanted), "backup_id", "left_semi")
+        records = having_keys(self.landed[table.name], self.of(table) if entries is None else entries, "backup_id")
         return records.select("backup_id", *(["record_no"] if numbered else []), *table.columns)
 
 
@@ -92,7 +98,7 @@ class AvroSnapshots(Snapshots):
         paths = sorted({self.folder.path(entry.file_path) for entry in listed})
         scan = read_avro(self._spark, paths, table.schema)
         ids = broadcast_if_small(literal_rows(self._spark, listed, "backup_id long, file_key string"))
-        file_key = relative_path(F.col("uri"), self.folder)
+        file_key = whole_file(relative_path(F.col("uri"), self.folder))
         if numbered:
             records = with_positions(materialize(with_read_order(with_split(scan))), file_key)
         elif len(listed) == 1:
@@ -109,7 +115,7 @@ class AvroSnapshots(Snapshots):
         stamp = F.regexp_replace(path, _SNAPSHOT_PATH, "$2-$3-$4 $5:$6:$7")
         return (
             literal_rows(self._spark, [(uri,) for uri in uris], "uri string")
-            .select(relative_path(F.col("uri"), self.folder).alias("file_path"))
+            .select(whole_file(relative_path(F.col("uri"), self.folder)).alias("file_path"))
             .where(path.rlike(_SNAPSHOT_PATH))
             .select(
                 F.xxhash64(path).alias("backup_id"),

@@ -28,12 +28,11 @@ def commit_each_batch(
     *,
     interval: str | None = None,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start a query that runs `apply` on each micro-batch in one transaction.
 
     Spark repeats the last batch if it stopped before noting it as done. The batch's number commits together with
-    its effects, so the repeat is recognised and skipped. `prepare` sees the batch straight from its source.
+    its effects, so the repeat is recognised and skipped.
     """
     spark, checkpoint = warehouse.spark, f"_streams/{name}"
 
@@ -44,13 +43,14 @@ def commit_each_batch(
             raise RuntimeError(f"{checkpoint} was reset; going on would apply its input a second time")
         if batch_no > done["batch_no"]:
             apply(change, rows)
+            change.merge_small_parts()
             change.marks[checkpoint] = {"query_id": query_id, "batch_no": batch_no}
 
     def commit(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(spark):
             # Even a repeated batch must run once, to update the stream's state. Reading it back in the
             # warehouse's session restores adaptive execution, which a stateful stream's own session lacks.
-            rows = materialize(prepare(batch), spark)
+            rows = materialize(batch, spark)
             warehouse.write(lambda change: apply_once(change, rows, batch_no))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -5,25 +5,30 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireledger.plans.batches.ingest import append_requests
-from hireledger.plans.batches.outcomes import ingest_elements, request_outcomes
-from hireledger.plans.csv_loads.loader import append_files
+from hireledger.plans.batches.ingest import append_requests, unanswered_elements
+from hireledger.plans.batches.outcomes import request_outcomes
+from hireledger.plans.csv_loads.loader import append_files, loaded_files
 from hireledger.plans.csv_loads.records import CsvLoad
 from hireledger.runtime.filesystem import Folder
-from hireledger.sources.csv_files import arrived_files, watch_csv_folder
-from hireledger.sources.file_order import with_read_order
-from hireledger.sources.warehouse import Transaction, Warehouse
+from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import materialize, scratch_scope
+from hireledger.sources.csv_files import CsvFolder, watch_arrivals
+from hireledger.sources.warehouse import Transaction, Version, Warehouse
 from hireledger.streaming.commits import commit_each_batch
 
+_HIDDEN_PATH = r"(^|/)[_.]"
+
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request of a stream once, however late it is delivered again.
+    """Each request of a stream once, however late it is delivered again. The state holds only the ids.
 
-    The state holds only the ids. The repeats in a micro-batch meet in one task, but are dropped there unparsed.
+    Repeats are first dropped per input partition, so of a flood of one request few copies meet in one task.
     """
-    return requests.dropDuplicates(["request_id"])
+    salted = requests.withColumn("salt", F.spark_partition_id()).dropDuplicates(["request_id", "salt"])
+    return salted.drop("salt").dropDuplicates(["request_id"])
 
 
 def ingest_request_stream(
@@ -35,23 +40,40 @@ def ingest_request_stream(
     outcome does not depend on the order of arrival. `cite_new_ids` gives that up and allows all stored so far.
     """
 
-    def ingest(change: Transaction, elements: DataFrame) -> None:
+    def ingest(change: Transaction, arrived: DataFrame) -> None:
         first_version = change.marks.setdefault("request_stream_first_version", change.number)
         citable = change if cite_new_ids else warehouse.version(first_version)
+        elements = unanswered_elements(change, arrived)
         append_requests(change, elements, request_outcomes(elements, citable, cite_new_ids))
 
-    elements = ingest_elements(first_deliveries(requests))
-    return commit_each_batch(elements, warehouse, "requests", ingest, interval=interval)
-
+    return commit_each_batch(requests, warehouse, "requests", ingest, interval=interval)
 
-def load_csv_stream(folder: str, warehouse: Warehouse, load: CsvLoad, *, interval: str | None = None) -> StreamingQuery:
-    """Load each matching file that lands below `folder` exactly once, as `load_csv` does."""
-    watched = Folder(warehouse.spark, folder)
 
-    def append(change: Transaction, lines: DataFrame) -> None:
-        if not lines.isEmpty():
-            append_files(change, arrived_files(lines, watched), load)
+def load_csv_stream(
+    folder: str, warehouse: Warehouse, load: CsvLoad, *, interval: str | None = None, **layout: bool
+) -> StreamingQuery:
+    """Load each matching file that lands below `folder` exactly once, as `load_csv` does.
 
-    lines = watch_csv_folder(warehouse.spark, watched, load.file_name)
+    `layout` takes the options of `CsvFolder`. Spark announces no path with a name that starts with `_` or `.`, so
+    those are looked for at the start and with every micro-batch.
+    """
+    spark, watched = warehouse.spark, Folder(warehouse.spark, folder)
+    hidden = F.col("file_path").rlike(_HIDDEN_PATH)
+
+    def unannounced(source: CsvFolder, tables: Version) -> DataFrame:
+        files = source.files_named(load.file_name).where(hidden)
+        return files.join(loaded_files(tables, load.table), "file_id", "left_anti")
+
+    def append(change: Transaction, arrivals: DataFrame) -> None:
+        source = CsvFolder(spark, folder, **layout)
+        announced = arrivals.select(source.id_of(F.col("uri")).alias("file_id"))
+        files = source.files_named(load.file_name).where(~hidden).join(announced, "file_id", "left_semi")
+        files = materialize(files.union(unannounced(source, change)))
+        if not files.isEmpty():
+            append_files(change, source, load, files)
+
+    if not unannounced(CsvFolder(spark, folder, **layout), warehouse.current()).isEmpty():
+        with scratch_scope(spark):
+            warehouse.write(lambda change: append(change, literal_rows(spark, [], "uri string")))
     name = f"csv_{load.table.name}_{hashlib.sha256(f'{watched.root} {load.file_name}'.encode()).hexdigest()[:16]}"
-    return commit_each_batch(lines, warehouse, name, append, interval=interval, prepare=with_read_order)
+    return commit_each_batch(watch_arrivals(spark, watched), warehouse, name, append, interval=interval)

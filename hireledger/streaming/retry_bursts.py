@@ -8,12 +8,15 @@ withdrawn because they became part of a longer one. A batch writes only the burs
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.functions.dates import wall_clock
 from hireledger.functions.text import digest
 from hireledger.runtime.scratch import materialize
 from hireledger.runtime.session import run_together
@@ -24,6 +27,7 @@ from hireledger.streaming.intake import first_deliveries
 _FOUND, _WITHDRAWN = "retry_bursts_found", "retry_bursts_withdrawn"
 # A burst only ever grows, so its first request and its size name one state of it.
 _STATE = ["request_id", "attempts"]
+_MAX_STRETCHES = 32
 
 
 def track_retry_bursts(
@@ -66,19 +70,27 @@ def _absorb(change: Transaction, requests: DataFrame, max_gap: timedelta) -> Non
     run_together(
         change.spark,
         partial(change.append, _FOUND, touched.groupBy("body_digest", "burst_no").agg(*_merged()).drop("burst_no")),
-        partial(change.append, _WITHDRAWN, touched.where(~F.col("is_new")).select(_STATE)),
+        partial(change.append, _WITHDRAWN, touched.where(~F.col("is_new")).select(*_STATE, "first_at", "last_at")),
     )
 
 
 def _bursts_near(tables: Version, requests: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The current bursts that `requests` could extend. The span of time lets Parquet skip most old files."""
-    earliest = requests.agg(F.min("received_at") - F.lit(max_gap)).scalar()
-    latest = requests.agg(F.max("received_at") + F.lit(max_gap)).scalar()
+    """The current bursts that `requests` could extend. Both tables are read only around the days with requests."""
+    per_day = requests.groupBy(F.to_date("received_at")).agg(F.min("received_at"), F.max("received_at"))
+    days = sorted((first, last) for _, first, last in per_day.dropna().collect())
+    # Cut at the widest gaps, so that one late request does not make the filter span all the time since.
+    widest = sorted(range(1, len(days)), key=lambda day: days[day - 1][1] - days[day][0])[: _MAX_STRETCHES - 1]
+    stretches = [
+        (F.col("last_at") >= wall_clock(days[start][0]) - F.lit(max_gap))
+        & (F.col("first_at") <= wall_clock(days[end - 1][1]) + F.lit(max_gap))
+        for start, end in pairwise(sorted({0, *widest, len(days)}))
+    ]
+    nearby = reduce(or_, stretches, F.lit(False))
     return (
         tables[_FOUND]
-        .where((F.col("last_at") >= earliest) & (F.col("first_at") <= latest))
+        .where(nearby)
         .join(requests.select("body_digest").distinct(), "body_digest", "left_semi")
-        .join(tables[_WITHDRAWN], _STATE, "left_anti")
+        .join(tables[_WITHDRAWN].where(nearby), _STATE, "left_anti")
     )
 
 

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from hireledger import DEPARTMENTS, HIRES, JOBS, TABLES, Warehouse
+from hireledger import DEPARTMENTS, HIRES, JOBS, TABLES, Dataset, Warehouse
 from hireledger.plans.backups import duckdb_sql, queries, restore
 from hireledger.plans.backups.audit import audit_snapshots
 from hireledger.plans.backups.backup import backup_changes, backup_tables, export_table
@@ -187,3 +187,25 @@ def test_an_absence_ends_a_version_but_an_empty_snapshot_does_not(spark, save, f
         (2, 1, "Bo", day(1), day(5)),
         (2, 2, "bo", day(5), None),
     ]
+
+
+def test_only_the_newest_snapshot_is_restored_skipped_or_refused(spark, warehouse, folder, save):
+    def restore_jobs():
+        (outcome,) = restore.restore_newest(warehouse, AvroSnapshots(spark, folder), [JOBS])
+        return outcome.status, outcome.inserted, sorted_rows(warehouse.current()[JOBS.name])
+
+    store_hires(warehouse, STAFF)
+    sound = [(1, "Clerk"), (2, "Fitter"), (7, "Pilot")]
+    save(JOBS, 2, sound)
+    save(JOBS, 1, sound[:2])
+    assert restore_jobs() == restore_jobs() == ("restored", 3, sound)
+    save(JOBS, 3, [])
+    assert restore_jobs() == ("skipped", 0, sound)
+    save(JOBS, 4, [(1, "Without job 2, which a hire cites")])
+    assert restore_jobs() == ("refused", 0, sound)
+
+
+def test_the_newest_landed_snapshot_is_picked_in_the_scan(spark, data_dir, capsys):
+    snapshots = Dataset(spark, data_dir).snapshots()
+    snapshots.records(HIRES, snapshots.newest(HIRES)).explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(backup_id", capsys.readouterr().out)

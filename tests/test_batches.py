@@ -1,9 +1,10 @@
 import json
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
+from decimal import Decimal
 
-from hireledger import HIRES, TABLES
+from hireledger import HIRES, TABLES, Dataset
 from hireledger.plans.batches import duckdb_sql, queries, rejects
 from hireledger.plans.batches.anomalies import unusual_intake_days
 from hireledger.plans.batches.envelopes import check_envelopes
@@ -11,8 +12,8 @@ from hireledger.plans.batches.ingest import REQUEST_LOG, ingest_requests
 from hireledger.plans.batches.monitoring import payload_schema_drift, reporting_lag, resent_batches
 from hireledger.plans.batches.validation import judge_requests, reasons_text
 from hireledger.runtime.literals import literal_rows
-from hireledger.sources.request_files import REQUEST_SCHEMA
-from tests.support import START, body, hire, json_lines, mutations, requests, rows, sorted_rows, sql_rows
+from hireledger.sources.request_files import REQUEST_SCHEMA, read_request_files
+from tests.support import START, body, hire, json_lines, mutations, requests, rows, sorted_rows, sql_rows, write_files
 
 
 def raw_hire(**members):
@@ -232,3 +233,31 @@ def test_planted_incidents_are_flagged_and_quiet_weekends_are_not(spark):
     findings = {day: row.findings for day, row in days.items() if row.unusual}
     assert findings == {16: "flooded", 31: "silent", 45: "broken", 58: "broken"}
     assert (days[16].requests, days[45].worst_defect, days[58].worst_defect) == (250, "wrong_type:job_id", "refused")
+
+
+def test_a_logged_reject_keeps_the_values_of_extreme_numbers(spark, empty_warehouse):
+    elements = ['{"job": 1e999}', f'{{"job": [-{"7" * 50}, 2.5E-400, 1.5, true], "x": "a \\" 1e5"}}', "0." + "3" * 45]
+    sent = requests(spark, [raw_envelope('"jobs"', f"[{', '.join(elements)}]")])
+    logged = sorted_rows(rejects.quarantine_rejects(empty_warehouse, sent), "row_index", "row_data")
+    for (_, text), element in zip(logged, elements, strict=True):
+        assert json.loads(text, parse_float=Decimal) == json.loads(element, parse_float=Decimal)
+
+
+def test_every_request_file_is_answered_once_under_its_path(spark, warehouse, tmp_path):
+    job = [body("jobs", {"job": "Fitter"}, {"job": 5})]
+    for files in ({"a b/1.json": job, "empty.json": b""}, {"_old/2.json": job}):
+        ingest_requests(warehouse, read_request_files(spark, write_files(tmp_path / "inbox", files)))
+    tables = warehouse.current()
+    assert sorted_rows(tables[REQUEST_LOG], "file_path", "status", "first_id") == [
+        ("_old/2.json", "ok", 4),
+        ("a b/1.json", "ok", 3),
+        ("empty.json", "bad_json", None),
+    ]
+    assert (tables["jobs"].count(), tables["batch_rejects_jobs"].count()) == (4, 2)
+
+
+def test_one_stray_timestamp_changes_no_other_days_finding(spark, larger_data_dir):
+    sent = Dataset(spark, larger_data_dir)["batch_requests"]
+    stray = literal_rows(spark, [(-1, datetime(2023, 9, 1), body("jobs", {"job": "Fitter"}))], REQUEST_SCHEMA)
+    before, after = (set(rows(unusual_intake_days(log), "received_on", "findings")) for log in (sent, sent.union(stray)))
+    assert before < after and {"flooded", "silent"} <= {finding for _, finding in before}

@@ -1,19 +1,21 @@
 import gzip
 import os
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 
 from hireledger import HIRES
-from hireledger.plans.csv_loads import duckdb_sql, loader, migration, queries
+from hireledger.plans.csv_loads import duckdb_sql, loader, migration, overlap, queries
 from hireledger.plans.csv_loads.merging import quarantine_log, upsert_csv
 from hireledger.plans.csv_loads.overlap import overlapping_files
 from hireledger.plans.csv_loads.queries import HIRE_LOAD, HIRE_LOAD_WITH_IDS
 from hireledger.plans.csv_loads.records import STANDARD_LOADS, CsvLoad, scan_csv
 from hireledger.sources.csv_files import CsvFolder
 from hireledger.sources.warehouse import Transaction
+from hireledger.streaming.intake import load_csv_stream
 from tests.support import json_lines, landed_csv, rows, sorted_rows, sql_rows, store_hires, write_files
 
 
@@ -77,10 +79,12 @@ def test_scanning_odd_paths_and_encodings(spark, tmp_path):
         "packed/jobs.csv.gz": gzip.compress(b"4,Packed"),
         "parts/jobs.csv/part-99999": ["5,First"],
         "parts/jobs.csv/part-100000": ["6,Second"],
-        "_uploading/jobs.csv": ["7,Hidden"],
+        "parts/jobs.csv/_SUCCESS": [],
+        "_old/jobs.csv": ["7,Old"],
     }
-    scanned = scan_csv(CsvFolder(spark, write_files(tmp_path / "in [1]", files)), "JOBS.csv", ["code", "title"])
-    assert sorted_rows(scanned, "file_path", "line_no", "code", "title") == [
+    source = CsvFolder(spark, write_files(tmp_path / "in [1]", files), part_folders=True)
+    assert sorted_rows(scan_csv(source, "JOBS.csv", ["code", "title"]), "file_path", "line_no", "code", "title") == [
+        ("_old/jobs.csv", 1, "7", "Old"),
         ("dépôt+50%/north yard/k=v/Jobs.csv", 1, "1", "Café"),
         ("dépôt+50%/north yard/k=v/Jobs.csv", 3, "3", None),
         ("packed/jobs.csv.gz", 1, "4", "Packed"),
@@ -89,6 +93,66 @@ def test_scanning_odd_paths_and_encodings(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("way", ["batch", "multi_line", "stream"])
+def test_every_matching_file_gets_an_outcome_and_an_unreadable_one_fails_alone(spark, warehouse, tmp_path, way):
+    # Made-up damage: one archive is no archive, and one breaks off after many good lines.
+    packed = gzip.compress("".join(f"{number},Job {number}\n" for number in range(50_000)).encode())
+    files = {
+        "_old/jobs.csv": ["1,Old"],
+        "b 50%/jobs.csv.gz": b"not an archive",
+        "c/jobs.csv.gz": packed[:-1000],
+        "e/part-20240101_jobs.csv": ["1,Dated"],
+        "e/part-00001-jobs.csv": ["1,Numbered"],
+        "x/_jobs.csv": ["1,Hidden"],
+    }
+    folder, load = write_files(tmp_path / "in", files), CsvLoad.into("jobs")
+    if way == "stream":
+        load_csv_stream(folder, warehouse, load).awaitTermination()
+    else:
+        loader.load_csv(warehouse, CsvFolder(spark, folder, multi_line=way == "multi_line"), load)
+    assert sorted_rows(loader.loaded_files(warehouse.current(), load.table), "file_path", "status", "inserted") == [
+        ("_old/jobs.csv", "processed", 1),
+        ("b 50%/jobs.csv.gz", "failed", 0),
+        ("c/jobs.csv.gz", "failed", 0),
+        ("e/part-00001-jobs.csv", "processed", 1),
+        ("e/part-20240101_jobs.csv", "processed", 1),
+        ("x/_jobs.csv", "failed", 0),
+    ]
+    assert sorted_rows(warehouse.current()["jobs"])[2:] == [(3, "Old"), (4, "Numbered"), (5, "Dated")]
+
+
+def test_a_multi_line_record_may_have_any_number_of_fields(spark, tmp_path):
+    names = [f"field{number}" for number in range(1, 71)]
+    source = CsvFolder(spark, write_files(tmp_path / "in", {"wide.csv": [",".join(names)]}), multi_line=True)
+    assert rows(scan_csv(source, "wide.csv", names), "field70") == [("field70",)]
+
+
+def test_a_migration_scans_the_landed_lines_once_with_a_pushed_filter(spark, data_dir, monkeypatch):
+    frame_type, scans = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def watched(frame):
+        plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        scans.extend(re.findall(r"csv_lines\.parquet]\nPushedFilters: (.*)", plan))
+        return writer(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(watched))
+    queries.load_totals(spark, data_dir)
+    assert len(scans) == 1 and "In(file_id" in scans[0]
+
+
+def test_shared_boilerplate_makes_no_candidate_pairs(spark, monkeypatch):
+    def content(number, shared):
+        return [f"boilerplate {n}" for n in range(15)] + [f"{number * (n >= shared)}/{n}" for n in range(15, 100)]
+
+    # The first two files share 34 of their 100 lines, an overlap just above 0.2.
+    files = {f"{number}/a.csv": content(number, 34 if number < 3 else 0) for number in range(1, 401)}
+    compared, compare = [], overlap._compare
+    monkeypatch.setattr(overlap, "_compare", lambda pairs, rest: compared.append(pairs.count()) or compare(pairs, rest))
+    assert rows(overlapping_files(landed_csv(spark, files), "a.csv"), "file_a", "file_b") == [(1, 2)]
+    assert compared == [1]
+
+
 def test_quoted_fields_may_hold_line_breaks_on_request(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"jobs.csv": ['1,"Fitter', '""Nights"", too "', "", "2,NA", ",  a\\"]})
     scanned = scan_csv(CsvFolder(spark, folder, multi_line=True), "jobs.csv", ["id", "job"])

@@ -103,3 +103,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
         (inside,) = run_together(spark, lambda: first_file(materialize(spark.range(1))))
         assert inside.exists() and inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.exists()
+
+
+def test_small_parts_are_merged_as_they_pile_up(spark, empty_warehouse, monkeypatch):
+    monkeypatch.setattr("hireledger.sources.warehouse.SMALL_PARTS_PER_MERGE", 3)
+    for _ in range(6):
+        with empty_warehouse.transaction() as change:
+            change.append("jobs", spark.sql(f"SELECT {change.last_id('jobs') + 1}L AS id, 'Fitter' AS job"))
+            change.merge_small_parts()
+        assert len(empty_warehouse.current().parts("jobs")) < 3
+    assert sorted(row.id for row in empty_warehouse.current()["jobs"].collect()) == [1, 2, 3, 4, 5, 6]
