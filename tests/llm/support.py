@@ -36,7 +36,8 @@ def with_edits(randomness: random.Random, text: str, n_edits: int, vocabulary: i
     words = text.split()
     for _ in range(n_edits):
         place = randomness.randrange(len(words))
-        words[place : place + randomness.randint(0, 1)] = prose(randomness, randomness.randint(0, 1), vocabulary).split()
+        new_words = prose(randomness, randomness.randint(0, 1), vocabulary).split()
+        words[place : place + randomness.randint(0, 1)] = new_words
     return " ".join(words)
 
 

@@ -66,7 +66,8 @@ def test_hits_and_longest_matches_equal_brute_force(spark, block_bytes):
 def test_a_document_goes_once_a_twentieth_of_it_is_hit(spark):
     item = "a b c d e f g h i j k l m n"
     texts = ["A, b-c d e f g h i j k l M" + " x" * padding for padding in (247, 248)] + ["a b c d e f g h i j k l"]
-    assert sorted_rows(drop_contaminated(documents(spark, texts), benchmark(spark, [(1, item)])), "doc_id") == [(1,), (2,)]
+    kept = drop_contaminated(documents(spark, texts), benchmark(spark, [(1, item)]))
+    assert sorted_rows(kept, "doc_id") == [(1,), (2,)]
 
 
 def test_odd_rows_on_both_sides(spark):

@@ -95,6 +95,7 @@ def test_documents_link_across_partitions_and_come_back(spark):
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     hidden = pseudonymise(docs, "made-up secret")
-    assert sorted_rows(hidden, "doc_id", "text", "pseudonyms") == [(*r, []) for r in sorted_rows(docs, "doc_id", "text")]
+    unchanged = [(*row, []) for row in sorted_rows(docs, "doc_id", "text")]
+    assert sorted_rows(hidden, "doc_id", "text", "pseudonyms") == unchanged
     assert_clashing_columns_kept(hidden.collect())
     assert pseudonymise(documents(spark, []), "made-up secret").count() == 0

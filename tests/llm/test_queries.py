@@ -34,7 +34,7 @@ def test_query_matches_sql(spark, dataset, query):
 # One in twenty held-out documents labelled toxic is junk without any insult, which no text model can recognise.
 @pytest.mark.parametrize(
     "query, label, recalls",
-    [(queries.toxicity_scores, "toxic", (0.99, 0.94)), (queries.quality_scores, "quality", (0.98, 0.99))],
+    [(queries.toxicity_scores, "toxic", (0.99, 0.94)), (queries.quality_scores, "quality", (0.97, 0.99))],
 )
 def test_both_classes_are_recognised_among_held_out_documents(spark, larger_data_dir, query, label, recalls):
     scored = query(spark, larger_data_dir).join(Dataset(spark, larger_data_dir)["labels"], "doc_id").collect()

@@ -40,7 +40,8 @@ def test_shards_hold_the_corpus_in_a_shuffled_order_and_resume_anywhere(spark, t
         record = (folder / shard_name(row.shard)).read_bytes()[row.byte_offset : row.byte_offset + 64]
         assert zlib.crc32(record) == row.tokens_crc32
     for start in (0, 49, 50, 123, len(index)):
-        assert [zlib.crc32(ids) for ids in read_sequences(str(folder), start)] == [r.tokens_crc32 for r in index[start:]]
+        resumed = read_sequences(str(folder), start)
+        assert [zlib.crc32(ids) for ids in resumed] == [row.tokens_crc32 for row in index[start:]]
 
 
 def test_the_bytes_depend_on_the_seed_but_not_on_partitions_or_waves(spark, tmp_path, vocabulary, settings):

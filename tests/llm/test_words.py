@@ -13,7 +13,9 @@ TEXTS = st.lists(st.lists(PIECES, max_size=12).map("".join), max_size=6)
 
 
 @pytest.mark.parametrize(
-    "letters, pattern", [(NON_SPACE, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, rb"[a-z0-9\x80-\xff]+")], ids=["any", "plain"]
+    "letters, pattern",
+    [(NON_SPACE, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, rb"[a-z0-9\x80-\xff]+")],
+    ids=["any", "plain"],
 )
 @settings(database=None, deadline=None)
 @given(texts=TEXTS)
