@@ -78,6 +78,7 @@ def _candidate_pairs(lines: DataFrame, sizes: DataFrame, min_overlap: float) ->
     rarer = probes.join(popularity, "item").withColumn("commonness", commonness).where(as_larger)
     entry = F.struct("lines", "holder", as_smaller.alias("as_smaller")).alias("holder")
     meeting_points = shared_items(materialize(rarer.where(F.col("holders") > 1).select("item", entry)))
-    met = meeting_points.toDF("item", "small").where("small.as_smaller").join(meeting_points.toDF("item", "big"), "item")
+    smaller = meeting_points.toDF("item", "small").where("small.as_smaller")
+    met = smaller.join(meeting_points.toDF("item", "big"), "item")
     comparable = (F.col("small") < F.col("big")) & (F.col("small.lines") >= min_overlap * F.col("big.lines"))
     return met.where(comparable).select(F.col("small.holder").alias("a"), F.col("big.holder").alias("b")).distinct()

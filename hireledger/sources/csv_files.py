@@ -143,7 +143,8 @@ class CsvFolder(CsvSource):
         """Store and number what `scan` reads. A file that fails it is set aside whole, and the rest is read again."""
         # Spark plans a scan from a list of paths. These are a subset of the listing that it already holds.
         wanted = {file.file_id for file in files.select("file_id").collect()}
-        ids = {self._folder.path(part.path): part.file_id for part in self._parts if part.file_id in wanted and part.size}
+        filled = [part for part in self._parts if part.file_id in wanted and part.size]
+        ids = {self._folder.path(part.path): part.file_id for part in filled}
         failed = [path for path in ids if path.rpartition("/")[2].startswith(("_", "."))]
         while True:
             for path in failed:
@@ -187,7 +188,8 @@ def file_id(folder: Folder, file_path: Column) -> Column:
 def _split(lines: DataFrame, n_fields: int) -> DataFrame:
     line = F.col("line_text")
     fields = F.array(*[csv_fields.field_text(F.col("written"), index) for index in range(n_fields)])
-    lines = with_column_once(with_column_once(lines, "written", csv_fields.split_line(line, n_fields)), "fields", fields)
+    lines = with_column_once(lines, "written", csv_fields.split_line(line, n_fields))
+    lines = with_column_once(lines, "fields", fields)
     flags = {"is_utf8": F.is_valid_utf8(line), "is_blank": csv_fields.is_blank(line)}
     return lines.withColumns(flags).drop("line_text", "written")
 

@@ -259,5 +259,6 @@ def test_every_request_file_is_answered_once_under_its_path(spark, warehouse, tm
 def test_one_stray_timestamp_changes_no_other_days_finding(spark, larger_data_dir):
     sent = Dataset(spark, larger_data_dir)["batch_requests"]
     stray = literal_rows(spark, [(-1, datetime(2023, 9, 1), body("jobs", {"job": "Fitter"}))], REQUEST_SCHEMA)
-    before, after = (set(rows(unusual_intake_days(log), "received_on", "findings")) for log in (sent, sent.union(stray)))
+    logs = (sent, sent.union(stray))
+    before, after = (set(rows(unusual_intake_days(log), "received_on", "findings")) for log in logs)
     assert before < after and {"flooded", "silent"} <= {finding for _, finding in before}
