@@ -54,7 +54,10 @@ def fingerprint_texts(docs: DataFrame, lexicon: DataFrame, *, seed: int = 0) ->
     matched = terms.join(known, F.col("term") == F.col("known"), "left").where(
         F.isnotnull("known") | (F.coalesce("place", F.lit(0)) == 0)
     )
-    kept = matched.groupBy("text_key").agg(F.sort_array(F.collect_set("known")).alias("terms"))
+    # Half of a hash is enough to tell a lexicon's terms apart, and halves the shuffle. It is widened again after it.
+    halves = F.collect_set(F.shiftright("known", 32).cast("int"))
+    kept = matched.groupBy("text_key").agg(halves.alias("halves"))
+    kept = kept.withColumn("terms", F.sort_array(F.transform("halves", lambda half: F.xxhash64(half))))
 
     bits = random.Random(seed)
     masks = [sum(1 << bit for bit in bits.sample(range(63), halvings)) for halvings in SUBSET_HALVINGS]
