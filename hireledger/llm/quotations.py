@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireledger.llm.frames import number_within, pack, store, unpack
+from hireledger.llm.frames import number_within, pack, store, unpack, workspace
 from hireledger.operators.shaping import union_all
 
 # A line such as "On Monday, Kim wrote:" that stands before a quote.
 _ATTRIBUTION = r"(?dm)^.*\bwrote:[ \t]*$(?=\s*>)"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*"
+_SENDING_ORDER = ("sent_at", "message_id", "text_hash", "origin")
 # `monotonically_increasing_id` keeps the partition above these bits.
 _PLACE_BITS = 33
 
@@ -33,18 +34,20 @@ def link_conversations(messages: DataFrame, *, scope: str | None = None) -> Data
     Messages are ordered by `sent_at`, then id, then text, nulls first. Repeated rows are separate messages. A null
     text stays null, and neither quotes nor is quoted. With `scope`, only messages equal in that column are linked.
     """
-    numbered = _in_sending_order(messages, F.col(scope) if scope else F.lit(0))
-    parents = store(_choose_parents(_find_originals(store(_passages(numbered)))))
-    ids = numbered.select("seq", "message_id")
-    threaded = ids.join(_thread_roots(parents), "seq", "left").select(
-        "seq", F.coalesce("root", "seq").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth")
-    )
-    placed = (
-        number_within(threaded, "root", ["depth", "seq"], "turn")
-        .join(ids.toDF("root", "conversation_id"), "root")
-        .join(parents.join(ids.toDF("parent", "parent_id"), "parent"), "seq", "left")
-    )
-    spoken = numbered.select("row", "seq", without_quotes(F.col("row.text")).alias("text"))
+    numbered = _in_sending_order(_parsed(messages, F.col(scope) if scope else F.lit(0)))
+    with workspace(messages.sparkSession) as keep:
+        parents = store(_choose_parents(_find_originals(_passage_keys(numbered))))
+        ids = numbered.select("seq", "message_id")
+        threaded = ids.join(_thread_roots(parents), "seq", "left").select(
+            "seq", F.coalesce("root", "seq").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth")
+        )
+        placed = keep(
+            number_within(store(threaded), "root", ["depth", "seq"], "turn")
+            .join(ids.toDF("root", "conversation_id"), "root")
+            .join(store(parents.join(ids.toDF("parent", "parent_id"), "parent").drop("parent")), "seq", "left")
+            .drop("root")
+        )
+    spoken = numbered.select("row", "seq", F.col("row.text").alias("text"))
     return unpack(spoken.join(placed, "seq"), "conversation_id", "turn", "depth", "parent_id", "text")
 
 
@@ -69,20 +72,31 @@ def _plain_lines(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
 
 
-def _in_sending_order(messages: DataFrame, scope: Column) -> DataFrame:
+def _parsed(messages: DataFrame, scope: Column) -> DataFrame:
+    """Each message's `row` without quotes, its `passages` and what orders it. No quoted text gets past this step."""
+    whole = pack(
+        messages,
+        scope=scope,
+        sent_at=F.col("sent_at"),
+        message_id=F.col("message_id"),
+        text_hash=F.xxhash64("text"),
+        origin=F.spark_partition_id(),
+        lines=F.split(_plain_lines(F.col("text")), "\n"),
+    )
+    spoken = F.col("row").withField("text", without_quotes(F.col("row.text")))
+    return whole.select(spoken.alias("row"), _passages("lines", "scope").alias("passages"), *_SENDING_ORDER)
+
+
+def _in_sending_order(parsed: DataFrame) -> DataFrame:
     """Give each message a `seq` that rises with time. Its high bits name a period that fits one task."""
-    order = {
-        "sent_at": F.col("sent_at"),
-        "message_id": F.col("message_id"),
-        "text_hash": F.xxhash64("text"),
-        "origin": F.spark_partition_id(),
-    }
-    ordered = pack(messages, scope=scope, **order).repartitionByRange(*order).sortWithinPartitions(*order)
-    return store(ordered.select("row", "scope", "message_id", F.monotonically_increasing_id().alias("seq")))
+    with workspace(parsed.sparkSession) as keep:
+        # Stored first, or finding the periods' bounds would parse every message a second time.
+        ordered = store(parsed).repartitionByRange(*_SENDING_ORDER).sortWithinPartitions(*_SENDING_ORDER)
+        return keep(ordered.select("row", "passages", "message_id", F.monotonically_increasing_id().alias("seq")))
 
 
-def _passages(numbered: DataFrame) -> DataFrame:
-    """Each passage as `seq`, `level`, `chars` and `key`: once alone, and once `nested` with the one it answers."""
+def _passages(lines: str, scope: str) -> Column:
+    """The `level`, `chars` and `hash` of each passage in a message's lines."""
 
     def level(line: Column) -> Column:
         return F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
@@ -92,26 +106,31 @@ def _passages(numbered: DataFrame) -> DataFrame:
         header = F.when(opens, F.concat(F.lit("\n"), level(line), F.lit(":"))).otherwise("")
         return F.concat(header, F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", ""))
 
-    # The lines of a passage run together behind a header, as in "\n1:quotedwords\n0:ownwords".
-    lines = F.split(_plain_lines(F.col("row.text")), "\n")
-    marked = F.array_join(F.zip_with("lines", F.array_prepend("lines", ""), mark), "")
-    letters = F.substring_index("passage", ":", -1)
-    passages = (
-        numbered.select("seq", "scope", lines.alias("lines"))
-        .select("seq", "scope", F.posexplode(F.split(marked, "\n")).alias("place", "passage"))
-        .where(letters != "")
-        .select(
-            "seq",
-            "place",
-            F.substring_index("passage", ":", 1).cast("int").alias("level"),
+    def describe(passage: Column) -> Column:
+        letters = F.substring_index(passage, ":", -1)
+        return F.struct(
+            F.substring_index(passage, ":", 1).try_cast("int").alias("level"),
             F.length(letters).alias("chars"),
-            F.xxhash64("scope", letters).alias("hash"),
+            F.xxhash64(scope, letters).alias("hash"),
         )
-    )
-    answered = F.min_by("hash", "place").over(Window.partitionBy("seq").orderBy("level").rangeBetween(1, 1))
-    keys = F.array("hash", F.when(F.isnotnull("answered"), F.xxhash64("hash", "answered")))
-    keyed = passages.withColumn("answered", answered).select("*", F.posexplode(keys).alias("nested", "key"))
-    return keyed.where(F.isnotnull("key")).select("seq", "level", "chars", "nested", "key")
+
+    # The lines of a passage run together behind a header, as in "\n1:quotedwords\n0:ownwords".
+    marked = F.array_join(F.zip_with(lines, F.array_prepend(lines, ""), mark), "")
+    return F.filter(F.transform(F.split(marked, "\n"), describe), lambda passage: passage["chars"] > 0)
+
+
+def _passage_keys(numbered: DataFrame) -> DataFrame:
+    """Each passage as `seq`, `level`, `chars` and `key`: once alone, and once `nested` with the one it answers."""
+
+    def first_at(level: Column) -> Column:
+        place = F.array_position("passages.level", level).cast("int")
+        return F.struct(level, F.element_at("passages.hash", place))
+
+    firsts = F.map_from_entries(F.transform(F.array_distinct("passages.level"), first_at))
+    passages = numbered.withColumn("firsts", firsts).select("seq", "firsts", F.inline("passages"))
+    answered = F.try_element_at("firsts", F.col("level") + 1)
+    keys = F.array("hash", F.when(F.isnotnull(answered), F.xxhash64("hash", answered)))
+    return passages.select("seq", "level", "chars", F.posexplode(keys).alias("nested", "key")).dropna(subset="key")
 
 
 def _find_originals(passages: DataFrame) -> DataFrame:
