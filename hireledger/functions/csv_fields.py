@@ -54,10 +54,9 @@ def field_text(fields: Column, index: int) -> Column:
     return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
 
 
-def join_fields(columns: Sequence[str]) -> Column:
-    """The line whose fields are these text columns."""
-    escaped = [F.replace(F.ifnull(name, F.lit("")), F.lit('"'), F.lit('""')) for name in columns]
-    return F.concat(F.lit('"'), F.concat_ws('","', *escaped), F.lit('"'))
+def ends_in_open_field(line: Column) -> Column:
+    """Whether the first line of a record ends inside a field that began with a quote."""
+    return line.rlike(rf'^(?:(?:{_QUOTED}|[^,"]*+),)*+"(?:[^"]++|"")*+\z')
 
 
 def unless_null_marker(field: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -14,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions import csv_fields
+from hireledger.functions.dates import utc_wall_clock
 from hireledger.operators.lookups import broadcast_if_small, having_keys
 from hireledger.operators.shaping import union_all, with_column_once
 from hireledger.runtime.filesystem import WATCH_OPTIONS, Folder, literal_path, read_files
 from hireledger.runtime.literals import literal_rows
 from hireledger.runtime.scratch import materialize
 from hireledger.sources.file_order import relative_path, whole_file, with_positions, with_read_order, with_split
+from hireledger.sources.quoted_lines import join_quoted_lines
 
 logger = logging.getLogger(__name__)
 
@@ -102,8 +103,8 @@ class CsvFolder(CsvSource):
 
     A file is unreadable if it is damaged, or if its own name starts with `_` or `.`, which Spark refuses to open.
     With `part_folders`, a folder of `part-<n>` files, as Spark and Hadoop tools write, counts as one file.
-    A record is one line, unless `multi_line` lets quoted fields hold line breaks. Spark cannot split such files,
-    so each is then read by one task, and `line_no` counts records.
+    A record is one line, unless `multi_line` lets quoted fields hold line breaks. These are kept exactly,
+    records end in LF or CRLF, `line_no` counts records, and a file whose quotes do not pair up is unreadable.
     """
 
     def __init__(self, spark: SparkSession, root: str, multi_line: bool = False, part_folders: bool = False):
@@ -117,17 +118,15 @@ class CsvFolder(CsvSource):
         self.listing = literal_rows(spark, sorted(files), "file_id long, file_path string")
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        return self._read(files, self._scan_lines)
+        return self._read(files)
 
     def records_of(self, files: DataFrame, n_fields: int) -> DataFrame:
-        def scan(paths: list[str]) -> DataFrame:
-            lines = self._scan_multi_line(paths, n_fields) if self._multi_line else self._scan_lines(paths)
-            return _split(lines, n_fields)
-
-        return _without_blanks(self._read(files, scan))
+        lines = self._read_multi_line(files) if self._multi_line else self._read(files)
+        return _without_blanks(_split(lines, n_fields))
 
     def upload_times(self) -> DataFrame:
-        return self._stored.groupBy("file_id").agg(F.timestamp_millis(F.max("modified_ms")).alias("uploaded_at"))
+        uploaded_at = utc_wall_clock(F.timestamp_millis(F.max("modified_ms")))
+        return self._stored.groupBy("file_id").agg(uploaded_at.alias("uploaded_at"))
 
     def unreadable_ids(self) -> list[int]:
         return sorted(self._unreadable)
@@ -139,8 +138,8 @@ class CsvFolder(CsvSource):
         file_path = whole_file(path) if self._part_folders else path
         return {"file_id": file_id(self._folder, file_path), "file_path": file_path}
 
-    def _read(self, files: DataFrame, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
-        """Store and number what `scan` reads. A file that fails it is set aside whole, and the rest is read again."""
+    def _read(self, files: DataFrame, **options: str) -> DataFrame:
+        """Store and number the lines. A file that fails the scan is set aside whole, and the rest is read again."""
         # Spark plans a scan from a list of paths. These are a subset of the listing that it already holds.
         wanted = {file.file_id for file in files.select("file_id").collect()}
         filled = [part for part in self._parts if part.file_id in wanted and part.size]
@@ -152,25 +151,22 @@ class CsvFolder(CsvSource):
                 self._unreadable.add(ids[path])
             paths = [path for path, own_id in ids.items() if own_id not in self._unreadable]
             try:
-                scanned = materialize(with_read_order(scan(paths)))
+                scan = with_split(read_files(self._spark, paths, "text", **options))
+                scanned = materialize(with_read_order(scan))
                 break
             except (Py4JJavaError, PySparkException) as error:
                 blamed = {unquote(uri).replace(":///", ":/", 1) for uri in _FAILED_READ.findall(str(error))}
                 if not (failed := blamed.intersection(paths)):
                     raise
         lines = with_positions(scanned, self.id_of(F.col("uri")))
-        return lines.withColumnsRenamed({"file_key": "file_id", "position": "line_no"})
-
-    def _scan_lines(self, paths: list[str]) -> DataFrame:
-        return with_split(read_files(self._spark, paths, "text")).withColumnRenamed("value", "line_text")
-
-    def _scan_multi_line(self, paths: list[str], n_fields: int) -> DataFrame:
-        """Let Spark's CSV reader find the records, and hand each on as the text of one line."""
-        # With a second field, a record whose only field is empty does not pass for a blank line.
-        fields = [f"field_{number}" for number in range(max(n_fields, 2))]
-        schema = ", ".join(f"{name} string" for name in fields)
-        scan = read_files(self._spark, paths, "csv", schema=schema, multiLine=True, escape='"')
-        return with_split(scan).withColumn("line_text", csv_fields.join_fields(fields)).drop(*fields)
+        return lines.withColumnsRenamed({"file_key": "file_id", "position": "line_no", "value": "line_text"})
+
+    def _read_multi_line(self, files: DataFrame) -> DataFrame:
+        records, broken = join_quoted_lines(self._read(files, lineSep="\n"))
+        for file in self.listing.join(broken, "file_id").collect():
+            logger.warning("the quotes of %s do not pair up", file.file_path)
+            self._unreadable.add(file.file_id)
+        return records
 
 
 def watch_arrivals(spark: SparkSession, folder: Folder) -> DataFrame:

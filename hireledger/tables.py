@@ -91,6 +91,8 @@ HIRES = Table(
         Field("job_id", "integer", parent=JOBS.name),
     ),
 )
+# Free text about hires. A side table: files can be loaded into it, but it is not part of backups or requests.
+NOTES = Table("hire_notes", "HireNote", (Field("employee_id", "integer"), Field("payload", "text")))
 
 DIMENSIONS = (DEPARTMENTS, JOBS)
 # Parents come first: this is the order in which the tables can be filled.
