@@ -24,6 +24,11 @@ def origin_columns(requests: DataFrame) -> list[str]:
     return [name for name in ("request_id", "received_at", "file_path") if name in requests.columns]
 
 
+def with_file_path(requests: DataFrame) -> DataFrame:
+    """The rows with a `file_path`, which is null unless they came as files, so that all can share one log."""
+    return requests if "file_path" in requests.columns else requests.withColumn("file_path", F.lit(None).cast("string"))
+
+
 def open_envelopes(requests: DataFrame, max_rows: int = MAX_BATCH_ROWS) -> DataFrame:
     """Parse each body of a table or stream once, and replace it by what it holds.
 

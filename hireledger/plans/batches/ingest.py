@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hireledger.functions.conditions import first_that_applies
 from hireledger.operators.lookups import having_keys
 from hireledger.operators.numbering import assign_ids
-from hireledger.plans.batches.envelopes import distinct_requests
-from hireledger.plans.batches.outcomes import ingest_elements, request_outcomes, with_rows_before
+from hireledger.plans.batches.envelopes import distinct_requests, with_file_path
+from hireledger.plans.batches.outcomes import ARRIVAL_ORDER, ingest_elements, request_outcomes, with_rows_before
 from hireledger.plans.batches.rejects import log_rejects
 from hireledger.runtime.scratch import materialize
 from hireledger.runtime.session import run_together
@@ -58,21 +58,19 @@ def unanswered_elements(tables: Version, requests: DataFrame) -> DataFrame:
     return materialize(ingest_elements(fresh))
 
 
-def append_requests(change: Transaction, elements: DataFrame, outcomes: DataFrame) -> Ingested:
+def append_requests(
+    change: Transaction, elements: DataFrame, outcomes: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
+) -> Ingested:
     """Write the rows, rejects and outcomes of materialized `elements`. An outcome's `first_id` starts its rows' ids."""
     last_ids = run_together(change.spark, *[partial(change.last_id, table.name) for table in TABLES])
     first_id = first_that_applies(
         (F.col("table_name") == table.name, F.col(f"{table.name}_before") + (last_id + 1))
         for table, last_id in zip(TABLES, last_ids)
     )
-    numbered = with_rows_before(outcomes, TABLES, F.col("inserted")).select(
+    numbered = with_rows_before(outcomes, TABLES, F.col("inserted"), order).select(
         *outcomes.columns, F.when(F.col("inserted") > 0, first_id).alias("first_id")
     )
-    if "file_path" in elements.columns:
-        numbered = numbered.join(elements.select("request_id", "file_path").distinct(), "request_id")
-    else:
-        numbered = numbered.withColumn("file_path", F.lit(None).cast("string"))
-    logged = change.append(REQUEST_LOG, numbered.withColumn("applied_at", F.current_timestamp()))
+    logged = change.append(REQUEST_LOG, with_file_path(numbered).withColumn("applied_at", F.current_timestamp()))
 
     def append_rows(table: Table) -> DataFrame:
         to_table = F.col("table_name") == table.name

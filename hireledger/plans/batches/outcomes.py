@@ -21,6 +21,8 @@ from hireledger.plans.batches.validation import VALUE_FIELDS, judge_elements
 from hireledger.runtime.scratch import checkpoint, materialize
 from hireledger.tables import DIMENSIONS, HIRES, KEY, Field, Table, Tables
 
+ARRIVAL_ORDER = ("received_at", "request_id")
+
 
 def ingest_elements(requests: DataFrame) -> DataFrame:
     """What ingesting needs of distinct requests, a table or a stream: values if accepted, else the raw element."""
@@ -37,8 +39,10 @@ def dry_run_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     return request_outcomes(ingest_elements(distinct_requests(requests)), tables)
 
 
-def request_outcomes(elements: DataFrame, tables: Tables, cite_new_ids: bool = True) -> DataFrame:
-    """What becomes of each request if they are applied to `tables` in order of `received_at` and `request_id`.
+def request_outcomes(
+    elements: DataFrame, tables: Tables, cite_new_ids: bool = True, order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """What becomes of each request if they are applied to `tables` in `order`.
 
     `status` is the envelope's refusal, `failed` if an accepted row is too long or cites an id that does not
     exist, or else `ok`. Of the rows `offered`, the accepted ones are `inserted` or `rolled_back` and the others
@@ -46,7 +50,7 @@ def request_outcomes(elements: DataFrame, tables: Tables, cite_new_ids: bool = T
     """
     tallies = _tally(elements, tables)
     if cite_new_ids:
-        tallies = _with_new_ids(tallies, tables)
+        tallies = _with_new_ids(tallies, tables, order)
         orphaned = any_of(
             ~_is_new_id(field, F.col(f"{end}_unknown_{field.name}"))
             for field in HIRES.foreign_keys
@@ -57,8 +61,7 @@ def request_outcomes(elements: DataFrame, tables: Tables, cite_new_ids: bool = T
 
     failed = F.col("too_long") | orphaned
     return tallies.select(
-        "request_id",
-        "received_at",
+        *origin_columns(elements),
         "table_name",
         F.when(failed, "failed").otherwise(F.col("status")).alias("status"),
         "offered",
@@ -71,7 +74,7 @@ def request_outcomes(elements: DataFrame, tables: Tables, cite_new_ids: bool = T
 def refused_values(requests: DataFrame, tables: Tables) -> DataFrame:
     """Every value in an accepted row that makes its request fail, with the `problem` and the `bad_value`."""
     elements = materialize(ingest_elements(distinct_requests(requests)).where("accepted").drop("reasons", "row_data"))
-    new_ids = _with_new_ids(_tally(elements, tables), tables).select("request_id", "new_ids")
+    new_ids = _with_new_ids(_tally(elements, tables), tables, ARRIVAL_ORDER).select("request_id", "new_ids")
     findings = {}
     for field in VALUE_FIELDS:
         problem = F.when(is_too_long(field), "too_long")
@@ -82,12 +85,12 @@ def refused_values(requests: DataFrame, tables: Tables) -> DataFrame:
     return list_problems(suspects.join(new_ids, "request_id"), ["request_id", "row_index"], findings)
 
 
-def with_rows_before(requests: DataFrame, tables: Sequence[Table], rows: Column) -> DataFrame:
+def with_rows_before(requests: DataFrame, tables: Sequence[Table], rows: Column, order: Sequence[str]) -> DataFrame:
     """Add `<table>_before`: how many `rows` the earlier requests bring to that table."""
     weights = {
         f"{table.name}_before": F.when(F.col("table_name") == table.name, rows).otherwise(0) for table in tables
     }
-    return with_totals_before(requests, ["received_at", "request_id"], weights)
+    return with_totals_before(requests, order, weights)
 
 
 def _tally(elements: DataFrame, tables: Tables) -> DataFrame:
@@ -99,7 +102,7 @@ def _tally(elements: DataFrame, tables: Tables) -> DataFrame:
         spans.append(F.max(unknown_id).alias(f"highest_unknown_{field.name}"))
     return (
         look_up_parents(elements, VALUE_FIELDS, tables)
-        .groupBy("request_id", "received_at", "table_name", "status")
+        .groupBy(*origin_columns(elements), "table_name", "status")
         .agg(
             F.count("row_index").alias("offered"),
             F.count_if("accepted").alias("accepted"),
@@ -110,7 +113,7 @@ def _tally(elements: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _with_new_ids(tallies: DataFrame, tables: Tables) -> DataFrame:
+def _with_new_ids(tallies: DataFrame, tables: Tables, order: Sequence[str]) -> DataFrame:
     """Add `new_ids`: per dimension, the `first` and the `last` id that the earlier requests have added."""
     inserted = F.when(F.col("too_long"), 0).otherwise(F.col("accepted"))
     ranges = []
@@ -118,7 +121,7 @@ def _with_new_ids(tallies: DataFrame, tables: Tables) -> DataFrame:
         stored = tables[table.name].agg(F.coalesce(F.max(KEY), F.lit(0))).scalar()
         added = F.struct((stored + 1).alias("first"), (stored + F.col(f"{table.name}_before")).alias("last"))
         ranges.append(added.alias(table.name))
-    return with_rows_before(checkpoint(tallies), DIMENSIONS, inserted).withColumn("new_ids", F.struct(*ranges))
+    return with_rows_before(checkpoint(tallies), DIMENSIONS, inserted, order).withColumn("new_ids", F.struct(*ranges))
 
 
 def _is_new_id(field: Field, cited: Column) -> Column:

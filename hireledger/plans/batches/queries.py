@@ -52,7 +52,7 @@ def batch_refused_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log every rejected element and return the logs as read back."""
     logged = rejects.quarantine_rejects(Dataset(spark, data_dir).fork(output_dir), _requests(spark, data_dir))
-    return logged.drop("logged_at").withColumn("reasons", reasons_text())
+    return logged.drop("logged_at", "file_path").withColumn("reasons", reasons_text())
 
 
 def repair_rejected_hires(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

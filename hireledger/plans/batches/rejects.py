@@ -12,6 +12,7 @@ from hireledger.functions.conditions import any_of
 from hireledger.functions.dates import parse_date_text
 from hireledger.operators.constraints import has_bad_value, is_orphan, look_up_parents
 from hireledger.operators.shaping import union_all
+from hireledger.plans.batches.envelopes import with_file_path
 from hireledger.plans.batches.validation import judge_requests, sent_value
 from hireledger.runtime.scratch import materialize
 from hireledger.runtime.session import run_together
@@ -38,7 +39,7 @@ def log_rejects(change: Transaction, elements: DataFrame) -> DataFrame:
 
     def log(table: Table) -> DataFrame:
         rejects = elements.where((F.col("table_name") == table.name) & F.col("row_data").isNotNull())
-        return change.log(reject_log(table), rejects.select(*_REJECT_COLUMNS))
+        return change.log(reject_log(table), with_file_path(rejects).select(*_REJECT_COLUMNS, "file_path"))
 
     return union_all(run_together(change.spark, *[partial(log, table) for table in TABLES]))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from typing import NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # For file streams. By default Spark would ignore a file that is a week older than the newest one it has seen.
@@ -46,6 +48,12 @@ class Folder:
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """A file system and this folder's path on it, for Python tasks: a shared mount, HDFS, S3, GCS or Azure."""
+        if self.root.startswith("file:"):
+            return LocalFileSystem(), self.root.removeprefix("file:")
+        return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.root), safe=":/@"))
+
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._locate(relative))
 

@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.dates import utc_wall_clock
+from hireledger.operators.shaping import union_all
 from hireledger.runtime.filesystem import WATCH_OPTIONS, Folder, literal_path, read_files
 from hireledger.runtime.literals import literal_rows
+from hireledger.runtime.scratch import materialize
 from hireledger.sources.file_order import relative_path
 
 REQUEST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
 
+# Spark refuses to open a file whose own name starts like this.
+_HIDDEN_NAME = r"(^|/)[_.][^/]*\z"
 
-def read_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One request per file below `folder`, received when it was last modified, with its relative `file_path`.
 
-    Its `request_id` is a hash of the file's whole path. The body is null if the file is empty, or if its own name
-    starts with `_` or `.`, which Spark refuses to open.
+def read_request_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """One request per file below `folder`, whatever its name, received when it was last modified.
+
+    `file_path` is relative, `request_id` is a hash of the whole path, and the body of an empty file is null.
+    The files whose `request_id` is in `skip` are left out and not opened.
     """
-    inbox, readable, bodiless = Folder(spark, folder), [], []
-    for file in inbox.list_files():
-        if file.size and not file.path.rpartition("/")[2].startswith(("_", ".")):
-            readable.append(inbox.path(file.path))
-        else:
-            bodiless.append((file.path, file.modified_ms, None))
-    listed = literal_rows(spark, bodiless, "file_path string, modified long, body string")
-    scanned = _scanned(read_files(spark, readable, "text", wholetext=True), inbox)
-    return _as_requests(scanned.union(listed.withColumn("modified", F.timestamp_millis("modified"))), inbox)
+    inbox = Folder(spark, folder)
+    listed = literal_rows(spark, inbox.list_files(), "file_path string, size long, modified long")
+    listed = listed.withColumn("modified", F.timestamp_millis("modified"))
+    if skip is not None:
+        listed = materialize(listed.join(skip.select("request_id"), _id_in(inbox) == F.col("request_id"), "left_anti"))
+    is_filled, is_hidden = F.col("size") > 0, F.col("file_path").rlike(_HIDDEN_NAME)
+    readable = [inbox.path(file.file_path) for file in listed.where(is_filled & ~is_hidden).collect()]
+    found = [_scanned(read_files(spark, readable, "text", wholetext=True), inbox), listed.where(~is_filled)]
+    if not (hidden := listed.where(is_filled & is_hidden)).isEmpty():
+        found.append(_opened_by_tasks(hidden, inbox))
+    return _as_requests(union_all(found), inbox)
 
 
 def watch_request_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +53,27 @@ def _scanned(scan: DataFrame, inbox: Folder) -> DataFrame:
     )
 
 
+def _opened_by_tasks(files: DataFrame, inbox: Folder) -> DataFrame:
+    storage, root = inbox.for_tasks()
+
+    def with_bodies(batches):
+        for batch in batches:
+            for place, path in enumerate(batch["file_path"].to_pylist()):
+                with storage.open_input_stream(f"{root}/{path}") as stream:
+                    yield batch.slice(place, 1).append_column("body", pa.array([stream.read()]))
+
+    schema = "file_path string, modified timestamp, body binary"
+    opened = files.select("file_path", "modified").mapInArrow(with_bodies, schema)
+    return opened.withColumn("body", F.col("body").cast("string"))
+
+
+def _id_in(inbox: Folder) -> Column:
+    return F.xxhash64(F.lit(inbox.root), "file_path")
+
+
 def _as_requests(files: DataFrame, inbox: Folder) -> DataFrame:
     return files.select(
-        F.xxhash64(F.lit(inbox.root), "file_path").alias("request_id"),
+        _id_in(inbox).alias("request_id"),
         utc_wall_clock(F.col("modified")).alias("received_at"),
         "body",
         "file_path",
