@@ -46,6 +46,7 @@ class Candidate:
     table_name: str
     backup_id: int
     file_path: str
+    taken_at: datetime
     chosen: bool
     audit: Row
 
@@ -95,15 +96,20 @@ def restore_point_in_time(warehouse: Warehouse, snapshots: Snapshots, as_of: dat
     The hires must fit the departments and jobs that were chosen. Snapshots are read newest first and only until
     one is sound. If a table has none, nothing is restored. Returns every snapshot that was looked at.
     """
-    state = {table.name: literal_rows(warehouse.spark, [], table.schema) for table in TABLES}
+    return warehouse.write(lambda change: replace_as_of(change, snapshots, as_of))
+
+
+def replace_as_of(change: Transaction, snapshots: Snapshots, as_of: datetime) -> list[Candidate]:
+    """`restore_point_in_time` as one step of a transaction."""
+    state = {table.name: literal_rows(change.spark, [], table.schema) for table in TABLES}
     candidates: list[Candidate] = []
     for table in TABLES:
         eligible = snapshots.newest_first(table).where(F.col("taken_at") <= wall_clock(as_of))
         for entry in eligible.collect():
-            records = snapshots.records(table, literal_rows(warehouse.spark, [entry], eligible.schema))
+            records = snapshots.records(table, literal_rows(change.spark, [entry], eligible.schema))
             audit = audit_replacement(records, table, state)
             chosen = audit.status == "restorable"
-            candidates.append(Candidate(table.name, entry.backup_id, entry.file_path, chosen, audit))
+            candidates.append(Candidate(table.name, entry.backup_id, entry.file_path, entry.taken_at, chosen, audit))
             logger.info("%s", candidates[-1])
             if chosen:
                 state[table.name] = records
@@ -112,11 +118,8 @@ def restore_point_in_time(warehouse: Warehouse, snapshots: Snapshots, as_of: dat
             logger.warning("no sound snapshot of %s as of %s; nothing restored", table.name, as_of)
             return candidates
 
-    def replace_all(change: Transaction) -> None:
-        writes = [partial(change.replace, table.name, state[table.name].select(table.columns)) for table in TABLES]
-        run_together(change.spark, *writes)
-
-    warehouse.write(replace_all)
+    writes = [partial(change.replace, table.name, state[table.name].select(table.columns)) for table in TABLES]
+    run_together(change.spark, *writes)
     return candidates
 
 
