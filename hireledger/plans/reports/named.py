@@ -61,7 +61,7 @@ def answer_requests(
     bad_year) and, if ok, the `report_year` and the answer's `row_count` and `hires`.
     """
     spark, reports = requests.sparkSession, reports or stored_reports()
-    checked = _check_requests(requests, list(reports))
+    checked = check_requests(requests, list(reports))
     # At most one row per stored report, with at most one element per calendar year.
     wanted = (
         checked.where(F.col("report_year").between(FIRST_YEAR, LAST_YEAR))
@@ -92,13 +92,13 @@ def answer_requests(
     )
 
 
-def _check_requests(requests: DataFrame, report_names: list[str]) -> DataFrame:
+def check_requests(requests: DataFrame, report_names: list[str], *extra_columns: str) -> DataFrame:
+    """Each request's `status` and, if that is ok, its `report_year`."""
     year = F.when(F.col("year_text").rlike(r"^ *[+-]?\d{1,9} *\z"), F.col("year_text").try_cast("int"))
     is_known = F.col("report_name").isin(report_names)
     status = F.when(is_known & (year != 0), "ok").when(is_known, "bad_year").otherwise("unknown_report")
-    return requests.select(
-        "request_id", "report_name", status.alias("status"), F.when(status == "ok", year).alias("report_year")
-    )
+    report_year = F.when(status == "ok", year).alias("report_year")
+    return requests.select("request_id", "report_name", status.alias("status"), report_year, *extra_columns)
 
 
 def _run(tables: Tables, sql: str, years: list[int]) -> DataFrame:

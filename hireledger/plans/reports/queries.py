@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.plans.batches.ingest import ingest_requests
-from hireledger.plans.reports import departments, facts, named, quarterly, refresh
+from hireledger.plans.reports import departments, facts, named, quarterly, refresh, replay
 from hireledger.runtime.scratch import checkpoint, scratch_path
 from hireledger.sources.dataset import Dataset
 from hireledger.sources.json_records import write_json_records
@@ -84,3 +84,9 @@ def refresh_quarter_report(spark: SparkSession, data_dir: str, output_dir: str |
     refresh.refresh_quarter_report(warehouse)
     ingest_requests(warehouse, data["batch_requests"])
     return refresh.refresh_quarter_report(warehouse)
+
+
+def replay_service_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each report request was answered, given the batch requests that came before it."""
+    data = Dataset(spark, data_dir)
+    return replay.replay_traffic(data, data["batch_requests"], data["report_requests"])
