@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from hireledger.llm.frames import number_within, pack, store, unpack, workspace
 from hireledger.operators.shaping import union_all
 
-# A line such as "On Monday, Kim wrote:" that stands before a quote.
-_ATTRIBUTION = r"(?dm)^.*\bwrote:[ \t]*$(?=\s*>)"
-_QUOTED_LINE = r"(?dm)^[ \t]*+>.*"
+# A line such as "On Monday, Kim wrote:" that stands before a quote. Most lines are dismissed by their last character.
+_ATTRIBUTION = r"(?dm)^(?=.*+(?<=[: \t])).*\bwrote:[ \t]*$(?=\s*>)"
+# One of the marks that open a quoted line, with the blanks before it.
+_QUOTE_MARK = r"(?dm)(?:^|\G)[ \t]*+>"
+_QUOTED_LINE = r"(?dm)^>.*"
+# Lines that are not blank and stand behind equally many marks.
+_PASSAGE = r"(?dm)^(>*+)[^\S\n]*+\S.*+(?:\n\1(?!>)[^\S\n]*+\S.*+)*+"
 _SENDING_ORDER = ("sent_at", "message_id", "text_hash", "origin")
 # `monotonically_increasing_id` keeps the partition above these bits.
 _PLACE_BITS = 33
@@ -62,14 +66,15 @@ def gather_chats(linked: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
     return chats.agg(F.transform(turns, lambda turn: turn.dropFields("turn")).alias("messages"))
 
 
-def without_quotes(text: Column) -> Column:
-    """The author's own words: no quoted or attribution lines, and no surplus blank lines."""
-    own = F.regexp_replace(_plain_lines(text), _QUOTED_LINE, "")
-    return F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
+def _plain_lines(text: Column) -> Column:
+    """The text with line feeds as line ends, without attributions, and with each line's quote marks closed up."""
+    unattributed = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
+    return F.regexp_replace(unattributed, _QUOTE_MARK, ">")
 
 
-def _plain_lines(text: Column) -> Column:
-    return F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
+def _own_words(plain: Column) -> Column:
+    own = F.regexp_replace(plain, _QUOTED_LINE, "")
+    return F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
 
 
 def _parsed(messages: DataFrame, scope: Column) -> DataFrame:
@@ -81,10 +86,10 @@ def _parsed(messages: DataFrame, scope: Column) -> DataFrame:
         message_id=F.col("message_id"),
         text_hash=F.xxhash64("text"),
         origin=F.spark_partition_id(),
-        lines=F.split(_plain_lines(F.col("text")), "\n"),
+        plain=_plain_lines(F.col("text")),
     )
-    spoken = F.col("row").withField("text", without_quotes(F.col("row.text")))
-    return whole.select(spoken.alias("row"), _passages("lines", "scope").alias("passages"), *_SENDING_ORDER)
+    spoken = F.col("row").withField("text", _own_words(F.col("plain")))
+    return whole.select(spoken.alias("row"), _passages("plain", "scope").alias("passages"), *_SENDING_ORDER)
 
 
 def _in_sending_order(parsed: DataFrame) -> DataFrame:
@@ -95,28 +100,21 @@ def _in_sending_order(parsed: DataFrame) -> DataFrame:
         return keep(ordered.select("row", "passages", "message_id", F.monotonically_increasing_id().alias("seq")))
 
 
-def _passages(lines: str, scope: str) -> Column:
-    """The `level`, `chars` and `hash` of each passage in a message's lines."""
-
-    def level(line: Column) -> Column:
-        return F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
+def _passages(plain: str, scope: str) -> Column:
+    """The `level`, `chars` and `hash` of each passage in a message's plain lines."""
 
-    def mark(line: Column, previous: Column) -> Column:
-        opens = previous.rlike(r"^[\s>]*+$") | (level(line) != level(previous))
-        header = F.when(opens, F.concat(F.lit("\n"), level(line), F.lit(":"))).otherwise("")
-        return F.concat(header, F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", ""))
+    def normalise(passage: Column) -> Column:
+        level = F.regexp_instr(passage, F.lit("[^>]")) - 1
+        # Spaces are most of what goes, and a plain replacement is much cheaper than a match for each.
+        letters = F.regexp_replace(F.lower(F.replace(passage, F.lit(" "))), r"[^\p{L}\p{N}]+", "")
+        return F.struct(level.alias("level"), letters.alias("letters"))
 
     def describe(passage: Column) -> Column:
-        letters = F.substring_index(passage, ":", -1)
-        return F.struct(
-            F.substring_index(passage, ":", 1).try_cast("int").alias("level"),
-            F.length(letters).alias("chars"),
-            F.xxhash64(scope, letters).alias("hash"),
-        )
+        level, letters = passage["level"].alias("level"), passage["letters"]
+        return F.struct(level, F.length(letters).alias("chars"), F.xxhash64(scope, letters).alias("hash"))
 
-    # The lines of a passage run together behind a header, as in "\n1:quotedwords\n0:ownwords".
-    marked = F.array_join(F.zip_with(lines, F.array_prepend(lines, ""), mark), "")
-    return F.filter(F.transform(F.split(marked, "\n"), describe), lambda passage: passage["chars"] > 0)
+    normalised = F.transform(F.regexp_extract_all(plain, F.lit(_PASSAGE), 0), normalise)
+    return F.transform(F.filter(normalised, lambda passage: passage["letters"] != ""), describe)
 
 
 def _passage_keys(numbered: DataFrame) -> DataFrame:
