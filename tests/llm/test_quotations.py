@@ -41,6 +41,21 @@ def test_a_thread_is_rebuilt_from_its_quotes(spark, checked_plans):
     assert chats[1][2] == [("assistant", "Agreed."), ("user", "You are welcome.")]
 
 
+def test_a_passage_ends_at_a_change_of_level_and_not_of_how_its_marks_are_spaced(spark):
+    texts = [
+        "One two three four.",
+        "> > one two\n \t>>three four\n> lost\nSo 5 > 4, as Kim wrote:\nplainly.",
+        "> one two\n> > three four\nNo.",
+        "> one two\n> \n> three four\nNor this.",
+    ]
+    assert sorted_rows(link_conversations(mailbox(spark, texts)), "message_id", "parent_id", "text") == [
+        (0, None, texts[0]),
+        (1, 0, "So 5 > 4, as Kim wrote:\nplainly."),
+        (2, None, "No."),
+        (3, None, "Nor this."),
+    ]
+
+
 def test_stock_phrases_and_long_chains_link_as_a_walk_through_the_mailbox_does(spark, many_partitions):
     randomness, texts, last_said, expected = random.Random(0), [], {}, []
     for number in range(900):
