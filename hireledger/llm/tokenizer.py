@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 # How the GPT-2 family of vocabularies cuts text into pieces before merging their bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_MEMO_WORDS = 1 << 20
+_MEMO_WORD_BYTES = 48
+# Whether a character that begins with this byte is certainly not white space.
+_IS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+
 
 class Vocabulary(NamedTuple):
     """Token bytes with their ids. The first free id marks the end of a text; no text can spell it."""
@@ -49,3 +56,40 @@ class Vocabulary(NamedTuple):
                 return ids(text[: len(text) // 2]) + ids(text[len(text) // 2 :])
 
         return lambda text: ids(text) + end
+
+    def batch_encoder(self, memo: dict[bytes, bytes]) -> Callable[[list[bytes]], list[bytes]]:
+        """`encoder` for many UTF-8 texts, encoding each distinct word once. `memo` keeps a bounded number of them."""
+        encode = self.encoder()
+        end = encode("")
+
+        def learn(word: bytes) -> bytes:
+            ids = encode(word.decode(errors="replace"))[: -len(end)]
+            if len(word) <= _MEMO_WORD_BYTES and len(memo) < _MEMO_WORDS:
+                memo[word] = ids
+            return ids
+
+        def encode_all(texts: list[bytes]) -> list[bytes]:
+            words, first_words = _words(texts, at_spaces=self.pattern == SPLIT_PATTERN)
+            distinct = words.dictionary_encode()
+            known = [memo.get(word) or learn(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+            _, offsets, ids = pa.array(known, pa.large_binary()).take(distinct.indices).buffers()
+            bounds = np.frombuffer(offsets, np.int64)[first_words].tolist()
+            return [ids[start:stop].to_pybytes() + end for start, stop in pairwise(bounds)]
+
+        return encode_all
+
+
+def _words(texts: list[bytes], at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts, cut before each space that a visible character follows, and where each text's words begin.
+
+    `SPLIT_PATTERN` always starts a new piece at such a space, so these cuts change no id.
+    """
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    cuts = np.zeros(len(data) + 1, bool)
+    if at_spaces:
+        cuts[:-2] = (data[:-1] == ord(" ")) & _IS_VISIBLE[data[1:]]
+    cuts[bounds - 1] = False
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, bounds)

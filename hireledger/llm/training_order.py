@@ -123,14 +123,16 @@ def read_sequences(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
 def _tokenise(docs: DataFrame, vocabulary: Vocabulary, seed: int, shuffle_by: Sequence[str]) -> DataFrame:
     """Each document's `tokens`, and where they `start` in its `part` of the stream."""
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    # Each Python worker fills its own copy and keeps it from task to task. No result depends on what it holds.
+    memo = docs.sparkSession.sparkContext.broadcast({})
     width = np.dtype(vocabulary.dtype()).itemsize
 
     def encode_part(batches):
-        encode, position = Vocabulary(*shipped.value).encoder(), 0
+        encode, position = Vocabulary(*shipped.value).batch_encoder(memo.value), 0
         for batch in batches:
             rest = batch.drop_columns("text")
             for texts in text_chunks(batch["text"]):
-                tokens = [encode(text.decode(errors="replace")) for text in texts]
+                tokens = encode(texts)
                 counts = np.array([len(own) // width for own in tokens])
                 added = {"start": position + np.cumsum(counts) - counts, "n_tokens": counts, "tokens": tokens}
                 yield pa.record_batch({**{name: rest[name][: len(texts)] for name in ("doc_id", "part")}, **added})
