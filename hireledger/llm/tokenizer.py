@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
@@ -43,9 +44,9 @@ class Vocabulary(NamedTuple):
     def encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
 
-    def encoder(self) -> Callable[[str], bytes]:
+    def encoder(self, encoding: tiktoken.Encoding | None = None) -> Callable[[str], bytes]:
         """A function from a text to its ids and the end mark, as stored."""
-        encoding, dtype = self.encoding(), self.dtype()
+        encoding, dtype = encoding or self.encoding(), self.dtype()
         end = np.array(self.end_of_text(), dtype).tobytes()
 
         def ids(text: str) -> bytes:
@@ -59,12 +60,16 @@ class Vocabulary(NamedTuple):
 
     def batch_encoder(self, memo: dict[bytes, bytes]) -> Callable[[list[bytes]], list[bytes]]:
         """`encoder` for many UTF-8 texts, encoding each distinct word once. `memo` keeps a bounded number of them."""
-        encode = self.encoder()
-        end = encode("")
+        encoding, code = self.encoding(), {"<u2": "H", "<u4": "I"}[self.dtype()]
+        end = struct.pack(f"<{code}", self.end_of_text())
+        encode_long = self.encoder(encoding)
 
         def learn(word: bytes) -> bytes:
-            ids = encode(word.decode(errors="replace"))[: -len(end)]
-            if len(word) <= _MEMO_WORD_BYTES and len(memo) < _MEMO_WORDS:
+            if len(word) > _MEMO_WORD_BYTES:
+                return encode_long(word.decode(errors="replace"))[: -len(end)]
+            numbers = encoding.encode_ordinary(word.decode(errors="replace"))
+            ids = struct.pack(f"<{len(numbers)}{code}", *numbers)
+            if len(memo) < _MEMO_WORDS:
                 memo[word] = ids
             return ids
 
