@@ -19,7 +19,7 @@ _QUOTE_MARK = r"(?dm)(?:^|\G)[ \t]*+>"
 _QUOTED_LINE = r"(?dm)^>.*"
 # Lines that are not blank and stand behind equally many marks.
 _PASSAGE = r"(?dm)^(>*+)[^\S\n]*+\S.*+(?:\n\1(?!>)[^\S\n]*+\S.*+)*+"
-_SENDING_ORDER = ("sent_at", "message_id", "text_hash", "origin")
+_SENDING_ORDER = ("sent_at", "message_id", "text_hash", "ticket")
 # `monotonically_increasing_id` keeps the partition above these bits.
 _PLACE_BITS = 33
 
@@ -38,21 +38,23 @@ def link_conversations(messages: DataFrame, *, scope: str | None = None) -> Data
     Messages are ordered by `sent_at`, then id, then text, nulls first. Repeated rows are separate messages. A null
     text stays null, and neither quotes nor is quoted. With `scope`, only messages equal in that column are linked.
     """
-    numbered = _in_sending_order(_parsed(messages, F.col(scope) if scope else F.lit(0)))
+    # The texts wait in this table while their hashes are linked, and move only in the last join.
+    parsed = store(_parsed(messages, F.col(scope) if scope else F.lit(0)))
     with workspace(messages.sparkSession) as keep:
+        numbered = store(_in_sending_order(parsed))
         parents = store(_choose_parents(_find_originals(_passage_keys(numbered))))
         ids = numbered.select("seq", "message_id")
-        threaded = ids.join(_thread_roots(parents), "seq", "left").select(
-            "seq", F.coalesce("root", "seq").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth")
+        threaded = numbered.join(_thread_roots(parents), "seq", "left").select(
+            "seq", "ticket", F.coalesce("root", "seq").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth")
         )
         placed = keep(
             number_within(store(threaded), "root", ["depth", "seq"], "turn")
             .join(ids.toDF("root", "conversation_id"), "root")
             .join(store(parents.join(ids.toDF("parent", "parent_id"), "parent").drop("parent")), "seq", "left")
-            .drop("root")
+            .drop("root", "seq")
         )
-    spoken = numbered.select("row", "seq", F.col("row.text").alias("text"))
-    return unpack(spoken.join(placed, "seq"), "conversation_id", "turn", "depth", "parent_id", "text")
+    spoken = parsed.select("row", "ticket").join(placed, "ticket").withColumn("text", F.col("row.text"))
+    return unpack(spoken, "conversation_id", "turn", "depth", "parent_id", "text")
 
 
 def gather_chats(linked: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
@@ -78,14 +80,14 @@ def _own_words(plain: Column) -> Column:
 
 
 def _parsed(messages: DataFrame, scope: Column) -> DataFrame:
-    """Each message's `row` without quotes, its `passages` and what orders it. No quoted text gets past this step."""
+    """Each message's `row` without quotes, its `passages` and what orders it. Once stored, `ticket` names it."""
     whole = pack(
         messages,
         scope=scope,
         sent_at=F.col("sent_at"),
         message_id=F.col("message_id"),
         text_hash=F.xxhash64("text"),
-        origin=F.spark_partition_id(),
+        ticket=F.monotonically_increasing_id(),
         plain=_plain_lines(F.col("text")),
     )
     spoken = F.col("row").withField("text", _own_words(F.col("plain")))
@@ -94,10 +96,8 @@ def _parsed(messages: DataFrame, scope: Column) -> DataFrame:
 
 def _in_sending_order(parsed: DataFrame) -> DataFrame:
     """Give each message a `seq` that rises with time. Its high bits name a period that fits one task."""
-    with workspace(parsed.sparkSession) as keep:
-        # Stored first, or finding the periods' bounds would parse every message a second time.
-        ordered = store(parsed).repartitionByRange(*_SENDING_ORDER).sortWithinPartitions(*_SENDING_ORDER)
-        return keep(ordered.select("row", "passages", "message_id", F.monotonically_increasing_id().alias("seq")))
+    ordered = parsed.drop("row").repartitionByRange(*_SENDING_ORDER).sortWithinPartitions(*_SENDING_ORDER)
+    return ordered.select("ticket", "passages", "message_id", F.monotonically_increasing_id().alias("seq"))
 
 
 def _passages(plain: str, scope: str) -> Column:
@@ -155,7 +155,7 @@ def _find_originals(passages: DataFrame) -> DataFrame:
 
 def _choose_parents(quotes: DataFrame) -> DataFrame:
     claim = F.struct(-F.min("level"), F.max("nested"), F.sum("chars"), "original")
-    claims = quotes.groupBy("seq", "original").agg(claim.alias("claim"))
+    claims = quotes.repartition("seq").groupBy("seq", "original").agg(claim.alias("claim"))
     return claims.groupBy("seq").agg(F.max_by("original", "claim").alias("parent"))
 
 
