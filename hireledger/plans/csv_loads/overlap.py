@@ -18,6 +18,7 @@ _SKETCH_BITS = 13
 _PROBE_LINES = 1024
 # A sample can show less overlap than there is, so candidates need only this share of the overlap asked for.
 _SAMPLING_MARGIN = 2 / 3
+_FILES_PER_BLOCK = 256
 
 
 def overlapping_files(source: CsvSource, file_name: str, min_overlap: float = 0.15) -> DataFrame:
@@ -78,7 +79,21 @@ def _candidate_pairs(lines: DataFrame, sizes: DataFrame, min_overlap: float) ->
     rarer = probes.join(popularity, "item").withColumn("commonness", commonness).where(as_larger)
     entry = F.struct("lines", "holder", as_smaller.alias("as_smaller")).alias("holder")
     meeting_points = shared_items(materialize(rarer.where(F.col("holders") > 1).select("item", entry)))
-    smaller = meeting_points.toDF("item", "small").where("small.as_smaller")
-    met = smaller.join(meeting_points.toDF("item", "big"), "item")
+    met = _meet_in_blocks(meeting_points)
     comparable = (F.col("small") < F.col("big")) & (F.col("small.lines") >= min_overlap * F.col("big.lines"))
     return met.where(comparable).select(F.col("small.holder").alias("a"), F.col("big.holder").alias("b")).distinct()
+
+
+def _meet_in_blocks(entries: DataFrame) -> DataFrame:
+    """Set each `holder` that is listed `as_smaller` beside all holders of its `item`, as `small` and `big`.
+
+    An item's holders are cut into blocks, and each pair of blocks is a join key of its own. So a line that very many
+    files have is spread over many tasks.
+    """
+    cuts = materialize(entries.groupBy("item").agg(F.ceil(F.count("*") / _FILES_PER_BLOCK).alias("blocks")))
+    sized = entries.join(broadcast_if_small(cuts), "item")
+    own, every = F.pmod(F.xxhash64("holder"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile = ["item", "small_block", "big_block"]
+    small = sized.where("holder.as_smaller").select("item", own, every, "holder").toDF(*tile, "small")
+    big = sized.select("item", every, own, "holder").toDF(*tile, "big")
+    return small.join(big.hint("merge"), tile)

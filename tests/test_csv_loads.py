@@ -153,6 +153,16 @@ def test_shared_boilerplate_makes_no_candidate_pairs(spark, monkeypatch):
     assert compared == [1]
 
 
+def test_the_holders_of_a_common_line_meet_once_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_FILES_PER_BLOCK", 10)
+    entries = spark.range(100).selectExpr("7 AS item", "named_struct('id', id, 'as_smaller', id % 2 = 0) AS holder")
+    met = overlap._meet_in_blocks(entries)
+    assert sorted_rows(met.selectExpr("small.id AS a", "big.id AS b")) == [
+        (small, big) for small in range(0, 100, 2) for big in range(100)
+    ]
+    assert max(rows(met.groupBy("item", "small_block", "big_block").count(), "count")) < (250,)
+
+
 def test_quoted_fields_may_hold_line_breaks_on_request(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"jobs.csv": ['1,"Fitter', '""Nights"", too "', "", "2,NA", ",  a\\"]})
     scanned = scan_csv(CsvFolder(spark, folder, multi_line=True), "jobs.csv", ["id", "job"])
