@@ -18,6 +18,13 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """A pyarrow file system and the place on it of a Hadoop path: on a shared mount, HDFS, S3, GCS or Azure."""
+    if path.startswith("file:") or "://" not in path:
+        return LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -49,10 +56,8 @@ class Folder:
         return f"{self.root}/{relative}"
 
     def for_tasks(self) -> tuple[FileSystem, str]:
-        """A file system and this folder's path on it, for Python tasks: a shared mount, HDFS, S3, GCS or Azure."""
-        if self.root.startswith("file:"):
-            return LocalFileSystem(), self.root.removeprefix("file:")
-        return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.root), safe=":/@"))
+        """This folder's `arrow_location`, which can be sent to Python tasks."""
+        return arrow_location(self.root)
 
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._locate(relative))

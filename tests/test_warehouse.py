@@ -1,9 +1,11 @@
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from hireledger import HIRES, Warehouse
+from hireledger.runtime import filesystem
 from hireledger.runtime.scratch import materialize, scratch_scope
 from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import WriteConflict
@@ -113,3 +115,10 @@ def test_small_parts_are_merged_as_they_pile_up(spark, empty_warehouse, monkeypa
             change.merge_small_parts()
         assert len(empty_warehouse.current().parts("jobs")) < 3
     assert sorted(row.id for row in empty_warehouse.current()["jobs"].collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_hadoop_paths_are_translated_for_pyarrow(monkeypatch):
+    monkeypatch.setattr(filesystem, "FileSystem", SimpleNamespace(from_uri=lambda uri: (None, uri)))
+    paths = ["/a b", "file:/a b", "file:///a b", "s3a://bucket/a b", "hdfs://host:8020/50%"]
+    expected = ["/a b", "/a b", "/a b", "s3://bucket/a%20b", "hdfs://host:8020/50%25"]
+    assert [filesystem.arrow_location(path)[1] for path in paths] == expected
