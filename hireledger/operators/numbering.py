@@ -28,12 +28,21 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFram
 
 def with_totals_before(rows: DataFrame, order_by: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
     """Add one column per weight: its sum over all earlier rows. `order_by` must leave no ties."""
-    ranged = checkpoint(_in_ranges(rows, order_by))
+    return totals_in_ranges(sort_into_ranges(rows, order_by), order_by, weights).drop("_range")
+
+
+def sort_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Fix each row's `_range` of the order, so that several rounds of `totals_in_ranges` can share one sort."""
+    return checkpoint(_in_ranges(rows, order_by))
+
+
+def totals_in_ranges(ranged: DataFrame, order_by: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
+    """`with_totals_before` for rows that have their `_range` from `sort_into_ranges`. They keep it."""
     starts = _range_starts(ranged, weights)
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: _own_start(starts, name) + F.sum(weight).over(so_far) - weight for name, weight in weights.items()}
     # Each range keeps a task to itself; hashing would pile several into one.
-    return ranged.repartitionById(len(starts), "_range").withColumns(totals).drop("_range")
+    return ranged.repartitionById(len(starts), "_range").withColumns(totals)
 
 
 def assign_ids(rows: DataFrame, blocks: DataFrame, on: Sequence[str], position: str) -> DataFrame:

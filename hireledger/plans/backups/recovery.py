@@ -14,7 +14,6 @@ from hireledger.functions.dates import wall_clock
 from hireledger.operators.shaping import union_all
 from hireledger.plans.backups.restore import Candidate, replace_as_of
 from hireledger.plans.batches import ingest, rejects
-from hireledger.plans.batches.outcomes import request_outcomes
 from hireledger.plans.csv_loads import loader
 from hireledger.plans.csv_loads.records import CsvLoad
 from hireledger.runtime.scratch import materialize
@@ -96,8 +95,7 @@ def _replay_files(change: Transaction, source: CsvSource, since: Mapping[str, da
 def _replay_requests(change: Transaction, requests: DataFrame) -> ingest.Ingested:
     for log in (ingest.REQUEST_LOG, *map(rejects.reject_log, TABLES)):
         _forget(change, log, requests.select("request_id"))
-    elements = ingest.unanswered_elements(change, requests)
-    return ingest.append_requests(change, elements, request_outcomes(elements, change))
+    return ingest.append_requests(change, ingest.unanswered_elements(change, requests))
 
 
 def _forget(change: Transaction, log: str, ids: DataFrame) -> None:

@@ -9,16 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.conditions import first_that_applies
 from hireledger.operators.lookups import having_keys
 from hireledger.operators.numbering import assign_ids
 from hireledger.plans.batches.envelopes import distinct_requests, with_file_path
-from hireledger.plans.batches.outcomes import ARRIVAL_ORDER, ingest_elements, request_outcomes, with_rows_before
+from hireledger.plans.batches.outcomes import ARRIVAL_ORDER, ingest_elements, numbered_outcomes
 from hireledger.plans.batches.rejects import log_rejects
 from hireledger.runtime.scratch import materialize
 from hireledger.runtime.session import run_together
 from hireledger.sources.warehouse import Transaction, Version, Warehouse
-from hireledger.tables import TABLES, Table
+from hireledger.tables import TABLES, Table, Tables
 
 REQUEST_LOG = "request_outcomes"
 
@@ -38,12 +37,7 @@ def ingest_requests(warehouse: Warehouse, requests: DataFrame) -> Ingested:
     request's outcome goes to the table `request_outcomes`, with its `file_path` if `requests` has one. A request
     whose id has an outcome already is passed over, so the job can be run again on the same input.
     """
-
-    def ingest(change: Transaction) -> Ingested:
-        elements = unanswered_elements(change, requests)
-        return append_requests(change, elements, request_outcomes(elements, change))
-
-    return warehouse.write(ingest)
+    return warehouse.write(lambda change: append_requests(change, unanswered_elements(change, requests)))
 
 
 def unanswered_elements(tables: Version, requests: DataFrame) -> DataFrame:
@@ -59,17 +53,14 @@ def unanswered_elements(tables: Version, requests: DataFrame) -> DataFrame:
 
 
 def append_requests(
-    change: Transaction, elements: DataFrame, outcomes: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
+    change: Transaction, elements: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, citable: Tables | None = None
 ) -> Ingested:
-    """Write the rows, rejects and outcomes of materialized `elements`. An outcome's `first_id` starts its rows' ids."""
-    last_ids = run_together(change.spark, *[partial(change.last_id, table.name) for table in TABLES])
-    first_id = first_that_applies(
-        (F.col("table_name") == table.name, F.col(f"{table.name}_before") + (last_id + 1))
-        for table, last_id in zip(TABLES, last_ids)
-    )
-    numbered = with_rows_before(outcomes, TABLES, F.col("inserted"), order).select(
-        *outcomes.columns, F.when(F.col("inserted") > 0, first_id).alias("first_id")
-    )
+    """Write the rows, rejects and outcomes of materialized `elements`. An outcome's `first_id` starts its rows' ids.
+
+    Hires may cite what is stored or added by an earlier request, or, if `citable` is given, only what that holds.
+    """
+    last_ids = dict(zip(TABLES, run_together(change.spark, *[partial(change.last_id, table.name) for table in TABLES])))
+    numbered = numbered_outcomes(elements, citable or change, last_ids, order, cite_new_ids=citable is None)
     logged = change.append(REQUEST_LOG, with_file_path(numbered).withColumn("applied_at", F.current_timestamp()))
 
     def append_rows(table: Table) -> DataFrame:

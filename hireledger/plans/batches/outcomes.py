@@ -7,19 +7,19 @@ request which ids exist at its moment, and no request has to wait for another.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireledger.functions.conditions import any_of
+from hireledger.functions.conditions import any_of, first_that_applies
 from hireledger.operators.constraints import is_orphan, is_too_long, is_unknown, list_problems, look_up_parents
-from hireledger.operators.numbering import with_totals_before
+from hireledger.operators.numbering import sort_into_ranges, totals_in_ranges
 from hireledger.plans.batches.envelopes import distinct_requests, open_envelopes, origin_columns
 from hireledger.plans.batches.rejects import rejected_row_data
 from hireledger.plans.batches.validation import VALUE_FIELDS, judge_elements
 from hireledger.runtime.scratch import checkpoint, materialize
-from hireledger.tables import DIMENSIONS, HIRES, KEY, Field, Table, Tables
+from hireledger.tables import DIMENSIONS, HIRES, KEY, TABLES, Field, Table, Tables
 
 ARRIVAL_ORDER = ("received_at", "request_id")
 
@@ -35,22 +35,54 @@ def ingest_elements(requests: DataFrame) -> DataFrame:
 
 
 def dry_run_requests(requests: DataFrame, tables: Tables) -> DataFrame:
-    """The `request_outcomes` of raw requests."""
-    return request_outcomes(ingest_elements(distinct_requests(requests)), tables)
+    """What becomes of each raw request if they are applied to `tables` in order of arrival.
 
+    `status` is the envelope's refusal, `failed` if an accepted row is too long or cites an id that does not
+    exist, or else `ok`. Of the rows `offered`, the accepted ones are `inserted` or `rolled_back` and the others
+    `rejected`. The ids that earlier requests among these add exist too.
+    """
+    tallies = _sorted_tallies(ingest_elements(distinct_requests(requests)), tables, ARRIVAL_ORDER)
+    return _outcomes(tallies, _highest_ids(tables), ARRIVAL_ORDER, cite_new_ids=True).drop("_range")
 
-def request_outcomes(
-    elements: DataFrame, tables: Tables, cite_new_ids: bool = True, order: Sequence[str] = ARRIVAL_ORDER
+
+def numbered_outcomes(
+    elements: DataFrame, citable: Tables, last_ids: Mapping[Table, int], order: Sequence[str], cite_new_ids: bool
 ) -> DataFrame:
-    """What becomes of each request if they are applied to `tables` in `order`.
+    """The outcomes as in `dry_run_requests`, each with the `first_id` of its rows, counted on from `last_ids`.
 
-    `status` is the envelope's refusal, `failed` if an accepted row is too long or cites an id that does not
-    exist, or else `ok`. Of the rows `offered`, the accepted ones are `inserted` or `rolled_back` and the others
-    `rejected`. Unless `cite_new_ids` is false, the ids that earlier requests among these add exist too.
+    Hires may cite the ids in `citable`, and with `cite_new_ids` those that earlier requests in `order` add.
     """
-    tallies = _tally(elements, tables)
+    stored = {table: F.lit(last_id).cast("long") for table, last_id in last_ids.items()}
+    outcomes = _outcomes(_sorted_tallies(elements, citable, order), stored, order, cite_new_ids)
+    first_id = first_that_applies(
+        (F.col("table_name") == table.name, stored[table] + F.col(f"{table.name}_before") + 1) for table in TABLES
+    )
+    return _with_rows_before(outcomes, TABLES, F.col("inserted"), order).select(
+        *outcomes.drop("_range").columns, F.when(F.col("inserted") > 0, first_id).alias("first_id")
+    )
+
+
+def refused_values(requests: DataFrame, tables: Tables) -> DataFrame:
+    """Every value in an accepted row that makes its request fail, with the `problem` and the `bad_value`."""
+    elements = materialize(ingest_elements(distinct_requests(requests)).where("accepted").drop("reasons", "row_data"))
+    tallies = _sorted_tallies(elements, tables, ARRIVAL_ORDER)
+    new_ids = _with_new_ids(tallies, _highest_ids(tables), ARRIVAL_ORDER).select("request_id", "new_ids")
+    findings = {}
+    for field in VALUE_FIELDS:
+        problem = F.when(is_too_long(field), "too_long")
+        if field.parent:
+            problem = F.when(is_unknown(field) & ~_is_new_id(field, F.col(field.name)), "unknown_id")
+        findings[field.name] = {"problem": problem, "bad_value": F.col(field.name).cast("string")}
+    suspects = look_up_parents(elements, VALUE_FIELDS, tables).where(_is_too_long() | is_orphan(VALUE_FIELDS))
+    return list_problems(suspects.join(new_ids, "request_id"), ["request_id", "row_index"], findings)
+
+
+def _outcomes(
+    tallies: DataFrame, last_ids: Mapping[Table, Column], order: Sequence[str], cite_new_ids: bool
+) -> DataFrame:
+    """The status and counts of each of the `_sorted_tallies`, still in its range."""
     if cite_new_ids:
-        tallies = _with_new_ids(tallies, tables, order)
+        tallies = _with_new_ids(tallies, last_ids, order)
         orphaned = any_of(
             ~_is_new_id(field, F.col(f"{end}_unknown_{field.name}"))
             for field in HIRES.foreign_keys
@@ -61,36 +93,28 @@ def request_outcomes(
 
     failed = F.col("too_long") | orphaned
     return tallies.select(
-        *origin_columns(elements),
+        *origin_columns(tallies),
         "table_name",
         F.when(failed, "failed").otherwise(F.col("status")).alias("status"),
         "offered",
         F.when(failed, 0).otherwise(F.col("accepted")).alias("inserted"),
         "rejected",
         F.when(failed, F.col("accepted")).otherwise(0).alias("rolled_back"),
+        "_range",
     )
 
 
-def refused_values(requests: DataFrame, tables: Tables) -> DataFrame:
-    """Every value in an accepted row that makes its request fail, with the `problem` and the `bad_value`."""
-    elements = materialize(ingest_elements(distinct_requests(requests)).where("accepted").drop("reasons", "row_data"))
-    new_ids = _with_new_ids(_tally(elements, tables), tables, ARRIVAL_ORDER).select("request_id", "new_ids")
-    findings = {}
-    for field in VALUE_FIELDS:
-        problem = F.when(is_too_long(field), "too_long")
-        if field.parent:
-            problem = F.when(is_unknown(field) & ~_is_new_id(field, F.col(field.name)), "unknown_id")
-        findings[field.name] = {"problem": problem, "bad_value": F.col(field.name).cast("string")}
-    suspects = look_up_parents(elements, VALUE_FIELDS, tables).where(_is_too_long() | is_orphan(VALUE_FIELDS))
-    return list_problems(suspects.join(new_ids, "request_id"), ["request_id", "row_index"], findings)
-
-
-def with_rows_before(requests: DataFrame, tables: Sequence[Table], rows: Column, order: Sequence[str]) -> DataFrame:
-    """Add `<table>_before`: how many `rows` the earlier requests bring to that table."""
+def _with_rows_before(requests: DataFrame, tables: Sequence[Table], rows: Column, order: Sequence[str]) -> DataFrame:
+    """Add `<table>_before`: how many `rows` the earlier of the sorted requests bring to that table."""
     weights = {
         f"{table.name}_before": F.when(F.col("table_name") == table.name, rows).otherwise(0) for table in tables
     }
-    return with_totals_before(requests, order, weights)
+    return totals_in_ranges(requests, order, weights)
+
+
+def _sorted_tallies(elements: DataFrame, tables: Tables, order: Sequence[str]) -> DataFrame:
+    # Checkpointed first, or finding the ranges' bounds would tally every request a second time.
+    return sort_into_ranges(checkpoint(_tally(elements, tables)), order)
 
 
 def _tally(elements: DataFrame, tables: Tables) -> DataFrame:
@@ -113,15 +137,19 @@ def _tally(elements: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _with_new_ids(tallies: DataFrame, tables: Tables, order: Sequence[str]) -> DataFrame:
+def _highest_ids(tables: Tables) -> dict[Table, Column]:
+    return {table: tables[table.name].agg(F.coalesce(F.max(KEY), F.lit(0))).scalar() for table in DIMENSIONS}
+
+
+def _with_new_ids(tallies: DataFrame, last_ids: Mapping[Table, Column], order: Sequence[str]) -> DataFrame:
     """Add `new_ids`: per dimension, the `first` and the `last` id that the earlier requests have added."""
     inserted = F.when(F.col("too_long"), 0).otherwise(F.col("accepted"))
     ranges = []
     for table in DIMENSIONS:
-        stored = tables[table.name].agg(F.coalesce(F.max(KEY), F.lit(0))).scalar()
+        stored = last_ids[table]
         added = F.struct((stored + 1).alias("first"), (stored + F.col(f"{table.name}_before")).alias("last"))
         ranges.append(added.alias(table.name))
-    return with_rows_before(checkpoint(tallies), DIMENSIONS, inserted, order).withColumn("new_ids", F.struct(*ranges))
+    return _with_rows_before(tallies, DIMENSIONS, inserted, order).withColumn("new_ids", F.struct(*ranges))
 
 
 def _is_new_id(field: Field, cited: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.plans.batches.ingest import append_requests, unanswered_elements
-from hireledger.plans.batches.outcomes import request_outcomes
 from hireledger.runtime.literals import literal_rows
 from hireledger.sources.request_files import read_request_files
 from hireledger.sources.warehouse import Transaction, Version, Warehouse
@@ -40,8 +39,7 @@ def answer_request_files(warehouse: Warehouse, folder: str) -> DataFrame:
         elements = unanswered_elements(change, read_request_files(change.spark, folder, skip=receipts(change)))
         if elements.isEmpty():
             return literal_rows(change.spark, [], _SCHEMA)
-        outcomes = request_outcomes(elements, change, order=_PATH_ORDER)
-        applied = append_requests(change, elements, outcomes, _PATH_ORDER).outcomes
+        applied = append_requests(change, elements, _PATH_ORDER).outcomes
         change.marks[RECEIPTS] = change.marks.get(RECEIPTS, 0) + 1
         return change.append(RECEIPTS, _as_receipts(applied, elements, change.marks[RECEIPTS]))
 

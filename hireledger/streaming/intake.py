@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hireledger.plans.batches.ingest import append_requests, unanswered_elements
-from hireledger.plans.batches.outcomes import request_outcomes
 from hireledger.plans.csv_loads.loader import append_files, loaded_files
 from hireledger.plans.csv_loads.records import CsvLoad
 from hireledger.runtime.filesystem import Folder
@@ -42,9 +41,8 @@ def ingest_request_stream(
 
     def ingest(change: Transaction, arrived: DataFrame) -> None:
         first_version = change.marks.setdefault("request_stream_first_version", change.number)
-        citable = change if cite_new_ids else warehouse.version(first_version)
-        elements = unanswered_elements(change, arrived)
-        append_requests(change, elements, request_outcomes(elements, citable, cite_new_ids))
+        citable = None if cite_new_ids else warehouse.version(first_version)
+        append_requests(change, unanswered_elements(change, arrived), citable=citable)
 
     return commit_each_batch(requests, warehouse, "requests", ingest, interval=interval)
 
