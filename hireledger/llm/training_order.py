@@ -12,11 +12,10 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from hireledger.llm.frames import store, workspace
 from hireledger.llm.tokenizer import Vocabulary
 from hireledger.llm.words import list_array, ranges, text_chunks
 from hireledger.operators.shaping import union_all
-from hireledger.runtime.filesystem import Folder
+from hireledger.runtime.filesystem import Folder, arrow_location
 from hireledger.runtime.literals import literal_rows
 
 MANIFEST = "manifest.json"
@@ -84,6 +83,7 @@ def write_training_shards(
     target = Folder(spark, folder)
     if target.exists(""):
         raise FileExistsError(f"{folder} exists already")
+    location = target.for_tasks()
 
     with workspace(spark) as keep:
         tokenised = store(_tokenise(docs, vocabulary, seed, shuffle_by))
@@ -99,7 +99,7 @@ def write_training_shards(
             pieces = tokenised.mapInArrow(partial(_cut_pieces, layout, part_starts, shards), _PIECES)
             own_range = (F.floor(F.col("slot") / sequences_per_shard) - first).cast("int")
             ranged = pieces.repartitionById(len(shards), own_range)
-            written.append(store(ranged.mapInArrow(partial(_write_shard, layout, target.root), _INDEX)))
+            written.append(store(ranged.mapInArrow(partial(_write_shard, layout, *location), _INDEX)))
         index = keep(union_all(written))
     target.write_text(MANIFEST, json.dumps(asdict(layout), indent=1))
     return index
@@ -107,7 +107,7 @@ def write_training_shards(
 
 def read_sequences(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
     """For a trainer: the token ids of every sequence from `start_slot` on, read in order and without Spark."""
-    files, root = _file_system(folder)
+    files, root = arrow_location(folder)
     with files.open_input_stream(f"{root}/{MANIFEST}") as manifest:
         layout = Layout(**json.loads(manifest.read()))
     if start_slot >= layout.n_sequences:
@@ -171,7 +171,7 @@ def _cut_pieces(layout: Layout, part_starts: np.ndarray, shards: range, batches)
         yield pa.record_batch(pieces).filter((shards.start <= shard) & (shard < shards.stop))
 
 
-def _write_shard(layout: Layout, folder: str, batches):
+def _write_shard(layout: Layout, files: FileSystem, root: str, batches):
     """Assemble the one shard of this task from its pieces, write it and yield its rows of the index."""
     batches = list(batches)
     if not batches:
@@ -185,7 +185,7 @@ def _write_shard(layout: Layout, folder: str, batches):
         ids = np.frombuffer(piece.as_buffer(), layout.dtype)
         records[place, n_tokens[place] : n_tokens[place] + len(ids)] = ids
         n_tokens[place] += len(ids)
-    _publish(folder, shard_name(shard[0]), records.tobytes())
+    _publish(files, root, shard_name(shard[0]), records.tobytes())
     yield pa.record_batch(
         {
             "slot": slots,
@@ -199,17 +199,10 @@ def _write_shard(layout: Layout, folder: str, batches):
     )
 
 
-def _publish(folder: str, name: str, content: bytes) -> None:
+def _publish(files: FileSystem, root: str, name: str, content: bytes) -> None:
     """A shard appears whole or not at all. A repeated task writes the same bytes, so it may land twice."""
-    files, root = _file_system(folder)
     files.create_dir(root)
     draft = f"{root}/.{name}.{TaskContext.get().taskAttemptId()}"
     with files.open_output_stream(draft) as stream:
         stream.write(content)
     files.move(draft, f"{root}/{name}")
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if "://" in folder and not folder.startswith("file:"):
-        return fs.FileSystem.from_uri(quote(folder, safe=":/@"))
-    return fs.LocalFileSystem(), folder.removeprefix("file://").removeprefix("file:")
