@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.llm.frames import pack, store, unpack
-from hireledger.operators.lookups import broadcast_if_small
+from hireledger.operators.lookups import broadcast_if_small, join_salted
 
 # Terms of between one in ten and one in ten thousand documents. However large the corpus, such a lexicon has at
 # most ten thousand times as many terms as the average document.
@@ -69,9 +69,13 @@ def fingerprint_texts(docs: DataFrame, lexicon: DataFrame, *, seed: int = 0) ->
 
 
 def with_fingerprints(docs: DataFrame, lexicon: DataFrame, *, seed: int = 0) -> DataFrame:
-    """Every row of `docs` with the `fingerprint` of its text, which replaces a column of that name."""
-    fingerprints = store(fingerprint_texts(docs, lexicon, seed=seed))
-    return unpack(pack(docs, text_key=text_key("text")).join(fingerprints, "text_key"), "fingerprint")
+    """Every row of `docs` with the `fingerprint` of its text, which replaces a column of that name.
+
+    The copies of a very common text are spread over many tasks.
+    """
+    keyed = pack(docs, text_key=text_key("text"), origin=F.spark_partition_id())
+    counted = store(fingerprint_texts(docs, lexicon, seed=seed).join(keyed.groupBy("text_key").count(), "text_key"))
+    return unpack(join_salted(keyed, counted, ["text_key"], size="count", spread_by="origin"), "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

@@ -56,3 +56,11 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_clashing_columns_kept(marked.collect())
     nothing = documents(spark, [])
     assert fingerprints(nothing, build_lexicon(nothing)) == []
+
+
+def test_the_copies_of_a_common_text_are_spread_over_tasks(spark, many_partitions):
+    docs = spark.range(12_000, numPartitions=16).selectExpr("id AS doc_id", "if(id % 9 = 0, string(id), 'x') AS text")
+    marked = with_fingerprints(docs, build_lexicon(docs)).select("text", "fingerprint", F.spark_partition_id())
+    copies = Counter(row[1:] for row in marked.collect() if row.text == "x")
+    assert copies.total() == 10_666 > max(copies.values())
+    assert len({fingerprint for fingerprint, _ in copies}) == 1
