@@ -44,12 +44,13 @@ def unanswered_elements(tables: Version, requests: DataFrame) -> DataFrame:
     """The materialized `ingest_elements` of the requests that have no outcome yet, each once.
 
     Copies collapse before the shuffle, so a flood of one request fills no task. Of the log only the ids are read.
+    They are stored by table and verdict, so each append and each reject log reads only its own files.
     """
     fresh = distinct_requests(requests)
     if REQUEST_LOG in tables:
         answered = having_keys(tables[REQUEST_LOG].select("request_id"), requests, "request_id")
         fresh = fresh.join(answered, "request_id", "left_anti")
-    return materialize(ingest_elements(fresh))
+    return materialize(ingest_elements(fresh), partition_by=("table_name", "accepted"))
 
 
 def append_requests(

@@ -35,10 +35,10 @@ def rejected_row_data() -> Column:
 
 
 def log_rejects(change: Transaction, elements: DataFrame) -> DataFrame:
-    """Append the elements that have `row_data` to their tables' logs, and return the lines as written."""
+    """Append the rejected elements, with their `row_data`, to their tables' logs, and return the lines as written."""
 
     def log(table: Table) -> DataFrame:
-        rejects = elements.where((F.col("table_name") == table.name) & F.col("row_data").isNotNull())
+        rejects = elements.where((F.col("table_name") == table.name) & ~F.col("accepted"))
         return change.log(reject_log(table), with_file_path(rejects).select(*_REJECT_COLUMNS, "file_path"))
 
     return union_all(run_together(change.spark, *[partial(log, table) for table in TABLES]))
@@ -47,7 +47,7 @@ def log_rejects(change: Transaction, elements: DataFrame) -> DataFrame:
 def quarantine_rejects(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Log the rejects of raw requests without appending anything, and return the lines as written."""
     rejects = judge_requests(requests).where(~F.col("accepted")).withColumn("row_data", rejected_row_data())
-    staged = materialize(rejects.select(*_REJECT_COLUMNS))
+    staged = materialize(rejects.select(*_REJECT_COLUMNS, "accepted"))
     return warehouse.write(lambda change: log_rejects(change, staged))
 
 
