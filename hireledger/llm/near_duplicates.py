@@ -22,6 +22,7 @@ from hireledger.llm.frames import pack, store, unpack, workspace
 from hireledger.llm.sketches import Similarity
 from hireledger.llm.words import map_texts, text_chunks
 from hireledger.operators.components import connected_components
+from hireledger.operators.lookups import join_salted
 
 BLOCK_SIZE = 256
 # A text takes one place in a block, and one more for each time it has this many shingles.
@@ -63,10 +64,11 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
     with workspace(docs.sparkSession) as keep:
         described = map_texts(similarity.sketch, "text", "size long, digest binary, sketch array<long>")
         sketched = store(rows.select("doc", described.alias("set")).select("doc", "set.*"))
+        with_words, without_words = sketched.where(F.col("size") > 0), sketched.where(F.col("size") == 0)
+        shared = (F.first(name).alias(name) for name in ("size", "sketch"))
         nodes = store(
-            sketched.where(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+            with_words.groupBy("digest")
+            .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *shared)
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = store(_neighbourhoods(store(_rarest_values(nodes, similarity))))
@@ -75,12 +77,12 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
         roots = _components(members, texts, similarity, block_size)
 
         grouped = store(_with_group(nodes.select("node", "digest", "doc").join(members, "node", "left_semi"), roots))
-        keepers = store(grouped.groupBy("group").agg(F.min("doc").alias("keeper")))
-        linked = grouped.join(keepers, "group").select("digest", "keeper")
-        firsts = nodes.select("digest", F.col("doc").alias("keeper")).unionByName(linked)
-        by_set = store(firsts.groupBy("digest").agg(F.min("keeper").alias("keeper")))
-        result = sketched.join(by_set, "digest", "left")
-        return keep(result.select("doc", "size", F.coalesce("keeper", "doc").alias("keeper")))
+        keepers = store(grouped.groupBy("group").agg(F.min("doc").alias("keeper"), F.count("*").alias("nodes")))
+        linked = join_salted(grouped, keepers, ["group"], size="nodes", spread_by="node").select("node", "keeper")
+        keeper = F.coalesce("keeper", "doc").alias("keeper")
+        by_set = store(nodes.join(linked, "node", "left").select("digest", "copies", keeper))
+        result = join_salted(with_words, by_set, ["digest"], size="copies", spread_by="doc")
+        return keep(result.select("doc", "size", "keeper").union(without_words.select("doc", "size", "doc")))
 
 
 def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,7 +96,7 @@ def _rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     lengths = store(entries.groupBy("value").count().where(F.col("count") > 1))
     needed = F.least(F.ceil(F.col("size") * top / bottom), F.lit(similarity.least_overlap()))
     return (
-        entries.join(lengths, "value")
+        join_salted(entries, lengths, ["value"], size="count", spread_by="node")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"), F.sum("count").alias("typical"))
         .where(F.size("shared") >= needed)
@@ -107,15 +109,18 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     """Distinct rows of `owner`, `node` and `size`. Any two nodes of a list share an owner, who is a member too."""
     owner = F.max_by("node", F.struct("typical", -F.col("size"), "node")).alias("owner")
     owners = store(entries.groupBy("value").agg(owner, F.count("*").alias("length")).where(F.col("length") > 1))
-    return entries.join(owners, "value").select("owner", "node", "size").distinct()
+    owned = join_salted(entries, owners, ["value"], size="length", spread_by="node")
+    return owned.select("owner", "node", "size").distinct()
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Map each linked `node` to the `root` of its component. Roots themselves are not listed."""
-    cuts = store(members.groupBy("owner").agg(F.ceil(F.sum(_places()) / block_size).alias("blocks")))
+    n_blocks = F.ceil(F.sum(_places()) / block_size).alias("blocks")
+    cuts = store(members.groupBy("owner").agg(n_blocks, F.count("*").alias("nodes")))
     any_block = F.when(F.col("node") == F.col("owner"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(any_block.otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks"))))
-    blocks = members.join(cuts, "owner").select("owner", block.alias("tile"), "node", F.col("node").alias("group"))
+    measured = join_salted(members, cuts, ["owner"], size="nodes", spread_by="node")
+    blocks = measured.select("owner", block.alias("tile"), "node", F.col("node").alias("group"))
     roots = connected_components(_links(blocks, texts, similarity))
 
     crowded = cuts.where(F.col("blocks") > 1)

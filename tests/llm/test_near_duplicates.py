@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hireledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from hireledger.llm.sketches import Similarity
@@ -83,3 +84,11 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_masses_of_copies_and_of_empty_texts_come_back_whole(spark, many_partitions):
+    text = prose(random.Random(7), 100)
+    variant = F.lit([text, "", f"{text} more"])[F.col("id") % 3]
+    groups = near_duplicate_groups(spark.range(9000).select(F.col("id").alias("doc_id"), variant.alias("text")))
+    expected = [(number, number if number % 3 == 1 else 0) for number in range(9000)]
+    assert sorted_rows(groups, "doc_id", "component_id") == expected
