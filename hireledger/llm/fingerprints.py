@@ -3,6 +3,9 @@
 Very common and very rare terms say little about what a text is, so only a band of inverse document frequencies
 forms the lexicon. A *signature* is the hash of a text's sorted distinct terms within one subset of the lexicon. The
 first subset is the whole lexicon; the others are random and ever smaller, so that they survive ever larger edits.
+
+A large group of near copies makes all its own terms common. So the terms too common for the band form a secondary
+lexicon, which fills up the texts that have too few terms in the band.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from hireledger.operators.lookups import broadcast_if_small, join_salted
 # Terms of between one in ten and one in ten thousand documents. However large the corpus, such a lexicon has at
 # most ten thousand times as many terms as the average document.
 IDF_BAND = (math.log(10), math.log(10_000))
+# A text is signed with at least this share of the terms that it has in both lexicons together.
+LEAST_SIGNED_SHARE = 0.5
 # Each subset keeps one term in 2 to this power.
 SUBSET_HALVINGS = (0, 1, 1, 2, 2, 3, 3, 4, 4, 4, 5, 5, 5, 5, 6, 6, 6, 6, 6, 7, 7, 7, 7, 7, 8, 8, 8, 8, 9, 9, 10, 11)
 
@@ -31,33 +36,42 @@ def text_key(text: Column | str) -> Column:
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The hashed `term`s whose `idf`, ln(rows / rows with the term), lies in the band. Every row of `docs` counts.
+    """The hashed `term`s whose `idf`, ln(texts / texts with the term), lies in the band or, if `secondary`, below it.
 
-    A term is a lower-cased run of letters and digits. One that a single row has is left out: it can match nothing.
+    Equal texts count once. A term is a lower-cased run of letters and digits. One that a single text has is left out:
+    it can match nothing.
     """
-    frequencies = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-    rated = frequencies.where(F.col("count") > 1).select("term", F.log(docs.count() / F.col("count")).alias("idf"))
-    return store(rated.where(F.col("idf").between(*idf_band)))
+    lowest, highest = idf_band
+    n_texts = docs.select(text_key("text")).distinct().count()
+    frequencies = docs.select("text").distinct().select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
+    rated = frequencies.where(F.col("count") > 1).select("term", F.log(n_texts / F.col("count")).alias("idf"))
+    return store(rated.where(F.col("idf") <= highest).withColumn("secondary", F.col("idf") < lowest))
 
 
 def fingerprint_texts(docs: DataFrame, lexicon: DataFrame, *, seed: int = 0) -> DataFrame:
     """One row per distinct `text`: its `text_key` and `fingerprint`, the signatures in hex joined by dots.
 
-    A subset without any of the text's terms leaves its place empty. A text with no term in the lexicon at all, such
+    A text is signed with all its terms in the band, and with as many secondary ones, rarest first, as it needs to reach
+    `LEAST_SIGNED_SHARE`. They come in one by one, so near copies on either side of that share stay alike.
+
+    A subset without any of the text's terms leaves its place empty. A text with no term in either lexicon, such
     as a null or empty one, gets a hash of itself as its only signature, and so matches only equal texts.
     """
     terms = docs.select(text_key("text").alias("text_key"), _terms("text").alias("terms")).select(
         "text_key", F.posexplode_outer("terms").alias("place", "term")
     )
-    known = broadcast_if_small(lexicon.select(F.col("term").alias("known")))
+    # A secondary term's rarity stands above half of its hash, so that one number both orders and names it.
+    ranked = F.shiftleft(F.floor(F.col("idf") * (1 << 24)), 32) + F.shiftrightunsigned("term", 32)
+    known = broadcast_if_small(lexicon.select("term", F.when(F.col("secondary"), ranked)).toDF("known", "ranked"))
     # Each text's first row stays even if its term is unknown, so that no text is lost.
     matched = terms.join(known, F.col("term") == F.col("known"), "left").where(
         F.isnotnull("known") | (F.coalesce("place", F.lit(0)) == 0)
     )
     # Half of a hash is enough to tell a lexicon's terms apart, and halves the shuffle. It is widened again after it.
-    halves = F.collect_set(F.shiftright("known", 32).cast("int"))
-    kept = matched.groupBy("text_key").agg(halves.alias("halves"))
-    kept = kept.withColumn("terms", F.sort_array(F.transform("halves", lambda half: F.xxhash64(half))))
+    halves = F.collect_set(F.when(F.isnull("ranked"), F.shiftright("known", 32).cast("int")))
+    kept = matched.groupBy("text_key").agg(halves.alias("halves"), F.collect_set("ranked").alias("reserve"))
+    signed = _filled_up("halves", "reserve")
+    kept = kept.withColumn("terms", F.sort_array(F.transform(signed, lambda half: F.xxhash64(half))))
 
     bits = random.Random(seed)
     masks = [sum(1 << bit for bit in bits.sample(range(63), halvings)) for halvings in SUBSET_HALVINGS]
@@ -90,6 +104,13 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _filled_up(halves: str, reserve: str) -> Column:
+    """The half hashes of a text's terms in the band, and of the rarest in its `reserve` that complete its share."""
+    missing = F.ceil((F.size(halves) + F.size(reserve)) * LEAST_SIGNED_SHARE).cast("int") - F.size(halves)
+    rarest = F.slice(F.sort_array(reserve, asc=False), 1, F.greatest(missing, F.lit(0)))
+    return F.concat(halves, F.transform(rarest, lambda term: F.shiftright(F.shiftleft(term, 32), 32).cast("int")))
+
+
 def _subset(terms: str, mask: int) -> Column:
     """The terms whose hash has none of the bits of `mask`."""
     return F.filter(terms, lambda term: term.bitwiseAND(mask) == 0)

@@ -29,7 +29,8 @@ def test_fingerprints_are_equal_exactly_when_the_terms_in_the_band_are(spark, ch
     docs = documents(spark, texts)
     lexicon = build_lexicon(docs, (1, 4))
     kept, found = [frozenset(own & band) for own in terms], fingerprints(docs, lexicon)
-    assert lexicon.count() == len(band) == 12
+    assert lexicon.where("NOT secondary").count() == len(band) == 12
+    assert rows(lexicon.where("secondary").select(F.col("term") == F.xxhash64(F.lit("the")))) == [(True,)]
     assert len(set(kept)) == len(set(found)) == len(set(zip(kept, found))) < len(texts)
 
 
@@ -45,6 +46,27 @@ def test_likeness_falls_with_the_size_of_the_edit(spark):
     assert 1 == means[0] > means[1] > 0.7 > means[2] > 0.05 > means[3]
 
 
+def test_exact_copies_change_no_fingerprint(spark):
+    randomness = random.Random(2)
+    texts = [prose(randomness, 100) for _ in range(200)]
+    docs, with_copies = documents(spark, texts), documents(spark, texts + texts[:1] * 100)
+    assert fingerprints(docs, build_lexicon(with_copies)) == fingerprints(docs, build_lexicon(docs))
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    randomness = random.Random(3)
+    original, *others = (prose(randomness, 200) for _ in range(201))
+    # Made-up near copies: one in capitals, and the others with one word edited.
+    group = [original, original.upper(), *(with_edits(randomness, original, 1) for _ in range(98))]
+    docs = documents(spark, group + others)
+    found = fingerprints(docs, build_lexicon(docs))
+    pairs = literal_rows(spark, [(found[0], copy) for copy in found[2:100]], "a string, b string")
+    least, mean = pairs.agg(F.min(likeness("a", "b")), F.avg(likeness("a", "b"))).first()
+    assert found[0] == found[1]
+    assert least > 0 and mean > 0.7
+    assert mean_likeness(spark, found[:1] * 200, found[100:]) < 0.05
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     marked = with_fingerprints(docs.withColumn("fingerprint", F.lit(1)), build_lexicon(docs, (0, 9)))
