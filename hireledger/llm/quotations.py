@@ -2,6 +2,7 @@
 
 A *passage* is a paragraph at one quote level: 0 is the author's own text, 1 is behind `>`, 2 behind `> >`. Only its
 letters and digits count, in lower case, so a quote is recognised after re-wrapping. Passages travel as hashes.
+So do their sentences and lines, by which a quote is recognised after it was trimmed or split by inline answers.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ _QUOTE_MARK = r"(?dm)(?:^|\G)[ \t]*+>"
 _QUOTED_LINE = r"(?dm)^>.*"
 # Lines that are not blank and stand behind equally many marks.
 _PASSAGE = r"(?dm)^(>*+)[^\S\n]*+\S.*+(?:\n\1(?!>)[^\S\n]*+\S.*+)*+"
+# The ends of sentences other than "!", which stands for them all in a normalised passage.
+_SENTENCE_END = r"""[.?…]["'”’»)\]]*+(?!\S)|[。！？]"""
+# Unrelated messages share sentences of fewer letters, such as "Thanks in advance", by chance.
+_TELLING_CHARS = 30
 _SENDING_ORDER = ("sent_at", "message_id", "text_hash", "ticket")
 # `monotonically_increasing_id` keeps the partition above these bits.
 _PLACE_BITS = 33
@@ -29,9 +34,11 @@ def link_conversations(messages: DataFrame, *, scope: str | None = None) -> Data
 
     Every row comes back once, its `text` without quotes, with these columns, which replace any of the same name:
 
-    - `parent_id`: the message it answers. A quoted passage points to the latest earlier message that says it; the
-      shallowest quote level wins, then a message whose own quote matches the next level, then the most quoted text.
-      So if the parent is missing, a deeper quote links to the nearest ancestor. Null if no quote is found.
+    - `parent_id`: the message it answers. A quoted passage, and each of its sentences and lines, points to the latest
+      earlier message that says it; the shallowest quote level wins, then a message whose own quote matches the next
+      level, then the most text in wholly found passages, then the most quoted text. So if the parent is missing, a
+      deeper quote links to the nearest ancestor. Short phrases that make up under half of a quoted passage link
+      nothing by themselves. Null if no quote is found.
     - `conversation_id`: the id of the message that began the thread, and `depth`: the number of replies since.
     - `turn`: its place in the conversation from 0, by depth and then time, so always after its parent.
 
@@ -89,9 +96,9 @@ def _parsed(messages: DataFrame, scope: Column) -> DataFrame:
         text_hash=F.xxhash64("text"),
         ticket=F.monotonically_increasing_id(),
         plain=_plain_lines(F.col("text")),
-    )
+    ).withColumn("normalised", _normalised("plain"))
     spoken = F.col("row").withField("text", _own_words(F.col("plain")))
-    return whole.select(spoken.alias("row"), _passages("plain", "scope").alias("passages"), *_SENDING_ORDER)
+    return whole.select(spoken.alias("row"), _passages("normalised", "scope").alias("passages"), *_SENDING_ORDER)
 
 
 def _in_sending_order(parsed: DataFrame) -> DataFrame:
@@ -100,25 +107,60 @@ def _in_sending_order(parsed: DataFrame) -> DataFrame:
     return ordered.select("ticket", "passages", "message_id", F.monotonically_increasing_id().alias("seq"))
 
 
-def _passages(plain: str, scope: str) -> Column:
-    """The `level`, `chars` and `hash` of each passage in a message's plain lines."""
+def _normalised(plain: str) -> Column:
+    """The `level` and `text` of each passage in a message's plain lines: letters, digits, sentence and line ends."""
 
     def normalise(passage: Column) -> Column:
         level = F.regexp_instr(passage, F.lit("[^>]")) - 1
+        ended = F.regexp_replace(passage, _SENTENCE_END, "!")
         # Spaces are most of what goes, and a plain replacement is much cheaper than a match for each.
-        letters = F.regexp_replace(F.lower(F.replace(passage, F.lit(" "))), r"[^\p{L}\p{N}]+", "")
-        return F.struct(level.alias("level"), letters.alias("letters"))
+        text = F.regexp_replace(F.lower(F.replace(ended, F.lit(" "))), r"[^\p{L}\p{N}!\n]+", "")
+        return F.struct(level.alias("level"), text.alias("text"))
+
+    return F.transform(F.regexp_extract_all(plain, F.lit(_PASSAGE), 0), normalise)
+
+
+def _passages(normalised: str, scope: str) -> Column:
+    """The `level`, `chars` and `hash` of each passage, then of its sentences and lines, and their `share` of it."""
+
+    def sentences(text: Column) -> Column:
+        return F.split(F.replace(text, F.lit("\n")), "!")
+
+    def letters(text: Column) -> Column:
+        return F.replace(F.replace(text, F.lit("\n")), F.lit("!"))
+
+    def in_pieces(level: Column, text: Column, pieces: Column) -> Column:
+        size = F.length(letters(text))
+        return F.struct(level.alias("level"), size.alias("size"), F.array_remove(pieces, "").alias("pieces"))
+
+    def cut(passage: Column) -> Column:
+        text = passage["text"]
+        pieces = F.concat(F.array(letters(text)), sentences(text), F.split(F.replace(text, F.lit("!")), "\n"))
+        return in_pieces(passage["level"], text, F.array_distinct(pieces))
+
+    def rejoin(level: Column) -> Column:
+        """The sentences that run on from one quoted passage into the next of its level."""
+        texts = F.filter(normalised, lambda passage: passage["level"] == level)["text"]
+        joined, apart = (F.when(F.size(texts) > 1, F.array_join(texts, end)).otherwise("") for end in ("", "!"))
+        return in_pieces(level, joined, F.array_except(sentences(joined), sentences(apart)))
 
     def describe(passage: Column) -> Column:
-        level, letters = passage["level"].alias("level"), passage["letters"]
-        return F.struct(level, F.length(letters).alias("chars"), F.xxhash64(scope, letters).alias("hash"))
+        return F.transform(
+            passage["pieces"],
+            lambda piece: F.struct(
+                passage["level"].alias("level"),
+                F.length(piece).alias("chars"),
+                (F.length(piece) / passage["size"]).cast("float").alias("share"),
+                F.xxhash64(scope, piece).alias("hash"),
+            ),
+        )
 
-    normalised = F.transform(F.regexp_extract_all(plain, F.lit(_PASSAGE), 0), normalise)
-    return F.transform(F.filter(normalised, lambda passage: passage["letters"] != ""), describe)
+    quote_levels = F.array_remove(F.array_distinct(F.col(normalised)["level"]), 0)
+    return F.flatten(F.transform(F.concat(F.transform(normalised, cut), F.transform(quote_levels, rejoin)), describe))
 
 
 def _passage_keys(numbered: DataFrame) -> DataFrame:
-    """Each passage as `seq`, `level`, `chars` and `key`: once alone, and once `nested` with the one it answers."""
+    """Each piece as `seq`, `level`, `chars`, `share` and `key`: alone, and `nested` with the passage it answers."""
 
     def first_at(level: Column) -> Column:
         place = F.array_position("passages.level", level).cast("int")
@@ -128,7 +170,8 @@ def _passage_keys(numbered: DataFrame) -> DataFrame:
     passages = numbered.withColumn("firsts", firsts).select("seq", "firsts", F.inline("passages"))
     answered = F.try_element_at("firsts", F.col("level") + 1)
     keys = F.array("hash", F.when(F.isnotnull(answered), F.xxhash64("hash", answered)))
-    return passages.select("seq", "level", "chars", F.posexplode(keys).alias("nested", "key")).dropna(subset="key")
+    keyed = passages.select("seq", "level", "chars", "share", F.posexplode(keys).alias("nested", "key"))
+    return keyed.dropna(subset="key")
 
 
 def _find_originals(passages: DataFrame) -> DataFrame:
@@ -154,9 +197,12 @@ def _find_originals(passages: DataFrame) -> DataFrame:
 
 
 def _choose_parents(quotes: DataFrame) -> DataFrame:
-    claim = F.struct(-F.min("level"), F.max("nested"), F.sum("chars"), "original")
-    claims = quotes.repartition("seq").groupBy("seq", "original").agg(claim.alias("claim"))
-    return claims.groupBy("seq").agg(F.max_by("original", "claim").alias("parent"))
+    whole = F.sum(F.when(F.col("share") == 1, F.col("chars")))
+    claim = F.struct(-F.min("level"), F.max("nested"), whole, F.sum("chars"), "original")
+    telling = (F.sum(F.when(F.col("nested") == 0, F.col("share"))) >= 0.5) | (F.max("share") >= 0.5)
+    telling |= F.max("chars") >= _TELLING_CHARS
+    claims = quotes.repartition("seq").groupBy("seq", "original").agg(claim.alias("claim"), telling.alias("telling"))
+    return claims.where("telling").groupBy("seq").agg(F.max_by("original", "claim").alias("parent"))
 
 
 def _thread_roots(parents: DataFrame) -> DataFrame:

@@ -46,16 +46,33 @@ def test_a_passage_ends_at_a_change_of_level_and_not_of_how_its_marks_are_spaced
         "One two three four.",
         "> > one two\n \t>>three four\n> lost\nSo 5 > 4, as Kim wrote:\nplainly.",
         "> one two\n> > three four\nNo.",
-        "> one two\n> \n> three four\nNor this.",
+        "> one two\n> \n> three four\nBut this.",
     ]
     assert sorted_rows(link_conversations(mailbox(spark, texts)), "message_id", "parent_id", "text") == [
         (0, None, texts[0]),
         (1, 0, "So 5 > 4, as Kim wrote:\nplainly."),
         (2, None, "No."),
-        (3, None, "Nor this."),
+        (3, 0, "But this."),
     ]
 
 
+def test_trimmed_and_split_quotes_find_their_parent(spark):
+    texts = [
+        "The pool is full. Can we add\nten workers? Thanks! It is urgent.\n\nred pens\nblue pens\n\n池は満杯。増やせますか？",
+        "> Can we\n> add ten workers?\nYes.",
+        "> blue pens\nOrdered.",
+        "> The pool is full.\nSo I see.\n> It is urgent.\nOn it.",
+        "> The pool\nWhich one?\n> is full.\nAgain?",
+        "> 増やせますか？\nはい。",
+        "Thanks! That is all for today.",
+        "> Thanks! It is urgent.\nUnderstood.",
+        "> A message that was lost. Thanks!\nNo parent.",
+        "> > Ordered.\n> Another one that was lost. Thanks!\nAn ancestor.",
+    ]
+    linked = sorted_rows(link_conversations(mailbox(spark, texts)), "message_id", "parent_id")
+    assert [parent for _, parent in linked] == [None, 0, 0, 0, 0, 0, None, 0, None, 2]
+
+
 def test_stock_phrases_and_long_chains_link_as_a_walk_through_the_mailbox_does(spark, many_partitions):
     randomness, texts, last_said, expected = random.Random(0), [], {}, []
     for number in range(900):
