@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireledger.operators.components import connected_components
+from hireledger.operators.shaping import union_all
 from hireledger.runtime.scratch import materialize
 
 
@@ -31,12 +32,38 @@ def outbid_holders(claims: DataFrame) -> DataFrame:
     """First come, first served: the holders that claim an item which an earlier, successful holder took.
 
     `claims` has distinct `(item, holder)` rows of integers, and lower holders come first. A holder gets all its
-    items or none, so one that fails blocks nobody. That makes the outcome sequential, but only among holders that
-    conflicts connect. Each such set is walked in order by one task, which sees its `shared_items` and no others.
+    items or none, so one that fails blocks nobody. Joins settle holders for as long as each pass halves the contested
+    claims, which takes apart the groups that one large holder ties together. Only the chains left over are walked.
     """
+    contested = _in_queues(claims)
+    losers, left = [contested.select("holder").limit(0)], contested.count()
+    while left:
+        settled = _settle(contested)
+        losers.append(settled.where("lost").select("holder"))
+        contested = _in_queues(contested.join(settled, "holder", "left_anti").select("item", "holder"))
+        before, left = left, contested.count()
+        if 2 * left > before:
+            return union_all([*losers, _walk(contested)])
+    return union_all(losers)
+
+
+def _in_queues(claims: DataFrame) -> DataFrame:
+    """The `shared_items`, each with its `first` and `last` holder."""
     contested = materialize(shared_items(claims))
     queues = contested.groupBy("item").agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
-    contested = materialize(contested.join(queues, "item"))
+    return materialize(contested.join(queues, "item"))
+
+
+def _settle(contested: DataFrame) -> DataFrame:
+    """The holders that are first for all their items, and those that have `lost` an item to one of them."""
+    leading = F.col("holder") == F.col("first")
+    winners = contested.groupBy("holder").agg(F.every(leading).alias("wins")).where("wins")
+    taken = contested.join(materialize(winners.select(F.col("holder").alias("first"))), "first", "left_semi")
+    return materialize(taken.select("holder", (~leading).alias("lost")).distinct())
+
+
+def _walk(contested: DataFrame) -> DataFrame:
+    """The losers, found by walking each set of holders that conflicts connect in order, in one task."""
     roots = connected_components(contested.select(F.col("holder").alias("a"), F.col("first").alias("b")))
     in_line = (
         contested.groupBy("holder")

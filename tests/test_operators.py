@@ -110,6 +110,22 @@ def test_first_come_first_served_equals_taking_turns(spark):
     assert losers == [(holder,) for holder in wanted if holder not in winners]
 
 
+@pytest.mark.parametrize("export", [0, 25, 50])
+def test_a_holder_that_overlaps_all_others_does_not_gather_them_in_one_task(spark, monkeypatch, export):
+    walked = set()
+
+    def recording(links):
+        walked.update(holder for (holder,) in rows(links, "a"))
+        return connected_components(links)
+
+    monkeypatch.setattr("hireledger.operators.claims.connected_components", recording)
+    others = [holder for holder in range(51) if holder != export]
+    pairs = [(own, holder) for own in others for holder in (own, export)]
+    claims = literal_rows(spark, pairs, "item long, holder long")
+    assert sorted_rows(outbid_holders(claims)) == [(holder,) for holder in ([export] if export else others)]
+    assert not walked
+
+
 def test_components_of_long_chains_and_a_large_star(spark):
     shuffled = random.Random(3).sample(range(1000, 1200), 200)
     links = [*zip(range(100), range(1, 101)), *zip(shuffled, shuffled[1:])]
