@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow import ArrowException
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # For file streams. By default Spark would ignore a file that is a week older than the newest one it has seen.
@@ -59,20 +61,51 @@ class Folder:
         """This folder's `arrow_location`, which can be sent to Python tasks."""
         return arrow_location(self.root)
 
+    def is_open_to_tasks(self) -> bool:
+        """Whether pyarrow finds this folder too. Some stores can be reached through Hadoop only."""
+        try:
+            storage, root = self.for_tasks()
+            return storage.get_file_info(root).type == FileType.Directory
+        except (OSError, ArrowException):
+            return False
+
+    def lister(self) -> Callable[[str], Iterator[tuple[str, int, int]]]:
+        """A function, which can be sent to Python tasks, that gives one folder's entries in the fields of `ListedFile`.
+
+        The path of a folder ends in a slash, and that of this one is empty.
+        """
+        storage, root = self.for_tasks()
+        is_local = isinstance(storage, LocalFileSystem)
+
+        def entries(folder: str):
+            # Like Hadoop, pass over names that are no text and over the checksums it keeps beside local files.
+            for entry in storage.get_file_info(FileSelector(f"{root}/{folder}")):
+                try:
+                    name = entry.base_name
+                except UnicodeDecodeError:
+                    continue
+                if is_local and name.startswith(".") and name.endswith(".crc"):
+                    continue
+                if entry.is_file:
+                    yield folder + name, entry.size, entry.mtime_ns // 1_000_000
+                elif entry.type == FileType.Directory:
+                    yield f"{folder}{name}/", 0, 0
+
+        return entries
+
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._locate(relative))
 
     def list_files(self) -> list[ListedFile]:
         """Every file below this folder. Spark's own listing would pass over names that start with `_` or `.`."""
+        entries = self.lister() if self.is_open_to_tasks() else self._hadoop_entries
         files, folders = [], [""]
         while folders:
-            folder = folders.pop()
-            for status in self._fs.listStatus(self._locate(folder)):
-                path = folder + status.getPath().getName()
-                if status.isDirectory():
-                    folders.append(f"{path}/")
+            for entry in map(ListedFile._make, entries(folders.pop())):
+                if entry.path.endswith("/"):
+                    folders.append(entry.path)
                 else:
-                    files.append(ListedFile(path, status.getLen(), status.getModificationTime()))
+                    files.append(entry)
         return files
 
     def size(self, relative: str) -> int:
@@ -103,6 +136,12 @@ class Folder:
         """Make a new, uniquely named folder inside this one."""
         return TemporaryFolder(self._fs, self._locate(f"tmp-{unique_name()}"))
 
+    def _hadoop_entries(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """What `lister` gives, on any store, at the price of several calls into the JVM per entry."""
+        for status in self._fs.listStatus(self._locate(folder)):
+            path = folder + status.getPath().getName()
+            yield (f"{path}/", 0, 0) if status.isDirectory() else (path, status.getLen(), status.getModificationTime())
+
     def _locate(self, relative: str):
         return self._hadoop_path(self.path(relative))
 

@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.dates import utc_wall_clock
 from hireledger.operators.shaping import union_all
 from hireledger.runtime.filesystem import WATCH_OPTIONS, Folder, literal_path, read_files
-from hireledger.runtime.literals import literal_rows
 from hireledger.runtime.scratch import materialize
 from hireledger.sources.file_order import relative_path
+from hireledger.sources.small_files import list_tree, read_listed
 
 REQUEST_SCHEMA = "request_id long, received_at timestamp_ntz, body string"
 
 # Spark refuses to open a file whose own name starts like this.
 _HIDDEN_NAME = r"(^|/)[_.][^/]*\z"
+# Only Spark's reader decompresses a file whose name ends like this.
+_HADOOP_CODEC = r"(?i)\.(deflate|snappy|lz4|gzip|zstd)\z"
 
 
 def read_request_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
     """One request per file below `folder`, whatever its name, received when it was last modified.
 
     `file_path` is relative, `request_id` is a hash of the whole path, and the body of an empty file is null.
-    The files whose `request_id` is in `skip` are left out and not opened.
+    The files whose `request_id` is in `skip` are left out and not opened. The others are read once, into scratch
+    space, however often the result is used.
     """
     inbox = Folder(spark, folder)
-    listed = literal_rows(spark, inbox.list_files(), "file_path string, size long, modified long")
-    listed = listed.withColumn("modified", F.timestamp_millis("modified"))
+    listed = list_tree(spark, inbox)
     if skip is not None:
         listed = materialize(listed.join(skip.select("request_id"), _id_in(inbox) == F.col("request_id"), "left_anti"))
-    is_filled, is_hidden = F.col("size") > 0, F.col("file_path").rlike(_HIDDEN_NAME)
-    readable = [inbox.path(file.file_path) for file in listed.where(is_filled & ~is_hidden).collect()]
-    found = [_scanned(read_files(spark, readable, "text", wholetext=True), inbox), listed.where(~is_filled)]
-    if not (hidden := listed.where(is_filled & is_hidden)).isEmpty():
-        found.append(_opened_by_tasks(hidden, inbox))
-    return _as_requests(union_all(found), inbox)
+    is_filled = F.col("size") > 0
+    needs_scan = ~F.col("file_path").rlike(_HIDDEN_NAME)
+    if inbox.is_open_to_tasks():
+        needs_scan &= F.col("file_path").rlike(_HADOOP_CODEC)
+    found = [_with_body(listed.where(~is_filled), F.lit(None))]
+    if paths := [inbox.path(file.file_path) for file in listed.where(is_filled & needs_scan).collect()]:
+        found.append(_scanned(read_files(spark, paths, "text", wholetext=True), inbox))
+    if not (others := listed.where(is_filled & ~needs_scan)).isEmpty():
+        found.append(_with_body(read_listed(others, inbox), F.col("content")))
+    return materialize(_as_requests(union_all(found), inbox))
 
 
 def watch_request_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,18 +58,9 @@ def _scanned(scan: DataFrame, inbox: Folder) -> DataFrame:
     )
 
 
-def _opened_by_tasks(files: DataFrame, inbox: Folder) -> DataFrame:
-    storage, root = inbox.for_tasks()
-
-    def with_bodies(batches):
-        for batch in batches:
-            for place, path in enumerate(batch["file_path"].to_pylist()):
-                with storage.open_input_stream(f"{root}/{path}") as stream:
-                    yield batch.slice(place, 1).append_column("body", pa.array([stream.read()]))
-
-    schema = "file_path string, modified timestamp, body binary"
-    opened = files.select("file_path", "modified").mapInArrow(with_bodies, schema)
-    return opened.withColumn("body", F.col("body").cast("string"))
+def _with_body(files: DataFrame, body: Column) -> DataFrame:
+    modified = F.timestamp_millis("modified_ms")
+    return files.select("file_path", modified.alias("modified"), body.cast("string").alias("body"))
 
 
 def _id_in(inbox: Folder) -> Column:
