@@ -96,7 +96,7 @@ EXPECTED = {
     quality.profile_stored_columns: [
         ("departments", "department", 2, 0, 2, 0, 5, 6),
         ("departments", "id", 2, 0, 2, 0, 1, 2),
-        ("hired_employees", "datetime", 6, 0, 6, 0, 10, 17),
+        ("hired_employees", "datetime", 6, 0, 6, 0, 10, 20),
         ("hired_employees", "department_id", 6, 0, 3, 0, 1, 9),
         ("hired_employees", "id", 6, 0, 6, 0, 1, 6),
         ("hired_employees", "job_id", 6, 1, 2, 0, 1, 2),
