replay_service_traffic: sort far fewer rows for the above-mean report

Symptom: The tasks that count departments above the mean held five times the memory of most others, so they spill first as data grows.
Evidence: counters_above filed every step of a department's total under each of its set bits, also far beyond the highest mean asked for: on 0.06 GB, 328,849 steps became 2,839,910 rows to sort and window, with 101 to 118 MB in a task.
Fix: Totals beyond the highest threshold compare alike, so they are filed under one prefix, and the questions carry only the columns that the answer needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1606 -> 1164 s, shuffle 3.07 -> 1.47 GB, spill 0.13 -> 0.00 GB, read 2.48 -> 1.40 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 705 -> 186 MB; at 6 GB of input CPU 5864 -> 2752 s, shuffle 18.45 -> 8.74 GB, spill 5.09 -> 0.00 GB, read 14.73 -> 8.45 GB, longest task 61 -> 43 s, peak JVM execution memory of a task 973 -> 532 MB; with hot keys, at 1 GB of input CPU 1659 -> 973 s, shuffle 3.07 -> 1.47 GB, spill 0.13 -> 0.00 GB, read 2.48 -> 1.40 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 705 -> 186 MB.

@@ -38,21 +38,25 @@ def counters_above(questions: DataFrame, increments: DataFrame, counter: str) ->
     `increments` raise the counter named in the column `counter` by a positive `amount`; thresholds are whole numbers
     from 0. A value exceeds a threshold at the highest bit in which they differ. So a counter is filed under one
     prefix per set bit and a question looks up one per clear bit: the work grows with the number of bits, and not
-    with questions times counters.
+    with questions times counters. Values beyond the highest threshold all compare alike, so they are filed as the
+    next power of two, under a single prefix.
     """
     steps = materialize(increments.groupBy(counter, "at").agg(F.sum("amount").alias("step")))
     reached = materialize(totals_as_of(steps, steps.withColumnRenamed("step", "value"), [counter], ["value"]))
-    bits = F.sequence(F.lit(0), F.lit((reached.agg(F.max("value")).first()[0] or 1).bit_length() - 1))
+    highest = questions.agg(F.max("threshold")).first()[0] or 0
+    top_bit = highest.bit_length()
+    bits = F.sequence(F.lit(0), F.lit(top_bit))
 
     def move(sign: int, value: Column) -> Column:
-        return F.struct(F.lit(sign).alias("counters"), (sign * value).alias("total"), value.alias("value"))
+        level = F.when(value > highest, 1 << top_bit).otherwise(value)
+        return F.struct(F.lit(sign).alias("counters"), (sign * value).alias("total"), level.alias("level"))
 
     moves = reached.select("at", F.inline(F.array(move(-1, F.col("value") - F.col("step")), move(1, F.col("value")))))
-    filed = moves.withColumn("bit", F.explode(bits)).withColumn("prefix", F.expr("shiftright(value, bit + 1)"))
+    filed = moves.withColumn("bit", F.explode(bits)).withColumn("prefix", F.expr("shiftright(level, bit + 1)"))
     sought = questions.withColumn("bit", F.explode_outer(F.filter(bits, lambda bit: F.getbit("threshold", bit) == 0)))
     found = totals_as_of(
         sought.withColumn("prefix", F.expr("shiftright(threshold, bit + 1)")),
-        filed.where(F.getbit("value", "bit") == 1),
+        filed.where(F.getbit("level", "bit") == 1),
         ["bit", "prefix"],
         ["counters", "total"],
     )

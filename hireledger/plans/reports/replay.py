@@ -49,7 +49,8 @@ def replay_traffic(tables: Tables, batch_requests: DataFrame, report_requests: D
 
     # A year without hires has no mean, and its figures are zero for both reports.
     needs_mean = (F.col("report_name") == ABOVE_MEAN) & (F.col("hires") > 0)
-    with_mean = seen.where(needs_mean).withColumn("threshold", F.expr("hires DIV hiring_departments"))
+    threshold = F.expr("hires DIV hiring_departments").alias("threshold")
+    with_mean = seen.where(needs_mean).select("request_id", "status", "hire_year", "at", "appended", threshold)
     above = counters_above(with_mean, per_department.withColumnRenamed("hired", "amount"), KEY)
     answers = [
         above.withColumns({"row_count": F.col("counters"), "hires": F.col("total")}),
