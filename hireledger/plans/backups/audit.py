@@ -26,13 +26,13 @@ def audit_snapshots(snapshots: Snapshots, tables: Tables) -> DataFrame:
             .join(_count_defects(snapshots.records(table), table, tables, "backup_id"), "backup_id", "left"),
             table,
             tables,
-        )
+        ).drop("last_id")
         for table in TABLES
     )
 
 
 def audit_replacement(rows: DataFrame, table: Table, tables: Tables, unique_ids: bool = False) -> Row:
-    """The counts and status of `audit_snapshots` for any `rows` meant to replace the table.
+    """The counts and status of `audit_snapshots` for any `rows` meant to replace the table, and their `last_id`.
 
     `unique_ids` says that the ids were just generated, which saves the shuffle that looks for repeats.
     """
@@ -100,7 +100,7 @@ def _count_defects(
     if not unique_ids:
         per_id = per_id.groupBy(*group_by, KEY).agg(*[F.sum(name).alias(name) for name in counts])
     per_id = per_id.withColumn("bad_keys", F.when(F.col(KEY).isNull() | (F.col("records") > 1), F.col("records")))
-    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    totals = [*[F.sum(name).alias(name) for name in _COUNTS], F.max(KEY).alias("last_id")]
     if table in DIMENSIONS:
         per_id = per_id.join(_citations(table, tables), KEY, "left")
         totals.append(F.sum("citations").alias("citations"))

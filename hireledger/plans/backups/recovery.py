@@ -21,7 +21,7 @@ from hireledger.runtime.session import run_together
 from hireledger.sources.csv_files import CsvSource
 from hireledger.sources.snapshots import Snapshots
 from hireledger.sources.warehouse import Transaction, Warehouse
-from hireledger.tables import DIMENSIONS, HIRES, TABLES, Table
+from hireledger.tables import DIMENSIONS, HIRES, KEY, TABLES, Table
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,14 @@ def _replay_files(change: Transaction, source: CsvSource, since: Mapping[str, da
     def replay(table: Table) -> loader.Loaded:
         for log in (loader.file_log(table), loader.reject_log(table)):
             _forget(change, log, files[table].select("file_id"))
-        return loader.append_files(change, parsed, loads[table], files[table])
+        last_restored = change.last_id(table.name)
+        loaded = loader.append_files(change, parsed, loads[table], files[table])
+        if inserted := loaded.totals.rows_inserted:
+            # The count says where the new ids end, so the scan skips the rest. A file listed twice can go beyond.
+            highest = loaded.rows.where(F.col(KEY) >= last_restored + inserted).agg(F.max(KEY)).first()[0]
+            if highest is not None:
+                change.note_last_id(table.name, highest)
+        return loaded
 
     parents = run_together(change.spark, *[partial(replay, table) for table in DIMENSIONS])
     return {table.name: loaded for table, loaded in zip(TABLES, [*parents, replay(HIRES)])}

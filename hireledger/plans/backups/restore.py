@@ -120,6 +120,9 @@ def replace_as_of(change: Transaction, snapshots: Snapshots, as_of: datetime) ->
 
     writes = [partial(change.replace, table.name, state[table.name].select(table.columns)) for table in TABLES]
     run_together(change.spark, *writes)
+    for candidate in candidates:
+        if candidate.chosen:
+            change.note_last_id(candidate.table_name, candidate.audit.last_id)
     return candidates
 
 

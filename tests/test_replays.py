@@ -10,7 +10,9 @@ from hireledger.plans.batches.ingest import REQUEST_LOG
 from hireledger.plans.batches.receipts import answer_request_files, receipts
 from hireledger.plans.reports.replay import ABOVE_MEAN, BY_QUARTER, replay_traffic
 from hireledger.runtime.literals import literal_rows
+from hireledger.sources.csv_files import LandedCsv
 from hireledger.sources.snapshots import LandedSnapshots
+from hireledger.sources.warehouse import Version
 from tests.support import START, body, hire, landed_csv, requests, sorted_rows, store_hires, write_files
 
 RECEIPT = ("file_path", "run_no", "status", "inserted", "first_id", "last_id", "rejected_indexes")
@@ -78,6 +80,30 @@ def test_recovery_replays_what_came_strictly_later_and_doubles_nothing(spark, em
     assert {name: tables[name].count() for name in sizes} == sizes
 
 
+def test_recovery_rereads_no_table_for_its_highest_id_even_with_odd_files(spark, empty_warehouse, monkeypatch):
+    # The departments' file fails, the jobs' file is listed twice, and the hires' has null and blank lines.
+    files = {"departments.csv": ["1," + "x" * 256], "jobs.csv": ["1,Fitter", "1,Welder"]}
+    files["hired_employees.csv"] = [None, "", "1,Cy,2021-01-01,1,5", "2,,,,"]
+    landed = landed_csv(spark, files)
+    source = LandedCsv(landed.listing.union(landed.listing.where("file_id = 2")), landed.lines)
+    bodies = [body("departments", {"department": "Legal"}), body("jobs", {"job": "Cook"}), body(HIRES.name, None)]
+    sent = requests(spark, [*bodies, None, body(HIRES.name, hire(job_id=5))])
+    last_id, unread = Version.last_id, []
+
+    def watched(version, name):
+        unread.extend(version.parts(name)[version._entries[name].parts_scanned :])
+        return last_id(version, name)
+
+    monkeypatch.setattr(Version, "last_id", watched)
+    recovery = recover(empty_warehouse, snapshots_taken(spark, [START] * 3), START, source, sent.union(sent))
+    assert unread == []
+    assert sorted_rows(recovery.rows["departments"], "id", "source") == [(1, "snapshot"), (2, "api")]
+    assert sorted_rows(recovery.rows[HIRES.name], "id", "source") == [(9, "snapshot"), (10, "csv"), (11, "api")]
+    *_, (last_loaded, _), last = sorted_rows(recovery.rows["jobs"], "id", "source")
+    assert last == (last_loaded + 1, "api")
+    assert empty_warehouse.current().last_id(HIRES.name) == 11
+
+
 def test_replayed_answers_equal_running_each_report_at_its_moment(spark, warehouse, checked_plans):
     randomness, years = random.Random(1), (2020, 2021, 2022)
     names = {1: "Sales", 2: "Legal", 3: "Support", 4: "Training", 5: "Sales"}
